@@ -60,3 +60,9 @@ def shift_months(day: date, months: int) -> date:
     """The first day of the month that lies ``months`` after that of ``day``."""
     year, month = divmod(day.year * 12 + day.month - 1 + months, 12)
     return date(year, month + 1, 1)
+
+
+def months_through(first: date, last: date) -> list[date]:
+    """The first day of each month from that of ``first`` through that of ``last``."""
+    count = (last.year - first.year) * 12 + last.month - first.month + 1
+    return [shift_months(first, step) for step in range(count)]

@@ -22,6 +22,16 @@ def non_empty(text: Column) -> Column:
     return F.when(text != "", text)
 
 
+def match_key(text: Column | str) -> Column:
+    """The form in which details of two accounts are compared; blank text matches nothing."""
+    return non_empty(lower_key(text))
+
+
+def joint_key(*parts: Column) -> Column:
+    """One text that is equal exactly when all ``parts`` are; null if any of them is."""
+    return F.concat(*[piece for part in parts for piece in (F.octet_length(part).cast("string"), F.lit(":"), part)])
+
+
 def spelling(text: Column | str) -> Column:
     """Like ``upper_key``, but tabs and no-break spaces go too, and nothing left is null."""
     return non_empty(F.upper(F.btrim(text, F.lit(WIDE_BLANKS))))

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,15 @@ from tillhouse.functions.numbers import exact_cents, or_zero, sum_where, to_cent
 from tillhouse.functions.revenue import has_status
 from tillhouse.functions.text import lower_key, upper_key
 from tillhouse.operators.joins import skew_join
-from tillhouse.operators.profiling import frequencies, key_usage, null_tests, orphan_rows, surplus_rows
+from tillhouse.operators.profiling import (
+    frequencies,
+    key_usage,
+    most_frequent,
+    null_tests,
+    orphan_count,
+    orphan_rows,
+    surplus_rows,
+)
 from tillhouse.rules import CANCELLED, DEFAULT_RULES, RETURNED, STATUSES, Rules
 from tillhouse.sources.schemas import ITEMS, ORDERS, USERS
 
@@ -76,6 +85,32 @@ def _findings(counts: Mapping[tuple[str, str], tuple[Column, Column]]) -> Column
     return F.inline(F.array(*rows))
 
 
+def rows_per_order(rows: DataFrame, limit: int) -> DataFrame:
+    """The order ids with the most rows in a table of orders or of items."""
+    return most_frequent(rows, "order_id", "frequencia", limit)
+
+
+def repeated_user_ids(users: DataFrame, limit: int) -> DataFrame:
+    """The ids that most often occur more than once."""
+    return most_frequent(users, "id", "ocorrencias", limit, at_least=2)
+
+
+def repeated_emails(users: DataFrame, limit: int) -> DataFrame:
+    """The normalised emails that most often occur more than once."""
+    return most_frequent(users, lower_key("email").alias("email_normalizado"), "cadastros", limit, at_least=2)
+
+
+def country_spellings(users: DataFrame) -> DataFrame:
+    """Every country spelling as typed, with its normal form and its number of rows."""
+    counts = frequencies(users, F.col("country").alias("pais_original"), "ocorrencias")
+    return counts.select("pais_original", upper_key("pais_original").alias("pais_padronizado"), "ocorrencias")
+
+
+def orders_without_user(orders: DataFrame, users: DataFrame) -> DataFrame:
+    """One row with the number of order rows whose user is null or unknown."""
+    return orphan_count(orders, "user_id", users, "id", "pedidos_sem_usuario")
+
+
 def revenue_sources(items: DataFrame, orders: DataFrame) -> DataFrame:
     """Distinct orders and revenue according to the item table and to the order table."""
 
@@ -99,7 +134,7 @@ def order_disagreements(orders: DataFrame, items: DataFrame) -> DataFrame:
         "user_id",
         "num_of_item",
         F.lit(True).alias("is_order"),
-        reduce(Column.__or__, goes_back).alias("disordered"),
+        reduce(or_, goes_back).alias("disordered"),
     )
     item_rows = items.select("order_id", "user_id", F.lit(False).alias("is_order"))
     per_order = (

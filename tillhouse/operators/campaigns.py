@@ -11,6 +11,7 @@ from tillhouse.functions.text import lower_key, non_empty
 from tillhouse.operators.customers import order_activity
 from tillhouse.operators.joins import skew_join
 from tillhouse.operators.ordering import ordered_scan
+from tillhouse.operators.rollups import account_ids
 from tillhouse.rules import DEFAULT_RULES, Rules
 
 _MILLION = 1_000_000
@@ -53,8 +54,6 @@ def control_group(
     users: DataFrame, orders: DataFrame, as_of: date, share: float, seed: int, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Every account with its recency segment and whether it is held out of campaigns."""
-    accounts = users.select(F.col("id").alias("user_id")).dropna().distinct()
-    segmented = accounts.join(order_activity(orders, as_of), "user_id", "left").select(
-        "user_id", recency_segment(F.col("dias_inativo"), rules).alias("segmento_recencia")
-    )
+    accounts = account_ids(users).join(order_activity(orders, as_of), "user_id", "left")
+    segmented = accounts.select("user_id", recency_segment(F.col("dias_inativo"), rules).alias("segmento_recencia"))
     return mark_sample(segmented, "user_id", "segmento_recencia", share, seed, "holdout")

@@ -1,6 +1,7 @@
 """From raw rows to silver rows: normal forms, derived columns, dropped rows and repaired keys."""
 
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -82,18 +83,28 @@ def clean_items(items: DataFrame) -> DataFrame:
     return price_items(items.dropna(subset=REQUIRED_COLUMNS[ITEMS]))
 
 
-def missing_reason(*required: str) -> Column:
-    """``null_<column>`` for the first of the ``required`` columns that is null, else null."""
-    return F.coalesce(*[F.when(F.isnull(column), f"null_{column}") for column in required])
+def clean_shop(users: DataFrame, orders: DataFrame, items: DataFrame, rules: Rules = DEFAULT_RULES) -> list[DataFrame]:
+    """The silver users, orders and items."""
+    return [clean_users(users), clean_orders_with_sla(orders, rules), clean_items(items)]
+
+
+def lacks_any(*required: str) -> Column:
+    """Whether one of the ``required`` columns is null."""
+    return reduce(or_, map(F.isnull, required))
+
+
+def incomplete_rows(rows: DataFrame, *required: str) -> DataFrame:
+    """The rows that lack a ``required`` column, with ``null_<column>`` for the first as their ``reason``."""
+    reason = F.coalesce(*[F.when(F.isnull(column), f"null_{column}") for column in required])
+    return rows.where(lacks_any(*required)).select(reason.alias("reason"), "*")
 
 
 def dropped_rows(users: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
     """Every raw row that cleaning leaves out, whole, with its table and the reason."""
-    parts = []
-    for name, rows in {USERS: users, ORDERS: orders, ITEMS: items}.items():
-        required = REQUIRED_COLUMNS[name]
-        incomplete = rows.where(reduce(Column.__or__, map(F.isnull, required)))
-        parts.append(incomplete.select(F.lit(name).alias("table_name"), missing_reason(*required).alias("reason"), "*"))
+    parts = [
+        incomplete_rows(rows, *REQUIRED_COLUMNS[name]).select(F.lit(name).alias("table_name"), "*")
+        for name, rows in {USERS: users, ORDERS: orders, ITEMS: items}.items()
+    ]
     return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), parts)
 
 

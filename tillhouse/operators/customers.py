@@ -13,7 +13,7 @@ from tillhouse.functions.text import upper_key
 from tillhouse.operators.cleaning import clean_orders, normalise_users
 from tillhouse.operators.joins import skew_join
 from tillhouse.operators.ordering import ordered_scan, value_ranks
-from tillhouse.operators.rollups import item_totals, net_revenue_by_user, user_countries
+from tillhouse.operators.rollups import account_ids, item_totals, net_revenue_by_user, user_countries
 from tillhouse.rules import (
     CHURNED,
     COMPLETE,
@@ -129,10 +129,10 @@ def segment_matrix(
     users: DataFrame, orders: DataFrame, items: DataFrame, as_of: date, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Accounts and net revenue for each combination of the three segments."""
-    accounts = users.select(F.col("id").alias("user_id")).dropna().distinct()
     labels = _segments(days_between("last_order_at", as_of), F.col("order_count"), F.col("net_revenue"), rules)
     cells = (
-        accounts.join(customer_value(orders, items), "user_id", "left")
+        account_ids(users)
+        .join(customer_value(orders, items), "user_id", "left")
         .withColumns(labels)
         .groupBy(*SEGMENT_COLUMNS)
         .agg(F.count("*").alias("customers"), to_cents(or_zero(F.sum(exact_cents("net_revenue")))).alias("net_revenue"))

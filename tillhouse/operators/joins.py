@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType
 
+from tillhouse.session import estimated_bytes
+
 # A key is hot when it would fill more than this fraction of an average shuffle partition.
 HOT_PARTITION_FRACTION = 0.25
 # Keys below one part in this many are left to adaptive execution, so the hot list stays short.
@@ -44,7 +46,7 @@ class HotKeys:
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate for ``rows`` is within the session's broadcast threshold."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    return estimated_bytes(rows) <= threshold
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:

@@ -13,12 +13,16 @@ def frequencies(rows: DataFrame, key: Column | str, count_name: str) -> DataFram
     return rows.groupBy(key).agg(F.count("*").alias(count_name))
 
 
-def most_frequent(rows: DataFrame, key: Column | str, count_name: str, limit: int, at_least: int = 1) -> DataFrame:
-    """The ``limit`` most common values of ``key``; ties go to the smaller value, null last."""
-    counts = frequencies(rows, key, count_name).where(F.col(count_name) >= at_least)
+def largest(counts: DataFrame, count_name: str, limit: int) -> DataFrame:
+    """The ``limit`` rows with the highest count; ties go to the smaller first column, null last."""
     return counts.orderBy(F.desc(count_name), F.asc_nulls_last(counts.columns[0])).limit(limit)
 
 
+def most_frequent(rows: DataFrame, key: Column | str, count_name: str, limit: int, at_least: int = 1) -> DataFrame:
+    """The ``limit`` most common values of ``key`` among those that occur ``at_least`` so often."""
+    return largest(frequencies(rows, key, count_name).where(F.col(count_name) >= at_least), count_name, limit)
+
+
 def value_distribution(rows: DataFrame, column: str, count_name: str, share_name: str, limit: int) -> DataFrame:
     """The most common values of a column, each with its percentage of all rows."""
     total = rows.agg(F.count("*")).scalar()

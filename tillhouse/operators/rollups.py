@@ -11,6 +11,11 @@ from tillhouse.functions.text import upper_key
 from tillhouse.operators.joins import skew_join
 
 
+def account_ids(users: DataFrame) -> DataFrame:
+    """The distinct non-null ids, named ``user_id``."""
+    return users.select(F.col("id").alias("user_id")).dropna().distinct()
+
+
 def per_account(users: DataFrame, *measures: Column) -> DataFrame:
     """Aggregate the rows of each non-null id, named ``user_id``."""
     return users.dropna(subset="id").groupBy(F.col("id").alias("user_id")).agg(*measures)
@@ -27,8 +32,8 @@ def with_country(rows: DataFrame, users: DataFrame, left_keys: DataFrame | None
 
 
 def distinct_orders(orders: DataFrame) -> DataFrame:
-    """One row per order id with the smallest user and the earliest of each time among its rows."""
-    columns = ("user_id", "created_at", "shipped_at", "delivered_at")
+    """One row per order id with the smallest user and item count and the earliest times of its rows."""
+    columns = ("user_id", "created_at", "shipped_at", "delivered_at", "num_of_item")
     return orders.groupBy("order_id").agg(*[F.min(column).alias(column) for column in columns])
 
 

@@ -86,14 +86,16 @@ def awaits_shipping() -> Column:
     return F.isnull("shipped_at") & (F.col("status") == PROCESSING)
 
 
-def breaches(current_orders: DataFrame, today: date | None, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Orders that shipped late, or that by ``today`` have waited too long to ship."""
+def judge_shipping(current_orders: DataFrame, today: date | None, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """How long each order waited to ship, or has by ``today``, and its ``breach`` if that is too long."""
     waited_until = F.coalesce(day_of("shipped_at"), F.when(awaits_shipping(), F.lit(today).cast("date")))
+    days_waited = days_between("created_at", waited_until)
+    breach = F.when(F.isnull("shipped_at"), "overdue").otherwise("shipped_late")
     return current_orders.select(
         "order_id",
         "user_id",
         "created_at",
         "shipped_at",
-        days_between("created_at", waited_until).alias("days_waited"),
-        F.when(F.isnull("shipped_at"), "overdue").otherwise("shipped_late").alias("breach"),
-    ).where(is_late(F.col("days_waited"), rules))
+        days_waited.alias("days_waited"),
+        F.when(is_late(days_waited, rules), breach).alias("breach"),
+    )

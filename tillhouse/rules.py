@@ -32,6 +32,8 @@ GOLD_AGE_BANDS = ("Nao informado", "18-25", "26-35", "36-45", "46-60", "60+")
 # Default reporting dates: the day of the full extract, and the day after its change feeds end.
 EXTRACT_DATE = date(2025, 7, 1)
 FEED_END_DATE = date(2025, 8, 1)
+# Models learn from what came before this day and are tested on the rest.
+BACKTEST_START = date(2025, 1, 1)
 
 
 @dataclass(frozen=True)

@@ -8,6 +8,7 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 T = TypeVar("T")
 
@@ -42,9 +43,9 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession) -> str:
+def new_folder(spark: SparkSession, purpose: str) -> str:
     """Name a new folder for this application under the shared folder."""
-    return f"{shared_folder(spark)}/tillhouse-{spark.sparkContext.applicationId}/{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/tillhouse-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -54,11 +55,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     pruning and a true size to plan joins with.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark)
+    folder = new_folder(spark, "step")
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def one_row(spark: SparkSession, **values: object) -> DataFrame:
+    """A single row of named Python values, built without starting Python workers."""
+    columns = {name: F.lit(value).cast("long") if type(value) is int else F.lit(value) for name, value in values.items()}
+    return spark.range(1, numPartitions=1).select(*[column.alias(name) for name, column in columns.items()])
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the size of ``rows``; for stored rows, the size of their files."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def in_parallel(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Run independent steps as concurrent Spark jobs and return their results in order."""
     with ThreadPoolExecutor(len(steps)) as pool:

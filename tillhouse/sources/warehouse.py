@@ -1,169 +1,15 @@
-"""Stored tables whose changes become visible in one step.
-
-Overwriting a Parquet folder deletes it first, so a reader or a crash can meet half a table. Here
-Spark always writes to a new folder, and a small version file then names the folders that make up
-the table::
-
-    <warehouse>/<table>/data/<write>/...
-    <warehouse>/<table>/versions/0000000007.json
-
-Readers follow the newest version file. Nothing is ever deleted; ``Table.unused_folders`` lists what
-a retention policy may expire. Each table expects one writer at a time.
-"""
-
-import json
-import uuid
-from collections.abc import Collection
-from dataclasses import dataclass
+"""The folder of tables that jobs write to and BI reads from."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from tillhouse.session import scratch_folder
-from tillhouse.sources.files import Files
-
-_PARTITION = "_partition"
-_UNPARTITIONED = "all"
-
-_FORMAT_OPTIONS = {
-    "parquet": {},
-    "csv": {
-        "header": "true",
-        "escape": '"',
-        "multiLine": "true",
-        "ignoreLeadingWhiteSpace": "false",
-        "ignoreTrailingWhiteSpace": "false",
-        "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
-    },
-}
-
-
-@dataclass(frozen=True)
-class Version:
-    """One state of a table, published or only staged."""
-
-    table: "Table"
-    number: int
-    schema: StructType
-    file_format: str
-    folders: dict[str, list[str]]
-    batch_id: int | None
-
-    def paths(self, partitions: Collection[str] | None = None) -> list[str]:
-        """The folders that hold all rows, or only those of some partitions."""
-        chosen = self.folders if partitions is None else [name for name in partitions if name in self.folders]
-        return [f"{self.table.path}/data/{folder}" for name in chosen for folder in self.folders[name]]
-
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """All rows, or only those of some partitions."""
-        spark, paths = self.table.spark, self.paths(partitions)
-        if not paths:
-            return spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema]).limit(0)
-        return spark.read.load(paths, self.file_format, self.schema, **_FORMAT_OPTIONS[self.file_format])
-
-    def publish(self) -> "Version":
-        """Make this the version that readers see."""
-        state = {
-            "schema": self.schema.jsonValue(),
-            "format": self.file_format,
-            "folders": self.folders,
-            "batch_id": self.batch_id,
-        }
-        self.table.files.create(f"{self.table.path}/versions/{self.number:010d}.json", json.dumps(state))
-        return self
-
-
-class Table:
-    """A table that is replaced whole, replaced by partition or appended to.
 
-    ``partition`` maps a row to a whole number or date from a small range, such as its month.
-    """
+from tillhouse.operators.profiling import key_integrity
+from tillhouse.session import new_folder
+from tillhouse.sources.keyed import KeyedTable
+from tillhouse.sources.table import Table
 
-    def __init__(self, spark: SparkSession, path: str, partition: Column | None = None, file_format: str = "parquet"):
-        self.spark = spark
-        self.path = path
-        self.files = Files(spark, path)
-        self.partition = None if partition is None else F.coalesce(partition.cast("string"), F.lit("none"))
-        self.file_format = file_format
-
-    def current(self) -> Version | None:
-        """The published version, if there is one."""
-        name = self.files.last_name(f"{self.path}/versions")
-        if name is None or not name[0].isdigit():
-            return None
-        state = json.loads(self.files.read(f"{self.path}/versions/{name}"))
-        number, schema = int(name.removesuffix(".json")), StructType.fromJson(state["schema"])
-        return Version(self, number, schema, state["format"], state["folders"], state["batch_id"])
-
-    def exists(self) -> bool:
-        """Whether any version has been published."""
-        return self.current() is not None
-
-    def read(self, partitions: Collection[str] | None = None, like: DataFrame | None = None) -> DataFrame:
-        """The published rows. Before the first write, a table with the columns of ``like`` is empty."""
-        version = self.current()
-        if version:
-            return version.read(partitions)
-        if like is None:
-            raise FileNotFoundError(f"No table has been published at {self.path}")
-        return like.limit(0)
 
-    def has_batch(self, batch_id: int) -> bool:
-        """Whether a stream's batch is already part of the table, so that a replay must skip it."""
-        version = self.current()
-        return version is not None and version.batch_id is not None and version.batch_id >= batch_id
-
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions that ``rows`` belong to."""
-        return sorted(row[0] for row in rows.select(self.partition).distinct().collect())
-
-    def stage(
-        self, rows: DataFrame, replacing: Collection[str] | None = None, batch_id: int | None = None
-    ) -> Version:
-        """Write the next version without showing it to readers.
-
-        ``rows`` replace the whole table, or only the partitions in ``replacing``. With no
-        partitions to replace they are appended.
-        """
-        previous = self.current()
-        folders = {}
-        if previous and replacing is not None:
-            folders = {name: paths for name, paths in previous.folders.items() if name not in set(replacing)}
-        for name, folder in self._write(rows).items():
-            folders[name] = [*folders.get(name, []), folder]
-        number = previous.number + 1 if previous else 1
-        return Version(self, number, rows.schema, self.file_format, folders, batch_id)
-
-    def replace(
-        self, rows: DataFrame, partitions: Collection[str] | None = None, batch_id: int | None = None
-    ) -> DataFrame:
-        """Replace the table, or some of its partitions, and return all of it as stored."""
-        return self.stage(rows, partitions, batch_id).publish().read()
-
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add rows to the table."""
-        self.stage(rows, (), batch_id).publish()
-
-    def unused_folders(self) -> list[str]:
-        """Folders of earlier versions and of stopped runs, which the published version does not use."""
-        version = self.current()
-        used = {folder.split("/")[0] for paths in version.folders.values() for folder in paths} if version else set()
-        return [f"{self.path}/data/{name}" for name in self.files.names(f"{self.path}/data") if name not in used]
-
-    def _write(self, rows: DataFrame) -> dict[str, str]:
-        """Write rows to a new folder and return where each partition went."""
-        folder = uuid.uuid4().hex
-        path = f"{self.path}/data/{folder}"
-        options = _FORMAT_OPTIONS[self.file_format]
-        if self.partition is None:
-            rows.write.save(path, self.file_format, **options)
-            return {_UNPARTITIONED: folder}
-        # Rebalancing gathers small partitions into few files and splits large ones over many tasks.
-        placed = rows.withColumn(_PARTITION, self.partition).hint("rebalance", _PARTITION)
-        placed.write.save(path, self.file_format, partitionBy=_PARTITION, **options)
-        written = [name for name in self.files.names(path) if name.startswith(f"{_PARTITION}=")]
-        return {name.split("=", 1)[1]: f"{folder}/{name}" for name in written}
+class ValidationError(RuntimeError):
+    """A newly written table failed its check and was not published."""
 
 
 class Warehouse:
@@ -171,19 +17,32 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, location: str | None = None):
         self.spark = spark
-        self.location = (location or scratch_folder(spark)).rstrip("/")
+        self.location = (location or new_folder(spark, "warehouse")).rstrip("/")
 
-    def table(self, name: str, partition: Column | None = None, file_format: str = "parquet") -> Table:
+    def table(self, name: str, partition: Column | str = "all", file_format: str = "parquet") -> Table:
         """The table of this name, whether or not it exists yet."""
         return Table(self.spark, f"{self.location}/{name}", partition, file_format)
 
+    def keyed_table(self, name: str, key: str) -> KeyedTable:
+        """The table of this name that is kept current by merging changes on ``key``."""
+        return KeyedTable(self.spark, f"{self.location}/{name}", key)
+
     def read(self, name: str) -> DataFrame:
-        """The published rows of a table."""
-        return self.table(name).read()
+        """The current rows of any table."""
+        version = self.table(name).published()
+        return self.keyed_table(name, *version.key).read() if version.key else version.read()
+
+    def replace(self, name: str, rows: DataFrame, unique: str | None = None) -> DataFrame:
+        """Create or replace a whole table and return it as stored.
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Create or replace a whole table and return it as stored."""
-        return self.table(name).replace(rows)
+        With ``unique``, the written rows are published only if that column identifies each of them.
+        """
+        staged = self.table(name).stage(rows)
+        stored = staged.read()
+        if unique and (surplus := key_integrity(stored, unique).first().linhas_duplicadas):
+            raise ValidationError(f"{name} has {surplus} rows with a null or repeated {unique}")
+        staged.publish()
+        return stored
 
     def progress_folder(self, stream: str) -> str:
         """Where a stream records how far it has read."""
@@ -191,6 +50,6 @@ class Warehouse:
 
     def expose(self, name: str, database: str) -> None:
         """Point the catalog view ``database.name`` at a table that was last replaced whole."""
-        (path,) = self.table(name).current().paths()
+        (path,) = self.table(name).published().paths()
         view, folder = f"{database}.`{name}`", path.replace("`", "``")
         self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{folder}`")
