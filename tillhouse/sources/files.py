@@ -1,25 +1,30 @@
 """Small text files and folder listings on whatever file system Spark is configured for."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
 
 
+def escape_glob(path: str) -> str:
+    """A pattern that matches exactly ``path``, whatever characters it holds."""
+    return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
+
+
 class Files:
     """The Hadoop file system that holds ``location``."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._sort = spark._jvm.java.util.Arrays.sort
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def names(self, folder: str) -> list[str]:
-        """The names in a folder, sorted; none if it does not exist."""
-        return [entry.getPath().getName() for entry in self._entries(folder)]
+    def names(self, folder: str, pattern: str = "*") -> list[str]:
+        """The names in a folder that match ``pattern``, sorted; none if the folder does not exist."""
+        return [entry.getPath().getName() for entry in self._matches(folder, pattern)]
 
-    def last_name(self, folder: str) -> str | None:
-        """The name that sorts last in a folder."""
-        entries = self._entries(folder)
+    def last_name(self, folder: str, pattern: str) -> str | None:
+        """The last of ``names``, without fetching the others."""
+        entries = self._matches(folder, pattern)
         return entries[len(entries) - 1].getPath().getName() if len(entries) else None
 
     def read(self, path: str) -> str:
@@ -31,7 +36,7 @@ class Files:
             stream.close()
 
     def create(self, path: str, text: str) -> None:
-        """Make a new file appear whole. Its hidden draft sorts before any name with a digit first."""
+        """Make a new file appear whole, by writing a hidden draft and renaming it."""
         target = self._path(path)
         draft = self._path(target.getParent(), f".draft-{uuid.uuid4().hex}")
         stream = self._system.create(draft, False)
@@ -42,10 +47,5 @@ class Files:
         if self._system.exists(target) or not self._system.rename(draft, target):
             raise FileExistsError(f"{path} was written by another job")
 
-    def _entries(self, folder: str):
-        path = self._path(folder)
-        if not self._system.exists(path):
-            return []
-        entries = self._system.listStatus(path)
-        self._sort(entries)
-        return entries
+    def _matches(self, folder: str, pattern: str):
+        return self._system.globStatus(self._path(f"{escape_glob(folder)}/{pattern}"))

@@ -98,8 +98,8 @@ class Table:
 
     def current(self) -> Version | None:
         """The published version, if there is one."""
-        name = self.files.last_name(f"{self.path}/versions")
-        if name is None or not name[0].isdigit():
+        name = self.files.last_name(f"{self.path}/versions", "*.json")
+        if name is None:
             return None
         state = json.loads(self.files.read(f"{self.path}/versions/{name}"))
         return Version(self, int(name.removesuffix(".json")), StructType.fromJson(state.pop("schema")), **state)
