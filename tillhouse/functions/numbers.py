@@ -1,47 +1,63 @@
-"""Rounding and ratios. Halves go away from zero, and a zero denominator gives null."""
+"""Rounding and ratios. Halves go away from zero, and a zero denominator gives null.
+
+Spark's ``round`` and its casts to decimal turn every double into text and back, which would be the
+largest cost of several jobs. Rounding here is one multiplication and ``rint``.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MONEY = "decimal(28,2)"
+# Two units in the last place of a double. That carries a half away from zero, even one that is
+# stored slightly low, as 1.005 is.
+_NUDGE = 1 + 2**-51
+# Logarithmic bins get no narrower for values closer to zero than this.
+_FINEST_SCALE = 0.001
 
 
-def _column(value: Column | str) -> Column:
+def as_column(value: Column | str) -> Column:
+    """A column, given as such or by name."""
     return F.col(value) if isinstance(value, str) else value
 
 
-def to_cents(amount: Column | str) -> Column:
-    """An amount rounded to cents, as the double that tables publish."""
-    return F.round(amount, 2).cast("double")
+def _whole_units(value: Column | str, places: int) -> Column:
+    # Adding zero turns a negative zero into a plain one.
+    return F.rint(as_column(value) * (10**places * _NUDGE)) + 0.0
 
 
-def exact_cents(amount: Column | str) -> Column:
-    """An amount rounded to cents, as a decimal whose sums do not depend on the order of rows."""
-    return _column(amount).cast(MONEY)
+def rounded(value: Column | str, places: int) -> Column:
+    """A number rounded to ``places`` decimals."""
+    return _whole_units(value, places) / 10**places
 
 
-def ratio(numerator: Column | str, denominator: Column | str, places: int | None = None) -> Column:
-    """A quotient, rounded if ``places`` is given.
+def round_money(amount: Column | str) -> Column:
+    """An amount rounded to cents."""
+    return rounded(amount, 2)
 
-    Whole numbers are divided once, so a quotient that lies exactly on a half is seen as one.
-    """
-    quotient = F.try_divide(_column(numerator).cast("double"), _column(denominator).cast("double"))
-    return quotient if places is None else F.round(quotient, places)
 
+def in_cents(amount: Column | str) -> Column:
+    """An amount as a whole number of cents, whose sums are exact in any order."""
+    return _whole_units(amount, 2)
 
-def percent(part: Column | str, whole: Column | str, places: int | None = None) -> Column:
-    """``part`` as a percentage of ``whole``."""
-    return ratio(_column(part) * 100, whole, places)
+
+def from_cents(cents: Column | str) -> Column:
+    """A number of cents, rounded to a whole one, as an amount."""
+    return _whole_units(cents, 0) / 100
+
+
+def ratio(numerator: Column | str, denominator: Column | str, places: int | None = None) -> Column:
+    """A quotient, rounded if ``places`` is given."""
+    quotient = F.try_divide(numerator, denominator)
+    return quotient if places is None else rounded(quotient, places)
 
 
-def mean_amount(total: Column | str, count: Column | str) -> Column:
-    """``total`` over ``count``, rounded to cents."""
-    return ratio(_column(total) * 100, _column(count) * 100, 2)
+def percent(part: Column | str, whole: Column | str, places: int | None = None) -> Column:
+    """``part`` as a percentage of ``whole``."""
+    return ratio(as_column(part) * 100.0, whole, places)
 
 
 def percent_change(value: Column, base: Column, places: int | None = None) -> Column:
-    """Growth from ``base`` to ``value``, two amounts in exact cents."""
-    return percent((value - base) * 100, base * 100, places)
+    """Growth from ``base`` to ``value`` in percent."""
+    return percent(value - base, base, places)
 
 
 def or_zero(value: Column | str) -> Column:
@@ -51,4 +67,15 @@ def or_zero(value: Column | str) -> Column:
 
 def sum_where(condition: Column, value: Column | str) -> Column:
     """The sum of ``value`` over the rows that meet ``condition``; zero if there are none."""
-    return or_zero(F.sum(F.when(condition, _column(value))))
+    return or_zero(F.sum(F.when(condition, as_column(value))))
+
+
+def sums(*columns: str) -> list[Column]:
+    """The sum of each column under the column's own name, for adding up partial results."""
+    return [F.sum(column).alias(column) for column in columns]
+
+
+def log_bin(value: Column | str, fineness: int) -> Column:
+    """The number of a bin about one part in ``fineness`` wide. Larger values never get a lower bin."""
+    size = F.log(F.abs(value) + _FINEST_SCALE) - F.log(F.lit(_FINEST_SCALE))
+    return (F.signum(value) * size * fineness).cast("int")

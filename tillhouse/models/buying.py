@@ -1,22 +1,22 @@
 """Whether a customer will buy again and how much, from the rhythm of their past purchases.
 
-Training examples are the customers as they stood on earlier dates, labelled with what they did
-next. Those dates lie far enough back that the labels, too, were known before the cutoff.
+A history is one customer as they stood on a cutoff date, with what they did next. Models learn
+from the histories of earlier cutoffs, far enough back that their outcomes were known in time too.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import day_of, days_between, is_before, months_between, shift_months
+from tillhouse.functions.dates import day_of, days_between, months_between, shift_months
 from tillhouse.functions.numbers import or_zero, sum_where
 from tillhouse.functions.revenue import net_revenue
 from tillhouse.models.logistic import Logistic
-from tillhouse.session import materialize, one_row
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.models.stored import StoredModel
 
 _QUARTER, _YEAR = 90, 365
 
@@ -26,8 +26,8 @@ def _purchase_days(rows: DataFrame, *measures: Column) -> DataFrame:
     return dated.groupBy("user_id", day_of("created_at").alias("day")).agg(F.count("*"), *measures)
 
 
-def _histories(days: DataFrame, cutoffs: Sequence[date], *measures: Column) -> DataFrame:
-    """One row per cutoff and customer with a purchase before it. Only ``measures`` may look past it."""
+def _histories(days: DataFrame, cutoffs: Sequence[date], *outcomes: Column) -> DataFrame:
+    """One row per cutoff and customer with a purchase before it. Only ``outcomes`` may look past it."""
     age = days_between("day", "cutoff")
     return (
         days.withColumn("cutoff", F.explode(F.array(*map(day_of, cutoffs))))
@@ -38,7 +38,7 @@ def _histories(days: DataFrame, cutoffs: Sequence[date], *measures: Column) -> D
             F.count_if(age > 0).alias("visits"),
             F.count_if(age.between(1, _QUARTER)).alias("quarter_visits"),
             F.count_if(age.between(1, _YEAR)).alias("year_visits"),
-            *measures,
+            *outcomes,
         )
         .where(F.col("visits") > 0)
     )
@@ -50,76 +50,80 @@ def _features() -> dict[str, Column]:
     counts = ("days_inactive", "days_known", "visits", "quarter_visits", "year_visits")
     return {
         **{f"log_{name}": F.log1p(name) for name in counts},
-        "root_days_inactive": F.sqrt(silence),
+        "root_quarters_inactive": F.sqrt(silence / _QUARTER),
         "log_visits_missed": F.log1p(silence / usual_gap),
     }
 
 
-def _churn_histories(orders: DataFrame, cutoffs: Sequence[date], horizon_days: int) -> DataFrame:
+def churn_histories(orders: DataFrame, cutoffs: Sequence[date], horizon_days: int) -> DataFrame:
+    """Histories of ordering, with whether the customer has ``churned``: not ordered within the horizon."""
     came_back = days_between("cutoff", "day").between(0, horizon_days - 1)
     return _histories(_purchase_days(orders), cutoffs, (F.count_if(came_back) == 0).alias("churned"))
 
 
-def fit_churn(orders: DataFrame, cutoff: date, horizon_days: int) -> Logistic:
-    """Learn from the last full horizon before ``cutoff`` and from the same season a year earlier."""
-    starts = [cutoff - timedelta(days) for days in sorted({horizon_days, max(horizon_days, _YEAR)})]
-    examples = _churn_histories(orders.where(is_before("created_at", cutoff)), starts, horizon_days)
-    return Logistic.fit(examples, _features(), F.col("churned"))
-
-
-def score_churn(model: Logistic, orders: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
-    """Each customer's chance on ``cutoff`` of not ordering within the horizon, and whether they have not."""
-    probability = model.probability(_features()).alias("churn_probability")
-    return _churn_histories(orders, [cutoff], horizon_days).select("user_id", "days_inactive", "churned", probability)
-
-
-def _spend_histories(items: DataFrame, cutoff: date, months: int) -> DataFrame:
+def spend_histories(items: DataFrame, cutoffs: Sequence[date], months: int) -> DataFrame:
+    """Histories of buying, with the net revenue of the ``months`` before and from each cutoff."""
+    if any(cutoff.day != 1 for cutoff in cutoffs):
+        raise ValueError("Spending is compared by whole months, so each cutoff must be the first of one")
     month = months_between("cutoff", "day")
     return _histories(
         _purchase_days(items, net_revenue().alias("net")),
-        [shift_months(cutoff, 0)],
+        cutoffs,
         sum_where(month.between(-months, -1), "net").alias("previous_net"),
         sum_where(month.between(0, months - 1), "net").alias("actual_net"),
     )
 
 
 @dataclass(frozen=True)
-class ValueModel:
-    """Expected net revenue over ``months``: the chance of spending at all, times the amount if so.
+class ChurnModel(StoredModel):
+    """The chance that a customer places no order within the horizon of ``churn_histories``."""
+
+    stays_away: Logistic
+
+    @staticmethod
+    def training_cutoffs(cutoff: date, horizon_days: int) -> list[date]:
+        """The start of the last full horizon before ``cutoff``, and of the same season a year earlier."""
+        return [cutoff - timedelta(days) for days in sorted({horizon_days, max(horizon_days, _YEAR)})]
+
+    @classmethod
+    def fit(cls, histories: DataFrame) -> Self:
+        """Learn from histories whose horizon has passed."""
+        return cls(Logistic.fit(histories, _features(), F.col("churned")))
+
+    def score(self, histories: DataFrame) -> DataFrame:
+        """Each customer's ``churn_probability``, beside whether they have churned as far as is known."""
+        probability = self.stays_away.probability(_features()).alias("churn_probability")
+        return histories.select("user_id", "days_inactive", "churned", probability)
+
+
+@dataclass(frozen=True)
+class ValueModel(StoredModel):
+    """Expected net revenue: the chance of spending at all, times the amount if so.
 
     The amount is a straight line in the previous period's, which carries over to accounts of any size.
     """
 
     spends: Logistic
-    months: int
     base_amount: float
     carry_over: float
 
+    @staticmethod
+    def training_cutoffs(cutoff: date, months: int) -> list[date]:
+        """The start of the same months in the year before ``cutoff``, so that the season matches."""
+        return [shift_months(cutoff, -max(months, 12))]
+
     @classmethod
-    def fit(cls, items: DataFrame, cutoff: date, months: int) -> "ValueModel":
-        """Learn from the same months of the year before ``cutoff``, so that the season matches."""
-        known = items.where(is_before("created_at", cutoff))
-        examples = materialize(_spend_histories(known, shift_months(cutoff, -max(months, 12)), months))
+    def fit(cls, histories: DataFrame) -> Self:
+        """Learn from ``spend_histories`` whose months have passed."""
         previous = F.greatest("previous_net", F.lit(0))
         slope = F.greatest(F.regr_slope("actual_net", previous), F.lit(0))
         # A base above zero keeps customers without recent spending ranked by their chance to return.
         base = F.greatest(F.avg("actual_net") - slope * F.avg(previous), F.min("actual_net"))
-        amount = examples.where(F.col("actual_net") > 0).agg(or_zero(base), slope).first()
-        return cls(Logistic.fit(examples, _features(), F.col("actual_net") > 0), months, *amount)
+        amount = histories.where(F.col("actual_net") > 0).agg(or_zero(base), slope).first()
+        return cls(Logistic.fit(histories, _features(), F.col("actual_net") > 0), *amount)
 
-    def score(self, items: DataFrame, cutoff: date) -> DataFrame:
-        """Each customer's net revenue before the month of ``cutoff``, from it on, and as predicted."""
+    def score(self, histories: DataFrame) -> DataFrame:
+        """Each customer's ``predicted_net``, beside their net revenue before the cutoff and since."""
         amount = self.base_amount + self.carry_over * F.greatest("previous_net", F.lit(0))
         predicted = (self.spends.probability(_features()) * amount).alias("predicted_net")
-        return _spend_histories(items, cutoff, self.months).select("user_id", "previous_net", "actual_net", predicted)
-
-    def save(self, warehouse: Warehouse, name: str) -> None:
-        """Store both parts of the model."""
-        amount = {"months": self.months, "base_amount": self.base_amount, "carry_over": self.carry_over}
-        warehouse.replace(f"{name}_amount", one_row(warehouse.spark, **amount))
-        self.spends.save(warehouse, name)
-
-    @classmethod
-    def load(cls, warehouse: Warehouse, name: str) -> "ValueModel":
-        """Read a stored model."""
-        return cls(Logistic.load(warehouse, name), **warehouse.read(f"{name}_amount").first().asDict())
+        return histories.select("user_id", "previous_net", "actual_net", predicted)

@@ -5,8 +5,9 @@ input files. Here they come from a coarse grid of customer counts, which no layo
 is small enough to try many starts on. Passes over all customers then settle the centres.
 """
 
-from dataclasses import asdict, dataclass, replace
+from dataclasses import dataclass, replace
 from datetime import date
+from typing import Self
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -15,8 +16,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import days_between, is_before
 from tillhouse.functions.numbers import or_zero
 from tillhouse.functions.revenue import net_revenue
-from tillhouse.session import one_row
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.models.stored import StoredModel
 
 MEASURES = ("days_inactive", "order_count", "net_revenue")
 
@@ -47,7 +47,7 @@ def _logs() -> list[Column]:
 
 
 @dataclass(frozen=True)
-class Clustering:
+class Clustering(StoredModel):
     """The scaling of the logarithms of the ``MEASURES``, and the centres in the scaled space."""
 
     means: list[float]
@@ -55,7 +55,7 @@ class Clustering:
     centres: list[list[float]]
 
     @classmethod
-    def fit(cls, customers: DataFrame, groups: int, seed: int) -> "Clustering":
+    def fit(cls, customers: DataFrame, groups: int, seed: int) -> Self:
         """Find ``groups`` centres. ``customers`` is read several times, so it should be stored."""
         moments = [F.array(*[F.round(or_zero(of(log)), _DECIMALS) for log in _logs()]) for of in (F.avg, F.stddev_pop)]
         model = cls(*customers.agg(*moments).first(), centres=[])
@@ -79,17 +79,9 @@ class Clustering:
         """The number of the centre nearest to each customer; the most recent buyers come first."""
         point = self._point()
         # The squared distance, less the part that all centres share.
-        distances = F.array(*[sum(c * c - 2 * c * x for c, x in zip(centre, point, strict=True)) for centre in self.centres])
-        return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
-
-    def save(self, warehouse: Warehouse, name: str) -> None:
-        """Store the scaling and the centres as a table of one row."""
-        warehouse.replace(name, one_row(warehouse.spark, **asdict(self)))
-
-    @classmethod
-    def load(cls, warehouse: Warehouse, name: str) -> "Clustering":
-        """Read a stored model."""
-        return cls(**warehouse.read(name).first().asDict())
+        distances = [sum(c * c - 2 * c * x for c, x in zip(centre, point, strict=True)) for centre in self.centres]
+        ranked = [F.struct(distance.alias("distance"), F.lit(n).alias("n")) for n, distance in enumerate(distances)]
+        return F.array_min(F.array(*ranked))["n"]
 
     def _point(self) -> list[Column]:
         scaling = zip(_logs(), self.means, self.deviations, strict=True)

@@ -1,34 +1,43 @@
 """How well a model did on rows it never saw, beside the simple rule it has to beat."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.numbers import ratio
-from tillhouse.operators.ordering import value_ranks
+from tillhouse.functions.numbers import log_bin, ratio, sums
+
+# Scores that differ by less than one part in this many count as tied.
+SCORE_FINENESS = 2048
 
 
 def score_quality(rows: DataFrame, actual: str, **scores: str) -> DataFrame:
-    """One row per named score column: the exact area under its ROC curve, its mean and its mean error.
+    """One row per named score column: the area under its ROC curve, its mean and its mean error.
 
-    A row is positive if ``actual`` is true or above zero. The area comes from the ranks of the
-    positive rows, with tied scores sharing their middle rank.
+    A row is positive if ``actual`` is true or above zero. The area is the share of pairs of a
+    positive and a negative row in which the positive scores higher, with half a point for a tie.
+    It is read off a histogram of the scores, so the rows are never sorted.
     """
     columns = {"actual": actual, **scores}
-    stacked = (
+    bins = (
         rows.select(*[F.col(column).cast("double").alias(name) for name, column in columns.items()])
         .unpivot("actual", list(scores), "scorer", "score")
-        .withColumns({"positives": (F.col("actual") > 0).cast("long"), "error": F.abs(F.col("score") - F.col("actual"))})
+        .groupBy("scorer", log_bin("score", SCORE_FINENESS).alias("bin"))
+        .agg(
+            F.count_if(F.col("actual") > 0).alias("positives"),
+            F.count_if(F.col("actual") <= 0).alias("negatives"),
+            F.sum(F.abs(F.col("score") - F.col("actual"))).alias("error"),
+            *sums("score", "actual"),
+        )
     )
-    tied, middle_rank = F.col("rows_through") - F.col("rows_below"), (F.col("rows_below") + 1 + F.col("rows_through")) / 2
-    total, positives = F.sum(tied), F.sum("positives").cast("double")
-    pairs_won = F.sum(F.col("positives") * middle_rank) - positives * (positives + 1) / 2
+    outscored = F.sum("negatives").over(Window.partitionBy("scorer").orderBy("bin")) - F.col("negatives") / 2
+    positives, negatives = F.sum("positives"), F.sum("negatives")
+    total, pairs = positives + negatives, positives.cast("double") * negatives
     return (
-        value_ranks(stacked, ["scorer"], "score", sums=["actual", "positives", "error"])
+        bins.withColumn("pairs_won", F.col("positives") * outscored)
         .groupBy("scorer")
         .agg(
             total.alias("rows"),
-            ratio(pairs_won, positives * (total - positives)).alias("area_under_roc"),
-            ratio(F.sum(F.col("score") * tied), total).alias("mean_score"),
+            ratio(F.sum("pairs_won"), pairs).alias("area_under_roc"),
+            ratio(F.sum("score"), total).alias("mean_score"),
             ratio(F.sum("actual"), total).alias("mean_actual"),
             ratio(F.sum("error"), total).alias("mean_absolute_error"),
         )

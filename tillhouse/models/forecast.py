@@ -9,8 +9,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.frames import stack
 from tillhouse.functions.dates import month_of, months_between
-from tillhouse.functions.numbers import or_zero, ratio, sum_where
+from tillhouse.functions.numbers import or_zero, ratio, sum_where, sums
 
 # The trend is fitted to this many months before the cutoff.
 TREND_MONTHS = 24
@@ -45,12 +46,14 @@ def forecast_revenue(months: DataFrame, cutoff: date, horizon: int) -> DataFrame
         .withColumn("month", F.add_months(month_of(cutoff), "step"))
         .select("country", "month", F.greatest((F.col("level") + slope * offset) * season, F.lit(0)).alias("forecast"))
     )
+    actual = _revenue_as(months, "actual", F.col("month"))
+    last_year = _revenue_as(months, "last_year", F.add_months("month", 12))
     return (
-        forecasts.unionByName(_revenue_as(months, "actual", F.col("month")), allowMissingColumns=True)
-        .unionByName(_revenue_as(months, "last_year", F.add_months("month", 12)), allowMissingColumns=True)
+        stack(forecasts, actual, last_year)
         .groupBy("country", "month")
-        .agg(*[or_zero(F.max(name)).alias(name) for name in ("actual", "last_year")], F.max("forecast").alias("forecast"))
+        .agg(*sums("actual", "last_year", "forecast"))
         .dropna(subset="forecast")
+        .fillna(0, ["actual", "last_year"])
     )
 
 

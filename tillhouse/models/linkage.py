@@ -9,19 +9,21 @@ that shares one email therefore scores low, and a mistyped name with the same ag
 import math
 from collections import Counter
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
+from typing import Self
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.numbers import or_zero
 from tillhouse.functions.text import joint_key, match_key
+from tillhouse.models.stored import StoredModel
 from tillhouse.operators.cleaning import deduplicate_users
 from tillhouse.operators.identity import link_to_first
 from tillhouse.operators.joins import skew_join
 from tillhouse.operators.similarity import MAX_EDITS, near_texts
 from tillhouse.rules import DEFAULT_RULES, Rules
-from tillhouse.session import materialize, one_row
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.scratch import materialize
 
 FIELDS = ("email", "name", "age", "gender", "address")
 LEVELS = SAME, CLOSE, DIFFERENT = ("same", "close", "different")
@@ -36,8 +38,8 @@ EVIDENCE = {
 
 # Before seeing data, one person's accounts are taken to show the levels this many times each.
 _PRIOR_COUNTS = (8.0, 1.0, 1.0)
-_RANDOM_PAIRS = 100_000
 _ITERATIONS = 50
+_PILES_PER_TASK = 16
 
 
 def account_profiles(users: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -59,8 +61,8 @@ def candidate_pairs(profiles: DataFrame) -> DataFrame:
         F.col("profile")[column] for column in ("email", "name", "age", "city", "postal_code")
     )
     keys = [(email,), (email, name), (name, postal_code), (name, postal_code, age.cast("string")), (name, city)]
-    tagged = [joint_key(F.lit(str(kind)), *parts) for kind, parts in enumerate(keys)]
-    sharing = link_to_first(profiles.select("user_id", F.explode(F.array(*tagged)).alias("key")))
+    keyed = profiles.select("user_id", F.posexplode(F.array(*[joint_key(*parts) for parts in keys]))).dropna()
+    sharing = link_to_first(keyed.select("user_id", F.xxhash64("pos", "col").alias("key")))
 
     names = profiles.groupBy(postal_code.alias("block"), name.alias("text")).agg(F.min("user_id").alias("user_id"))
     names = materialize(names.dropna())
@@ -78,16 +80,11 @@ def candidate_pairs(profiles: DataFrame) -> DataFrame:
 
 
 def random_pairs(profiles: DataFrame) -> DataFrame:
-    """The levels of agreement between strangers: two accounts from each of many random buckets."""
-    buckets = max(1, min(profiles.count() // 3, _RANDOM_PAIRS))
+    """The levels of agreement between strangers: each account and the one before it in a shuffled pile."""
+    piles = int(profiles.sparkSession.conf.get("spark.sql.shuffle.partitions")) * _PILES_PER_TASK
     lot = F.xxhash64("user_id")
-    drawn = (
-        profiles.groupBy(F.pmod(lot, F.lit(buckets)))
-        .agg(F.min_by("user_id", lot).alias("user_id_a"), F.max_by("user_id", lot).alias("user_id_b"))
-        .where(F.col("user_id_a") != F.col("user_id_b"))
-    )
-    both = drawn.join(profiles.toDF("user_id_a", "a"), "user_id_a").join(profiles.toDF("user_id_b", "b"), "user_id_b")
-    return both.select(*_comparisons())
+    stranger = F.lag("profile").over(Window.partitionBy(F.pmod(lot, F.lit(piles))).orderBy(lot))
+    return profiles.select(F.col("profile").alias("a"), stranger.alias("b")).select(*_comparisons())
 
 
 def _comparisons() -> list[Column]:
@@ -110,19 +107,19 @@ def _comparisons() -> list[Column]:
 
 def _reason() -> Column:
     email, name, address = (F.col(field) == SAME for field in ("email", "name", "address"))
-    tests = (email, name & address, address, name)
+    tests = (email, name & address, address, F.lit(True))
     return F.coalesce(*[F.when(test, reason) for reason, test in zip(EVIDENCE, tests, strict=True)])
 
 
 @dataclass(frozen=True)
-class LinkageModel:
+class LinkageModel(StoredModel):
     """Log-odds of being one person: a start for each reason, plus a weight per field and level."""
 
     starts: list[float]
     weights: list[list[float]]
 
     @classmethod
-    def fit(cls, candidates: DataFrame, strangers: DataFrame) -> "LinkageModel":
+    def fit(cls, candidates: DataFrame, strangers: DataFrame) -> Self:
         """Fit to the number of pairs with each pattern of levels; there are at most 4 ** 5 patterns."""
         patterns = sorted(candidates.groupBy("reason", *FIELDS).agg(F.count("*").alias("pairs")).collect(), key=str)
         by_chance = strangers.groupBy(*FIELDS).agg(F.count("*").alias("pairs")).collect()
@@ -139,8 +136,8 @@ class LinkageModel:
     def probability(self) -> Column:
         """The chance that a row of ``candidate_pairs`` is one person."""
         weight = {
-            field: F.coalesce(*[F.when(F.col(field) == level, w) for level, w in zip(LEVELS, ws, strict=True)], F.lit(0))
-            for field, ws in zip(FIELDS, self.weights, strict=True)
+            field: or_zero(F.map_from_arrays(F.lit(list(LEVELS)), F.lit(weights))[F.col(field)])
+            for field, weights in zip(FIELDS, self.weights, strict=True)
         }
         totals = [
             F.when(F.col("reason") == reason, sum((weight[field] for field in fields), F.lit(start)))
@@ -148,15 +145,6 @@ class LinkageModel:
         ]
         return 1 / (1 + F.exp(-F.coalesce(*totals)))
 
-    def save(self, warehouse: Warehouse, name: str) -> None:
-        """Store the model as a table of one row."""
-        warehouse.replace(name, one_row(warehouse.spark, **asdict(self)))
-
-    @classmethod
-    def load(cls, warehouse: Warehouse, name: str) -> "LinkageModel":
-        """Read a stored model."""
-        return cls(**warehouse.read(name).first().asDict())
-
     def _log_odds(self, pattern: Row) -> float:
         known = [field for field in EVIDENCE[pattern.reason] if pattern[field]]
         start = self.starts[list(EVIDENCE).index(pattern.reason)]
@@ -165,7 +153,7 @@ class LinkageModel:
     @classmethod
     def _from_expected(
         cls, patterns: Sequence[Row], matches: Sequence[float], others: Sequence[float], chance: list[list[float]]
-    ) -> "LinkageModel":
+    ) -> Self:
         """The model that best explains so many true ``matches`` and ``others`` per pattern."""
 
         def with_reason(reason: str, counts: Sequence[float]) -> float:
@@ -175,7 +163,8 @@ class LinkageModel:
         for field, by_chance in zip(FIELDS, chance, strict=True):
             seen = [(row[field], n) for row, n in zip(patterns, matches, strict=True) if field in EVIDENCE[row.reason]]
             weights.append([math.log(m / u) for m, u in zip(_shares(seen, _PRIOR_COUNTS), by_chance, strict=True)])
-        return cls([math.log(with_reason(reason, matches) / with_reason(reason, others)) for reason in EVIDENCE], weights)
+        starts = [math.log(with_reason(reason, matches) / with_reason(reason, others)) for reason in EVIDENCE]
+        return cls(starts, weights)
 
 
 def _shares(counts: Sequence[tuple[str | None, float]], prior: Sequence[float]) -> list[float]:

@@ -2,16 +2,20 @@
 
 import math
 from collections.abc import Mapping
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
+from typing import Self
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.session import materialize, one_row
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.functions.numbers import or_zero
+from tillhouse.models.stored import StoredModel
+from tillhouse.scratch import materialize
 
+# Examples whose features all agree to within this step are fitted as one weighted example.
+FEATURE_STEP = 0.25
 # With fewer examples than this of either outcome, only the overall share is learned.
 MIN_EXAMPLES_PER_OUTCOME = 5
 
@@ -22,7 +26,7 @@ def log_odds(share: Column) -> Column:
 
 
 @dataclass(frozen=True)
-class Logistic:
+class Logistic(StoredModel):
     """A fitted model: the log-odds are the intercept plus the weighted features."""
 
     intercept: float
@@ -30,30 +34,32 @@ class Logistic:
     weights: list[float]
 
     @classmethod
-    def fit(cls, examples: DataFrame, features: Mapping[str, Column], outcome: Column) -> "Logistic":
-        """Fit by reweighted least squares, which needs only a handful of passes for few features."""
+    def fit(cls, examples: DataFrame, features: Mapping[str, Column], outcome: Column) -> Self:
+        """Fit to never-null features that each span a few units, as logarithms and flags do.
+
+        One pass pools all examples into cells of nearly equal features. The solver's iterations
+        then read only the cells, whose number levels off as the examples grow.
+        """
         columns = [value.cast("double").alias(name) for name, value in {**features, "label": outcome}.items()]
-        table = materialize(examples.select(*columns))
-        total, positive, *varies = table.agg(
-            F.count("*"), F.count_if(F.col("label") == 1), *[F.min(name) < F.max(name) for name in features]
+        cells = materialize(
+            examples.select(*columns)
+            .groupBy(*[F.rint(F.col(name) / FEATURE_STEP).cast("int") for name in features])
+            .agg(F.count("*").alias("weight"), *[F.avg(name).alias(name) for name in (*features, "label")])
+            .select("weight", "label", *features)
+        )
+        total, positive, *varies = cells.agg(
+            or_zero(F.sum("weight")),
+            or_zero(F.sum(F.rint(F.col("weight") * F.col("label")))),
+            *[F.max(name) - F.min(name) > 1e-6 for name in features],
         ).first()
         names = [name for name, informative in zip(features, varies, strict=True) if informative]
         if not names or min(positive, total - positive) < MIN_EXAMPLES_PER_OUTCOME:
             return cls(math.log((positive + 1) / (total - positive + 1)), list(features), [0.0] * len(features))
-        learner = GeneralizedLinearRegression(family="binomial", regParam=1 / total, tol=0.01)
-        fitted = learner.fit(VectorAssembler(inputCols=names, outputCol="features").transform(table))
+        learner = GeneralizedLinearRegression(family="binomial", weightCol="weight", regParam=1 / total, tol=0.01)
+        fitted = learner.fit(VectorAssembler(inputCols=names, outputCol="features").transform(cells))
         return cls(fitted.intercept, names, fitted.coefficients.toArray().tolist())
 
     def probability(self, features: Mapping[str, Column]) -> Column:
         """The chance of the outcome for each row."""
         terms = (features[name] * weight for name, weight in zip(self.features, self.weights, strict=True))
         return 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
-
-    def save(self, warehouse: Warehouse, name: str) -> None:
-        """Store the model as a table of one row."""
-        warehouse.replace(name, one_row(warehouse.spark, **asdict(self)))
-
-    @classmethod
-    def load(cls, warehouse: Warehouse, name: str) -> "Logistic":
-        """Read a stored model."""
-        return cls(**warehouse.read(name).first().asDict())

@@ -1,29 +1,38 @@
-"""Product recommendations from taste groups.
+"""Product recommendations of the kind "customers who bought this also bought".
 
-Customers are sorted into groups by what they bought: each pass counts the groups' purchases and
-moves every customer to the group that explains theirs best. A group then ranks the whole
-catalogue, and a customer is offered the top of that ranking that they do not own. The work grows
-with the purchases; no step pairs products with products, or customers with the catalogue.
+The buyers of each best seller form an audience, and an audience's taste is how its purchases spread
+over the whole catalogue. Every customer, whether or not they own a best seller, is matched with
+the taste under which their own purchases are most likely, and is offered its favourite products
+that they do not own. No step pairs a customer's products with each other or with the catalogue.
+
+``purchases`` are always distinct pairs of ``user_id`` and ``product_id``, so the rows of even a
+shared account are bounded by the catalogue. They are read several times and should be stored.
 """
 
+from dataclasses import dataclass
 from datetime import date
+from typing import Self
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.frames import stack
 from tillhouse.functions.dates import is_before
-from tillhouse.functions.numbers import or_zero, percent, sum_where
+from tillhouse.functions.numbers import or_zero, percent
 from tillhouse.operators.joins import skew_join
-from tillhouse.operators.ordering import ordered_scan
-from tillhouse.session import materialize
+from tillhouse.scratch import materialize
 
-TASTE_GROUPS = 32
-PASSES = 3
-# Each group starts with this many purchases spread like the shop's, and this much for every product.
+AUDIENCES = 48
+# The audience of all customers, whose taste is the list of best sellers.
+WHOLE_SHOP = 0
+# Each taste starts with this many purchases spread like the shop's, and this much for every product.
 SHOP_PRIOR, FLAT_PRIOR = 300.0, 0.3
-# An account counts for at most this many purchases in all, so that a shared one shapes no group.
+# An account's purchases together weigh at most as much as this many, so a shared one shapes no taste.
 MAX_INFLUENCE = 20
 
+# Fractions are summed as whole multiples of this, so that the order of rows cannot break a tie.
+_GRAIN = 2.0**-16
+
 
 def first_purchases(items: DataFrame, cutoff: date) -> DataFrame:
     """Each customer's distinct products, ``known`` if first bought before ``cutoff``."""
@@ -31,98 +40,113 @@ def first_purchases(items: DataFrame, cutoff: date) -> DataFrame:
     return bought.groupBy("user_id", "product_id").agg(is_before(F.min("created_at"), cutoff).alias("known"))
 
 
-def recommend(purchases: DataFrame, length: int, groups: int = TASTE_GROUPS, passes: int = PASSES) -> DataFrame:
-    """For each customer, the ``length`` products new to them that their taste group buys most.
+@dataclass(frozen=True)
+class Recommender:
+    """The ``audience`` of each of the ``members``, and each audience's ``ranking`` of the products.
 
-    ``purchases`` holds distinct pairs of ``user_id`` and ``product_id``. It is read several times,
-    so it should be stored. The ``score`` is the product's share of the group's purchases.
+    Someone who owns n products finds ``length`` new ones within the first ``length`` + n places, so
+    each ranking is kept as deep as its audience's best customer needs it.
     """
-    members = _around_best_sellers(purchases, groups)
-    for _ in range(passes):
-        members = _regroup(purchases, _tastes(purchases, members, groups), groups)
-    members = materialize(members)
-    shares = _tastes(purchases, members, groups).select("product_id", F.posexplode("shares").alias("group", "score"))
-    return _unowned_top(purchases, members, shares, length)
-
 
-def best_sellers(purchases: DataFrame, customers: DataFrame, length: int) -> DataFrame:
-    """The baseline: for each of ``customers``, the products new to them that have the most buyers."""
-    theirs = skew_join(purchases, customers, "user_id", "left_semi")
-    members = materialize(theirs.groupBy("user_id").agg(F.lit(0).alias("group"), F.count("*").alias("owned")))
-    buyers = purchases.groupBy("product_id").agg(F.lit(0).alias("group"), F.count("*").cast("double").alias("score"))
-    return _unowned_top(purchases, members, buyers, length)
+    members: DataFrame
+    ranking: DataFrame
+    length: int
+
+    @classmethod
+    def fit(cls, purchases: DataFrame, length: int, audiences: int = AUDIENCES) -> Self:
+        """Learn the tastes and match every customer with one."""
+        tastes = _tastes(purchases, audiences)
+        members = materialize(_match(purchases, tastes, audiences))
+        most_owned = dict(members.groupBy("audience").agg(F.max("owned")).collect())
+        most_owned[WHOLE_SHOP] = max(most_owned.values(), default=0)
+        depths = F.lit([length + most_owned.get(audience, 0) for audience in range(audiences + 1)])
+        favourites_first = Window.partitionBy("audience").orderBy(F.desc("score"), "product_id")
+        ranking = (
+            tastes.select("product_id", F.posexplode("shares").alias("audience", "score"))
+            .withColumn("place", F.row_number().over(favourites_first))
+            .where(F.col("place") <= depths[F.col("audience")])
+        )
+        return cls(members.drop("owned"), materialize(ranking), length)
+
+    def recommend(self, purchases: DataFrame) -> DataFrame:
+        """Each customer's list. The ``score`` is the product's share of their audience's purchases."""
+        return self._first_unowned(purchases.join(self.members, "user_id"))
+
+    def best_sellers(self, purchases: DataFrame) -> DataFrame:
+        """The baseline: for each customer, the products new to them that have the most buyers."""
+        return self._first_unowned(purchases.withColumn("audience", F.lit(WHOLE_SHOP)))
+
+    def _first_unowned(self, owned: DataFrame) -> DataFrame:
+        """The k-th product that a customer lacks is at place k plus the number of owned ones before it."""
+        owned_so_far = F.row_number().over(Window.partitionBy("user_id").orderBy(F.asc_nulls_last("place")))
+        places = [rank + F.count_if(F.col("unowned_before") < rank) for rank in range(1, self.length + 1)]
+        lists = (
+            skew_join(owned, self.ranking.drop("score"), ["audience", "product_id"])
+            .withColumn("unowned_before", F.col("place") - owned_so_far)
+            .groupBy("user_id", "audience")
+            .agg(F.array(*places).cast("array<int>").alias("places"))
+            .select("user_id", "audience", F.posexplode("places").alias("index", "place"))
+        )
+        return skew_join(lists, self.ranking, ["audience", "place"], "inner").select(
+            "user_id", (F.col("index") + 1).cast("long").alias("list_rank"), "product_id", "score"
+        )
 
 
 def hit_rates(later_purchases: DataFrame, **lists: DataFrame) -> DataFrame:
-    """Per named list: the customers who have one and bought something new, and those it foresaw."""
-    first, *others = (offers.select("user_id", "product_id", F.lit(name).alias("scorer")) for name, offers in lists.items())
-    for other in others:
-        first = first.unionByName(other)
-    bought = later_purchases.select("user_id", "product_id", F.lit(True).alias("hit"))
-    tested = first.join(bought.select("user_id").distinct(), "user_id").join(bought, ["user_id", "product_id"], "left")
+    """Per named set of lists: the customers in ``later_purchases``, and those whose list foresaw one."""
+    tested = later_purchases.agg(F.count_distinct("user_id")).scalar()
+    rates = [
+        later_purchases.join(offers, ["user_id", "product_id"])
+        .agg(F.count_distinct("user_id").alias("hits"))
+        .select(F.lit(name).alias("scorer"), "hits")
+        for name, offers in lists.items()
+    ]
+    return stack(*rates).withColumn("tested", tested).withColumn("hit_pct", percent("hits", "tested"))
+
+
+def _tastes(purchases: DataFrame, audiences: int) -> DataFrame:
+    """Each product with its smoothed ``shares`` of the purchases of the whole shop and each audience."""
+    counts = materialize(_purchases_by_audience(purchases, audiences))
+    sizes = counts.select(F.explode("bought")).groupBy("key").agg(F.sum("value"), F.count("*")).collect()
+    totals = {audience: bought for audience, bought, _ in sizes}
+    catalogue = max((products for _, _, products in sizes), default=0)
+
+    prior = F.col("bought")[WHOLE_SHOP] * (SHOP_PRIOR / totals.get(WHOLE_SHOP, 1)) + FLAT_PRIOR
+    with_prior = [totals.get(audience, 0) + SHOP_PRIOR + FLAT_PRIOR * catalogue for audience in range(audiences + 1)]
+    shares = F.transform(F.lit(with_prior), lambda total, index: (or_zero(F.col("bought")[index]) + prior) / total)
+    return counts.select("product_id", shares.alias("shares"))
+
+
+def _purchases_by_audience(purchases: DataFrame, audiences: int) -> DataFrame:
+    """Each product with a map of how much each audience, numbered from 1, ``bought`` of it."""
+    most_bought = purchases.groupBy("product_id").count().orderBy(F.desc("count"), "product_id")
+    best_sellers = [row.product_id for row in most_bought.take(audiences)]
+    product, customer = F.col("product_id"), Window.partitionBy("user_id")
+    audience = F.when(product.isin(best_sellers), F.array_position(F.lit(best_sellers).cast("array<long>"), product))
+    influence = F.ceil(F.least(F.lit(1.0), MAX_INFLUENCE / F.col("owned")) / _GRAIN) * _GRAIN
     return (
-        tested.groupBy("scorer", "user_id")
-        .agg(F.max("hit").alias("hit"))
-        .groupBy("scorer")
-        .agg(F.count("*").alias("tested"), F.count_if("hit").alias("hits"))
-        .withColumn("hit_pct", percent("hits", "tested"))
+        purchases.select(
+            "product_id",
+            F.count("*").over(customer).alias("owned"),
+            F.collect_list(audience.cast("int")).over(customer).alias("audiences"),
+        )
+        .withColumn("audience", F.explode(F.array_append("audiences", WHOLE_SHOP)))
+        .groupBy("product_id", "audience")
+        .agg(F.sum(F.when(F.col("audience") == WHOLE_SHOP, 1).otherwise(influence)).alias("weight"))
+        .groupBy("product_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("audience", "weight"))).alias("bought"))
     )
 
 
-def _around_best_sellers(purchases: DataFrame, groups: int) -> DataFrame:
-    """Start one group around each best seller; a customer joins that of the rarest one they own."""
-    leaders = purchases.groupBy("product_id").count().orderBy(F.desc("count"), "product_id").take(groups)
-    place = F.array_position(F.lit([row.product_id for row in leaders]).cast("array<long>"), F.col("product_id"))
-    return purchases.groupBy("user_id").agg((F.max(place) - 1).cast("int").alias("group"), F.count("*").alias("owned"))
-
-
-def _tastes(purchases: DataFrame, members: DataFrame, groups: int) -> DataFrame:
-    """Each product with its smoothed ``shares`` of every group's purchases."""
-    weight = F.least(F.lit(1.0), MAX_INFLUENCE / F.col("owned"))
-    names = [f"group_{group}" for group in range(groups)]
-    sums = [sum_where(F.col("group") == group, "weight").alias(name) for group, name in enumerate(names)]
-    weighed = skew_join(purchases, members.withColumn("weight", weight), "user_id", "inner")
-    counts = materialize(weighed.groupBy("product_id").agg(F.count("*").alias("buyers"), *sums))
-
-    products, bought, *totals = counts.agg(F.count("*"), *[or_zero(F.sum(name)) for name in ("buyers", *names)]).first()
-    prior = F.col("buyers") * (SHOP_PRIOR / max(bought, 1)) + FLAT_PRIOR
-    extra = SHOP_PRIOR + FLAT_PRIOR * products
-    shares = [(F.col(name) + prior) / (total + extra) for name, total in zip(names, totals, strict=True)]
-    return counts.select("product_id", F.array(*shares).alias("shares"))
-
-
-def _regroup(purchases: DataFrame, tastes: DataFrame, groups: int) -> DataFrame:
-    """Put each customer in the group under which their purchases are most likely."""
-    logs = tastes.select("product_id", F.transform("shares", lambda share: F.log(share)).alias("logs"))
-    fit = F.array(*[F.sum(F.col("logs")[group]) for group in range(groups)])
+def _match(purchases: DataFrame, tastes: DataFrame, audiences: int) -> DataFrame:
+    """Each customer's number of products ``owned`` and the ``audience`` that makes them most likely."""
+    logs = F.transform("shares", lambda share: (F.log(share) / _GRAIN).cast("int")).alias("logs")
+    fits = F.array(*[F.sum(F.col("logs")[audience]) for audience in range(1, audiences + 1)])
+    # Gathering a customer's rows first spares the shuffle of one sum per audience for each of them.
+    gathered = purchases.repartition("user_id")
     return (
-        skew_join(purchases, logs, "product_id", "inner")
+        skew_join(gathered, tastes.select("product_id", logs), "product_id", "inner", left_keys=purchases)
         .groupBy("user_id")
-        .agg(_place_of_largest(fit).alias("group"), F.count("*").alias("owned"))
-    )
-
-
-def _place_of_largest(values: Column) -> Column:
-    return (F.array_position(values, F.array_max(values)) - 1).cast("int")
-
-
-def _unowned_top(purchases: DataFrame, members: DataFrame, scores: DataFrame, length: int) -> DataFrame:
-    """The best ``length`` products of each member's group that the member has not bought.
-
-    Someone who owns n products finds them within the first ``length`` + n places of the ranking.
-    """
-    depths = members.groupBy("group").agg((F.max("owned") + length).alias("depth"))
-    ranking = (
-        ordered_scan(scores, ["group"], [F.desc("score"), "product_id"])
-        .join(depths, "group")
-        .where(F.col("position") <= F.col("depth"))
-        .select("group", "position", "product_id", "score")
-    )
-    places = members.select("user_id", "group", F.explode(F.sequence(F.lit(1), F.col("owned") + length)).alias("position"))
-    return (
-        skew_join(places, materialize(ranking), ["group", "position"], "inner")
-        .join(purchases, ["user_id", "product_id"], "left_anti")
-        .withColumn("place", F.row_number().over(Window.partitionBy("user_id").orderBy("position")))
-        .where(F.col("place") <= length)
-        .select("user_id", F.col("place").cast("long").alias("list_rank"), "product_id", "score")
+        .agg(F.count("*").alias("owned"), fits.alias("fits"))
+        .select("user_id", "owned", F.array_position("fits", F.array_max("fits")).cast("int").alias("audience"))
     )

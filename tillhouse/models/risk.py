@@ -6,6 +6,7 @@ logistic model weighs those records against what else is known when the sale is
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,10 +16,11 @@ from tillhouse.functions.numbers import or_zero, ratio
 from tillhouse.functions.revenue import has_status
 from tillhouse.functions.segments import is_late
 from tillhouse.models.logistic import Logistic, log_odds
+from tillhouse.models.stored import StoredModel
 from tillhouse.operators.joins import skew_join
 from tillhouse.operators.rollups import distinct_orders, with_country
 from tillhouse.rules import COMPLETE, DEFAULT_RULES, RETURNED, Rules
-from tillhouse.session import materialize, one_row
+from tillhouse.session import in_parallel
 from tillhouse.sources.warehouse import Warehouse
 
 # A track record starts as this many cases at the overall share, so that a short one counts for little.
@@ -70,76 +72,66 @@ LATE_SHIPMENT = Risk("late", ("country",), _order_features)
 
 
 @dataclass(frozen=True)
-class TrackRecords:
-    """Per key column, a table of each value's ``cases`` and ``events``; and the totals over all rows."""
+class RiskWeights(StoredModel):
+    """The outcome's share over all examples, and the weights of the records and other features."""
 
-    tables: Mapping[str, DataFrame]
-    cases: int
-    events: int
-
-    @classmethod
-    def count(cls, examples: DataFrame, risk: Risk) -> "TrackRecords":
-        """Tally the outcome for every key of ``risk``."""
-        tally = F.count("*").alias("cases"), F.count_if(risk.outcome).alias("events")
-        tables = {key: materialize(examples.dropna(subset=key).groupBy(key).agg(*tally)) for key in risk.keys}
-        return cls(tables, *examples.agg(*tally).first())
-
-    def attach(self, rows: DataFrame) -> DataFrame:
-        """Add ``<key>_cases`` and ``<key>_events`` to each row; null for a key without a record."""
-        joined = rows
-        for key, table in self.tables.items():
-            joined = skew_join(joined, table.toDF(key, f"{key}_cases", f"{key}_events"), key, left_keys=rows)
-        return joined
-
-    def features(self, own_outcome: str | None = None) -> dict[str, Column]:
-        """The log-odds of each attached record.
-
-        A training row is part of its records and would find its own label there, so it names that
-        label as ``own_outcome`` to have it taken out.
-        """
-        own_case, own_event = (1, F.col(own_outcome).cast("int")) if own_outcome else (0, 0)
-        prior_events = PRIOR_CASES * (self.events + 1) / (self.cases + 2)
-        features = {}
-        for key in self.tables:
-            events, cases = or_zero(F.col(f"{key}_events") - own_event), or_zero(F.col(f"{key}_cases") - own_case)
-            features[f"{key}_record"] = log_odds((events + prior_events) / (cases + PRIOR_CASES))
-        return features
-
-    def plain_share(self, key: str) -> Column:
-        """The unsmoothed share in an attached record, or the overall share without one."""
-        return F.coalesce(ratio(f"{key}_events", f"{key}_cases"), F.lit(self.events / max(self.cases, 1)))
+    overall_share: float
+    logistic: Logistic
 
 
 @dataclass(frozen=True)
 class RiskModel:
-    """A fitted model of one ``Risk``."""
+    """A fitted model of one ``Risk``. ``records`` has, per key, each value's ``cases`` and ``events``."""
 
     risk: Risk
-    records: TrackRecords
-    logistic: Logistic
+    records: Mapping[str, DataFrame]
+    weights: RiskWeights
 
     @classmethod
-    def fit(cls, examples: DataFrame, risk: Risk) -> "RiskModel":
-        """Learn from rows whose outcome is known."""
-        records = TrackRecords.count(examples, risk)
-        features = {**records.features(own_outcome=risk.outcome), **risk.features()}
-        return cls(risk, records, Logistic.fit(records.attach(examples), features, F.col(risk.outcome)))
-
-    def score(self, rows: DataFrame) -> DataFrame:
-        """Add the model's ``probability`` and, as a ``baseline``, the plain share of the first key."""
-        probability = self.logistic.probability({**self.records.features(), **self.risk.features()})
-        baseline = self.records.plain_share(self.risk.keys[0])
-        return self.records.attach(rows).select(*rows.columns, probability.alias("probability"), baseline.alias("baseline"))
+    def fit_and_save(cls, examples: DataFrame, risk: Risk, warehouse: Warehouse, name: str) -> Self:
+        """Learn from rows whose outcome is known. The records are large, so they go straight to tables."""
+        tally = F.count("*").alias("cases"), F.count_if(risk.outcome).alias("events")
+        tables = {f"{name}_{key}": examples.dropna(subset=key).groupBy(key).agg(*tally) for key in risk.keys}
+        stored, total = in_parallel(warehouse.spark, lambda: warehouse.replace_all(tables), examples.agg(*tally).first)
+        records, share = dict(zip(risk.keys, stored, strict=True)), (total.events + 1) / (total.cases + 2)
 
-    def save(self, warehouse: Warehouse, name: str) -> None:
-        """Store the track records and the weights."""
-        for key, table in self.records.tables.items():
-            warehouse.replace(f"{name}_{key}", table)
-        warehouse.replace(f"{name}_totals", one_row(warehouse.spark, cases=self.records.cases, events=self.records.events))
-        self.logistic.save(warehouse, name)
+        features = _features(risk, share, own_outcome=F.col(risk.outcome).cast("int"))
+        weights = RiskWeights(share, Logistic.fit(_with_records(examples, records), features, F.col(risk.outcome)))
+        weights.save(warehouse, name)
+        return cls(risk, records, weights)
 
     @classmethod
-    def load(cls, warehouse: Warehouse, name: str, risk: Risk) -> "RiskModel":
+    def load(cls, warehouse: Warehouse, name: str, risk: Risk) -> Self:
         """Read a stored model."""
-        tables = {key: warehouse.read(f"{name}_{key}") for key in risk.keys}
-        return cls(risk, TrackRecords(tables, *warehouse.read(f"{name}_totals").first()), Logistic.load(warehouse, name))
+        return cls(risk, {key: warehouse.read(f"{name}_{key}") for key in risk.keys}, RiskWeights.load(warehouse, name))
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Add the model's ``probability`` and, as a ``baseline``, the plain share of the first key."""
+        share, key = self.weights.overall_share, self.risk.keys[0]
+        return _with_records(rows, self.records).select(
+            *rows.columns,
+            self.weights.logistic.probability(_features(self.risk, share)).alias("probability"),
+            F.coalesce(ratio(f"{key}_events", f"{key}_cases"), F.lit(share)).alias("baseline"),
+        )
+
+
+def _with_records(rows: DataFrame, records: Mapping[str, DataFrame]) -> DataFrame:
+    """Add ``<key>_cases`` and ``<key>_events`` to each row; null for a key without a record."""
+    joined = rows
+    for key, table in records.items():
+        joined = skew_join(joined, table.toDF(key, f"{key}_cases", f"{key}_events"), key, left_keys=rows)
+    return joined
+
+
+def _features(risk: Risk, overall_share: float, own_outcome: Column | None = None) -> dict[str, Column]:
+    """The risk's own features and the log-odds of each record.
+
+    A training row is part of its records and would find its own label there, so it passes that
+    label as ``own_outcome`` to have it taken out.
+    """
+    own_case, own_event = (0, 0) if own_outcome is None else (1, own_outcome)
+    features = risk.features()
+    for key in risk.keys:
+        events, cases = or_zero(F.col(f"{key}_events") - own_event), or_zero(F.col(f"{key}_cases") - own_case)
+        features[f"{key}_record"] = log_odds((events + PRIOR_CASES * overall_share) / (cases + PRIOR_CASES))
+    return features

@@ -9,10 +9,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import day_of, days_between, each_month, is_before, month_of, shift_months
+from tillhouse.functions.dates import day_of, days_between, is_before, month_of, months_between, shift_months
 from tillhouse.functions.numbers import percent, ratio, sum_where
 from tillhouse.functions.segments import recency_segment
-from tillhouse.operators.ordering import ordered_scan
+from tillhouse.operators.ordering import Scan, per_key
 from tillhouse.operators.timeline import daily_counts, level
 from tillhouse.rules import DEFAULT_RULES, RECENCY_SEGMENTS, Rules
 
@@ -82,31 +82,37 @@ def monthly_churn(orders: DataFrame, end: date, rules: Rules = DEFAULT_RULES) ->
 def snapshots(orders: DataFrame, last: date, first: date | None = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each customer's recency segment on the first day of every month from ``first`` through ``last``.
 
-    A snapshot sees only earlier orders and also carries the segment of the month before.
+    A snapshot sees only earlier orders and also carries the segment of the month before. The last
+    order of a month decides all snapshots up to the customer's next month with an order.
     """
     history = Window.partitionBy("user_id").orderBy("month")
-    opens = F.add_months("month", 1)
     spells = (
         dated_orders(orders, shift_months(last, 0))
         .groupBy("user_id", month_of("created_at").alias("month"))
         .agg(day_of(F.max("created_at")).alias("last_order"))
+        .withColumns({"order_before": F.lag("last_order").over(history), "next": F.lead("month").over(history)})
         .withColumns(
             {
-                "order_before": F.lag("last_order").over(history),
-                "since": opens if first is None else F.greatest(opens, month_of(first)),
-                "until": F.coalesce(F.lead("month").over(history), month_of(last)),
+                "since": F.lit(1) if first is None else F.greatest(F.lit(1), months_between("month", first)),
+                "until": months_between("month", F.coalesce("next", month_of(last))),
             }
         )
         .where(F.col("since") <= F.col("until"))
     )
-    known_before = F.when(F.col("as_of") == opens, F.col("order_before")).otherwise(F.col("last_order"))
-    days_inactive = days_between("last_order", "as_of")
-    return spells.withColumn("as_of", each_month(F.col("since"), F.col("until"))).select(
-        "as_of",
-        "user_id",
-        days_inactive.alias("days_inactive"),
-        recency_segment(days_between(known_before, F.add_months("as_of", -1)), rules).alias("previous_segment"),
-        recency_segment(days_inactive, rules).alias("segment"),
+    step = F.col("step").cast("int")
+    known_before = F.when(step == 1, F.col("order_before")).otherwise(F.col("last_order"))
+    return (
+        spells.withColumn("step", F.explode(F.sequence("since", "until")))
+        .withColumn("as_of", F.add_months("month", step))
+        .withColumn("days_inactive", days_between("last_order", "as_of"))
+        .withColumn("days_before", days_between(known_before, F.add_months("as_of", -1)))
+        .select(
+            "as_of",
+            "user_id",
+            "days_inactive",
+            recency_segment(F.col("days_before"), rules).alias("previous_segment"),
+            recency_segment(F.col("days_inactive"), rules).alias("segment"),
+        )
     )
 
 
@@ -121,19 +127,18 @@ def project_segments(
     """Carry today's recency segments forward with the monthly rates of moves seen in the recent past."""
     moves = segment_moves(snapshots(orders, as_of, shift_months(as_of, 1 - months_back), rules))
 
-    def customers(*conditions: Column) -> Column:
-        return sum_where(F.least(*conditions), "customers").cast("double")
+    def customers(condition: Column) -> Column:
+        return sum_where(condition, "customers").cast("double")
 
     def rate(origin: str, target: str) -> Column:
         left_origin = F.col("previous_segment") == origin
-        moved = customers(left_origin, F.col("segment") == target)
-        return F.coalesce(ratio(moved, sum_where(left_origin, "customers")), F.lit(float(origin == target)))
+        moved = customers(left_origin & (F.col("segment") == target))
+        return F.coalesce(ratio(moved, customers(left_origin)), F.lit(float(origin == target)))
 
     today = F.col("as_of") == month_of(as_of)
-    chain = moves.agg(
-        F.array(*[customers(today, F.col("segment") == segment) for segment in RECENCY_SEGMENTS]).alias("start"),
-        F.array(*[F.array(*[rate(o, target) for o in RECENCY_SEGMENTS]) for target in RECENCY_SEGMENTS]).alias("inflow"),
-    )
+    start = [customers(today & (F.col("segment") == segment)) for segment in RECENCY_SEGMENTS]
+    inflow = [F.array(*[rate(origin, target) for origin in RECENCY_SEGMENTS]) for target in RECENCY_SEGMENTS]
+    chain = moves.agg(F.array(*start).alias("start"), F.array(*inflow).alias("inflow"))
 
     def step(sizes: Column, _: Column) -> Column:
         return F.transform("inflow", lambda rates: sum(rates[i] * sizes[i] for i in range(len(RECENCY_SEGMENTS))))
@@ -152,12 +157,16 @@ def project_segments(
 
 def order_intervals(orders: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Number each customer's orders and measure the gap to the one before, however many they have."""
-    placed = dated_orders(orders).groupBy("user_id", "order_id").agg(F.min("created_at").alias("created_at"))
-    gap = days_between("previous_created_at", "created_at")
-    return ordered_scan(placed, ["user_id"], ["created_at", "order_id"], neighbours=["created_at"]).select(
-        *placed.columns,
-        F.col("position").alias("order_number"),
-        F.col("previous_created_at").alias("previous_order_at"),
-        gap.alias("days_since_previous"),
-        F.coalesce(gap > rules.churn_days, F.lit(False)).alias("won_back"),
-    )
+
+    def intervals(rows: DataFrame, scan: Scan) -> DataFrame:
+        placed = rows.groupBy("user_id", "order_id").agg(F.min("created_at").alias("created_at"))
+        gap = days_between("previous_created_at", "created_at")
+        return scan(placed, ["user_id"], ["created_at", "order_id"], neighbours=["created_at"]).select(
+            *placed.columns,
+            F.col("position").alias("order_number"),
+            F.col("previous_created_at").alias("previous_order_at"),
+            gap.alias("days_since_previous"),
+            F.coalesce(gap > rules.churn_days, F.lit(False)).alias("won_back"),
+        )
+
+    return per_key(dated_orders(orders), "user_id", intervals)

@@ -1,103 +1,52 @@
 """Checks of the raw shop tables, and reports of where they disagree with each other."""
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.frames import stack
 from tillhouse.functions.dates import month_of
-from tillhouse.functions.numbers import exact_cents, or_zero, sum_where, to_cents
+from tillhouse.functions.numbers import from_cents, in_cents, or_zero, round_money, sum_where
 from tillhouse.functions.revenue import has_status
 from tillhouse.functions.text import lower_key, upper_key
+from tillhouse.operators.cleaning import REQUIRED_COLUMNS, clean_orders, lacks_any
 from tillhouse.operators.joins import skew_join
 from tillhouse.operators.profiling import (
+    broken_keys,
+    condition_counts,
     frequencies,
-    key_usage,
-    most_frequent,
     null_tests,
     orphan_count,
     orphan_rows,
+    repeats,
     surplus_rows,
 )
 from tillhouse.rules import CANCELLED, DEFAULT_RULES, RETURNED, STATUSES, Rules
-from tillhouse.sources.schemas import ITEMS, ORDERS, USERS
+from tillhouse.scratch import materialize
+from tillhouse.session import in_parallel
+from tillhouse.sources.schemas import ITEMS, ORDERS, USERS, Shop
 
 CRITICAL_USER_COLUMNS = ("id", "email", "age", "country", "gender", "created_at")
 CRITICAL_ORDER_COLUMNS = ("user_id", "created_at", "shipped_at", "delivered_at")
 CRITICAL_ITEM_COLUMNS = ("order_id", "user_id", "sale_price")
 
 
-def audit_report(users: DataFrame, orders: DataFrame, items: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """One row per table and check, with the rows examined and the rows that fail."""
-    user_tests = {
-        **null_tests(CRITICAL_USER_COLUMNS, "null_"),
-        "invalid_age": ~F.col("age").between(rules.min_age, rules.max_age),
-        "unclean_country": F.col("country") != upper_key("country"),
-    }
-    order_tests = {**null_tests(CRITICAL_ORDER_COLUMNS, "null_"), "unknown_status": ~has_status(*STATUSES)}
-    by_email = users.agg(
-        F.count("*").alias(USERS), (F.count("email") - F.count_distinct(lower_key("email"))).alias("repeats")
-    )
-    by_user = key_usage({USERS: (users, "id"), ORDERS: (orders, "user_id"), ITEMS: (items, "user_id")})
-    by_order = key_usage({ORDERS: (orders, "order_id"), ITEMS: (items, "order_id")})
-    findings = [
-        _row_checks(users, USERS, user_tests),
-        _row_checks(orders, ORDERS, order_tests),
-        _row_checks(items, ITEMS, null_tests(CRITICAL_ITEM_COLUMNS, "null_")),
-        by_email.select(_findings({(USERS, "repeated_email"): (F.col(USERS), F.col("repeats"))})),
-        _key_checks(
-            by_user,
-            {
-                (USERS, "repeated_id"): surplus_rows(USERS),
-                (ORDERS, "orphan_user"): orphan_rows(ORDERS, USERS),
-                (ITEMS, "orphan_user"): orphan_rows(ITEMS, USERS),
-            },
-        ),
-        _key_checks(
-            by_order,
-            {(ORDERS, "repeated_order_id"): surplus_rows(ORDERS), (ITEMS, "orphan_order"): orphan_rows(ITEMS, ORDERS)},
-        ),
-    ]
-    return reduce(DataFrame.unionByName, findings).withColumn("passed", F.col("failing_rows") == 0)
-
-
-def _row_checks(rows: DataFrame, table: str, tests: Mapping[str, Column]) -> DataFrame:
-    return rows.select(_findings({(table, name): (F.count("*"), F.count_if(test)) for name, test in tests.items()}))
-
-
-def _key_checks(usage: DataFrame, failing: Mapping[tuple[str, str], Column]) -> DataFrame:
-    return usage.select(_findings({check: (or_zero(F.sum(check[0])), count) for check, count in failing.items()}))
-
-
-def _findings(counts: Mapping[tuple[str, str], tuple[Column, Column]]) -> Column:
-    """Turn the counts of several checks, computed side by side, into one row each."""
-    rows = [
-        F.struct(
-            F.lit(table).alias("table_name"),
-            F.lit(check).alias("check_name"),
-            total.alias("total_rows"),
-            failing.alias("failing_rows"),
-        )
-        for (table, check), (total, failing) in counts.items()
-    ]
-    return F.inline(F.array(*rows))
-
-
-def rows_per_order(rows: DataFrame, limit: int) -> DataFrame:
-    """The order ids with the most rows in a table of orders or of items."""
-    return most_frequent(rows, "order_id", "frequencia", limit)
+def broken_user_ids(shop: Shop) -> DataFrame:
+    """User ids that are null, repeated or unknown, with their rows in each table."""
+    return broken_keys({USERS: (shop.users, "id"), ORDERS: (shop.orders, "user_id"), ITEMS: (shop.items, "user_id")})
 
 
-def repeated_user_ids(users: DataFrame, limit: int) -> DataFrame:
-    """The ids that most often occur more than once."""
-    return most_frequent(users, "id", "ocorrencias", limit, at_least=2)
+def broken_order_ids(shop: Shop) -> DataFrame:
+    """Order ids that are null, repeated or unknown, with their rows in each table."""
+    return broken_keys({ORDERS: (shop.orders, "order_id"), ITEMS: (shop.items, "order_id")})
 
 
-def repeated_emails(users: DataFrame, limit: int) -> DataFrame:
-    """The normalised emails that most often occur more than once."""
-    return most_frequent(users, lower_key("email").alias("email_normalizado"), "cadastros", limit, at_least=2)
+def shared_emails(users: DataFrame) -> DataFrame:
+    """The normalised emails that more than one row has; null counts as an email."""
+    return repeats(users, lower_key("email").alias("email_normalizado"), "cadastros")
 
 
 def country_spellings(users: DataFrame) -> DataFrame:
@@ -106,23 +55,63 @@ def country_spellings(users: DataFrame) -> DataFrame:
     return counts.select("pais_original", upper_key("pais_original").alias("pais_padronizado"), "ocorrencias")
 
 
+def audit_report(
+    shop: Shop, user_ids: DataFrame, order_ids: DataFrame, emails: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """One row per table and check, with the rows examined and the rows that fail.
+
+    Checks of single rows take one scan of each table. Checks across rows are read off the results
+    of ``broken_user_ids``, ``broken_order_ids`` and ``shared_emails``.
+    """
+    users = _findings(
+        USERS,
+        shop.users,
+        {
+            **null_tests(CRITICAL_USER_COLUMNS, "null_"),
+            "invalid_age": ~F.col("age").between(rules.min_age, rules.max_age),
+            "unclean_country": F.col("country") != upper_key("country"),
+        },
+        repeated_id=user_ids.agg(surplus_rows(USERS)),
+        repeated_email=emails.agg(sum_where(F.isnotnull("email_normalizado"), F.col("cadastros") - 1)),
+    )
+    orders = _findings(
+        ORDERS,
+        shop.orders,
+        {**null_tests(CRITICAL_ORDER_COLUMNS, "null_"), "unknown_status": ~has_status(*STATUSES)},
+        repeated_order_id=order_ids.agg(surplus_rows(ORDERS)),
+        orphan_user=user_ids.agg(orphan_rows(ORDERS, USERS)),
+    )
+    items = _findings(
+        ITEMS,
+        shop.items,
+        null_tests(CRITICAL_ITEM_COLUMNS, "null_"),
+        orphan_order=order_ids.agg(orphan_rows(ITEMS, ORDERS)),
+        orphan_user=user_ids.agg(orphan_rows(ITEMS, USERS)),
+    )
+    return stack(users, orders, items).withColumn("passed", F.col("failing_rows") == 0)
+
+
+def _findings(table: str, rows: DataFrame, row_tests: Mapping[str, Column], **counted: DataFrame) -> DataFrame:
+    """One row per check of a table; each of ``counted`` is a single number that is known already."""
+    counts = condition_counts(rows, "total_rows", row_tests)
+    counts = counts.withColumns({check: count.scalar() for check, count in counted.items()})
+    checks = counts.unpivot("total_rows", None, "check_name", "failing_rows")
+    return checks.select(F.lit(table).alias("table_name"), "check_name", "total_rows", "failing_rows")
+
+
 def orders_without_user(orders: DataFrame, users: DataFrame) -> DataFrame:
     """One row with the number of order rows whose user is null or unknown."""
     return orphan_count(orders, "user_id", users, "id", "pedidos_sem_usuario")
 
 
 def revenue_sources(items: DataFrame, orders: DataFrame) -> DataFrame:
-    """Distinct orders and revenue according to the item table and to the order table."""
+    """Distinct orders according to the item table and to the order table, and the items' revenue."""
 
-    def describe(rows: DataFrame, label: str, revenue: Column) -> DataFrame:
-        return rows.select(
-            F.lit(label).alias("fonte"),
-            F.count_distinct("order_id").alias("pedidos_unicos"),
-            revenue.alias("receita_total"),
-        )
+    def describe(rows: DataFrame, label: str, *more: Column) -> DataFrame:
+        return rows.select(F.lit(label).alias("fonte"), F.count_distinct("order_id").alias("pedidos_unicos"), *more)
 
-    from_items = describe(items, "order_items (correto)", to_cents(F.sum("sale_price")))
-    return from_items.unionByName(describe(orders, "orders (incorreto para receita)", F.lit(None).cast("double")))
+    revenue = round_money(F.sum("sale_price")).alias("receita_total")
+    return stack(describe(items, "order_items (correto)", revenue), describe(orders, "orders (incorreto para receita)"))
 
 
 def order_disagreements(orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -136,9 +125,8 @@ def order_disagreements(orders: DataFrame, items: DataFrame) -> DataFrame:
         F.lit(True).alias("is_order"),
         reduce(or_, goes_back).alias("disordered"),
     )
-    item_rows = items.select("order_id", "user_id", F.lit(False).alias("is_order"))
     per_order = (
-        order_rows.unionByName(item_rows, allowMissingColumns=True)
+        stack(order_rows, items.select("order_id", "user_id", F.lit(False).alias("is_order")))
         .dropna(subset="order_id")
         .groupBy("order_id")
         .agg(
@@ -161,30 +149,23 @@ def order_disagreements(orders: DataFrame, items: DataFrame) -> DataFrame:
 def revenue_bridge(items: DataFrame, orders: DataFrame, users: DataFrame) -> DataFrame:
     """Per month, the steps from the sum of raw prices to the net revenue of the joined base.
 
-    An item appears in the base once per combination of its order's and its user's rows. Those
-    counts are joined in place of the rows, so the repeats are never produced.
+    An item appears in the base once per combination of its order's and its user's rows. Only the
+    keys that repeat change that number, so only they are joined, and the base is never produced.
     """
-    order_copies = frequencies(orders.dropna(subset="user_id"), "order_id", "order_copies")
-    user_copies = frequencies(users, F.col("id").alias("user_id"), "user_copies")
-    priced = items.select(
-        "order_id", "user_id", "status", month_of("created_at").alias("month"), exact_cents("sale_price").alias("price")
+    order_copies, user_copies = in_parallel(
+        items.sparkSession,
+        partial(materialize, repeats(clean_orders(orders), "order_id", "order_copies")),
+        partial(materialize, repeats(users, F.col("id").alias("user_id"), "user_copies")),
     )
-    kept = F.isnotnull("order_id") & F.isnotnull("user_id")
-    joined_price = F.col("price") * F.coalesce("order_copies", F.lit(1))
-    per_user = (
-        skew_join(priced, order_copies, "order_id")
-        .groupBy("user_id", "month")
-        .agg(
-            or_zero(F.sum("price")).alias("raw"),
-            sum_where(~kept, "price").alias("dropped"),
-            sum_where(kept, joined_price).alias("gross"),
-            sum_where(kept & has_status(RETURNED), joined_price).alias("returned"),
-            sum_where(kept & has_status(CANCELLED), joined_price).alias("cancelled"),
-        )
+    priced = items.select(
+        "order_id", "user_id", "status", month_of("created_at").alias("month"), in_cents("sale_price").alias("cents")
     )
-    copies = F.coalesce("user_copies", F.lit(1))
-    raw, dropped = F.sum("raw"), F.sum("dropped")
-    gross, returned, cancelled = (F.sum(F.col(name) * copies) for name in ("gross", "returned", "cancelled"))
+    lines = skew_join(skew_join(priced, order_copies, "order_id"), user_copies, "user_id", left_keys=priced)
+
+    is_dropped = lacks_any(*REQUIRED_COLUMNS[ITEMS])
+    in_base = F.when(~is_dropped, F.col("cents") * F.col("order_copies") * F.col("user_copies"))
+    raw, dropped, gross = or_zero(F.sum("cents")), sum_where(is_dropped, "cents"), or_zero(F.sum(in_base))
+    returned, cancelled = sum_where(has_status(RETURNED), in_base), sum_where(has_status(CANCELLED), in_base)
     steps = {
         "raw_gross": raw,
         "dropped": dropped,
@@ -196,7 +177,7 @@ def revenue_bridge(items: DataFrame, orders: DataFrame, users: DataFrame) -> Dat
         "strict_net": gross - returned - cancelled,
     }
     return (
-        per_user.join(user_copies, "user_id", "left")
+        lines.fillna(1, ["order_copies", "user_copies"])
         .groupBy("month")
-        .agg(*[to_cents(amount).alias(name) for name, amount in steps.items()])
+        .agg(*[from_cents(cents).alias(name) for name, cents in steps.items()])
     )

@@ -7,22 +7,24 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import days_between
 from tillhouse.functions.segments import recency_segment
-from tillhouse.functions.text import lower_key, non_empty
+from tillhouse.functions.text import match_key
 from tillhouse.operators.customers import order_activity
 from tillhouse.operators.joins import skew_join
-from tillhouse.operators.ordering import ordered_scan
+from tillhouse.operators.quantiles import values_at_ranks
 from tillhouse.operators.rollups import account_ids
 from tillhouse.rules import DEFAULT_RULES, Rules
+from tillhouse.scratch import materialize
 
-_MILLION = 1_000_000
+# Lots are spread evenly, so this many of their leading bits make even bins.
+_LOT_BIN_BITS = 14
 
 
 def never_bought(users: DataFrame, orders: DataFrame, as_of: date) -> DataFrame:
     """One row per email address none of whose accounts has ever ordered."""
-    accounts = users.select(F.col("id").alias("user_id"), non_empty(lower_key("email")).alias("email"), "created_at")
+    accounts = users.select(F.col("id").alias("user_id"), match_key("email").alias("email"), "created_at")
     buyers = orders.select("user_id").distinct().withColumn("bought", F.lit(True))
     return (
-        skew_join(accounts.dropna(subset=["user_id", "email"]), buyers, "user_id")
+        skew_join(accounts.dropna(subset=["user_id", "email"]), buyers, "user_id", left_keys=accounts)
         .groupBy("email")
         .agg(
             F.min("user_id").alias("user_id"),
@@ -37,17 +39,21 @@ def never_bought(users: DataFrame, orders: DataFrame, as_of: date) -> DataFrame:
 
 
 def mark_sample(rows: DataFrame, key: str, stratum: str, share: float, seed: int, name: str) -> DataFrame:
-    """Mark ``share`` of each stratum, to within one row, at random but repeatably.
+    """Mark ``share`` of each of a few strata, to within one row, at random but repeatably.
 
-    Rows are shuffled by a seeded hash of their unique ``key``, and marks are spaced evenly along
-    that order from a seeded starting point, which gives every row the same chance.
+    Each row draws a lot, a seeded hash of its unique ``key``, and the lowest lots win. Their number
+    is rounded up or down by chance, so rows of small strata have the same odds as any other.
     """
     if not 0 <= share <= 1:
         raise ValueError(f"share must lie between 0 and 1, not {share}")
-    step = round(share * _MILLION)
-    start = F.pmod(F.xxhash64(F.lit(seed), stratum), F.lit(_MILLION))
-    shuffled = ordered_scan(rows, [stratum], [F.xxhash64(F.lit(seed), key), key])
-    return shuffled.select(*rows.columns, ((start + F.col("position") * step) % _MILLION < step).alias(name))
+    drawn = materialize(rows).withColumn("_lot", F.xxhash64(F.lit(seed), key))
+    chance = F.pmod(F.xxhash64(F.lit(seed), stratum), F.lit(1024)) / 1024
+    winners = F.floor(F.col("group_size") * share + chance)
+    last_lots = values_at_ranks(drawn, stratum, "_lot", {"last": winners}, F.shiftright("_lot", 64 - _LOT_BIN_BITS))
+    per_stratum = F.broadcast(last_lots.toDF("_stratum", "_last_lot"))
+    return drawn.join(per_stratum, F.col(stratum).eqNullSafe(F.col("_stratum")), "left").select(
+        *rows.columns, F.coalesce(F.col("_lot") <= F.col("_last_lot"), F.lit(False)).alias(name)
+    )
 
 
 def control_group(

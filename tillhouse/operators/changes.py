@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import skew_join
 
-CHANGED_AT, SEQUENCE, DELETED = "_changed_at", "_sequence", "_deleted"
+VERSION_COLUMNS = CHANGED_AT, SEQUENCE, DELETED = ("_changed_at", "_sequence", "_deleted")
 
 
 def _versioned(rows: DataFrame, at: Column | None, sequence: Column | int | None, deleted: Column | bool) -> DataFrame:
@@ -49,4 +49,4 @@ def apply_changes(rows: DataFrame, changes: DataFrame, key: str) -> DataFrame:
 
 def live_rows(versions: DataFrame) -> DataFrame:
     """The rows that are not deleted, without their version columns."""
-    return versions.where(~F.col(DELETED)).drop(CHANGED_AT, SEQUENCE, DELETED)
+    return versions.where(~F.col(DELETED)).drop(*VERSION_COLUMNS)

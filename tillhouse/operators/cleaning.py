@@ -6,14 +6,15 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.frames import stack
 from tillhouse.functions.dates import days_between, year_of
-from tillhouse.functions.numbers import or_zero, percent, to_cents
+from tillhouse.functions.numbers import or_zero, percent, round_money
 from tillhouse.functions.revenue import has_status, kept_price
 from tillhouse.functions.segments import age_band, is_late
 from tillhouse.functions.text import lower_key, spelling, upper_key
 from tillhouse.operators.profiling import condition_counts, frequencies
 from tillhouse.rules import AGE_BAND_FLOORS, DEFAULT_RULES, RETURNED, RETURNS, SILVER_AGE_BANDS, Rules
-from tillhouse.sources.schemas import ITEMS, ORDERS, USERS
+from tillhouse.sources.schemas import ITEMS, ORDERS, USERS, Shop
 
 # The columns that a raw row needs to enter silver.
 REQUIRED_COLUMNS = {USERS: ("id",), ORDERS: ("user_id",), ITEMS: ("order_id", "user_id")}
@@ -72,7 +73,7 @@ def clean_orders_with_sla(orders: DataFrame, rules: Rules = DEFAULT_RULES) -> Da
 
 def price_items(items: DataFrame) -> DataFrame:
     """Round prices to cents and add the returned flag and the revenue left after returns."""
-    rounded = items.withColumnRenamed("id", "item_id").withColumn("sale_price", to_cents("sale_price"))
+    rounded = items.withColumnRenamed("id", "item_id").withColumn("sale_price", round_money("sale_price"))
     return rounded.withColumns(
         {"foi_devolvido": has_status(RETURNED), "receita_liquida": kept_price(F.col("sale_price"), RETURNS)}
     )
@@ -83,9 +84,9 @@ def clean_items(items: DataFrame) -> DataFrame:
     return price_items(items.dropna(subset=REQUIRED_COLUMNS[ITEMS]))
 
 
-def clean_shop(users: DataFrame, orders: DataFrame, items: DataFrame, rules: Rules = DEFAULT_RULES) -> list[DataFrame]:
+def clean_shop(raw: Shop, rules: Rules = DEFAULT_RULES) -> Shop:
     """The silver users, orders and items."""
-    return [clean_users(users), clean_orders_with_sla(orders, rules), clean_items(items)]
+    return Shop(clean_users(raw.users), clean_orders_with_sla(raw.orders, rules), clean_items(raw.items))
 
 
 def lacks_any(*required: str) -> Column:
@@ -99,13 +100,13 @@ def incomplete_rows(rows: DataFrame, *required: str) -> DataFrame:
     return rows.where(lacks_any(*required)).select(reason.alias("reason"), "*")
 
 
-def dropped_rows(users: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
+def dropped_rows(raw: Shop) -> DataFrame:
     """Every raw row that cleaning leaves out, whole, with its table and the reason."""
     parts = [
         incomplete_rows(rows, *REQUIRED_COLUMNS[name]).select(F.lit(name).alias("table_name"), "*")
-        for name, rows in {USERS: users, ORDERS: orders, ITEMS: items}.items()
+        for name, rows in {USERS: raw.users, ORDERS: raw.orders, ITEMS: raw.items}.items()
     ]
-    return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), parts)
+    return stack(*parts)
 
 
 def cleaning_effect(users: DataFrame) -> DataFrame:
@@ -137,23 +138,24 @@ def cleaning_preview(users: DataFrame, limit: int) -> DataFrame:
 def deduplicate_users(users: DataFrame) -> DataFrame:
     """One whole row per id: the latest sign-up, then the smallest row with nulls last.
 
-    The winner is the minimum of a sort key, so each task forwards one candidate per id.
+    The winner is the minimum of a sort key, so each task forwards one candidate per id. Rows
+    conflict when the 64-bit hashes of their sort keys differ.
     """
     age_of_row = F.lit("1970-01-01").cast("timestamp_ntz") - F.col("created_at")
-    preference = [F.isnull("created_at").alias("undated"), age_of_row.alias("age_of_row")]
+    preference = [F.isnull("created_at").alias("undated"), age_of_row.alias("age_of_row"), "created_at"]
     for column in _USER_DETAILS:
         preference += [F.isnull(column).alias(f"no_{column}"), column]
-    row = F.struct(*preference, "created_at")
     return (
         users.dropna(subset="id")
+        .select("id", F.struct(*preference).alias("row"))
+        .withColumn("hash", F.xxhash64("row"))
         .groupBy("id")
-        .agg(F.min(row).alias("best"), F.max(row).alias("worst"), F.count("*").alias("source_rows"))
-        .select(
-            "id",
-            *[F.col("best")[column].alias(column) for column in (*_USER_DETAILS, "created_at")],
-            "source_rows",
-            (F.col("best") != F.col("worst")).alias("conflicting"),
+        .agg(
+            F.min("row").alias("row"),
+            F.count("*").alias("source_rows"),
+            (F.min("hash") != F.max("hash")).alias("conflicting"),
         )
+        .select("id", *[f"row.{column}" for column in (*_USER_DETAILS, "created_at")], "source_rows", "conflicting")
     )
 
 

@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from tillhouse.functions.text import non_empty
+
 # An RFC 4180 field: quoted with inner quotes doubled, or bare. The quantifiers never backtrack.
 _FIELD = r'(?:(?:"[^"]*+")++|[^",]*+)'
 
@@ -24,32 +26,36 @@ def parse_lines(rows: DataFrame, line: str, schema: StructType, required: Collec
     """Add ``reject_reason`` and the columns of ``schema`` to each row, leaving out header lines.
 
     The reason is ``shape`` for a wrong number or quoting of fields, or else the first column that
-    is misspelled or is empty but ``required``. A rejected line has null in all typed columns.
+    is misspelled or is empty but ``required``. A rejected line has null in all typed columns. Store
+    the result before filtering it, or Spark repeats the parsing inside the filter.
     """
     header = "".join(f"{name}," for name in schema.names[:2])
-    well_formed = F.col(line).rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(schema) - 1}}}\z")
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    texts = {field.name: _unquote(F.get("_fields", index)) for index, field in enumerate(schema)}
-
-    reasons = [F.when(F.isnull("_fields"), "shape")]
-    for field in schema:
-        expected = F.lit(True) if field.name in required else F.isnotnull(field.name)
-        reasons.append(F.when(expected & _typed(field).isNull(), field.name))
+    texts = {field.name: non_empty(F.get("_fields", index)) for index, field in enumerate(schema)}
+    reasons = [F.when(~F.array_size("_fields").eqNullSafe(len(schema)), "shape")]
+    for name, text in texts.items():
+        reasons.append(F.when(F.isnull(name) & (F.lit(name in required) | text.isNotNull()), name))
     return (
         rows.where(~F.col(line).startswith(header))
-        .withColumn("_fields", F.when(well_formed, fields))
-        .withColumns(texts)
+        .withColumn("_fields", _fields(F.col(line)))
+        .withColumns({field.name: _typed(texts[field.name], field) for field in schema})
         .withColumn("reject_reason", F.coalesce(*reasons))
-        .withColumns({field.name: F.when(F.isnull("reject_reason"), _typed(field)) for field in schema})
-        .select(*rows.columns, "reject_reason", *schema.names)
+        .withColumns({name: F.when(F.isnull("reject_reason"), F.col(name)) for name in texts})
+        .select(*rows.columns, "reject_reason", *texts)
     )
 
 
+def _fields(line: Column) -> Column:
+    """The unquoted fields of a line; null if a quote is out of place. Most lines need only a split."""
+    well_formed = line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
+    quoted = F.transform(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),")), _unquote)
+    return F.when(~line.contains('"'), F.split(line, ",")).when(well_formed, quoted)
+
+
 def _unquote(field: Column) -> Column:
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+    return F.when(field.startswith('"'), inner).otherwise(field)
 
 
-def _typed(field: StructField) -> Column:
-    text, kind = F.col(field.name), field.dataType.simpleString()
+def _typed(text: Column, field: StructField) -> Column:
+    kind = field.dataType.simpleString()
     return text if kind == "string" else F.when(text.rlike(rf"\A{_SPELLINGS[kind]}\z"), text.try_cast(kind))

@@ -5,14 +5,16 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.frames import named
 from tillhouse.functions.dates import days_between, year_of
-from tillhouse.functions.numbers import exact_cents, mean_amount, or_zero, percent, ratio, to_cents
+from tillhouse.functions.numbers import from_cents, in_cents, or_zero, percent, ratio, round_money
 from tillhouse.functions.revenue import has_status, net_revenue
 from tillhouse.functions.segments import age_band, frequency_segment, recency_segment, value_segment
 from tillhouse.functions.text import upper_key
 from tillhouse.operators.cleaning import clean_orders, normalise_users
 from tillhouse.operators.joins import skew_join
-from tillhouse.operators.ordering import ordered_scan, value_ranks
+from tillhouse.operators.ordering import sliced_scan
+from tillhouse.operators.quantiles import values_at_ranks
 from tillhouse.operators.rollups import account_ids, item_totals, net_revenue_by_user, user_countries
 from tillhouse.rules import (
     CHURNED,
@@ -24,7 +26,7 @@ from tillhouse.rules import (
     RETURNS_AND_CANCELLATIONS,
     Rules,
 )
-from tillhouse.session import materialize
+from tillhouse.scratch import materialize
 
 SEGMENT_COLUMNS = ("segmento_recencia", "segmento_frequencia", "segmento_valor")
 
@@ -65,9 +67,9 @@ def purchase_metrics(orders: DataFrame, items: DataFrame, as_of: date) -> DataFr
             F.max("last_at").alias("ultima_compra_at"),
             F.min("first_at").alias("primeira_compra_at"),
             days_between(F.max("last_at"), as_of).alias("dias_inativo"),
-            to_cents(gross).alias("receita_bruta"),
-            to_cents(net).alias("receita_liquida"),
-            to_cents(lost).alias("perda_devolucoes"),
+            round_money(gross).alias("receita_bruta"),
+            round_money(net).alias("receita_liquida"),
+            round_money(lost).alias("perda_devolucoes"),
             ratio(gross, priced, 2).alias("ticket_medio"),
         )
     )
@@ -81,7 +83,7 @@ def customer_value(orders: DataFrame, items: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("order_count"),
             F.max("last_at").alias("last_order_at"),
-            to_cents(or_zero(F.sum("net"))).alias("net_revenue"),
+            round_money(or_zero(F.sum("net"))).alias("net_revenue"),
         )
     )
 
@@ -93,7 +95,8 @@ def _segments(days_inactive: Column, orders: Column, revenue: Column, rules: Rul
 
 def with_segments(metrics: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Add the independent recency, frequency and value segments to ``purchase_metrics``."""
-    return metrics.withColumns(_segments(F.col("dias_inativo"), F.col("total_pedidos"), F.col("receita_liquida"), rules))
+    segments = _segments(F.col("dias_inativo"), F.col("total_pedidos"), F.col("receita_liquida"), rules)
+    return metrics.withColumns(segments)
 
 
 def customer_dimension(
@@ -135,7 +138,7 @@ def segment_matrix(
         .join(customer_value(orders, items), "user_id", "left")
         .withColumns(labels)
         .groupBy(*SEGMENT_COLUMNS)
-        .agg(F.count("*").alias("customers"), to_cents(or_zero(F.sum(exact_cents("net_revenue")))).alias("net_revenue"))
+        .agg(F.count("*").alias("customers"), from_cents(or_zero(F.sum(in_cents("net_revenue")))).alias("net_revenue"))
     )
     share = percent("customers", F.sum("customers").over(Window.partitionBy()))
     return cells.select(*SEGMENT_COLUMNS, "customers", share.alias("pct_of_customers"), "net_revenue")
@@ -164,14 +167,14 @@ def lifecycle_status(orders: DataFrame, items: DataFrame, as_of: date, rules: Ru
 
 def summarise_status(statuses: DataFrame) -> DataFrame:
     """Size, revenue, inactivity and orders of each status in ``lifecycle_status``, richest first."""
-    customers, revenue = F.count("*"), F.sum(exact_cents("receita_total"))
+    customers, revenue = F.count("*"), F.sum(in_cents("receita_total"))
     return (
         statuses.groupBy("status_cliente")
         .agg(
             customers.alias("total_clientes"),
             percent(customers, F.sum(customers).over(Window.partitionBy()), 1).alias("pct_da_base"),
-            to_cents(revenue).alias("receita_gerada"),
-            mean_amount(revenue, customers).alias("receita_media_por_cliente"),
+            from_cents(revenue).alias("receita_gerada"),
+            from_cents(ratio(revenue, customers)).alias("receita_media_por_cliente"),
             ratio(F.sum("dias_inativo"), F.count("dias_inativo"), 0).alias("avg_dias_inativo"),
             ratio(F.sum("total_pedidos"), customers, 1).alias("avg_pedidos"),
         )
@@ -188,7 +191,7 @@ def best_per_country(items: DataFrame, users: DataFrame, limit: int) -> DataFram
     buyers = (
         items.dropna(subset="user_id")
         .groupBy("user_id")
-        .agg(to_cents(net_revenue()).alias("net_revenue"), F.count_distinct("order_id").alias("order_count"))
+        .agg(round_money(net_revenue()).alias("net_revenue"), F.count_distinct("order_id").alias("order_count"))
     )
     rank = F.row_number().over(Window.partitionBy("country").orderBy(F.desc("net_revenue"), "user_id"))
     return (
@@ -201,21 +204,21 @@ def best_per_country(items: DataFrame, users: DataFrame, limit: int) -> DataFram
 
 def concentration(items: DataFrame) -> DataFrame:
     """All buyers with revenue, best first, with their cumulative share and decile."""
-    buyers = net_revenue_by_user(items).where(F.col("net_revenue") > 0).withColumn("amount", exact_cents("net_revenue"))
-    return ordered_scan(buyers, [], [F.desc("net_revenue"), "user_id"], sums=["amount"]).select(
+    buyers = net_revenue_by_user(items).where(F.col("net_revenue") > 0).withColumn("cents", in_cents("net_revenue"))
+    return sliced_scan(buyers, [], [F.desc("net_revenue"), "user_id"], sums=["cents"]).select(
         "user_id",
         "net_revenue",
         F.col("position").alias("revenue_rank"),
-        (ratio("running_amount", "total_amount") * 100).alias("cumulative_pct"),
+        (ratio("running_cents", "total_cents") * 100).alias("cumulative_pct"),
         F.expr("1 + 10 * (position - 1) div group_size").alias("decile"),
     )
 
 
 def relative_scores(orders: DataFrame, items: DataFrame, as_of: date, levels: int = 5) -> DataFrame:
-    """Score recency, frequency and value by the share of customers who are strictly worse.
+    """Score recency, frequency and value from 1 to ``levels`` by the share of customers who are worse.
 
-    The exact lowest value of each score is found on histograms of the three measures; customers
-    are then compared with those few cut points and are never sorted themselves.
+    A customer gains a point for each exact quantile of the measure that they lie strictly above,
+    so customers are compared with a few cut points and are never sorted themselves.
     """
     customers = materialize(
         orders.dropna(subset=["user_id", "created_at"])
@@ -228,18 +231,15 @@ def relative_scores(orders: DataFrame, items: DataFrame, as_of: date, levels: in
         .fillna({"net_revenue": 0})
     )
     merits = {
-        "recency_score": -F.col("days_inactive").cast("double"),
-        "frequency_score": F.col("order_count").cast("double"),
+        "recency_score": -F.col("days_inactive"),
+        "frequency_score": F.col("order_count"),
         "value_score": F.col("net_revenue"),
     }
-    stacked = customers.unpivot([], [merit.alias(name) for name, merit in merits.items()], "measure", "merit")
-    cut_points = (
-        value_ranks(stacked, ["measure"], "merit")
-        .groupBy("measure", F.expr(f"1 + {levels} * rows_below div group_rows").alias("score"))
-        .agg(F.min("merit").alias("floor"))
-        .collect()
-    )
-    scores = {name: F.lit(1).cast("long") for name in merits}
-    for name, score, floor in sorted(cut_points):
-        scores[name] = F.when(merits[name] >= floor, score).otherwise(scores[name])
+    ranks = {f"cut_{cut}": F.expr(f"({cut} * group_size + {levels - 1}) div {levels}") for cut in range(1, levels)}
+    found = values_at_ranks(customers.unpivot([], named(merits), "measure", "merit"), "measure", "merit", ranks)
+    cut_points = {measure: cuts for measure, *cuts in found.collect()}
+    scores = {
+        name: sum(((merit > cut).cast("int") for cut in cut_points.get(name, [])), F.lit(1)).cast("long")
+        for name, merit in merits.items()
+    }
     return customers.withColumns(scores)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import skew_join
-from tillhouse.session import materialize
+from tillhouse.scratch import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.frames import stack
 from tillhouse.functions.dates import each_month, month_of
-from tillhouse.functions.numbers import exact_cents, mean_amount, or_zero, percent_change, ratio, to_cents
+from tillhouse.functions.numbers import from_cents, in_cents, or_zero, percent_change, round_money
 from tillhouse.functions.revenue import gross_revenue
 from tillhouse.operators.cleaning import clean_orders
 from tillhouse.operators.joins import skew_join
 from tillhouse.operators.profiling import frequencies
-from tillhouse.operators.rollups import item_totals, user_countries
+from tillhouse.operators.rollups import item_totals, with_country
 from tillhouse.rules import RETURNS_AND_CANCELLATIONS
 
 _AMOUNTS = {"gross": "receita_bruta", "net": "receita_liquida", "lost": "perda_devolucoes"}
@@ -39,10 +40,10 @@ def revenue_by_month(items: DataFrame, orders: DataFrame) -> DataFrame:
         .select("mes", F.lit(True).alias("clientes_ativos"), (F.col("ordered") == first_month).alias("novos_clientes"))
     )
     return (
-        by_order.unionByName(by_customer, allowMissingColumns=True)
+        stack(by_order, by_customer)
         .groupBy("mes")
         .agg(
-            *[to_cents(F.sum(name)).alias(label) for name, label in _AMOUNTS.items()],
+            *[round_money(F.sum(name)).alias(label) for name, label in _AMOUNTS.items()],
             *[F.count_if(name).alias(name) for name in _COUNTS],
         )
     )
@@ -55,51 +56,44 @@ def with_growth(months: DataFrame) -> DataFrame:
     """
     timeline = Window.orderBy("mes")
     recent = timeline.rowsBetween(-2, 0)
-    gross = exact_cents("receita_bruta")
+    gross = in_cents("receita_bruta")
     last_month, last_year = F.lag(gross, 1).over(timeline), F.lag(gross, 12).over(timeline)
     return months.withColumns(
         {
-            "receita_mes_anterior": to_cents(last_month),
+            "receita_mes_anterior": from_cents(last_month),
             "variacao_mom_pct": percent_change(gross, last_month, 1),
-            "receita_ano_anterior": to_cents(last_year),
+            "receita_ano_anterior": from_cents(last_year),
             "variacao_yoy_pct": percent_change(gross, last_year, 1),
-            "media_movel_3m": mean_amount(F.sum(gross).over(recent), F.count(gross).over(recent)),
+            "media_movel_3m": from_cents(F.avg(gross).over(recent)),
         }
     ).orderBy("mes")
 
 
 def country_months(items: DataFrame, users: DataFrame) -> DataFrame:
     """Unrounded ``gross_revenue`` of each country and month that has a dated item of an order."""
-    return (
-        items.dropna(subset=["order_id", "created_at"])
-        .groupBy("user_id", month_of("created_at").alias("month"))
-        .agg(gross_revenue().alias("gross_revenue"))
-        .join(user_countries(users), "user_id", "left")
-        .groupBy("country", "month")
-        .agg(F.sum("gross_revenue").alias("gross_revenue"))
-    )
+    sold = items.dropna(subset=["order_id", "created_at"])
+    sold = sold.select("user_id", month_of("created_at").alias("month"), "sale_price")
+    located = with_country(sold, users, left_keys=items)
+    return located.groupBy("country", "month").agg(gross_revenue().alias("gross_revenue"))
 
 
 def growth_by_country(items: DataFrame, users: DataFrame) -> DataFrame:
     """Growth per country on a calendar without gaps, from its first sale to the shop's last month."""
     timeline = Window.partitionBy("country").orderBy("month")
     last_month = items.dropna(subset="order_id").agg(month_of(F.max("created_at"))).scalar()
+    sold = F.when(F.col("filled") == F.col("month"), F.col("gross_revenue"))
     calendar = (
         country_months(items, users)
         .withColumn("until", F.add_months(F.lead("month").over(timeline), -1))
         .withColumn("until", F.coalesce("until", last_month))
         .withColumn("filled", each_month(F.col("month"), F.col("until")))
-        .select(
-            "country",
-            F.col("filled").alias("month"),
-            to_cents(or_zero(F.when(F.col("filled") == F.col("month"), F.col("gross_revenue")))).alias("gross_revenue"),
-        )
+        .select("country", F.col("filled").alias("month"), round_money(or_zero(sold)).alias("gross_revenue"))
     )
-    gross, recent = exact_cents("gross_revenue"), timeline.rowsBetween(-2, 0)
+    gross, recent = in_cents("gross_revenue"), timeline.rowsBetween(-2, 0)
     return calendar.withColumns(
         {
             "mom_pct": percent_change(gross, F.lag(gross, 1).over(timeline)),
             "yoy_pct": percent_change(gross, F.lag(gross, 12).over(timeline)),
-            "moving_mean_3m": ratio(F.sum(gross).over(recent), F.count("*").over(recent)),
+            "moving_mean_3m": F.avg(gross).over(recent) / 100,
         }
     )

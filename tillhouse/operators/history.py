@@ -3,32 +3,30 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.frames import stack
 from tillhouse.operators.cleaning import normalise_users
-from tillhouse.operators.ordering import ordered_scan
-
-
-def _sightings(users: DataFrame, updates: DataFrame) -> DataFrame:
-    """One ``place`` per account and instant: null for a closure, and undated for the extract."""
-    place = F.struct("country", "state")
-    nulls_last = F.struct(F.isnull("country"), "country", F.isnull("state"), "state")
-    opening = normalise_users(users).groupBy("user_id").agg(F.min_by(place, nulls_last).alias("place"))
-    later = (
-        normalise_users(updates)
-        .groupBy("user_id", F.col("updated_at").alias("valid_from"))
-        .agg(F.max_by(F.when(~F.col("deleted"), place), "update_id").alias("place"))
-    )
-    return later.unionByName(opening, allowMissingColumns=True).dropna(subset="user_id")
+from tillhouse.operators.ordering import Scan, per_key
 
 
 def location_intervals(users: DataFrame, updates: DataFrame) -> DataFrame:
     """One row per stay of an account in a country and state. Updates count by when they happened."""
+    sightings = normalise_users(stack(users.withColumn("deleted", F.lit(False)), updates).dropna(subset="id"))
+    columns = ["user_id", F.col("updated_at").alias("valid_from"), "update_id", "deleted", "country", "state"]
+    return per_key(sightings.select(*columns), "user_id", _stays)
+
+
+def _stays(sightings: DataFrame, scan: Scan) -> DataFrame:
+    # A closure has no place. Of one instant the last message counts; of the undated extract, the smallest place.
+    place = F.when(~F.col("deleted"), F.struct("country", "state"))
+    preference = F.struct(F.bitwise_not("update_id"), F.isnull("country"), "country", F.isnull("state"), "state")
+    instants = sightings.groupBy("user_id", "valid_from").agg(F.min_by(place, preference).alias("place"))
     moves = (
-        ordered_scan(_sightings(users, updates), ["user_id"], ["valid_from"], neighbours=["place"])
+        scan(instants, ["user_id"], ["valid_from"], neighbours=["place"])
         .where(~F.col("place").eqNullSafe(F.col("previous_place")))
         .select("user_id", "valid_from", "place", F.isnotnull("place").cast("long").alias("stays"))
     )
     return (
-        ordered_scan(moves, ["user_id"], ["valid_from"], sums=["stays"], neighbours=["valid_from"])
+        scan(moves, ["user_id"], ["valid_from"], sums=["stays"], neighbours=["valid_from"])
         .where(F.isnotnull("place"))
         .select(
             "user_id",

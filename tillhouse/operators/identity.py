@@ -8,7 +8,7 @@ from tillhouse.operators.graph import connected_components
 from tillhouse.operators.joins import skew_join
 from tillhouse.operators.rollups import account_ids
 from tillhouse.operators.similarity import near_texts
-from tillhouse.session import materialize
+from tillhouse.scratch import materialize
 
 
 def link_to_first(keyed: DataFrame) -> DataFrame:
@@ -52,7 +52,8 @@ def similar_names(users: DataFrame) -> DataFrame:
     matches = materialize(near_texts(names.drop("count")).union(namesakes))
 
     halves = skew_join(bearers, matches, ["block", "text"], "inner").select("block", "other", "id", "distance")
-    pairs = skew_join(halves, bearers.toDF("block", "other", "other_id"), ["block", "other"], "inner", right_repeats=True)
+    others = bearers.toDF("block", "other", "other_id")
+    pairs = skew_join(halves, others, ["block", "other"], "inner", right_repeats=True)
     return (
         pairs.where(F.col("id") != F.col("other_id"))
         .groupBy(F.least("id", "other_id").alias("user_id_a"), F.greatest("id", "other_id").alias("user_id_b"))

@@ -1,77 +1,89 @@
 """The item-level analytical base and the checks that the join behind it went right."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.numbers import exact_cents, or_zero, ratio, sum_where, to_cents
+from tillhouse.frames import named, stack
+from tillhouse.functions.numbers import from_cents, in_cents, or_zero, ratio, sum_where
 from tillhouse.operators.joins import skew_join
+from tillhouse.sources.schemas import Shop
 
-_FROM_USER = ("email", "country", "state", "city", "age", "gender", "faixa_etaria", "safra_cadastro", "user_created_at")
-_SHIPPING = ("dias_para_envio", "dias_para_entrega", "envio_atrasado")
-_FROM_ORDER = ("order_status", "num_of_item", "order_created_at", "shipped_at", "delivered_at", "returned_at", *_SHIPPING)
 _ITEM_KEYS = ("item_id", "order_id", "user_id", "product_id")
+_FROM_USER = ("email", "country", "state", "city", "age", "gender", "faixa_etaria", "safra_cadastro", "user_created_at")
+_FROM_ORDER = (
+    "order_status",
+    "num_of_item",
+    "order_created_at",
+    "shipped_at",
+    "delivered_at",
+    "returned_at",
+    "dias_para_envio",
+    "dias_para_entrega",
+    "envio_atrasado",
+)
 _ITEM_VALUES = ("item_status", "sale_price", "receita_liquida", "foi_devolvido")
 
 
-def join_item_base(items: DataFrame, orders: DataFrame, users: DataFrame) -> DataFrame:
+def join_item_base(silver: Shop) -> DataFrame:
     """Every silver item with each row of its order and of its own user; unmatched items stay."""
-    lines = _attach(
-        items.withColumnRenamed("status", "item_status").select(*_ITEM_KEYS, *_ITEM_VALUES),
-        orders.select("order_id", *_FROM_ORDER),
-        users.withColumnRenamed("created_at", "user_created_at").select("user_id", *_FROM_USER),
-    )
-    return lines.select(*_ITEM_KEYS, *_FROM_USER, *_FROM_ORDER, *_ITEM_VALUES)
-
-
-def _attach(items: DataFrame, orders: DataFrame, users: DataFrame) -> DataFrame:
+    items = silver.items.withColumnRenamed("status", "item_status").select(*_ITEM_KEYS, *_ITEM_VALUES)
+    orders = silver.orders.select("order_id", *_FROM_ORDER)
+    users = silver.users.withColumnRenamed("created_at", "user_created_at").select("user_id", *_FROM_USER)
     with_orders = skew_join(items, orders, "order_id", right_repeats=True)
-    return skew_join(with_orders, users, "user_id", right_repeats=True, left_keys=items)
-
-
-def measured_totals(base: DataFrame) -> DataFrame:
-    """One row of control totals, measured on the joined base."""
-    return _control_totals(base.withColumn("no_country", F.isnull("country")), F.lit(1))
+    lines = skew_join(with_orders, users, "user_id", right_repeats=True, left_keys=items)
+    return lines.select(*_ITEM_KEYS, *_FROM_USER, *_FROM_ORDER, *_ITEM_VALUES)
 
 
-def expected_totals(items: DataFrame, orders: DataFrame, users: DataFrame) -> DataFrame:
-    """The control totals that the base of these silver tables must have, found without building it.
+def control_totals(silver: Shop) -> DataFrame:
+    """One row with the totals that ``join_item_base`` must have, found without building it.
 
-    Order and user rows that look alike to the totals are counted first and joined as weights.
+    Items are summed against one summary row per order, and those sums per user are multiplied by
+    the user's rows. Repeated keys therefore weigh as in the base but produce no rows.
     """
-    lines = _attach(
-        items.select("order_id", "user_id", "sale_price", "receita_liquida"),
-        orders.groupBy("order_id", *_SHIPPING).agg(F.count("*").alias("order_copies")),
-        users.groupBy("user_id", F.isnull("country").alias("no_country")).agg(F.count("*").alias("user_copies")),
-    )
-    copies = F.coalesce("order_copies", F.lit(1)) * F.coalesce("user_copies", F.lit(1))
-    return _control_totals(lines.fillna({"no_country": True}), copies)
-
-
-def _control_totals(lines: DataFrame, copies: Column) -> DataFrame:
-    def mean_days(column: str) -> Column:
-        return ratio(F.sum(F.col(column) * copies), sum_where(F.isnotnull(column), copies), 1)
-
-    gross, net = (F.sum(exact_cents(column) * copies) for column in ("sale_price", "receita_liquida"))
-    return lines.agg(
-        or_zero(F.sum(copies)).alias("total_itens"),
-        F.count_distinct("order_id").alias("pedidos_unicos"),
-        F.count_distinct("user_id").alias("usuarios_unicos"),
-        to_cents(gross).alias("receita_bruta_total"),
-        to_cents(net).alias("receita_liquida_total"),
-        to_cents(gross - net).alias("perda_por_devolucoes"),
-        sum_where(F.col("no_country"), copies).alias("itens_sem_pais"),
-        sum_where(F.col("envio_atrasado"), copies).alias("envios_atrasados"),
-        mean_days("dias_para_envio").alias("avg_dias_para_envio"),
-        mean_days("dias_para_entrega").alias("avg_dias_para_entrega"),
+    of_order = {
+        "late": F.count_if("envio_atrasado"),
+        "ship_days": F.sum("dias_para_envio"),
+        "shipped": F.count("dias_para_envio"),
+        "delivery_days": F.sum("dias_para_entrega"),
+        "delivered": F.count("dias_para_entrega"),
+    }
+    orders = silver.orders.groupBy("order_id").agg(F.count("*").alias("order_rows"), *named(of_order))
+    users = silver.users.groupBy("user_id").agg(F.count("*").alias("user_rows"), F.count("country").alias("located"))
+    items = silver.items.select("order_id", "user_id", "sale_price", "receita_liquida")
+
+    order_rows, user_rows = (F.coalesce(name, F.lit(1)) for name in ("order_rows", "user_rows"))
+    of_user = {
+        "lines": F.sum(order_rows),
+        "gross": F.sum(in_cents("sale_price") * order_rows),
+        "net": F.sum(in_cents("receita_liquida") * order_rows),
+        **{name: F.sum(name) for name in of_order},
+    }
+    buyers = skew_join(items, orders, "order_id").groupBy("user_id").agg(*named(of_user))
+    total = {name: F.sum(F.col(name) * user_rows) for name in of_user}
+    totals = buyers.join(users, "user_id", "left").agg(
+        or_zero(total["lines"]).alias("total_itens"),
+        F.count("*").alias("usuarios_unicos"),
+        from_cents(total["gross"]).alias("receita_bruta_total"),
+        from_cents(total["net"]).alias("receita_liquida_total"),
+        from_cents(total["gross"] - total["net"]).alias("perda_por_devolucoes"),
+        or_zero(F.sum(F.col("lines") * (user_rows - or_zero("located")))).alias("itens_sem_pais"),
+        or_zero(total["late"]).alias("envios_atrasados"),
+        ratio(total["ship_days"], total["shipped"], 1).alias("avg_dias_para_envio"),
+        ratio(total["delivery_days"], total["delivered"], 1).alias("avg_dias_para_entrega"),
     )
+    distinct_orders = items.agg(F.count_distinct("order_id")).scalar()
+    return totals.select("total_itens", distinct_orders.alias("pedidos_unicos"), *totals.columns[1:])
 
 
 def item_coverage(items: DataFrame, base: DataFrame) -> DataFrame:
-    """One row with the silver items that the base lost and the rows that repeated keys added."""
-    both = items.select(*_ITEM_KEYS, F.lit(False).alias("joined")).unionByName(
-        base.select(*_ITEM_KEYS, F.lit(True).alias("joined"))
-    )
-    per_item = both.groupBy(*_ITEM_KEYS).agg(
+    """One row with the silver items that the base lost and the rows that repeated keys added.
+
+    Items are compared one by one, through a 64-bit hash of their keys, so that rows added for one
+    cannot hide the loss of another.
+    """
+    item = F.xxhash64(*_ITEM_KEYS).alias("item")
+    both = stack(items.select(item, F.lit(False).alias("joined")), base.select(item, F.lit(True).alias("joined")))
+    per_item = both.groupBy("item").agg(
         F.count_if(~F.col("joined")).alias("before"), F.count_if("joined").alias("after")
     )
     change = F.col("after") - F.col("before")

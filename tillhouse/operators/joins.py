@@ -1,63 +1,19 @@
-"""Equi-joins that stay balanced when one key, or null, holds a large share of the rows."""
+"""Equi-joins that stay balanced when one key, or null, holds a large share of the rows.
+
+Adaptive execution splits a skewed join only if both sides come straight from a shuffle. Most joins
+here have a side that was just aggregated by the key, so their hot keys are salted instead.
+"""
 
-import math
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType
 
-from tillhouse.session import estimated_bytes
-
-# A key is hot when it would fill more than this fraction of an average shuffle partition.
-HOT_PARTITION_FRACTION = 0.25
-# Keys below one part in this many are left to adaptive execution, so the hot list stays short.
-MAX_HOT_KEYS = 2048
-
-
-@dataclass(frozen=True)
-class HotKeys:
-    """Hashes of the keys that dominate one side of a join, and how many ways to split each."""
-
-    hashes: tuple[int, ...] = ()
-    slices: int = 1
-
-    def covers(self, keys: Sequence[str]) -> Column:
-        """Whether a row has a hot key."""
-        return F.xxhash64(*keys).isin(*self.hashes) if self.hashes else F.lit(False)
-
-    def one_slice(self, rows: DataFrame, keys: Sequence[str]) -> Column:
-        """Send each hot row to one slice.
-
-        The slice depends on a row's values and its input partition, which spreads exact copies
-        too. It depends on neither row order nor floating-point sums, so a retried task sends
-        every row where the lost one did.
-        """
-        stable = [field.name for field in rows.schema if not isinstance(field.dataType, FractionalType)]
-        spread = F.pmod(F.hash(F.spark_partition_id(), *stable), F.lit(self.slices))
-        return F.when(self.covers(keys), spread).otherwise(0)
-
-    def every_slice(self, keys: Sequence[str]) -> Column:
-        """Copy each partner of a hot key to all slices."""
-        return F.explode(F.sequence(F.lit(0), F.when(self.covers(keys), self.slices - 1).otherwise(0)))
+from tillhouse.frames import fits_broadcast
+from tillhouse.operators.skew import HotKeys, find_hot_keys
 
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate for ``rows`` is within the session's broadcast threshold."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= threshold
-
-
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """Count the keys of ``rows`` in one narrow pass and keep the few that are hot."""
-    pieces = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) / HOT_PARTITION_FRACTION
-    counts = rows.groupBy(F.xxhash64(*keys).alias("hash")).count()
-    shares = counts.select("hash", (F.col("count") / counts.agg(F.sum("count")).scalar()).alias("share"), "count")
-    hot = shares.where((F.col("share") > 1 / min(pieces, MAX_HOT_KEYS)) & (F.col("count") > 1)).collect()
-    if not hot:
-        return HotKeys()
-    return HotKeys(tuple(row.hash for row in hot), math.ceil(max(row.share for row in hot) * pieces))
+_JOIN_TYPES = ("left", "inner", "left_semi", "left_anti")
 
 
 def skew_join(
@@ -71,14 +27,16 @@ def skew_join(
 ) -> DataFrame:
     """Return ``left.join(right, on, how)`` without giving any task a whole hot key.
 
-    A small ``right`` is left for Spark to broadcast. Otherwise the rows of each hot key are split
-    into slices and its partners copied to every slice; all other keys join as usual.
+    A small side is left for Spark to broadcast. Otherwise the rows of each hot key are split into
+    slices and its partners copied to every slice; all other keys join as usual.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. Set ``right_repeats`` when
     ``right`` may hold very many rows per key as well. ``left_keys`` is a frame with the same keys
-    as ``left`` to look for hot ones in, for when ``left`` is costly to compute or a stream.
+    as ``left`` to look for hot ones in, for when ``left`` is costly to compute.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    if how not in _JOIN_TYPES:
+        raise ValueError(f"The join type must be one of {_JOIN_TYPES}, not {how!r}")
     if any(left.schema[key].dataType != right.schema[key].dataType for key in keys):
         raise TypeError(f"Join keys {keys} must have the same types on both sides")
     right = right.dropna(subset=keys)
@@ -89,18 +47,34 @@ def skew_join(
         return left.join(right, keys, how)
 
     hot_left = find_hot_keys(left_keys if how in ("left", "left_anti") else left_keys.dropna(subset=keys), keys)
-    hot_right = find_hot_keys(right, keys) if right_repeats else HotKeys()
+    hot_right = right_repeats and find_hot_keys(right, keys)
     slices = []
-    if hot_left.hashes:
-        left = left.withColumn("_left_slice", hot_left.one_slice(left, keys))
-        right = right.withColumn("_left_slice", hot_left.every_slice(keys))
+    if hot_left:
+        left = left.withColumn("_left_slice", _one_slice(left, hot_left))
+        right = right.withColumn("_left_slice", _every_slice(hot_left))
         slices.append("_left_slice")
-    if not hot_right.hashes:
+    if not hot_right:
         return left.join(right, keys + slices, how).drop(*slices)
 
-    right = right.withColumns({"_right_slice": hot_right.one_slice(right, keys), "_matched": F.lit(True)})
-    left = left.withColumn("_right_slice", hot_right.every_slice(keys))
+    right = right.withColumns({"_right_slice": _one_slice(right, hot_right), "_matched": F.lit(True)})
+    left = left.withColumn("_right_slice", _every_slice(hot_right))
     slices.append("_right_slice")
     # A key that is hot on the right has partners, so a copy that met an empty slice is no orphan.
-    joined = left.join(right, keys + slices, how).where(F.col("_matched") | ~hot_right.covers(keys))
+    joined = left.join(right, keys + slices, how).where(F.col("_matched") | ~hot_right.is_hot())
     return joined.drop(*slices, "_matched")
+
+
+def _one_slice(rows: DataFrame, hot: HotKeys) -> Column:
+    """Send each hot row to one slice.
+
+    The slice depends on a row's values and its input partition, which spreads exact copies too. It
+    depends on neither row order nor floating-point sums, so a retried task sends every row where
+    the lost one did.
+    """
+    stable = [field.name for field in rows.schema if not isinstance(field.dataType, FractionalType)]
+    return F.when(hot.is_hot(), F.pmod(F.hash(F.spark_partition_id(), *stable), hot.slice_count())).otherwise(0)
+
+
+def _every_slice(hot: HotKeys) -> Column:
+    """Copy each partner of a hot key to all of its slices."""
+    return F.explode(F.when(hot.is_hot(), F.sequence(F.lit(0), hot.slice_count() - 1)).otherwise(F.array(F.lit(0))))

@@ -1,24 +1,38 @@
-"""Ranks, running totals and exact quantiles over groups too large for one task.
+"""Positions, running totals and neighbours within groups that may be too large for one task.
 
-A window sorts each group in a single task. Here the rows are range-partitioned into slices, each
-slice is windowed on its own, and the few groups that cross a slice boundary get the totals and
-neighbouring values of their other slices.
+A window sorts each group in a single task. ``sliced_scan`` gives the same answers for a few huge
+groups, and ``per_key`` sends only the hot keys of a table that way.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.frames import named
 from tillhouse.functions.numbers import or_zero
-from tillhouse.session import materialize
+from tillhouse.operators.skew import find_hot_keys
+from tillhouse.scratch import materialize
+
+Scan = Callable[..., DataFrame]
 
 _EVERYTHING = (Window.unboundedPreceding, Window.unboundedFollowing)
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 _EARLIER = (Window.unboundedPreceding, -1)
 
 
-def ordered_scan(
+def per_key(rows: DataFrame, key: str, step: Callable[[DataFrame, Scan], DataFrame]) -> DataFrame:
+    """Apply ``step``, which must treat each value of ``key`` on its own, to all rows.
+
+    ``step`` gets some of the keys' rows and the scan to walk them with. Ordinary keys are shuffled
+    once, however many groupings and scans it makes; hot keys are pre-aggregated and sliced.
+    """
+    hot = find_hot_keys(rows, [key])
+    ordinary = step(rows.where(~hot.is_hot()).repartition(key), windowed_scan)
+    return ordinary.unionByName(step(rows.where(hot.is_hot()), sliced_scan)) if hot else ordinary
+
+
+def windowed_scan(
     rows: DataFrame,
     group_by: Sequence[str],
     order_by: Sequence[Column | str],
@@ -32,74 +46,74 @@ def ordered_scan(
     never-null column in ``sums``; and ``previous_<name>`` and ``next_<name>`` for each column in
     ``neighbours``. ``order_by`` must tell the rows of a group apart.
     """
+    group = Window.partitionBy(*group_by).orderBy(*order_by)
+    places = {
+        "position": F.row_number().over(group).cast("long"),
+        "group_size": F.count("*").over(group.rowsBetween(*_EVERYTHING)),
+    }
+    for name in sums:
+        places[f"running_{name}"] = F.sum(name).over(group.rowsBetween(*_SO_FAR))
+        places[f"total_{name}"] = F.sum(name).over(group.rowsBetween(*_EVERYTHING))
+    for name in neighbours:
+        places[f"previous_{name}"] = F.lag(name).over(group)
+        places[f"next_{name}"] = F.lead(name).over(group)
+    return rows.withColumns(places)
+
+
+def sliced_scan(
+    rows: DataFrame,
+    group_by: Sequence[str],
+    order_by: Sequence[Column | str],
+    *,
+    sums: Sequence[str] = (),
+    neighbours: Sequence[str] = (),
+) -> DataFrame:
+    """``windowed_scan`` for a bounded number of groups of any size.
+
+    The rows are range-partitioned into slices, each slice is windowed on its own, and its results
+    are completed with what the group's other slices hold.
+    """
     order = [*group_by, *order_by]
     # Range boundaries are sampled anew on every evaluation, so the slices are fixed by storing them.
     sliced = materialize(
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumns({"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
-    ).withColumns({"_group": F.struct(*group_by) if group_by else F.lit(0), "_one": F.lit(1)})
-
-    local = Window.partitionBy("_slice", *group_by).orderBy("_row")
-    outputs = {}
-    names = {"_one": ("position", "group_size"), **{name: (f"running_{name}", f"total_{name}") for name in sums}}
-    for name, (running, total) in names.items():
-        outputs[running] = F.sum(name).over(local.rowsBetween(*_SO_FAR)) + or_zero(f"_before_{name}")
-        outputs[total] = F.coalesce(f"_total_{name}", F.sum(name).over(local.rowsBetween(*_EVERYTHING)))
-    for name in neighbours:
-        for side, shift in (("previous", F.lag), ("next", F.lead)):
-            inside = shift("_row").over(local).isNotNull()
-            outputs[f"{side}_{name}"] = F.when(inside, shift(name).over(local)).otherwise(F.col(f"_{side}_{name}"))
-
-    carried = _carried_values(sliced, list(names), neighbours)
-    joined = sliced.join(F.broadcast(carried), ["_slice", "_group"], "left")
-    return joined.select(*rows.columns, *[value.alias(name) for name, value in outputs.items()])
-
-
-def _carried_values(sliced: DataFrame, sums: Sequence[str], neighbours: Sequence[str]) -> DataFrame:
-    """What the first and last group of each slice hold in other slices: at most two rows per slice."""
-    edges = sliced.groupBy("_slice").agg(F.array(F.min_by("_group", "_row"), F.max_by("_group", "_row")).alias("ends"))
-    edges = edges.select("_slice", F.explode("ends").alias("_group"))
-    parts = (
-        sliced.join(F.broadcast(edges), ["_slice", "_group"], "left_semi")
-        .groupBy("_slice", "_group")
-        .agg(
-            *[F.sum(name).alias(name) for name in sums],
-            *[F.min_by(name, "_row").alias(f"_first_{name}") for name in neighbours],
-            *[F.max_by(name, "_row").alias(f"_last_{name}") for name in neighbours],
-        )
-    )
-    across = Window.partitionBy("_group").orderBy("_slice")
-    return parts.select(
-        "_slice",
-        "_group",
-        *[F.sum(name).over(across.rowsBetween(*_EARLIER)).alias(f"_before_{name}") for name in sums],
-        *[F.sum(name).over(across.rowsBetween(*_EVERYTHING)).alias(f"_total_{name}") for name in sums],
-        *[F.lag(f"_last_{name}").over(across).alias(f"_previous_{name}") for name in neighbours],
-        *[F.lead(f"_first_{name}").over(across).alias(f"_next_{name}") for name in neighbours],
-    )
-
+    ).withColumn("_part", F.struct("_slice", *group_by))
 
-def value_ranks(rows: DataFrame, group_by: Sequence[str], value: str, sums: Sequence[str] = ()) -> DataFrame:
-    """The distinct values of each group with the ranks they occupy, for exact quantiles.
-
-    A value has ``rows_below`` smaller rows and ``rows_through`` rows no larger, out of
-    ``group_rows``. Columns in ``sums`` are added up per value along the way.
-    """
-    totals = [F.sum(name).alias(name) for name in sums]
-    histogram = rows.groupBy(*group_by, value).agg(F.count("*").alias("rows"), *totals)
-    return ordered_scan(histogram, group_by, [value], sums=["rows"]).select(
-        *group_by,
-        value,
-        *sums,
-        (F.col("running_rows") - F.col("rows")).alias("rows_below"),
-        F.col("running_rows").alias("rows_through"),
-        F.col("total_rows").alias("group_rows"),
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    local = windowed_scan(
+        sliced.repartitionById(partitions, "_slice"), ["_slice", *group_by], ["_row"], sums=sums, neighbours=neighbours
     )
+    places = {"position": F.col("position") + F.col("_before_rows"), "group_size": F.col("_total_rows")}
+    for name in sums:
+        places[f"running_{name}"] = F.col(f"running_{name}") + F.col(f"_before_{name}")
+        places[f"total_{name}"] = F.col(f"_total_{name}")
+    for name in neighbours:
+        for neighbour, edge in ((f"previous_{name}", "_first_row"), (f"next_{name}", "_last_row")):
+            places[neighbour] = F.when(F.col("_row") == F.col(edge), F.col(f"_{neighbour}")).otherwise(F.col(neighbour))
+    carried = F.broadcast(_other_slices(sliced, group_by, sums, neighbours))
+    return local.join(carried, "_part", "left").select(*rows.columns, *named(places))
 
 
-def exact_median(value: str) -> Column:
-    """Aggregate over ``value_ranks``: the middle value, or the mean of the middle two."""
-    lower = F.min(F.when(F.col("rows_through") * 2 >= F.col("group_rows"), F.col(value)))
-    upper = F.min(F.when(F.col("rows_through") * 2 > F.col("group_rows"), F.col(value)))
-    return (lower + upper) / 2
+def _other_slices(
+    sliced: DataFrame, group_by: Sequence[str], sums: Sequence[str], neighbours: Sequence[str]
+) -> DataFrame:
+    """What each part of a group needs from the others. There are fewer parts than slices plus groups."""
+    parts = sliced.groupBy("_slice", *group_by).agg(
+        F.min("_row").alias("_first_row"),
+        F.max("_row").alias("_last_row"),
+        F.count("*").alias("_sum_rows"),
+        *[F.sum(name).alias(f"_sum_{name}") for name in sums],
+        *[F.min_by(name, "_row").alias(f"_first_{name}") for name in neighbours],
+        *[F.max_by(name, "_row").alias(f"_last_{name}") for name in neighbours],
+    )
+    across = Window.partitionBy(*group_by).orderBy("_slice")
+    carried = {"_part": F.struct("_slice", *group_by)}
+    for name in ("rows", *sums):
+        carried[f"_before_{name}"] = or_zero(F.sum(f"_sum_{name}").over(across.rowsBetween(*_EARLIER)))
+        carried[f"_total_{name}"] = F.sum(f"_sum_{name}").over(across.rowsBetween(*_EVERYTHING))
+    for name in neighbours:
+        carried[f"_previous_{name}"] = F.lag(f"_last_{name}").over(across)
+        carried[f"_next_{name}"] = F.lead(f"_first_{name}").over(across)
+    return parts.select("_first_row", "_last_row", *named(carried))

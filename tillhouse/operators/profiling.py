@@ -5,7 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.numbers import or_zero, percent
+from tillhouse.frames import stack
+from tillhouse.functions.numbers import or_zero, percent, sum_where
 
 
 def frequencies(rows: DataFrame, key: Column | str, count_name: str) -> DataFrame:
@@ -13,36 +14,37 @@ def frequencies(rows: DataFrame, key: Column | str, count_name: str) -> DataFram
     return rows.groupBy(key).agg(F.count("*").alias(count_name))
 
 
-def largest(counts: DataFrame, count_name: str, limit: int) -> DataFrame:
-    """The ``limit`` rows with the highest count; ties go to the smaller first column, null last."""
-    return counts.orderBy(F.desc(count_name), F.asc_nulls_last(counts.columns[0])).limit(limit)
+def repeats(rows: DataFrame, key: Column | str, count_name: str) -> DataFrame:
+    """The ``frequencies`` of the values that occur more than once."""
+    return frequencies(rows, key, count_name).where(F.col(count_name) > 1)
 
 
-def most_frequent(rows: DataFrame, key: Column | str, count_name: str, limit: int, at_least: int = 1) -> DataFrame:
-    """The ``limit`` most common values of ``key`` among those that occur ``at_least`` so often."""
-    return largest(frequencies(rows, key, count_name).where(F.col(count_name) >= at_least), count_name, limit)
+def largest(counts: DataFrame, limit: int) -> DataFrame:
+    """The ``limit`` rows with the highest last column; ties go to the smaller first column, null last."""
+    return counts.orderBy(F.desc(counts.columns[-1]), F.asc_nulls_last(counts.columns[0])).limit(limit)
 
 
 def value_distribution(rows: DataFrame, column: str, count_name: str, share_name: str, limit: int) -> DataFrame:
     """The most common values of a column, each with its percentage of all rows."""
     total = rows.agg(F.count("*")).scalar()
-    return most_frequent(rows, column, count_name, limit).withColumn(share_name, percent(count_name, total, 2))
+    return largest(frequencies(rows, column, count_name), limit).withColumn(share_name, percent(count_name, total, 2))
 
 
 def key_integrity(rows: DataFrame, key: str) -> DataFrame:
     """One row that shows how close ``key`` is to a primary key. Null keys count as surplus rows."""
     total, distinct = F.count("*"), F.count_distinct(key)
     return rows.agg(
-        total.alias("total_linhas"),
-        distinct.alias("ids_unicos"),
-        (total - distinct).alias("linhas_duplicadas"),
-        percent(distinct, total, 2).alias("pct_integridade"),
+        total.alias("total_rows"),
+        distinct.alias("distinct_keys"),
+        (total - distinct).alias("surplus_rows"),
+        percent(distinct, total, 2).alias("distinct_pct"),
     )
 
 
 def condition_counts(rows: DataFrame, total_name: str, conditions: Mapping[str, Column]) -> DataFrame:
     """One row with the table's size and how many rows meet each named condition, from one scan."""
-    return rows.agg(F.count("*").alias(total_name), *[F.count_if(test).alias(name) for name, test in conditions.items()])
+    counts = [F.count_if(condition).alias(name) for name, condition in conditions.items()]
+    return rows.agg(F.count("*").alias(total_name), *counts)
 
 
 def null_tests(columns: Sequence[str], prefix: str) -> dict[str, Column]:
@@ -61,30 +63,34 @@ def range_profile(rows: DataFrame, column: str, low: float, high: float) -> Data
     )
 
 
-def key_usage(tables: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
-    """One row per value of a key that several tables share, with its row count in each of them.
+def broken_keys(tables: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
+    """Each value of a shared ``key`` that is null, or that the first table repeats or lacks.
 
-    ``tables`` maps an output column to a table and the name the key has there. A single
-    pre-aggregated shuffle answers all questions about repeats and orphans, without a join.
+    ``tables`` maps an output column, which counts the value's rows in a table, to that table and
+    the name the key has there. This one pre-aggregated shuffle answers all questions about repeats
+    and orphans, without a join.
     """
-    stacked = None
-    for name, (rows, key) in tables.items():
-        part = rows.select(F.col(key).alias("key"), *[F.lit(int(other == name)).alias(other) for other in tables])
-        stacked = part if stacked is None else stacked.unionByName(part)
-    return stacked.groupBy("key").agg(*[F.sum(name).alias(name) for name in tables])
+    keys = stack(
+        *[
+            rows.select(F.col(key).alias("key"), F.lit(index).alias("table"))
+            for index, (rows, key) in enumerate(tables.values())
+        ]
+    )
+    counts = [F.count_if(F.col("table") == index).alias(name) for index, name in enumerate(tables)]
+    return keys.groupBy("key").agg(*counts).where(F.isnull("key") | (F.col(next(iter(tables))) != 1))
 
 
 def orphan_rows(child: str, parent: str) -> Column:
-    """Aggregate over ``key_usage``: rows of ``child`` whose key is null or absent from ``parent``."""
-    return or_zero(F.sum(F.when(F.isnull("key") | (F.col(parent) == 0), F.col(child))))
+    """Aggregate over ``broken_keys``: rows of ``child`` whose key is null or absent from ``parent``."""
+    return sum_where(F.isnull("key") | (F.col(parent) == 0), child)
 
 
-def surplus_rows(table: str) -> Column:
-    """Aggregate over ``key_usage``: rows of ``table`` beyond its distinct non-null keys."""
-    return or_zero(F.sum(table)) - F.count_if(F.isnotnull("key") & (F.col(table) > 0))
+def surplus_rows(parent: str) -> Column:
+    """Aggregate over ``broken_keys``: rows of ``parent`` beyond its distinct non-null keys."""
+    return or_zero(F.sum(parent)) - F.count_if(F.isnotnull("key") & (F.col(parent) > 0))
 
 
 def orphan_count(children: DataFrame, child_key: str, parents: DataFrame, parent_key: str, name: str) -> DataFrame:
     """One row with the number of children that have no parent."""
-    usage = key_usage({"children": (children, child_key), "parents": (parents, parent_key)})
-    return usage.agg(orphan_rows("children", "parents").alias(name))
+    keys = broken_keys({"parents": (parents, parent_key), "children": (children, child_key)})
+    return keys.agg(orphan_rows("children", "parents").alias(name))

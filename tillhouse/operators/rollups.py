@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.numbers import to_cents
+from tillhouse.functions.numbers import round_money
 from tillhouse.functions.revenue import kept_price, lost_price, net_revenue
 from tillhouse.functions.text import upper_key
 from tillhouse.operators.joins import skew_join
@@ -55,4 +55,4 @@ def item_totals(items: DataFrame, lost_statuses: Sequence[str], *also_by: Column
 
 def net_revenue_by_user(items: DataFrame) -> DataFrame:
     """Each buyer's ``net_revenue`` in cents, going by the user named on the items themselves."""
-    return items.dropna(subset="user_id").groupBy("user_id").agg(to_cents(net_revenue()).alias("net_revenue"))
+    return items.dropna(subset="user_id").groupBy("user_id").agg(round_money(net_revenue()).alias("net_revenue"))

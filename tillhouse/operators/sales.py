@@ -3,16 +3,18 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.frames import named
 from tillhouse.functions.dates import days_between, month_of
-from tillhouse.functions.numbers import exact_cents, mean_amount, or_zero, percent, ratio, sum_where, to_cents
+from tillhouse.functions.numbers import from_cents, in_cents, or_zero, percent, ratio, round_money, sum_where, sums
 from tillhouse.functions.revenue import gross_revenue, has_status, kept_price, net_revenue
 from tillhouse.functions.segments import age_band
 from tillhouse.functions.text import upper_key
 from tillhouse.operators.cleaning import shipping_measures
 from tillhouse.operators.joins import skew_join
-from tillhouse.operators.ordering import exact_median, value_ranks
+from tillhouse.operators.quantiles import exact_medians
 from tillhouse.operators.rollups import distinct_orders, item_totals, per_account, user_countries, with_country
 from tillhouse.rules import CANCELLED, DEFAULT_RULES, GOLD_AGE_BANDS, RETURNED, RETURNS, Rules
+from tillhouse.scratch import materialize
 
 
 def shipped_orders(orders: DataFrame) -> DataFrame:
@@ -24,7 +26,7 @@ def _countries(users: DataFrame) -> DataFrame:
     return users.select(F.col("id").alias("user_id"), upper_key("country").alias("country"))
 
 
-def shipped_lines(orders: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:
+def shipped_lines(users: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
     """Each shipped order row with every row of its user and every item; unmatched orders stay."""
     shipped = shipped_orders(orders).select(
         "order_id",
@@ -44,7 +46,7 @@ def shipped_lines(orders: DataFrame, users: DataFrame, items: DataFrame) -> Data
     )
 
 
-def _country_totals(orders: DataFrame, users: DataFrame, items: DataFrame, rules: Rules) -> DataFrame:
+def _country_totals(users: DataFrame, orders: DataFrame, items: DataFrame, rules: Rules) -> DataFrame:
     """Sums over the ``shipped_lines`` of each known country, computed without producing the lines.
 
     Users and items are reduced to counts first; an order row then weighs as many lines as it
@@ -69,7 +71,7 @@ def _country_totals(orders: DataFrame, users: DataFrame, items: DataFrame, rules
         weighed.groupBy("order_id", "country")
         .agg(*[F.sum(part).alias(name) for name, part in parts.items()])
         .groupBy("country")
-        .agg(F.count("*").alias("total_pedidos"), *[F.sum(name).alias(name) for name in parts])
+        .agg(F.count("*").alias("total_pedidos"), *sums(*parts))
     )
 
 
@@ -81,16 +83,16 @@ def _mean_days() -> list[Column]:
 
 
 def performance_by_country(
-    orders: DataFrame, users: DataFrame, items: DataFrame, rules: Rules = DEFAULT_RULES
+    users: DataFrame, orders: DataFrame, items: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Orders, revenue, return loss and shipping performance of each country's shipped orders."""
-    return _country_totals(orders, users, items, rules).select(
+    return _country_totals(users, orders, items, rules).select(
         "country",
         "total_pedidos",
         F.col("lines").alias("total_itens"),
-        to_cents("gross").alias("receita_bruta"),
-        to_cents("net").alias("receita_liquida"),
-        to_cents(F.col("gross") - F.col("net")).alias("perda_devolucoes"),
+        round_money("gross").alias("receita_bruta"),
+        round_money("net").alias("receita_liquida"),
+        round_money(F.col("gross") - F.col("net")).alias("perda_devolucoes"),
         ratio("gross", "priced", 2).alias("ticket_medio"),
         *_mean_days(),
         percent("late_lines", "lines", 1).alias("pct_envio_atrasado"),
@@ -98,23 +100,23 @@ def performance_by_country(
 
 
 def service_by_country(
-    orders: DataFrame, users: DataFrame, items: DataFrame, limit: int, rules: Rules = DEFAULT_RULES
+    users: DataFrame, orders: DataFrame, items: DataFrame, limit: int, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Shipping performance of the ``limit`` busiest countries, on prices rounded to cents first."""
-    totals = _country_totals(orders, users, items.withColumn("sale_price", exact_cents("sale_price")), rules)
+    totals = _country_totals(users, orders, items.withColumn("sale_price", in_cents("sale_price")), rules)
     report = totals.select(
         "country",
         "total_pedidos",
         *_mean_days(),
         F.col("late_lines").alias("envios_atrasados"),
         percent("late_lines", "lines", 1).alias("pct_atraso"),
-        mean_amount("gross", "priced").alias("ticket_medio"),
-        to_cents("net").alias("receita_liquida_total"),
+        from_cents(ratio("gross", "priced")).alias("ticket_medio"),
+        from_cents("net").alias("receita_liquida_total"),
     )
     return report.orderBy(F.desc("total_pedidos"), "country").limit(limit)
 
 
-def order_facts(orders: DataFrame, users: DataFrame, items: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def order_facts(users: DataFrame, orders: DataFrame, items: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Exactly one row per shipped order, with its country, amounts and shipping measures."""
     shipped = shipped_orders(orders)
     priced = distinct_orders(shipped).join(item_totals(items, RETURNS), "order_id", "left")
@@ -128,9 +130,9 @@ def order_facts(orders: DataFrame, users: DataFrame, items: DataFrame, rules: Ru
             "shipped_at",
             "delivered_at",
             or_zero("items").alias("total_itens"),
-            to_cents(or_zero("gross")).alias("receita_bruta"),
-            to_cents(or_zero("net")).alias("receita_liquida"),
-            to_cents(or_zero("lost")).alias("perda_devolucoes"),
+            round_money(or_zero("gross")).alias("receita_bruta"),
+            round_money(or_zero("net")).alias("receita_liquida"),
+            round_money(or_zero("lost")).alias("perda_devolucoes"),
             ratio("gross", "priced", 2).alias("ticket_medio"),
         )
         .withColumns(shipping_measures("order_created_at", rules))
@@ -150,10 +152,10 @@ def returns_per_country(items: DataFrame, users: DataFrame) -> DataFrame:
     }
     countries = (
         items.groupBy("user_id")
-        .agg(*[measure.alias(name) for name, measure in measures.items()])
+        .agg(*named(measures))
         .join(user_countries(users), "user_id", "left")
         .groupBy("country")
-        .agg(*[F.sum(name).alias(name) for name in measures])
+        .agg(*sums(*measures))
     )
     rank = F.rank().over(Window.orderBy(F.desc("returned_items"))).cast("long")
     return countries.withColumns({"return_pct": percent("returned_items", "item_count"), "return_rank": rank})
@@ -175,7 +177,7 @@ def returns_per_product(items: DataFrame) -> DataFrame:
 
 def tickets_by_month(items: DataFrame) -> DataFrame:
     """Mean and exact median value of an order in each month, beside the mean price of an item."""
-    tickets = (
+    tickets = materialize(
         items.dropna(subset=["order_id", "sale_price"])
         .groupBy("order_id")
         .agg(
@@ -184,21 +186,17 @@ def tickets_by_month(items: DataFrame) -> DataFrame:
             gross_revenue().alias("gross"),
             net_revenue().alias("net"),
         )
-        .withColumn("ticket", F.col("gross"))
+        .drop("order_id")
     )
-    order_count = F.max("group_rows")
-    return (
-        value_ranks(tickets, ["month"], "ticket", sums=["items", "gross", "net"])
-        .groupBy("month")
-        .agg(
-            order_count.alias("order_count"),
-            F.sum("items").alias("item_count"),
-            ratio(F.sum("gross"), F.sum("items")).alias("mean_item_price"),
-            ratio(F.sum("gross"), order_count).alias("mean_gross_ticket"),
-            ratio(F.sum("net"), order_count).alias("mean_net_ticket"),
-            exact_median("ticket").alias("median_gross_ticket"),
-        )
+    means = tickets.groupBy("month").agg(
+        F.count("*").alias("order_count"),
+        F.sum("items").alias("item_count"),
+        ratio(F.sum("gross"), F.sum("items")).alias("mean_item_price"),
+        F.avg("gross").alias("mean_gross_ticket"),
+        F.avg("net").alias("mean_net_ticket"),
     )
+    medians = exact_medians(tickets, "month", "gross").toDF("median_month", "median_gross_ticket")
+    return means.join(medians, F.col("month").eqNullSafe(F.col("median_month"))).drop("median_month")
 
 
 def demographic_cube(items: DataFrame, users: DataFrame) -> DataFrame:
@@ -208,8 +206,12 @@ def demographic_cube(items: DataFrame, users: DataFrame) -> DataFrame:
     built from the cells, not from the items.
     """
     dimensions = ["country", "faixa_etaria", "gender"]
-    measures = ["item_count", "buyers", "gross_revenue", "net_revenue"]
-    sums = [F.sum(name).alias(name) for name in measures]
+    measures = {
+        "item_count": F.count("*"),
+        "buyers": F.isnotnull("user_id").cast("int"),
+        "gross_revenue": gross_revenue(),
+        "net_revenue": net_revenue(),
+    }
     profiles = per_account(
         users,
         F.min("age").alias("age"),
@@ -218,11 +220,11 @@ def demographic_cube(items: DataFrame, users: DataFrame) -> DataFrame:
     )
     cells = (
         items.groupBy("user_id")
-        .agg(F.count("*").alias("item_count"), gross_revenue().alias("gross_revenue"), net_revenue().alias("net_revenue"))
+        .agg(*named(measures))
         .join(profiles, "user_id", "left")
-        .withColumns({"faixa_etaria": age_band(F.col("age"), GOLD_AGE_BANDS), "buyers": F.isnotnull("user_id").cast("int")})
+        .withColumn("faixa_etaria", age_band(F.col("age"), GOLD_AGE_BANDS))
         .groupBy(*dimensions)
-        .agg(*sums)
+        .agg(*sums(*measures))
     )
-    cube = cells.cube(*dimensions).agg(F.grouping_id().cast("long").alias("subtotal_level"), *sums)
+    cube = cells.cube(*dimensions).agg(F.grouping_id().cast("long").alias("subtotal_level"), *sums(*measures))
     return cube.select("subtotal_level", *dimensions, *measures)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import skew_join
-from tillhouse.session import materialize
+from tillhouse.scratch import materialize
 
 MAX_EDITS = 2
 # Blocks with more texts than this use deletions for their texts up to this length.

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_of
-from tillhouse.functions.numbers import or_zero, to_cents
+from tillhouse.functions.numbers import or_zero, round_money
 from tillhouse.functions.revenue import has_status
 from tillhouse.operators.activity import dated_orders
 from tillhouse.rules import RETURNS_AND_CANCELLATIONS
@@ -80,7 +80,7 @@ def order_value_quantiles(items: DataFrame, points: Sequence[int]) -> DataFrame:
         items.dropna(subset=["order_id", "sale_price", "created_at"])
         .where(~has_status(*RETURNS_AND_CANCELLATIONS))
         .groupBy("order_id")
-        .agg(month_of(F.min("created_at")).alias("month"), to_cents(F.sum("sale_price")).alias("value"))
+        .agg(month_of(F.min("created_at")).alias("month"), round_money(F.sum("sale_price")).alias("value"))
     )
     estimates = F.percentile_approx("value", [point / 100 for point in points], QUANTILE_ACCURACY)
     return values.groupBy("month").agg(
@@ -100,10 +100,11 @@ def heavy_keys(rows: DataFrame, columns: Sequence[str], share: float) -> DataFra
         F.count("*").alias("_rows"),
         *[F.call_function("approx_top_k_accumulate", F.col(name), F.lit(tracked)).alias(name) for name in columns],
     )
-    merged = partial.agg(
+    # Spark cannot combine no sketches at all; with a constant key, an empty table has no group.
+    merged = partial.groupBy(F.lit(True)).agg(
         F.sum("_rows").alias("total_rows"),
         *[F.call_function("approx_top_k_combine", F.col(name), F.lit(tracked)).alias(name) for name in columns],
-    ).where(F.col("total_rows") > 0)
+    )
     leaders = [F.call_function("approx_top_k_estimate", F.col(name), F.lit(listed)).alias(name) for name in columns]
     return (
         merged.unpivot("total_rows", leaders, "column_name", "leaders")

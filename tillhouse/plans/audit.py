@@ -1,6 +1,7 @@
-"""Bronze jobs: find out what is wrong with the raw tables before any metric is built on them."""
+"""Bronze jobs: find out what is wrong with the raw tables before any metric is built on them.
 
-from functools import partial
+They look at rows as stored: repeats count, and blank text is not null.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,41 +9,63 @@ from pyspark.sql import functions as F
 from tillhouse.functions.numbers import percent
 from tillhouse.functions.revenue import has_status
 from tillhouse.operators import audit, profiling
+from tillhouse.operators.profiling import frequencies, largest, repeats
 from tillhouse.rules import CANCELLED, COMPLETE, DEFAULT_RULES, PROCESSING, RETURNED, SHIPPED, Rules
-from tillhouse.session import in_parallel
 from tillhouse.sources.raw import read_shop, read_table, read_tables
-from tillhouse.sources.schemas import ITEMS, ORDERS, USERS
+from tillhouse.sources.schemas import ITEMS, ORDERS, USERS, Shop
 from tillhouse.sources.warehouse import Warehouse
 
+LISTING_LENGTH = 20
+
 
 def bronze_audit(
     spark: SparkSession, source: str, output: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Check grain, keys, completeness, ranges, spellings and orphans, and store the findings."""
-    return store_audit(Warehouse(spark, output), *read_shop(spark, source), rules)
-
-
-def store_audit(warehouse: Warehouse, users: DataFrame, orders: DataFrame, items: DataFrame, rules: Rules) -> DataFrame:
-    """Store the audit report with listings of the worst offenders, and return the report."""
-    findings = {
-        "audit_report": audit.audit_report(users, orders, items, rules),
-        "audit_repeated_order_ids": audit.rows_per_order(orders, limit=10),
-        "audit_repeated_user_ids": audit.repeated_user_ids(users, limit=20),
-        "audit_repeated_emails": audit.repeated_emails(users, limit=20),
-        "audit_country_spellings": audit.country_spellings(users),
-    }
-    report, *_ = in_parallel(warehouse.spark, *[partial(warehouse.replace, *table) for table in findings.items()])
+    """Check grain, keys, completeness, ranges, spellings and orphans, and store the findings.
+
+    Returns ``audit_report``: one row per table and check, with how many rows fail it. The other
+    ``audit_*`` tables name the culprits: every repeated or unknown key, every shared email, every
+    country spelling, and a short list of the worst repeats of each kind.
+    """
+    return store_audit(Warehouse(spark, output), read_shop(spark, source), rules)
+
+
+def store_audit(warehouse: Warehouse, raw: Shop, rules: Rules) -> DataFrame:
+    """Store the offending keys, then the report and short lists drawn from them; return the report."""
+    user_ids, order_ids, emails, _ = warehouse.replace_all(
+        {
+            "audit_broken_user_ids": audit.broken_user_ids(raw),
+            "audit_broken_order_ids": audit.broken_order_ids(raw),
+            "audit_shared_emails": audit.shared_emails(raw.users),
+            "audit_country_spellings": audit.country_spellings(raw.users),
+        }
+    )
+
+    def most_repeated(keys: DataFrame, table: str) -> DataFrame:
+        return largest(keys.where(F.col(table) > 1).select("key", F.col(table).alias("rows")), LISTING_LENGTH)
+
+    report, *_ = warehouse.replace_all(
+        {
+            "audit_report": audit.audit_report(raw, user_ids, order_ids, emails, rules),
+            "audit_most_repeated_user_ids": most_repeated(user_ids, USERS),
+            "audit_most_repeated_order_ids": most_repeated(order_ids, ORDERS),
+            "audit_most_repeated_emails": largest(emails, LISTING_LENGTH),
+        }
+    )
     return report
 
 
 def grain_orders(spark: SparkSession, source: str, limit: int = 10) -> DataFrame:
     """The most frequent order ids among the orders; all counts are 1 if the id is unique."""
-    return audit.rows_per_order(read_table(spark, source, ORDERS), limit)
+    return largest(frequencies(read_table(spark, source, ORDERS), "order_id", "frequencia"), limit)
 
 
 def grain_order_items(spark: SparkSession, source: str, limit: int = 10) -> DataFrame:
-    """The order ids with the most item rows, which shows that items are finer than orders."""
-    return audit.rows_per_order(read_table(spark, source, ITEMS), limit)
+    """The order ids with the most item rows, which shows that items are finer than orders.
+
+    Items without an order are counted together, as if null were an order id.
+    """
+    return largest(frequencies(read_table(spark, source, ITEMS), "order_id", "frequencia"), limit)
 
 
 def duplication_impact(spark: SparkSession, source: str) -> DataFrame:
@@ -51,18 +74,19 @@ def duplication_impact(spark: SparkSession, source: str) -> DataFrame:
 
 
 def pk_integrity_users(spark: SparkSession, source: str) -> DataFrame:
-    """How close the user id is to a primary key."""
-    return profiling.key_integrity(read_table(spark, source, USERS), "id")
+    """How close the user id is to a primary key. A row without an id counts as a duplicate."""
+    integrity = profiling.key_integrity(read_table(spark, source, USERS), "id")
+    return integrity.toDF("total_linhas", "ids_unicos", "linhas_duplicadas", "pct_integridade")
 
 
-def pk_duplicates_users(spark: SparkSession, source: str, limit: int = 20) -> DataFrame:
-    """The user ids that repeat most; null counts as an id."""
-    return audit.repeated_user_ids(read_table(spark, source, USERS), limit)
+def pk_duplicates_users(spark: SparkSession, source: str, limit: int = LISTING_LENGTH) -> DataFrame:
+    """The user ids that repeat most; null counts as an id. No rows means that nothing repeats."""
+    return largest(repeats(read_table(spark, source, USERS), "id", "ocorrencias"), limit)
 
 
-def duplicate_emails(spark: SparkSession, source: str, limit: int = 20) -> DataFrame:
-    """The emails registered most often, ignoring case and outer spaces."""
-    return audit.repeated_emails(read_table(spark, source, USERS), limit)
+def duplicate_emails(spark: SparkSession, source: str, limit: int = LISTING_LENGTH) -> DataFrame:
+    """The emails registered most often, ignoring case and outer spaces, to spot double sign-ups."""
+    return largest(audit.shared_emails(read_table(spark, source, USERS)), limit)
 
 
 def null_profile_users(spark: SparkSession, source: str) -> DataFrame:
@@ -73,25 +97,25 @@ def null_profile_users(spark: SparkSession, source: str) -> DataFrame:
     return counts.withColumn("pct_completude_email", percent(with_email, "total_usuarios", 1))
 
 
-def country_distribution(spark: SparkSession, source: str, limit: int = 20) -> DataFrame:
+def country_distribution(spark: SparkSession, source: str, limit: int = LISTING_LENGTH) -> DataFrame:
     """The most common country spellings as typed, with their share of all users."""
     users = read_table(spark, source, USERS)
     return profiling.value_distribution(users, "country", "total_usuarios", "pct_do_total", limit)
 
 
-def country_before_after(spark: SparkSession, source: str, limit: int = 20) -> DataFrame:
+def country_before_after(spark: SparkSession, source: str, limit: int = LISTING_LENGTH) -> DataFrame:
     """The most common country spellings beside what normalisation makes of them."""
-    return profiling.largest(audit.country_spellings(read_table(spark, source, USERS)), "ocorrencias", limit)
+    return largest(audit.country_spellings(read_table(spark, source, USERS)), limit)
 
 
 def age_range(spark: SparkSession, source: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The lowest, highest and mean age, and how many ages are impossible."""
+    """The lowest, highest and mean age, impossible ones included, and how many are impossible."""
     profile = profiling.range_profile(read_table(spark, source, USERS), "age", rules.min_age, rules.max_age)
     return profile.toDF("idade_minima", "idade_maxima", "idade_media", "idades_invalidas")
 
 
 def orders_quality(spark: SparkSession, source: str) -> DataFrame:
-    """Orders without a user or a date, and orders in each status."""
+    """Orders without a user or a date, which no customer metric can use, and orders in each status."""
     gaps = {"usuario": "user_id", "data": "created_at", "envio": "shipped_at", "entrega": "delivered_at"}
     statuses = {
         "completos": COMPLETE,
@@ -106,15 +130,24 @@ def orders_quality(spark: SparkSession, source: str) -> DataFrame:
 
 
 def orphan_orders(spark: SparkSession, source: str) -> DataFrame:
-    """The number of orders whose user is missing or unknown."""
+    """The number of orders whose user is missing or unknown, which an inner join would lose."""
     return audit.orders_without_user(*read_tables(spark, source, ORDERS, USERS))
 
 
 def order_item_reconciliation(spark: SparkSession, source: str) -> DataFrame:
-    """The orders on which the order and item tables disagree, or whose times run backwards."""
+    """The orders on which the order and item tables disagree, or whose times run backwards.
+
+    An order is listed if it has no order row or several, has no items, claims another number of
+    items than it has, or belongs to more than one user across both tables.
+    """
     return audit.order_disagreements(*read_tables(spark, source, ORDERS, ITEMS))
 
 
 def revenue_bridge(spark: SparkSession, source: str) -> DataFrame:
-    """Why raw, silver and net revenue differ each month: drops, repeats, returns, cancellations."""
+    """Why raw, silver and net revenue differ each month: drops, repeats, returns, cancellations.
+
+    ``raw_gross`` less what cleaning ``dropped``, plus what repeated order and user keys
+    ``duplicated`` in the join, is ``silver_gross``. Taking off returns gives ``silver_net``, and
+    taking off cancellations too gives ``strict_net``.
+    """
     return audit.revenue_bridge(*read_tables(spark, source, ITEMS, ORDERS, USERS))

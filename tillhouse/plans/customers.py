@@ -12,7 +12,11 @@ from tillhouse.sources.warehouse import Warehouse
 
 
 def customer_metrics(spark: SparkSession, source: str, as_of: date = EXTRACT_DATE) -> DataFrame:
-    """Orders, dates and amounts of every ordering customer, registered or not."""
+    """Orders, dates and amounts of every ordering customer, registered or not.
+
+    Items count for the user of their order, and again for each repeat of that order's row. Net
+    revenue leaves out returns and cancellations; ``ticket_medio`` is the mean price of an item.
+    """
     return customers.purchase_metrics(*read_tables(spark, source, ORDERS, ITEMS), as_of)
 
 
@@ -26,12 +30,18 @@ def rfm_segments(
 def rfm_segment_matrix(
     spark: SparkSession, source: str, as_of: date = EXTRACT_DATE, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Accounts and net revenue in each combination of segments, for sizing campaigns."""
+    """Accounts and net revenue in each combination of segments, for sizing campaigns.
+
+    Unlike in ``dim_customers_gold``, repeated user and order rows count once.
+    """
     return customers.segment_matrix(*read_shop(spark, source), as_of, rules)
 
 
 def rfm_quintile_scores(spark: SparkSession, source: str, as_of: date = EXTRACT_DATE) -> DataFrame:
-    """Recency, frequency and value scored 1 to 5 against all customers, not fixed thresholds."""
+    """Recency, frequency and value scored 1 to 5 against all customers, not fixed thresholds.
+
+    Equal values get equal scores, so the fifths can be uneven: all one-off buyers share a score.
+    """
     return customers.relative_scores(*read_tables(spark, source, ORDERS, ITEMS), as_of)
 
 
@@ -48,7 +58,11 @@ def net_revenue_by_user(spark: SparkSession, source: str) -> DataFrame:
 def customer_status(
     spark: SparkSession, source: str, as_of: date = EXTRACT_DATE, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Each ordering customer labelled as churned, new or returning."""
+    """Each ordering customer labelled as churned, new or returning.
+
+    A customer has churned after a churn period without an order. Until then they are new with one
+    order row and returning with more. Revenue goes by the user named on the items.
+    """
     return customers.lifecycle_status(*read_tables(spark, source, ORDERS, ITEMS), as_of, rules)
 
 
@@ -60,21 +74,34 @@ def churn_summary(
 
 
 def top_customers_by_country(spark: SparkSession, source: str, limit: int = 10) -> DataFrame:
-    """The customers with the highest net revenue in each country."""
+    """The customers with the highest net revenue in each country.
+
+    Buyers without a known country compete with each other. Ties go to the smaller id.
+    """
     return customers.best_per_country(*read_tables(spark, source, ITEMS, USERS), limit)
 
 
 def revenue_concentration(spark: SparkSession, source: str) -> DataFrame:
-    """All customers ranked by net revenue, to show how much of it rests on the best ones."""
+    """All customers ranked by net revenue, to show how much of it rests on the best ones.
+
+    Only customers whose net revenue is above zero take part. Ties go to the smaller id.
+    """
     return customers.concentration(read_table(spark, source, ITEMS))
 
 
 def activation_audience(
     spark: SparkSession, source: str, output: str | None = None, as_of: date = EXTRACT_DATE
 ) -> DataFrame:
-    """Export as CSV the people who registered but never ordered, one per email address."""
+    """Store the people who registered but never ordered, one per email address, and export them.
+
+    An address is left out as soon as any of its accounts has an order of any status. Campaign
+    tools take the CSV files of ``activation_audience_export``.
+    """
+    warehouse = Warehouse(spark, output)
     audience = campaigns.never_bought(*read_tables(spark, source, USERS, ORDERS), as_of)
-    return Warehouse(spark, output).table("activation_audience", file_format="csv").replace(audience).read()
+    stored = warehouse.replace("activation_audience", audience)
+    warehouse.table("activation_audience_export", file_format="csv").replace(stored)
+    return stored
 
 
 def campaign_holdout_sample(
@@ -85,5 +112,9 @@ def campaign_holdout_sample(
     seed: int = 0,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """A repeatable control group within each recency segment, to measure campaigns against."""
+    """A repeatable control group within each recency segment, to measure campaigns against.
+
+    Every account gets a row, and ``holdout`` marks ``share`` of each segment to within one account.
+    The same seed marks the same accounts however the raw files are laid out.
+    """
     return campaigns.control_group(*read_tables(spark, source, USERS, ORDERS), as_of, share, seed, rules)

@@ -18,7 +18,12 @@ def dim_customers_gold(
     as_of: date = EXTRACT_DATE,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Store every account, buyer or not, with purchase metrics and its three segments."""
+    """Store every account, buyer or not, with purchase metrics and its three segments.
+
+    There is one row per raw user row, so activation campaigns find those who never bought: they
+    have zeros and the segment ``Sem compra``. Items count for the user of their order, and net
+    revenue leaves out returns and cancellations. Recency and tenure are measured on ``as_of``.
+    """
     dimension = customer_dimension(*read_shop(spark, source), as_of, rules)
     return Warehouse(spark, output).replace("dim_customers_gold", dimension)
 
@@ -26,16 +31,22 @@ def dim_customers_gold(
 def fct_sales_performance(
     spark: SparkSession, source: str, output: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Store orders, revenue, return loss and shipping performance per country."""
-    users, orders, items = read_shop(spark, source)
-    countries = performance_by_country(orders, users, items, rules)
+    """Store orders, revenue, return loss and shipping performance per country.
+
+    It sums the ``sales_lines`` that have a country, so it covers shipped orders only, and means and
+    the late share weigh an order by its items. Net revenue leaves out returns but not cancellations.
+    """
+    countries = performance_by_country(*read_shop(spark, source), rules)
     return Warehouse(spark, output).replace("fct_sales_performance", countries)
 
 
 def fct_sales_orders(
     spark: SparkSession, source: str, output: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Store one row per shipped order with its revenue and shipping measures."""
-    users, orders, items = read_shop(spark, source)
-    facts = order_facts(orders, users, items, rules)
+    """Store one row per shipped order with its revenue and shipping measures.
+
+    Repeated order and user rows are collapsed first, so no item counts twice. The table is
+    published only if ``order_id`` is indeed unique in it.
+    """
+    facts = order_facts(*read_shop(spark, source), rules)
     return Warehouse(spark, output).replace("fct_sales_orders", facts, unique="order_id")

@@ -5,19 +5,28 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.models import linkage
 from tillhouse.operators.identity import resolve_customers, similar_names
 from tillhouse.rules import DEFAULT_RULES, Rules
-from tillhouse.session import materialize
+from tillhouse.scratch import materialize, scratch_scope
 from tillhouse.sources.raw import read_table
 from tillhouse.sources.schemas import USERS
 from tillhouse.sources.warehouse import Warehouse
 
 
 def customer_identity_clusters(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Store which customer each account belongs to, following shared details through any chain."""
-    return Warehouse(spark, output).replace("customer_identity", resolve_customers(read_table(spark, source, USERS)))
+    """Store which customer each account belongs to, following shared details through any chain.
+
+    Accounts are linked by an equal email, or by equal names at an equal postal code, ignoring case
+    and outer spaces. A customer goes by the smallest id among their accounts.
+    """
+    with scratch_scope(spark):
+        customers = resolve_customers(read_table(spark, source, USERS))
+        return Warehouse(spark, output).replace("customer_identity_clusters", customers)
 
 
 def similar_customer_names(spark: SparkSession, source: str) -> DataFrame:
-    """Pairs of accounts at one postal code with nearly the same name, which exact matching misses."""
+    """Pairs of accounts at one postal code with nearly the same name, which exact matching misses.
+
+    Every pair whose full names are at most two edits apart is returned, with that ``distance``.
+    """
     return similar_names(read_table(spark, source, USERS))
 
 
@@ -27,11 +36,15 @@ def probable_same_person(
     """Store pairs of accounts with the chance that they are one person, to check before merging.
 
     Each pair shows why it was looked at, and whether each field is the same, close or different.
+    The weights are learned from the accounts alone, without labels, and stored as
+    ``probable_same_person_model``.
     """
     warehouse = Warehouse(spark, output)
-    profiles = materialize(linkage.account_profiles(read_table(spark, source, USERS), rules))
-    candidates = materialize(linkage.candidate_pairs(profiles))
-    model = linkage.LinkageModel.fit(candidates, linkage.random_pairs(profiles))
-    model.save(warehouse, "same_person_model")
-    scored = candidates.withColumn("match_probability", model.probability())
-    return warehouse.replace("probable_same_person", scored.withColumnsRenamed({f: f"{f}_match" for f in linkage.FIELDS}))
+    with scratch_scope(spark):
+        profiles = materialize(linkage.account_profiles(read_table(spark, source, USERS), rules))
+        candidates = materialize(linkage.candidate_pairs(profiles))
+        model = linkage.LinkageModel.fit(candidates, linkage.random_pairs(profiles))
+        model.save(warehouse, "probable_same_person_model")
+        scored = candidates.withColumn("match_probability", model.probability())
+        scored = scored.withColumnsRenamed({field: f"{field}_match" for field in linkage.FIELDS})
+        return warehouse.replace("probable_same_person", scored)

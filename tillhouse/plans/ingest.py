@@ -3,7 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.frames import stack
 from tillhouse.operators.csv_lines import parse_lines
+from tillhouse.scratch import materialize, scratch_scope
+from tillhouse.session import in_parallel
 from tillhouse.sources.raw import read_table
 from tillhouse.sources.schemas import SCHEMAS, USER_EXPORT_LINES, USERS
 from tillhouse.sources.table import Table
@@ -15,18 +18,24 @@ _LINE_KEY = ["line_id", "file_name"]
 def users_csv_ingest(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Type spreadsheet lines into ``bronze_users`` and quarantine those that do not fit.
 
-    Lines that either table already holds are skipped, so loading a file again, or after a stop
-    between the two writes, adds nothing twice. Returns the outcome of every line loaded so far.
+    A line goes to ``bronze_users_quarantine``, as typed, if its shape is wrong, it has no valid
+    id, or its age or time is misspelled. Lines that either table already holds are skipped, so
+    loading a file again, or after a stop between the two writes, adds nothing twice. Returns the
+    outcome of every line loaded so far.
     """
     warehouse, schema = Warehouse(spark, output), SCHEMAS[USERS]
     accepted, rejected = warehouse.table("bronze_users"), warehouse.table("bronze_users_quarantine")
-    lines = read_table(spark, source, USER_EXPORT_LINES)
-    parsed = parse_lines(_not_in(_not_in(lines, accepted), rejected), "line", schema, required=["id"])
-
-    accepted.append(parsed.where(F.isnull("reject_reason")).select(*_LINE_KEY, *schema.names))
-    rejected.append(parsed.where(F.isnotnull("reject_reason")).select(*_LINE_KEY, "reject_reason", "line"))
-    outcomes = accepted.read().unionByName(rejected.read(), allowMissingColumns=True)
-    return outcomes.select(*_LINE_KEY, "reject_reason", *schema.names)
+    lines = _not_in(_not_in(read_table(spark, source, USER_EXPORT_LINES), accepted), rejected)
+    fits = F.isnull("reject_reason")
+    with scratch_scope(spark):
+        parsed = parse_lines(lines, "line", schema, required=["id"])
+        parsed = materialize(parsed.withColumn("line", F.when(~fits, F.col("line"))))
+        in_parallel(
+            spark,
+            lambda: accepted.append(parsed.where(fits).select(*_LINE_KEY, *schema.names)),
+            lambda: rejected.append(parsed.where(~fits).select(*_LINE_KEY, "reject_reason", "line")),
+        )
+    return stack(accepted.read(), rejected.read()).select(*_LINE_KEY, "reject_reason", *schema.names)
 
 
 def _not_in(lines: DataFrame, table: Table) -> DataFrame:

@@ -6,15 +6,15 @@ one to score new rows with, and its quality beside that of a simple baseline as
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import is_before
+from tillhouse.functions.dates import day_of, is_before
 from tillhouse.models import buying, clusters, forecast, recommender, risk
 from tillhouse.models.evaluation import score_quality
 from tillhouse.operators.growth import country_months
 from tillhouse.rules import BACKTEST_START, DEFAULT_RULES, EXTRACT_DATE, Rules
-from tillhouse.session import materialize
+from tillhouse.scratch import materialize, scratch_scope
 from tillhouse.sources.raw import read_table, read_tables
 from tillhouse.sources.schemas import ITEMS, ORDERS, USERS
 from tillhouse.sources.warehouse import Warehouse
@@ -27,34 +27,50 @@ def churn_prediction(
     as_of: date = EXTRACT_DATE,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """The chance that a customer stays away for a whole churn period, tested on the latest one."""
-    warehouse, orders = Warehouse(spark, output), read_table(spark, source, ORDERS)
-    cutoff = as_of - timedelta(rules.churn_days)
-    model = buying.fit_churn(orders, cutoff, rules.churn_days)
-    model.save(warehouse, "churn_prediction_model")
-    scored = warehouse.replace("churn_prediction", buying.score_churn(model, orders, cutoff, rules.churn_days))
-    quality = score_quality(scored, "churned", model="churn_probability", baseline="days_inactive")
-    warehouse.replace("churn_prediction_quality", quality.drop("mean_absolute_error"))
-    return scored
+    """The chance that a customer stays away for a whole churn period, tested on the latest one.
+
+    Customers are scored as they stood one churn period before ``as_of``; ``churned`` says what
+    they then did. The baseline ranks them by days of inactivity alone.
+    """
+    warehouse, cutoff = Warehouse(spark, output), as_of - timedelta(rules.churn_days)
+    cutoffs = [*buying.ChurnModel.training_cutoffs(cutoff, rules.churn_days), cutoff]
+    with scratch_scope(spark):
+        histories = materialize(buying.churn_histories(read_table(spark, source, ORDERS), cutoffs, rules.churn_days))
+        model = buying.ChurnModel.fit(histories.where(~_is_at(cutoff)))
+        model.save(warehouse, "churn_prediction_model")
+        scored = model.score(histories.where(_is_at(cutoff)))
+        quality = score_quality(scored, "churned", model="churn_probability", baseline="days_inactive")
+        return _publish(warehouse, "churn_prediction", scored, quality.drop("mean_absolute_error"))
 
 
 def customer_value_forecast(
     spark: SparkSession, source: str, output: str | None = None, cutoff: date = BACKTEST_START, months: int = 6
 ) -> DataFrame:
-    """Each existing customer's expected net revenue in the months from the cutoff on."""
-    warehouse, items = Warehouse(spark, output), read_table(spark, source, ITEMS)
-    model = buying.ValueModel.fit(items, cutoff, months)
-    model.save(warehouse, "customer_value_forecast_model")
-    scored = warehouse.replace("customer_value_forecast", model.score(items, cutoff))
-    quality = score_quality(scored, "actual_net", model="predicted_net", baseline="previous_net")
-    warehouse.replace("customer_value_forecast_quality", quality)
-    return scored
-
-
-def return_risk(spark: SparkSession, source: str, output: str | None = None, cutoff: date = BACKTEST_START) -> DataFrame:
-    """The chance, when an item is sold, that it will be returned."""
-    items = risk.settled_items(read_table(spark, source, ITEMS))
-    scored = _backtest(Warehouse(spark, output), "return_risk", items, risk.ITEM_RETURN, cutoff, "item_id", "product_id")
+    """Each existing customer's expected net revenue in the months from the cutoff on.
+
+    The baseline expects them to spend what they did in as many months before the cutoff.
+    """
+    warehouse, cutoffs = Warehouse(spark, output), [*buying.ValueModel.training_cutoffs(cutoff, months), cutoff]
+    with scratch_scope(spark):
+        histories = materialize(buying.spend_histories(read_table(spark, source, ITEMS), cutoffs, months))
+        model = buying.ValueModel.fit(histories.where(~_is_at(cutoff)))
+        model.save(warehouse, "customer_value_forecast_model")
+        scored = model.score(histories.where(_is_at(cutoff)))
+        quality = score_quality(scored, "actual_net", model="predicted_net", baseline="previous_net")
+        return _publish(warehouse, "customer_value_forecast", scored, quality)
+
+
+def return_risk(
+    spark: SparkSession, source: str, output: str | None = None, cutoff: date = BACKTEST_START
+) -> DataFrame:
+    """The chance, when an item is sold, that it will be returned.
+
+    It is learned from the price and from how often the product and the buyer had returns before
+    the cutoff, and scores the later items that ended up kept or returned. The baseline is the
+    product's return rate alone.
+    """
+    warehouse, items = Warehouse(spark, output), risk.settled_items(read_table(spark, source, ITEMS))
+    scored = _backtest_risk(warehouse, "return_risk", items, risk.ITEM_RETURN, cutoff, "item_id", "product_id")
     return scored.withColumnRenamed("probability", "return_probability")
 
 
@@ -65,20 +81,16 @@ def late_shipment_risk(
     cutoff: date = BACKTEST_START,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """The chance, when an order is placed, that it will ship late."""
-    warehouse = Warehouse(spark, output)
-    orders = materialize(risk.timed_orders(*read_tables(spark, source, ORDERS, USERS), rules))
-    scored = _backtest(warehouse, "late_shipment_risk", orders, risk.LATE_SHIPMENT, cutoff, "order_id", "country")
-    return scored.withColumnRenamed("probability", "late_probability")
-
+    """The chance, when an order is placed, that it will ship late.
 
-def _backtest(warehouse: Warehouse, name: str, rows: DataFrame, kind: risk.Risk, cutoff: date, *shown: str) -> DataFrame:
-    known = is_before("created_at", cutoff)
-    model = risk.RiskModel.fit(rows.where(known), kind)
-    model.save(warehouse, f"{name}_model")
-    scored = warehouse.replace(name, model.score(rows.where(~known)).select(*shown, kind.outcome, "probability", "baseline"))
-    warehouse.replace(f"{name}_quality", score_quality(scored, kind.outcome, model="probability", baseline="baseline"))
-    return scored.drop("baseline")
+    It is learned from the country, weekday, hour, season and size of the orders placed before the
+    cutoff, and scores the later ones that have shipped. The baseline is the country's late share.
+    """
+    warehouse, name = Warehouse(spark, output), "late_shipment_risk"
+    with scratch_scope(spark):
+        orders = materialize(risk.timed_orders(*read_tables(spark, source, ORDERS, USERS), rules))
+        scored = _backtest_risk(warehouse, name, orders, risk.LATE_SHIPMENT, cutoff, "order_id", "country")
+        return scored.withColumnRenamed("probability", "late_probability")
 
 
 def customer_clusters(
@@ -89,32 +101,69 @@ def customer_clusters(
     groups: int = 5,
     seed: int = 0,
 ) -> DataFrame:
-    """Groups of customers learned from recency, frequency and value, in place of fixed thresholds."""
-    customers = materialize(clusters.customer_measures(read_table(spark, source, ITEMS), as_of))
-    model = clusters.Clustering.fit(customers, groups, seed)
-    model.save(Warehouse(spark, output), "customer_clusters_model")
-    return customers.withColumn("cluster_id", model.nearest())
+    """Groups of customers learned from recency, frequency and value, in place of fixed thresholds.
+
+    The groups are k-means clusters of the standardised logarithms of the three measures, numbered
+    from the most recent buyers on. The same seed gives the same groups.
+    """
+    warehouse = Warehouse(spark, output)
+    with scratch_scope(spark):
+        customers = materialize(clusters.customer_measures(read_table(spark, source, ITEMS), as_of))
+        model = clusters.Clustering.fit(customers, groups, seed)
+        model.save(warehouse, "customer_clusters_model")
+        return warehouse.replace("customer_clusters", customers.withColumn("cluster_id", model.nearest()))
 
 
 def revenue_forecast(
     spark: SparkSession, source: str, output: str | None = None, cutoff: date = BACKTEST_START, months: int = 6
 ) -> DataFrame:
-    """Gross revenue per country in the months from the cutoff on, from trend and season."""
-    warehouse = Warehouse(spark, output)
-    history = materialize(country_months(*read_tables(spark, source, ITEMS, USERS)))
-    forecasts = warehouse.replace("revenue_forecast", forecast.forecast_revenue(history, cutoff, months))
-    warehouse.replace("revenue_forecast_quality", forecast.forecast_errors(forecasts))
-    return forecasts
+    """Gross revenue per country in the months from the cutoff on, from trend and season.
+
+    The baseline repeats the same month of the year before.
+    """
+    with scratch_scope(spark):
+        history = materialize(country_months(*read_tables(spark, source, ITEMS, USERS)))
+        forecasts = materialize(forecast.forecast_revenue(history, cutoff, months))
+        return _publish(Warehouse(spark, output), "revenue_forecast", forecasts, forecast.forecast_errors(forecasts))
 
 
 def product_recommendations(
     spark: SparkSession, source: str, output: str | None = None, cutoff: date = BACKTEST_START, length: int = 10
 ) -> DataFrame:
-    """Products that each customer has not bought yet and that customers like them have."""
+    """Products that each customer has not bought yet and that customers like them have.
+
+    A list is a hit if its customer bought one of its products from the cutoff on. The baseline
+    offers everyone the best sellers that they do not own.
+    """
     warehouse = Warehouse(spark, output)
-    purchases = materialize(recommender.first_purchases(read_table(spark, source, ITEMS), cutoff))
-    known, later = purchases.where("known"), purchases.where(~F.col("known"))
-    offers = warehouse.replace("product_recommendations", recommender.recommend(known, length))
-    quality = recommender.hit_rates(later, model=offers, baseline=recommender.best_sellers(known, later, length))
-    warehouse.replace("product_recommendations_quality", quality)
-    return offers
+    with scratch_scope(spark):
+        purchases = materialize(recommender.first_purchases(read_table(spark, source, ITEMS), cutoff))
+        known, later = (purchases.where(test).drop("known") for test in (F.col("known"), ~F.col("known")))
+        model = recommender.Recommender.fit(known, length)
+        offers = warehouse.replace("product_recommendations", model.recommend(known))
+
+        baseline = model.best_sellers(known.join(later, "user_id", "left_semi"))
+        tested = later.join(model.members, "user_id", "left_semi")
+        quality = recommender.hit_rates(tested, model=offers, baseline=baseline)
+        warehouse.replace("product_recommendations_quality", quality)
+        return offers
+
+
+def _is_at(cutoff: date) -> Column:
+    return F.col("cutoff") == day_of(cutoff)
+
+
+def _publish(warehouse: Warehouse, name: str, predictions: DataFrame, quality: DataFrame) -> DataFrame:
+    stored, _ = warehouse.replace_all({name: predictions, f"{name}_quality": quality})
+    return stored
+
+
+def _backtest_risk(
+    warehouse: Warehouse, name: str, rows: DataFrame, kind: risk.Risk, cutoff: date, *shown: str
+) -> DataFrame:
+    known = is_before("created_at", cutoff)
+    model = risk.RiskModel.fit_and_save(rows.where(known), kind, warehouse, f"{name}_model")
+    scored = model.score(rows.where(~known)).select(*shown, kind.outcome, "probability", "baseline")
+    scored = warehouse.replace(name, scored)
+    warehouse.replace(f"{name}_quality", score_quality(scored, kind.outcome, model="probability", baseline="baseline"))
+    return scored.drop("baseline")

@@ -1,12 +1,12 @@
 """The full rebuild: raw tables through audit and silver to gold."""
 
 from datetime import date
-from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.numbers import exact_cents, to_cents
+from tillhouse.frames import stack
+from tillhouse.functions.numbers import from_cents, in_cents
 from tillhouse.operators.cleaning import clean_shop
 from tillhouse.operators.customers import customer_dimension
 from tillhouse.operators.sales import performance_by_country
@@ -15,6 +15,7 @@ from tillhouse.plans.silver import store_item_base
 from tillhouse.rules import DEFAULT_RULES, EXTRACT_DATE, Rules
 from tillhouse.session import in_parallel
 from tillhouse.sources.raw import read_shop
+from tillhouse.sources.schemas import ORDERS, Shop
 from tillhouse.sources.warehouse import Warehouse
 
 CLEAN_TABLES = ("users_clean", "orders_clean_sla", "order_items_clean")
@@ -31,35 +32,35 @@ def warehouse_refresh(
 ) -> DataFrame:
     """Rebuild the warehouse and return the rows and net revenue of each stored table.
 
-    Audit findings are stored and never stop the run; a joined base that lost items does, before
-    gold is touched. Every table is replaced whole, so a stopped run is simply started again.
-    With ``database``, the tables also become views in that catalog database.
+    Audit findings are stored first and never stop the run. Gold is written beside silver but
+    published only once the joined base has been shown to hold every item. Each table is replaced
+    whole, so a stopped run is simply started again. With ``database``, the tables also become
+    views in that catalog database.
     """
-    warehouse = Warehouse(spark, output)
-    users, orders, items = read_shop(spark, source)
-    store_audit(warehouse, users, orders, items, rules)
+    warehouse, raw = Warehouse(spark, output), read_shop(spark, source)
+    report = store_audit(warehouse, raw, rules)
+    orphans = report.where((F.col("table_name") == ORDERS) & (F.col("check_name") == "orphan_user"))
 
-    cleaned = zip(CLEAN_TABLES, clean_shop(users, orders, items, rules), strict=True)
-    silver = in_parallel(spark, *[partial(warehouse.replace, name, rows) for name, rows in cleaned])
-    store_item_base(warehouse, *silver, raw_orders=orders)
+    def store_silver() -> None:
+        silver = warehouse.replace_all(dict(zip(CLEAN_TABLES, clean_shop(raw, rules), strict=True)))
+        store_item_base(warehouse, Shop(*silver), orphans.first().failing_rows)
 
     # Gold needs what silver leaves out: users without an id, items without a user, unrounded prices.
     dimension, facts = map(warehouse.table, LAYERS["gold"])
-    staged = in_parallel(
+    _, *gold = in_parallel(
         spark,
-        lambda: dimension.stage(customer_dimension(users, orders, items, as_of, rules)),
-        lambda: facts.stage(performance_by_country(orders, users, items, rules)),
+        store_silver,
+        lambda: dimension.stage(customer_dimension(*raw, as_of, rules)),
+        lambda: facts.stage(performance_by_country(*raw, rules)),
     )
-    for version in staged:
+    for version in gold:
         version.publish()
 
-    totals = []
-    for layer, names in LAYERS.items():
-        for name in names:
-            if database:
-                warehouse.expose(name, database)
-            totals.append(_control_total(warehouse.read(name), name, layer))
-    return reduce(DataFrame.unionByName, totals)
+    stored = [(name, layer) for layer, names in LAYERS.items() for name in names]
+    if database:
+        for name, _ in stored:
+            warehouse.expose(name, database)
+    return stack(*[_control_total(warehouse.read(name), name, layer) for name, layer in stored])
 
 
 def _control_total(stored: DataFrame, name: str, layer: str) -> DataFrame:
@@ -68,5 +69,5 @@ def _control_total(stored: DataFrame, name: str, layer: str) -> DataFrame:
         F.lit(name).alias("table_name"),
         F.lit(layer).alias("layer"),
         F.count("*").alias("row_count"),
-        to_cents(F.sum(exact_cents(revenue))).alias("net_revenue"),
+        from_cents(F.sum(in_cents(revenue))).alias("net_revenue"),
     )

@@ -1,8 +1,9 @@
 """Jobs that bring stored aggregates up to date by recomputing only what the change feeds touched.
 
-Each keeps a narrow copy of its input beside the aggregate, to learn what a changed row was before.
-A batch is written to the aggregate first and to that copy last, and it recomputes where it could
-add, so a batch that is repeated or was stopped halfway is never counted twice.
+Beside its aggregate, each keeps the changes merged so far and reads the extract through them, so a
+new extract needs a new ``output``. A batch is written to the aggregate first and to those changes
+last, and it recomputes where it could add, so one that is repeated or was stopped halfway is never
+counted twice.
 """
 
 from datetime import date
@@ -11,140 +12,140 @@ from itertools import zip_longest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.frames import stack
 from tillhouse.functions.dates import days_between, month_of
-from tillhouse.functions.numbers import or_zero, to_cents
+from tillhouse.functions.numbers import or_zero, round_money
 from tillhouse.functions.revenue import gross_revenue, net_revenue
-from tillhouse.operators.changes import batch_changes, feed_changes
+from tillhouse.operators.changes import VERSION_COLUMNS, batch_changes, feed_changes
 from tillhouse.operators.customers import customer_value
-from tillhouse.operators.joins import skew_join
 from tillhouse.rules import FEED_END_DATE
-from tillhouse.session import in_parallel, materialize
-from tillhouse.sources.feeds import unread_batches
+from tillhouse.scratch import materialize, scratch_scope
+from tillhouse.session import in_parallel
+from tillhouse.sources.feeds import FeedBatch, PatchedExtract, unread_batches
 from tillhouse.sources.raw import read_table, read_tables
 from tillhouse.sources.schemas import ITEM_UPDATES, ITEMS, ORDER_UPDATES, ORDERS
 from tillhouse.sources.warehouse import Warehouse
 
-_MESSAGE = ("update_id", "updated_at")
+
+def monthly_revenue_restated(
+    spark: SparkSession, source: str, output: str | None = None, batches: int = 1
+) -> DataFrame:
+    """Restate stored monthly revenue after new items, late returns and corrections.
+
+    Each month shows its items and revenue as first reported, in the ``old_`` columns, and as they
+    stand now. Only the months that a changed item leaves or enters are rewritten.
+    """
+    revenue = MonthlyRevenue(Warehouse(spark, output), read_table(spark, source, ITEMS))
+    revenue.start()
+    for batch in unread_batches(read_table(spark, source, ITEM_UPDATES), revenue.items.merged.last_batch(), batches):
+        revenue.apply(batch)
+    return revenue.months.read()
+
+
+def customer_metrics_incremental(
+    spark: SparkSession, source: str, output: str | None = None, as_of: date = FEED_END_DATE, batches: int = 1
+) -> DataFrame:
+    """Refresh stored order counts, recency and net revenue for the customers that the feeds affect.
+
+    An order that moves to another user changes both of them, and a customer left without orders
+    leaves the table. Inactivity grows without any change, so it is measured on ``as_of``, not stored.
+    """
+    metrics = CustomerMetrics(Warehouse(spark, output), *read_tables(spark, source, ORDERS, ITEMS))
+    metrics.start()
+    order_feed, item_feed = read_tables(spark, source, ORDER_UPDATES, ITEM_UPDATES)
+    for order_batch, item_batch in zip_longest(
+        unread_batches(order_feed, metrics.orders.merged.last_batch(), batches),
+        unread_batches(item_feed, metrics.items.merged.last_batch(), batches),
+    ):
+        metrics.apply(order_batch or FeedBatch(order_feed.limit(0)), item_batch or FeedBatch(item_feed.limit(0)))
+    days_inactive = days_between("last_order_at", as_of).alias("days_inactive")
+    return metrics.customers.read().select("user_id", "order_count", "last_order_at", days_inactive, "net_revenue")
 
 
 class MonthlyRevenue:
     """Revenue per month as first reported and as it stands now, in one partition per month."""
 
-    MEASURES = ("item_count", "gross", "net")
-    FIRST_REPORTED = tuple(f"old_{name}" for name in MEASURES)
+    CURRENT = ("item_count", "gross", "net")
+    FIRST_REPORTED = ("old_item_count", "old_gross", "old_net")
 
-    def __init__(self, warehouse: Warehouse):
-        self.months = warehouse.table("monthly_revenue", partition=F.col("month"))
-        self.items = warehouse.keyed_table("monthly_revenue_items", "id")
+    def __init__(self, warehouse: Warehouse, items: DataFrame):
+        self.months = warehouse.table("monthly_revenue_restated", partition_by=F.col("month"))
+        merged = warehouse.keyed_table("monthly_revenue_item_changes", "id")
+        self.items = PatchedExtract(self._sales(items.dropna(subset="order_id")), merged)
 
-    def load(self, items: DataFrame) -> None:
-        """Start from the extract."""
-        sales = self._sales(items.dropna(subset="order_id"))
-        self.months.replace(self._totals(sales).select("month", *self.MEASURES * 2).toDF(*self._columns()))
-        self.items.load(sales)
+    def start(self) -> None:
+        """Report the extract, unless that has been done."""
+        if not self.months.exists():
+            totals = self._totals(self.items.extract).select("month", *self.CURRENT, *self.CURRENT)
+            self._store(totals.toDF("month", *self.FIRST_REPORTED, *self.CURRENT))
 
-    def apply(self, messages: DataFrame, last_id: int | None = None) -> None:
+    def apply(self, batch: FeedBatch) -> None:
         """Rewrite the months that a batch of item messages leaves or enters."""
-        sales = self._sales(messages.dropna(subset="id"), "order_id", *_MESSAGE)
-        changes = feed_changes(sales, deleted=F.isnull("order_id")).drop("order_id", *_MESSAGE)
-        touched = self.months.partitions_of(self.items.read(changes).select("month").union(changes.select("month")))
-
-        current = self._totals(self.items.preview(changes).where(self.months.in_partitions(touched)))
+        changes = feed_changes(batch.messages.dropna(subset="id"), deleted=F.isnull("order_id"))
+        changes = self._sales(changes, *VERSION_COLUMNS)
+        touched = self.months.partitions_of(stack(self.items.past_versions(changes), changes))
+        current = self._totals(self.items.after(changes).where(self.months.in_partitions(touched)))
         restated = (
-            self.months.read(touched)
-            .select("month", *self.FIRST_REPORTED)
-            .unionByName(current, allowMissingColumns=True)
+            stack(self.months.read(touched).drop(*self.CURRENT), current)
             .groupBy("month")
-            .agg(*[or_zero(F.max(name)).alias(name) for name in self._columns()[1:]])
+            .agg(*[or_zero(F.max(name)).alias(name) for name in (*self.FIRST_REPORTED, *self.CURRENT)])
             .where(F.col("old_item_count") + F.col("item_count") > 0)
         )
-        self.months.replace(restated, touched)
-        self.items.merge(changes, last_id)
+        self._store(restated, touched)
+        self.items.merged.merge(changes, batch.last_id)
 
-    def _columns(self) -> list[str]:
-        return ["month", *self.FIRST_REPORTED, *self.MEASURES]
+    def _store(self, months: DataFrame, replacing: list[date | None] | None = None) -> None:
+        # One task would create the files of all months one after the other.
+        writers = months.sparkSession.sparkContext.defaultParallelism
+        self.months.replace(months.repartition(writers, "month"), replacing)
 
     def _totals(self, sales: DataFrame) -> DataFrame:
-        totals = sales.groupBy("month").agg(F.count("*"), to_cents(gross_revenue()), to_cents(net_revenue()))
-        return totals.toDF("month", *self.MEASURES)
+        totals = sales.groupBy("month").agg(F.count("*"), round_money(gross_revenue()), round_money(net_revenue()))
+        return totals.toDF("month", *self.CURRENT)
 
     @staticmethod
     def _sales(items: DataFrame, *extra: str) -> DataFrame:
         return items.select("id", month_of("created_at").alias("month"), "status", "sale_price", *extra)
 
 
-def monthly_revenue_restated(spark: SparkSession, source: str, output: str | None = None, batches: int = 1) -> DataFrame:
-    """Restate stored monthly revenue after new items, late returns and corrections."""
-    revenue = MonthlyRevenue(Warehouse(spark, output))
-    if not revenue.items.exists():
-        revenue.load(read_table(spark, source, ITEMS))
-    for batch in unread_batches(read_table(spark, source, ITEM_UPDATES), revenue.items.last_batch(), batches):
-        revenue.apply(*batch)
-    return revenue.months.read()
-
-
 class CustomerMetrics:
     """Orders, last order and net revenue per customer."""
 
     ORDER_COLUMNS = ("order_id", "user_id", "status", "created_at")
     ITEM_COLUMNS = ("id", "order_id", "status", "sale_price")
 
-    def __init__(self, warehouse: Warehouse):
-        self.customers = warehouse.keyed_table("customer_metrics", "user_id")
-        self.orders = warehouse.keyed_table("customer_metrics_orders", "order_id")
-        self.items = warehouse.keyed_table("customer_metrics_items", "id")
+    def __init__(self, warehouse: Warehouse, orders: DataFrame, items: DataFrame):
+        order_changes = warehouse.keyed_table("customer_metrics_order_changes", "order_id")
+        item_changes = warehouse.keyed_table("customer_metrics_item_changes", "id")
+        self.spark = warehouse.spark
+        self.customers = warehouse.keyed_table("customer_metrics_current", "user_id")
+        self.orders = PatchedExtract(orders.select(*self.ORDER_COLUMNS), order_changes)
+        self.items = PatchedExtract(items.select(*self.ITEM_COLUMNS), item_changes)
 
-    def is_loaded(self) -> bool:
-        """Whether the extract has been taken in completely."""
-        return all(table.exists() for table in (self.customers, self.orders, self.items))
+    def start(self) -> None:
+        """Compute all customers from the extract, unless that has been done."""
+        if not self.customers.exists():
+            self.customers.load(customer_value(self.orders.extract, self.items.extract))
 
-    def load(self, orders: DataFrame, items: DataFrame) -> None:
-        """Start from the extract."""
+    def apply(self, order_batch: FeedBatch, item_batch: FeedBatch) -> None:
+        """Recompute the customers that a batch from each feed affects; those left without orders go."""
+        order_changes = feed_changes(order_batch.messages).select(*self.ORDER_COLUMNS, *VERSION_COLUMNS)
+        item_changes = feed_changes(item_batch.messages).select(*self.ITEM_COLUMNS, *VERSION_COLUMNS)
+        with scratch_scope(self.spark):
+            affected = materialize(self._affected(order_changes, item_changes.dropna(subset="id")))
+            orders = materialize(self.orders.narrowed(affected, "user_id").after(order_changes))
+            items = self.items.narrowed(orders, "order_id").after(item_changes)
+            recomputed = affected.join(customer_value(orders, items), "user_id", "left")
+            batch_id = (self.customers.last_batch() or 0) + 1
+            self.customers.merge(batch_changes(recomputed, batch_id, deleted=F.isnull("order_count")), batch_id)
         in_parallel(
-            orders.sparkSession,
-            lambda: self.customers.load(customer_value(orders, items)),
-            lambda: self.orders.load(orders.select(*self.ORDER_COLUMNS)),
-            lambda: self.items.load(items.select(*self.ITEM_COLUMNS)),
+            self.spark,
+            lambda: self.items.merged.merge(item_changes, item_batch.last_id),
+            lambda: self.orders.merged.merge(order_changes, order_batch.last_id),
         )
 
-    def apply(
-        self, order_messages: DataFrame, last_order_id: int | None, item_messages: DataFrame, last_item_id: int | None
-    ) -> None:
-        """Recompute the customers that a batch from each feed affects; those left without orders go."""
-        order_changes = feed_changes(order_messages.select(*self.ORDER_COLUMNS, *_MESSAGE)).drop(*_MESSAGE)
-        item_changes = feed_changes(item_messages.select(*self.ITEM_COLUMNS, *_MESSAGE)).drop(*_MESSAGE)
-
-        affected = materialize(self._affected(order_changes, item_changes.dropna(subset="id")))
-        orders = materialize(skew_join(self.orders.preview(order_changes), affected, "user_id", "left_semi"))
-        items = skew_join(self.items.preview(item_changes), orders, "order_id", "left_semi")
-        recomputed = affected.join(customer_value(orders, items), "user_id", "left")
-
-        batch_id = (self.customers.last_batch() or 0) + 1
-        self.customers.merge(batch_changes(recomputed, batch_id, deleted=F.isnull("order_count")), batch_id)
-        self.items.merge(item_changes, last_item_id)
-        self.orders.merge(order_changes, last_order_id)
-
     def _affected(self, order_changes: DataFrame, item_changes: DataFrame) -> DataFrame:
         """The old and new owners of each order that changed, or that gained, lost or changed an item."""
-        changed, entered, left = (
-            rows.select("order_id") for rows in (order_changes, item_changes, self.items.read(item_changes))
-        )
-        owners = self.orders.read(materialize(changed.union(entered).union(left).distinct()))
-        return owners.select("user_id").union(order_changes.select("user_id")).dropna().distinct()
-
-
-def customer_metrics_incremental(
-    spark: SparkSession, source: str, output: str | None = None, as_of: date = FEED_END_DATE, batches: int = 1
-) -> DataFrame:
-    """Refresh stored order counts, recency and net revenue for the customers that the feeds affect."""
-    metrics = CustomerMetrics(Warehouse(spark, output))
-    if not metrics.is_loaded():
-        metrics.load(*read_tables(spark, source, ORDERS, ITEMS))
-    order_feed, item_feed = read_tables(spark, source, ORDER_UPDATES, ITEM_UPDATES)
-    for order_batch, item_batch in zip_longest(
-        unread_batches(order_feed, metrics.orders.last_batch(), batches),
-        unread_batches(item_feed, metrics.items.last_batch(), batches),
-    ):
-        metrics.apply(*order_batch or (order_feed.limit(0), None), *item_batch or (item_feed.limit(0), None))
-    days_inactive = days_between("last_order_at", as_of).alias("days_inactive")
-    return metrics.customers.read().select("user_id", "order_count", "last_order_at", days_inactive, "net_revenue")
+        changed = stack(order_changes, item_changes, self.items.past_versions(item_changes))
+        owners = self.orders.past_versions(changed)
+        return stack(owners, order_changes).select("user_id").dropna().distinct()

@@ -16,14 +16,21 @@ from tillhouse.sources.warehouse import Warehouse
 def monthly_customer_churn(
     spark: SparkSession, source: str, as_of: date = EXTRACT_DATE, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Customers gained, won back and lost in each month."""
+    """Customers gained, won back and lost in each month.
+
+    A customer is live from an order until a churn period has passed without another. Each month's
+    opening base plus its gains less its losses is its closing base.
+    """
     return activity.monthly_churn(read_table(spark, source, ORDERS), as_of, rules)
 
 
 def rolling_active_customers(
     spark: SparkSession, source: str, as_of: date = EXTRACT_DATE, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Active, at-risk and churned customers on every day of the shop's history."""
+    """Active, at-risk and churned customers on every day of the shop's history.
+
+    The three add up to everyone who has ordered so far. The calendar ends on the day before ``as_of``.
+    """
     return activity.daily_base(read_table(spark, source, ORDERS), as_of, rules)
 
 
@@ -40,8 +47,8 @@ def recency_snapshots(
     Each date is a partition of its own. With ``since``, only the dates from its month through
     ``as_of`` are rebuilt and all others stay as stored.
     """
-    table = Warehouse(spark, output).table("recency_snapshots", partition=F.col("as_of"))
-    rebuilt = None if since is None else [month.isoformat() for month in months_through(since, as_of)]
+    table = Warehouse(spark, output).table("recency_snapshots", partition_by=F.col("as_of"))
+    rebuilt = None if since is None else months_through(since, as_of)
     snapshots = activity.snapshots(read_table(spark, source, ORDERS), as_of, since, rules)
     return activity.segment_moves(table.replace(snapshots, rebuilt).read())
 
@@ -49,27 +56,42 @@ def recency_snapshots(
 def recency_projection(
     spark: SparkSession, source: str, as_of: date = EXTRACT_DATE, months_ahead: int = 12, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """The size of each recency segment in the coming months, if last year's moves continue."""
+    """The size of each recency segment in the coming months, if last year's moves continue.
+
+    Month 0 is the base on the first of ``as_of``'s month. No new customers enter, so totals stay equal.
+    """
     return activity.project_segments(read_table(spark, source, ORDERS), as_of, months_ahead=months_ahead, rules=rules)
 
 
 def repurchase_intervals(spark: SparkSession, source: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Each customer's orders numbered in time, with the gap before each and returns from churn."""
+    """Each customer's orders numbered in time, with the gap before each and returns from churn.
+
+    A repeated order counts once, at its earliest time. ``won_back`` marks a gap beyond the churn period.
+    """
     return activity.order_intervals(read_table(spark, source, ORDERS), rules)
 
 
 def cohort_retention(spark: SparkSession, source: str) -> DataFrame:
-    """The share of each first-order month's customers who order in each later month."""
+    """The share of each first-order month's customers who order in each later month.
+
+    Every cohort runs through the shop's last month, with zeros where none of its customers ordered.
+    """
     return cohorts.retention_triangle(read_table(spark, source, ORDERS))
 
 
 def signup_cohort_revenue(spark: SparkSession, source: str) -> DataFrame:
-    """What each sign-up year's members bought in each year, and cumulatively per member."""
+    """What each sign-up year's members bought in each year, and cumulatively per member.
+
+    Members who never bought count too, so cohorts can be compared by what a sign-up is worth.
+    """
     return cohorts.revenue_by_signup_year(*read_tables(spark, source, USERS, ITEMS))
 
 
 def first_purchase_conversion(
     spark: SparkSession, source: str, as_of: date = EXTRACT_DATE, horizons: tuple[int, ...] = (7, 30, 90, 365)
 ) -> DataFrame:
-    """The share of each sign-up month's accounts that order within so many days."""
+    """The share of each sign-up month's accounts that order within so many days.
+
+    An account counts for a horizon only once that has fully passed, so young months are not understated.
+    """
     return cohorts.conversion_by_signup_month(*read_tables(spark, source, USERS, ORDERS), as_of, horizons)

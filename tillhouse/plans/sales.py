@@ -3,45 +3,71 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators import growth, sales
-from tillhouse.sources.raw import read_table, read_tables
+from tillhouse.sources.raw import read_shop, read_table, read_tables
 from tillhouse.sources.schemas import ITEMS, ORDERS, USERS
 
 
 def sales_lines(spark: SparkSession, source: str) -> DataFrame:
-    """The lines behind the sales facts: each shipped order with its country and each of its items."""
-    return sales.shipped_lines(*read_tables(spark, source, ORDERS, USERS, ITEMS))
+    """The lines behind the sales facts: each shipped order with its country and each of its items.
+
+    An order without items has one line without a price. Repeated order and user rows repeat lines.
+    """
+    return sales.shipped_lines(*read_shop(spark, source))
 
 
 def monthly_revenue(spark: SparkSession, source: str) -> DataFrame:
-    """Gross, net and lost revenue, orders, and active and new customers per month."""
+    """Gross, net and lost revenue, orders, and active and new customers per month.
+
+    An item counts in the month it was sold, undated ones in a null month, and for the user of its
+    order. A customer is new for the orders of their first month. Net revenue leaves out returns and
+    cancellations.
+    """
     return growth.revenue_by_month(*read_tables(spark, source, ITEMS, ORDERS))
 
 
 def monthly_growth(spark: SparkSession, source: str) -> DataFrame:
-    """Monthly revenue with its change over a month and a year, and a three-month moving mean."""
+    """Monthly revenue with its change over a month and a year, and a three-month moving mean.
+
+    Gross revenue is compared with the rows 1 and 12 places earlier in ``monthly_revenue``, so a month
+    without sales shifts the comparison. ``monthly_growth_by_country`` fills such months.
+    """
     return growth.with_growth(monthly_revenue(spark, source))
 
 
 def monthly_growth_by_country(spark: SparkSession, source: str) -> DataFrame:
-    """Growth per country on a full calendar, so that empty months do not shift comparisons."""
+    """Growth per country on a full calendar, so that empty months do not shift comparisons.
+
+    Each country runs from its first sale to the shop's last month. Unknown buyers form a null country.
+    """
     return growth.growth_by_country(*read_tables(spark, source, ITEMS, USERS))
 
 
 def order_ticket_by_month(spark: SparkSession, source: str) -> DataFrame:
-    """The mean and median value of an order per month, beside the mean price of an item."""
+    """The mean and median value of an order per month, beside the mean price of an item.
+
+    The gold tables' ``ticket_medio`` is a price per item; this is what a whole order brings in. An
+    order counts in the month of its first item, and the median is exact.
+    """
     return sales.tickets_by_month(read_table(spark, source, ITEMS))
 
 
 def demographic_sales_cube(spark: SparkSession, source: str) -> DataFrame:
-    """Buyers and revenue by country, age band and gender, with all subtotals."""
+    """Buyers and revenue by country, age band and gender, with all subtotals.
+
+    ``subtotal_level`` adds 4, 2 and 1 where country, age band and gender are summed over, which
+    tells a subtotal's null from an unknown value.
+    """
     return sales.demographic_cube(*read_tables(spark, source, ITEMS, USERS))
 
 
 def returns_by_country(spark: SparkSession, source: str) -> DataFrame:
-    """Countries ranked by returned items, with the value returned and cancelled."""
+    """Countries ranked by returned items, with the value returned and cancelled.
+
+    Every item counts exactly once, for the country of its own user; unknown buyers form a null country.
+    """
     return sales.returns_per_country(*read_tables(spark, source, ITEMS, USERS))
 
 
 def product_returns(spark: SparkSession, source: str) -> DataFrame:
-    """Sales, return rate and time to return for each product."""
+    """Sales, return rate and days from delivery to return for each product, to trace return loss."""
     return sales.returns_per_product(read_table(spark, source, ITEMS))

@@ -6,22 +6,32 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators import sales, shipping
 from tillhouse.rules import DEFAULT_RULES, EXTRACT_DATE, Rules
-from tillhouse.sources.raw import read_table, read_tables
-from tillhouse.sources.schemas import ITEMS, ORDERS, USERS
+from tillhouse.sources.raw import read_shop, read_table, read_tables
+from tillhouse.sources.schemas import ORDERS, USERS
 
 
 def sla_by_country(spark: SparkSession, source: str, limit: int = 20, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Shipping times, late share and revenue of the busiest countries, weighted by item."""
-    return sales.service_by_country(*read_tables(spark, source, ORDERS, USERS, ITEMS), limit, rules)
+    """Shipping times, late share and revenue of the busiest countries, weighted by item.
+
+    It covers the same lines as ``fct_sales_performance``, at prices rounded to cents as in silver.
+    """
+    return sales.service_by_country(*read_shop(spark, source), limit, rules)
 
 
 def delivery_percentiles(spark: SparkSession, source: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Percentiles of days to ship and deliver per country and month, counting each order once."""
+    """Percentiles of days to ship and deliver per country and month, counting each order once.
+
+    A percentile is exact: the fewest days within which that share of the orders was done.
+    """
     return shipping.timing_percentiles(*read_tables(spark, source, ORDERS, USERS), rules)
 
 
 def shipping_backlog_daily(
     spark: SparkSession, source: str, as_of: date = EXTRACT_DATE, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Unshipped and overdue orders on every day, which the late flag misses until they ship."""
+    """Unshipped and overdue orders on every day, which the late flag misses until they ship.
+
+    Cancelled orders never enter the backlog, and one that claims to have shipped before it was
+    placed leaves it on the same day. The calendar ends on the day before ``as_of``.
+    """
     return shipping.daily_backlog(read_table(spark, source, ORDERS), as_of, rules)

@@ -1,59 +1,75 @@
-"""Silver jobs: clean each raw table, join them at item grain and account for every row on the way."""
+"""Silver jobs: clean each raw table, join them at item grain and account for every row on the way.
+
+Cleaning drops only rows that lack a key. Repeated rows stay, so that totals can be traced to the source.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.frames import one_row
 from tillhouse.operators import audit, cleaning, item_base
 from tillhouse.rules import DEFAULT_RULES, Rules
-from tillhouse.session import one_row
 from tillhouse.sources.raw import read_shop, read_table, read_tables
-from tillhouse.sources.schemas import COUNTRY_ALIASES, ITEMS, ORDERS, USERS
+from tillhouse.sources.schemas import COUNTRY_ALIASES, ITEMS, ORDERS, USERS, Shop
 from tillhouse.sources.warehouse import ValidationError, Warehouse
 
 
 def users_clean(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Store the silver users: normalised text, filled age, sign-up cohort and age band."""
+    """Store the silver users: normalised text, filled age, sign-up cohort and age band.
+
+    Rows without an id are dropped. Emails are lower-cased, countries and states upper-cased, all
+    without outer spaces. A missing age becomes 0, which keeps it visible where a mean would hide it.
+    """
     return Warehouse(spark, output).replace("users_clean", cleaning.clean_users(read_table(spark, source, USERS)))
 
 
 def orders_clean(spark: SparkSession, source: str) -> DataFrame:
-    """The typed orders that name a user."""
+    """The typed orders that name a user, under their raw column names."""
     return cleaning.clean_orders(read_table(spark, source, ORDERS))
 
 
 def orders_clean_sla(
     spark: SparkSession, source: str, output: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Store the silver orders, with days to ship and deliver and the late flag."""
+    """Store the silver orders, with days to ship and deliver and the late flag.
+
+    Orders without a user are dropped. Days are calendar days, and an order is not late until it
+    has shipped; ``shipping_backlog_daily`` counts those still waiting.
+    """
     orders = cleaning.clean_orders_with_sla(read_table(spark, source, ORDERS), rules)
     return Warehouse(spark, output).replace("orders_clean_sla", orders)
 
 
 def order_items_clean(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Store the silver items, with prices in cents, the returned flag and net revenue."""
+    """Store the silver items, with prices rounded to cents, the returned flag and net revenue.
+
+    Items without an order or a user are dropped. A returned item nets 0; a cancelled one keeps its price.
+    """
     return Warehouse(spark, output).replace("order_items_clean", cleaning.clean_items(read_table(spark, source, ITEMS)))
 
 
 def silver_orders_full(
     spark: SparkSession, source: str, output: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Store the analytical base: every clean item with its order and its customer."""
-    users, orders, items = read_shop(spark, source)
-    silver = cleaning.clean_shop(users, orders, items, rules)
-    return store_item_base(Warehouse(spark, output), *silver, raw_orders=orders)
+    """Store the analytical base: every clean item with its order and its customer.
 
+    The customer is the one named on the item. An item whose order or customer is unknown stays,
+    with nulls for that side; one whose order or customer has several rows appears once for each.
+    ``silver_orders_full_checks`` records how many rows such repeats added.
+    """
+    raw = read_shop(spark, source)
+    (orphans,) = audit.orders_without_user(raw.orders, raw.users).first()
+    return store_item_base(Warehouse(spark, output), cleaning.clean_shop(raw, rules), orphans)
 
-def store_item_base(
-    warehouse: Warehouse, users: DataFrame, orders: DataFrame, items: DataFrame, raw_orders: DataFrame
-) -> DataFrame:
+
+def store_item_base(warehouse: Warehouse, silver: Shop, orders_without_user: int) -> DataFrame:
     """Join the silver tables and publish the result, unless it turns out to have lost an item.
 
     The counts behind that decision are stored as ``silver_orders_full_checks`` either way.
     """
-    (orphans,) = audit.orders_without_user(raw_orders, users.withColumnRenamed("user_id", "id")).first()
-    staged = warehouse.table("silver_orders_full").stage(item_base.join_item_base(items, orders, users))
-    coverage = item_base.item_coverage(items, staged.read()).first()
-    checks = one_row(warehouse.spark, orders_without_user=orphans, **coverage.asDict())
+    staged = warehouse.table("silver_orders_full").stage(item_base.join_item_base(silver))
+    coverage = item_base.item_coverage(silver.items, staged.read()).first()
+    checks = one_row(warehouse.spark, orders_without_user=orders_without_user, **coverage.asDict())
     warehouse.replace("silver_orders_full_checks", checks)
     if coverage.lost_items:
         raise ValidationError(f"The joined base lost {coverage.lost_items} of {coverage.clean_items} items")
@@ -61,34 +77,47 @@ def store_item_base(
 
 
 def join_validation(spark: SparkSession, source: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Control totals of the analytical base: rows, orders, users, revenue and shipping times."""
-    users, orders, items = cleaning.clean_shop(*read_shop(spark, source), rules)
-    return item_base.expected_totals(items, orders, users)
+    """Control totals of the analytical base: rows, orders, users, revenue and shipping times.
+
+    They are worked out from the raw tables without building the base, so they check a stored one
+    independently. Late shipments and mean days count rows of the base, not orders.
+    """
+    return item_base.control_totals(cleaning.clean_shop(read_shop(spark, source), rules))
 
 
 def silver_quarantine(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Store every raw row that cleaning drops, whole, and list them with the reason."""
-    stored = Warehouse(spark, output).replace("silver_quarantine", cleaning.dropped_rows(*read_shop(spark, source)))
+    """Store every raw row that cleaning drops, whole, and list them with the reason.
+
+    For each raw table, its silver rows and its quarantined rows add up to all of its rows.
+    """
+    stored = Warehouse(spark, output).replace("silver_quarantine", cleaning.dropped_rows(read_shop(spark, source)))
     details = ["order_id", "user_id", "email", "sale_price", "created_at"]
     return stored.select("table_name", "reason", F.col("id").alias("item_id"), *details)
 
 
 def users_deduplicated(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Store one whole row per user id, so that joins on it no longer multiply revenue."""
+    """Store one whole row per user id, so that joins on it no longer multiply revenue.
+
+    The row with the latest sign-up wins, and values of different rows are never mixed.
+    ``source_rows`` says how many rows the id had and ``conflicting`` whether they disagreed.
+    """
     users = cleaning.deduplicate_users(read_table(spark, source, USERS))
     return Warehouse(spark, output).replace("users_deduplicated", users, unique="id")
 
 
 def cleaning_validation(spark: SparkSession, source: str) -> DataFrame:
-    """How many user rows each cleaning rule changes."""
+    """How many user rows lack an age, have a country in the wrong case, or get no age band."""
     return cleaning.cleaning_effect(read_table(spark, source, USERS))
 
 
 def null_date_preview(spark: SparkSession, source: str, limit: int = 10) -> DataFrame:
-    """What becomes of missing ages and sign-up times, shown on the first users."""
+    """What becomes of missing ages and sign-up times, shown on the users with the lowest ids."""
     return cleaning.cleaning_preview(read_table(spark, source, USERS), limit)
 
 
 def country_alias_rollup(spark: SparkSession, source: str) -> DataFrame:
-    """Users per country once codes and long forms are merged, and the spellings still unknown."""
+    """Users per country once codes and long forms are merged, and the spellings still unknown.
+
+    Rows that are not ``mapped`` are the spellings to add to the ``country_aliases`` table.
+    """
     return cleaning.resolve_countries(*read_tables(spark, source, USERS, COUNTRY_ALIASES))

@@ -7,9 +7,11 @@ one; how far the feed was read is published with the rows, so a stopped run resu
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.frames import stack
 from tillhouse.operators.changes import feed_changes
 from tillhouse.operators.cleaning import incomplete_rows, normalise_users
 from tillhouse.operators.history import location_intervals
+from tillhouse.scratch import scratch_scope
 from tillhouse.sources.feeds import unread_batches
 from tillhouse.sources.raw import read_table, read_tables
 from tillhouse.sources.schemas import ORDER_UPDATES, ORDERS, USER_UPDATES, USERS
@@ -17,32 +19,47 @@ from tillhouse.sources.warehouse import Warehouse
 
 
 def orders_upsert(spark: SparkSession, source: str, output: str | None = None, batches: int = 3) -> DataFrame:
-    """Merge the order feed into ``orders_current``. A late older version never wins."""
+    """Merge the order feed into ``orders_current`` and return that table.
+
+    An order's newest version replaces all of its rows, and an older one that arrives late never
+    wins. Orders that never changed keep their rows, with a null ``updated_at``.
+    """
     orders = Warehouse(spark, output).keyed_table("orders_current", "order_id")
     if not orders.exists():
         orders.load(_never_updated(read_table(spark, source, ORDERS)))
-    for messages, last_id in unread_batches(read_table(spark, source, ORDER_UPDATES), orders.last_batch(), batches):
-        orders.merge(feed_changes(messages).drop("update_id"), last_id)
+    for batch in unread_batches(read_table(spark, source, ORDER_UPDATES), orders.last_batch(), batches):
+        orders.merge(feed_changes(batch.messages), batch.last_id)
     return orders.read()
 
 
 def users_upsert(spark: SparkSession, source: str, output: str | None = None, batches: int = 3) -> DataFrame:
-    """Merge new, changed and closed accounts into ``users_current``; quarantine those without an id."""
+    """Merge new, changed and closed accounts into the normalised ``users_current`` and return it.
+
+    A closed account leaves the table, and only a newer version brings it back. Messages without
+    an id cannot be applied and are kept in ``user_updates_quarantine``.
+    """
     warehouse = Warehouse(spark, output)
     users = warehouse.keyed_table("users_current", "user_id")
-    quarantine = warehouse.keyed_table("user_updates_quarantine", "update_id")
     if not users.exists():
         users.load(_never_updated(normalise_users(read_table(spark, source, USERS).dropna(subset="id"))))
-    for messages, last_id in unread_batches(read_table(spark, source, USER_UPDATES), users.last_batch(), batches):
-        quarantine.merge(feed_changes(incomplete_rows(messages, "id")))
-        users.merge(feed_changes(normalise_users(messages), F.col("deleted")).drop("update_id", "deleted"), last_id)
+    unread = unread_batches(read_table(spark, source, USER_UPDATES), users.last_batch(), batches)
+    if unread:
+        unusable = incomplete_rows(stack(*[batch.messages for batch in unread]), "id")
+        warehouse.keyed_table("user_updates_quarantine", "update_id").merge(feed_changes(unusable))
+    for batch in unread:
+        users.merge(feed_changes(normalise_users(batch.messages), deleted=F.col("deleted")), batch.last_id)
     return users.read()
 
 
 def customer_location_history(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Store each account's country and state as intervals, so that a move leaves old reports alone."""
-    history = location_intervals(*read_tables(spark, source, USERS, USER_UPDATES))
-    return Warehouse(spark, output).replace("customer_location_history", history)
+    """Store each account's country and state as intervals, so that a move leaves old reports alone.
+
+    The extract opens the first interval, which has no ``valid_from``. A move or a closure ends one
+    at the time it happened, however late its message came; other edits start no new version.
+    """
+    with scratch_scope(spark):
+        history = location_intervals(*read_tables(spark, source, USERS, USER_UPDATES))
+        return Warehouse(spark, output).replace("customer_location_history", history)
 
 
 def _never_updated(rows: DataFrame) -> DataFrame:

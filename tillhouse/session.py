@@ -1,22 +1,20 @@
-"""Session defaults, durable intermediate results and concurrent job submission."""
+"""Session defaults and concurrent job submission."""
 
-import tempfile
-import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from contextvars import copy_context
+from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-T = TypeVar("T")
+from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Joins skip their sorts once every partition of one side is known to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
@@ -28,51 +26,12 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """Return the folder that every executor can reach, as named in ``spark.checkpoint.dir``.
-
-    Only a single-machine session may leave the setting out; it gets a temporary folder.
-    """
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if not context.master.startswith("local"):
-        raise RuntimeError("Set spark.checkpoint.dir to a folder shared by the whole cluster.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
-    return context.getCheckpointDir()
-
-
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """Name a new folder for this application under the shared folder."""
-    return f"{shared_folder(spark)}/tillhouse-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder and return them with their lineage cut.
+def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps as concurrent Spark jobs and return their results in order.
 
-    The files outlive any executor. Unlike an RDD checkpoint they also give later steps column
-    pruning and a true size to plan joins with.
+    The steps stay in the caller's job group and scratch scope. If one fails, the others finish
+    before its error is raised.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, "step")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
-
-
-def one_row(spark: SparkSession, **values: object) -> DataFrame:
-    """A single row of named Python values, built without starting Python workers."""
-    columns = {name: F.lit(value).cast("long") if type(value) is int else F.lit(value) for name, value in values.items()}
-    return spark.range(1, numPartitions=1).select(*[column.alias(name) for name, column in columns.items()])
-
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's estimate of the size of ``rows``; for stored rows, the size of their files."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def in_parallel(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
-    """Run independent steps as concurrent Spark jobs and return their results in order."""
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]

@@ -1,14 +1,26 @@
-"""Reading a change feed in batches, from where the last run stopped."""
+"""Reading a change feed in batches, and seeing an extract through the changes read so far."""
+
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.frames import stack
+from tillhouse.operators.changes import apply_changes, as_loaded, live_rows
+from tillhouse.operators.joins import skew_join
+from tillhouse.sources.keyed import KeyedTable
+
+
+@dataclass(frozen=True)
+class FeedBatch:
+    """Messages of a change feed, and the ``update_id`` up to which the feed is read once they are."""
 
-def unread_batches(feed: DataFrame, after: int | None, count: int) -> list[tuple[DataFrame, int]]:
-    """Cut the messages that arrived after the ``update_id`` ``after`` into at most ``count`` batches.
+    messages: DataFrame
+    last_id: int | None = None
 
-    Each batch comes with the last ``update_id`` it covers, which the next run passes as ``after``.
-    """
+
+def unread_batches(feed: DataFrame, after: int | None, count: int) -> list[FeedBatch]:
+    """Cut the messages that arrived after the ``update_id`` ``after`` into at most ``count`` batches."""
     if count < 1:
         raise ValueError(f"A feed needs at least one batch, not {count}")
     position = F.col("update_id")
@@ -18,4 +30,27 @@ def unread_batches(feed: DataFrame, after: int | None, count: int) -> list[tuple
         return []
     size = (last - first) // count + 1
     spans = [(start, min(start + size - 1, last)) for start in range(first, last + 1, size)]
-    return [(feed.where(position.between(start, end)), end) for start, end in spans]
+    return [FeedBatch(feed.where(position.between(start, end)), end) for start, end in spans]
+
+
+@dataclass(frozen=True)
+class PatchedExtract:
+    """A raw extract and the changes ``merged`` since it was taken. The extract is never copied."""
+
+    extract: DataFrame
+    merged: KeyedTable
+
+    def past_versions(self, keys: DataFrame) -> DataFrame:
+        """Rows that the keys in ``keys`` have had so far; their current ones are among them."""
+        return skew_join(stack(self.extract, *self._merged()), keys, self.merged.key, "left_semi")
+
+    def after(self, changes: DataFrame) -> DataFrame:
+        """The rows as they will be once ``changes`` are merged too."""
+        return live_rows(apply_changes(as_loaded(self.extract), stack(changes, *self._merged()), self.merged.key))
+
+    def narrowed(self, wanted: DataFrame, column: str) -> "PatchedExtract":
+        """The same changes on only those rows of the extract whose ``column`` occurs in ``wanted``."""
+        return replace(self, extract=skew_join(self.extract, wanted, column, "left_semi"))
+
+    def _merged(self) -> list[DataFrame]:
+        return [self.merged.stored.read()] if self.merged.exists() else []

@@ -47,5 +47,9 @@ class Files:
         if self._system.exists(target) or not self._system.rename(draft, target):
             raise FileExistsError(f"{path} was written by another job")
 
+    def remove(self, folder: str) -> None:
+        """Remove a scratch folder that this run made."""
+        self._system.delete(self._path(folder), True)
+
     def _matches(self, folder: str, pattern: str):
         return self._system.globStatus(self._path(f"{escape_glob(folder)}/{pattern}"))

@@ -2,12 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.frames import estimated_bytes
 from tillhouse.operators.changes import apply_changes, as_loaded, latest_changes, live_rows
 from tillhouse.operators.joins import skew_join
-from tillhouse.session import estimated_bytes
-from tillhouse.sources.table import Table
-
-_SETTLED, _PENDING = "settled", "pending"
+from tillhouse.sources.table import Table, Version
 
 # Pending changes are folded into the settled rows once they reach this share of their size,
 FOLD_SHARE = 0.25
@@ -19,64 +17,59 @@ class KeyedTable:
     """A table in which the newest change to a key replaces all earlier rows of that key.
 
     Corrections reach keys of any age, so rewriting the partitions that a batch touches would
-    rewrite nearly all of them. A merge therefore writes only the batch, beside the settled rows;
-    reads apply it, and the table is rewritten only when enough has gathered to pay for that.
+    rewrite nearly all of them. A merge therefore writes only the batch, beside the settled rows in
+    the table's first folder. Reads apply the pending batches, and the table is rewritten only when
+    enough has gathered to pay for that.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: str):
         self.key = key
-        self._settled = Table(spark, path, _SETTLED, key=[key])
-        self._pending = Table(spark, path, _PENDING, key=[key])
+        self.stored = Table(spark, path, key=key)
 
     def exists(self) -> bool:
         """Whether the table has been loaded or merged into."""
-        return self._settled.exists()
+        return self.stored.exists()
 
     def last_batch(self) -> int | None:
         """The id of the last batch merged, if any."""
-        version = self._settled.current()
-        return version and version.batch_id
-
-    def has_batch(self, batch_id: int) -> bool:
-        """Whether a batch is already part of the table."""
-        return self._settled.has_batch(batch_id)
+        return self.stored.last_batch()
 
     def load(self, rows: DataFrame) -> None:
         """Start from an extract, in which keys may repeat. Any change is newer than its rows."""
-        self._settled.replace(as_loaded(rows))
+        self.stored.replace(as_loaded(rows))
 
     def merge(self, changes: DataFrame, batch_id: int | None = None) -> None:
         """Take in a batch of changes. Batches may come in any order and more than once."""
-        version = self._settled.current()
+        version = self.stored.current()
         if version is None:
-            self._settled.replace(latest_changes(changes, self.key), batch_id=batch_id)
+            self.stored.replace(latest_changes(changes, self.key), batch_id=batch_id)
             return
-        settled, pending = version.read([_SETTLED]), version.read([_PENDING])
+        settled, pending = _settled_and_pending(version)
+        changes = changes.select(*version.schema.names)
         if estimated_bytes(pending) > FOLD_SHARE * estimated_bytes(settled):
-            self._settled.replace(apply_changes(settled, pending.unionByName(changes), self.key), batch_id=batch_id)
-        elif len(version.paths([_PENDING])) >= MAX_PENDING_FOLDERS:
-            self._pending.replace(latest_changes(pending.unionByName(changes), self.key), [_PENDING], batch_id)
+            rows, keeping = apply_changes(settled, pending.union(changes), self.key), []
+        elif len(version.folders) > MAX_PENDING_FOLDERS:
+            rows, keeping = latest_changes(pending.union(changes), self.key), version.folders[:1]
         else:
-            self._pending.stage(latest_changes(changes, self.key), (), batch_id).publish()
+            rows, keeping = latest_changes(changes, self.key), version.folders
+        self.stored.stage(rows, keeping, batch_id).publish()
 
     def compact(self) -> None:
         """Fold all pending changes in now, so that reads are plain scans."""
-        self._settled.replace(self.versions())
+        self.stored.replace(self._newest())
 
-    def versions(self, keys: DataFrame | None = None) -> DataFrame:
-        """The newest rows with their version columns, deletions included; of all keys or only some."""
-        version = self._settled.published()
-        settled, pending = version.read([_SETTLED]), version.read([_PENDING])
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows, of all keys or only of those that occur in ``keys``."""
+        return live_rows(self._newest(keys))
+
+    def _newest(self, keys: DataFrame | None = None) -> DataFrame:
+        version = self.stored.published()
+        settled, pending = _settled_and_pending(version)
         if keys is not None:
             settled, pending = (skew_join(part, keys, self.key, "left_semi") for part in (settled, pending))
-        return apply_changes(settled, pending, self.key) if _PENDING in version.folders else settled
+        newest = apply_changes(settled, pending, self.key) if len(version.folders) > 1 else settled
+        return newest.select(*version.schema.names)
 
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, of all keys or only of those that occur in ``keys``."""
-        return live_rows(self.versions(keys))
 
-    def preview(self, changes: DataFrame) -> DataFrame:
-        """The rows as they will be once ``changes`` are merged."""
-        version = self._settled.published()
-        pending = version.read([_PENDING]).unionByName(changes)
-        return live_rows(apply_changes(version.read([_SETTLED]), pending, self.key))
+def _settled_and_pending(version: Version) -> tuple[DataFrame, DataFrame]:
+    return version.read(version.folders[:1]), version.read(version.folders[1:])

@@ -4,13 +4,12 @@ A source is either a folder holding one ``<table>.parquet`` file or folder per t
 ``catalog:<database>`` for tables registered in Spark's catalog.
 """
 
-import re
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.sources.schemas import ITEMS, ORDERS, SCHEMAS, USERS
+from tillhouse.sources.files import escape_glob
+from tillhouse.sources.schemas import ITEMS, ORDERS, SCHEMAS, USERS, Shop
 
 CATALOG_PREFIX = "catalog:"
 
@@ -37,9 +36,9 @@ def read_tables(spark: SparkSession, source: str, *names: str) -> list[DataFrame
     return [read_table(spark, source, name) for name in names]
 
 
-def read_shop(spark: SparkSession, source: str) -> list[DataFrame]:
+def read_shop(spark: SparkSession, source: str) -> Shop:
     """Read users, orders and items."""
-    return read_tables(spark, source, USERS, ORDERS, ITEMS)
+    return Shop(*read_tables(spark, source, USERS, ORDERS, ITEMS))
 
 
 def read_stream(spark: SparkSession, source: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -52,8 +51,7 @@ def read_stream(spark: SparkSession, source: str, name: str, files_per_batch: in
         stream = reader.table(_catalog_name(source, name))
     else:
         # A stream accepts a folder or a pattern; the pattern also matches a table that is one file.
-        folder = re.sub(r"([*?\[\]{}\\])", r"\\\1", source.rstrip("/"))
-        stream = reader.schema(schema).parquet(f"{folder}/{{{name}}}.parquet")
+        stream = reader.schema(schema).parquet(_path(source, f"{{{name}}}"))
     return stream.select(*_declared_columns(name, schema))
 
 
@@ -61,10 +59,14 @@ def _catalog_name(source: str, name: str) -> str:
     return f"{source.removeprefix(CATALOG_PREFIX)}.{name}"
 
 
+def _path(source: str, name: str) -> str:
+    return f"{escape_glob(source.rstrip('/'))}/{name}.parquet"
+
+
 def _open(spark: SparkSession, source: str, name: str) -> DataFrame:
     if source.startswith(CATALOG_PREFIX):
         return spark.table(_catalog_name(source, name))
-    return spark.read.parquet(f"{source.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(_path(source, name))
 
 
 def _declared_columns(name: str, stored: StructType) -> list[Column | str]:

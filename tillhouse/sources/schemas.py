@@ -1,5 +1,8 @@
 """Names and declared columns of the raw tables. Times are UTC without a zone."""
 
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
 from pyspark.sql.types import (
     BooleanType,
     DataType,
@@ -63,3 +66,11 @@ SCHEMAS = {
     USER_EXPORT_LINES: _schema({"line_id": _LONG, "file_name": _TEXT, "line": _TEXT}),
     COUNTRY_ALIASES: _schema({"alias": _TEXT, "country": _TEXT}),
 }
+
+
+class Shop(NamedTuple):
+    """The three tables of the shop, raw or cleaned."""
+
+    users: DataFrame
+    orders: DataFrame
+    items: DataFrame

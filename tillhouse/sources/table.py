@@ -15,12 +15,15 @@ import json
 import uuid
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.sources.files import Files
+from tillhouse.sources.files import Files, escape_glob
+
+Partition = date | int | None
 
 _PARTITION = "_partition"
 
@@ -45,56 +48,60 @@ class Version:
     number: int
     schema: StructType
     file_format: str
-    key: list[str]
-    folders: dict[str, list[str]]
+    key: str | None
+    folders: list[str]
     batch_id: int | None
 
-    def paths(self, partitions: Collection[str] | None = None) -> list[str]:
-        """The folders that hold all rows, or only those of some partitions."""
-        chosen = self.folders if partitions is None else [name for name in partitions if name in self.folders]
-        return [f"{self.table.path}/data/{folder}" for name in chosen for folder in self.folders[name]]
+    def paths(self, folders: Sequence[str] | None = None) -> list[str]:
+        """The full paths of the version's folders, or of some of them."""
+        return [f"{self.table.path}/data/{folder}" for folder in (self.folders if folders is None else folders)]
+
+    def is_partitioned(self) -> bool:
+        """Whether the rows were written by partition."""
+        return any(_PARTITION in folder for folder in self.folders)
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """All rows, or only those of some partitions."""
-        spark, paths = self.table.spark, self.paths(partitions)
+    def folders_of(self, partitions: Collection[Partition]) -> list[str]:
+        """The folders that hold some partitions."""
+        names = {f"{_PARTITION}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}" for value in partitions}
+        return [folder for folder in self.folders if folder.rpartition("/")[2] in names]
+
+    def read(self, folders: Sequence[str] | None = None) -> DataFrame:
+        """All rows, or only those in some of the folders."""
+        spark, paths = self.table.spark, list(map(escape_glob, self.paths(folders)))
         if not paths:
-            return spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema]).limit(0)
+            columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
+            return spark.range(1).select(*columns).limit(0)
         return spark.read.load(paths, self.file_format, self.schema, **_FORMAT_OPTIONS[self.file_format])
 
     def publish(self) -> "Version":
-        """Make this the version that readers see."""
-        state = {
-            "schema": self.schema.jsonValue(),
-            "file_format": self.file_format,
-            "key": self.key,
-            "folders": self.folders,
-            "batch_id": self.batch_id,
-        }
-        self.table.files.create(f"{self.table.path}/versions/{self.number:010d}.json", json.dumps(state))
+        """Make this the version that readers see. Fails if another was published since it was staged."""
+        state = {name: getattr(self, name) for name in ("file_format", "key", "folders", "batch_id")}
+        text = json.dumps({**state, "schema": self.schema.jsonValue()})
+        self.table.files.create(f"{self.table.path}/versions/{self.number:010d}.json", text)
         return self
 
 
 class Table:
     """A table that is replaced whole, replaced by partition or appended to.
 
-    ``partition`` is either the one partition that all written rows go to, or a column that maps a
-    row to a whole number or date from a small range, such as its month.
+    ``partition_by`` maps a row to a date or whole number from a small range, such as its month.
+    ``key`` marks the table as one of changes to that column, which ``KeyedTable`` reads.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
-        partition: Column | str = "all",
+        partition_by: Column | None = None,
         file_format: str = "parquet",
-        key: Sequence[str] = (),
+        key: str | None = None,
     ):
         self.spark = spark
         self.path = path
         self.files = Files(spark, path)
-        self.partition = partition
+        self.partition_by = partition_by
         self.file_format = file_format
-        self.key = list(key)
+        self.key = key
 
     def current(self) -> Version | None:
         """The published version, if there is one."""
@@ -115,69 +122,67 @@ class Table:
         """Whether any version has been published."""
         return self.current() is not None
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The published rows, or only those of some partitions."""
-        return self.published().read(partitions)
+        version = self.published()
+        return version.read(None if partitions is None else version.folders_of(partitions))
+
+    def last_batch(self) -> int | None:
+        """The highest batch id that was published with any rows, if there is one."""
+        version = self.current()
+        return version.batch_id if version else None
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether a batch is already part of the table, so that a replay must skip it."""
-        version = self.current()
-        return version is not None and version.batch_id is not None and version.batch_id >= batch_id
+        last = self.last_batch()
+        return last is not None and last >= batch_id
 
-    def partitions_of(self, rows: DataFrame) -> list[str]:
+    def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions that ``rows`` belong to."""
-        return sorted(row[0] for row in rows.select(self._partition_name()).distinct().collect())
+        return [value for (value,) in rows.select(self.partition_by).distinct().collect()]
 
-    def in_partitions(self, partitions: Collection[str]) -> Column:
+    def in_partitions(self, partitions: Collection[Partition]) -> Column:
         """Whether a row belongs to one of ``partitions``."""
-        return self._partition_name().isin(list(partitions))
+        listed = self.partition_by.isin([value for value in partitions if value is not None])
+        return listed | self.partition_by.isNull() if None in partitions else listed
 
-    def stage(self, rows: DataFrame, replacing: Collection[str] | None = None, batch_id: int | None = None) -> Version:
-        """Write the next version without showing it to readers.
-
-        ``rows`` replace the whole table, or only the partitions in ``replacing``. With no
-        partitions to replace they are appended.
-        """
+    def stage(self, rows: DataFrame, keeping: Sequence[str] = (), batch_id: int | None = None) -> Version:
+        """Write the next version, made of the folders in ``keeping`` and ``rows``, without publishing it."""
         previous = self.current()
-        folders = {}
-        if previous and replacing is not None:
-            folders = {name: paths for name, paths in previous.folders.items() if name not in replacing}
-        for name, folder in self._write(rows).items():
-            folders[name] = [*folders.get(name, []), folder]
-        if previous and batch_id is None:
-            batch_id = previous.batch_id
-        number = previous.number + 1 if previous else 1
-        return Version(self, number, rows.schema, self.file_format, self.key, folders, batch_id)
+        number, last_batch = (previous.number, previous.batch_id) if previous else (0, None)
+        batch_id = max((batch for batch in (last_batch, batch_id) if batch is not None), default=None)
+        folders = [*keeping, *self._write(rows)]
+        return Version(self, number + 1, rows.schema, self.file_format, self.key, folders, batch_id)
 
     def replace(
-        self, rows: DataFrame, partitions: Collection[str] | None = None, batch_id: int | None = None
+        self, rows: DataFrame, partitions: Collection[Partition] | None = None, batch_id: int | None = None
     ) -> Version:
-        """Replace the table, or some of its partitions."""
-        return self.stage(rows, partitions, batch_id).publish()
+        """Replace the table, or only some of its partitions."""
+        previous, keeping = self.current(), []
+        if previous and partitions is not None:
+            replaced = set(previous.folders_of(partitions))
+            keeping = [folder for folder in previous.folders if folder not in replaced]
+        return self.stage(rows, keeping, batch_id).publish()
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add rows to the table, unless they are a batch that it already holds."""
         if batch_id is None or not self.has_batch(batch_id):
-            self.stage(rows, (), batch_id).publish()
+            previous = self.current()
+            self.stage(rows, previous.folders if previous else (), batch_id).publish()
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and of stopped runs, which the published version does not use."""
         version = self.current()
-        used = {folder.split("/")[0] for paths in version.folders.values() for folder in paths} if version else set()
+        used = {folder.partition("/")[0] for folder in version.folders} if version else set()
         return [f"{self.path}/data/{name}" for name in self.files.names(f"{self.path}/data") if name not in used]
 
-    def _partition_name(self) -> Column:
-        return F.coalesce(F.lit(self.partition).cast("string"), F.lit("none"))
-
-    def _write(self, rows: DataFrame) -> dict[str, str]:
-        """Write rows to a new folder and return where each partition went."""
+    def _write(self, rows: DataFrame) -> list[str]:
+        """Write rows to a new folder and return it, or the folders of its partitions."""
         folder = uuid.uuid4().hex
-        path = f"{self.path}/data/{folder}"
-        options = _FORMAT_OPTIONS[self.file_format]
-        if isinstance(self.partition, str):
+        path, options = f"{self.path}/data/{folder}", _FORMAT_OPTIONS[self.file_format]
+        if self.partition_by is None:
             rows.write.save(path, self.file_format, **options)
-            return {self.partition: folder}
-        placed = rows.withColumn(_PARTITION, self._partition_name())
+            return [folder]
+        placed = rows.withColumn(_PARTITION, self.partition_by)
         placed.write.save(path, self.file_format, partitionBy=_PARTITION, **options)
-        written = [name for name in self.files.names(path) if name.startswith(f"{_PARTITION}=")]
-        return {name.split("=", 1)[1]: f"{folder}/{name}" for name in written}
+        return [f"{folder}/{name}" for name in self.files.names(path, f"{_PARTITION}=*")]

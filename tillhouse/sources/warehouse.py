@@ -1,9 +1,14 @@
 """The folder of tables that jobs write to and BI reads from."""
 
+from collections.abc import Mapping
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from tillhouse.operators.profiling import key_integrity
-from tillhouse.session import new_folder
+from tillhouse.scratch import new_folder
+from tillhouse.session import in_parallel
+from tillhouse.sources.files import Files, escape_glob
 from tillhouse.sources.keyed import KeyedTable
 from tillhouse.sources.table import Table
 
@@ -19,18 +24,22 @@ class Warehouse:
         self.spark = spark
         self.location = (location or new_folder(spark, "warehouse")).rstrip("/")
 
-    def table(self, name: str, partition: Column | str = "all", file_format: str = "parquet") -> Table:
+    def table(self, name: str, partition_by: Column | None = None, file_format: str = "parquet") -> Table:
         """The table of this name, whether or not it exists yet."""
-        return Table(self.spark, f"{self.location}/{name}", partition, file_format)
+        return Table(self.spark, f"{self.location}/{name}", partition_by, file_format)
 
     def keyed_table(self, name: str, key: str) -> KeyedTable:
         """The table of this name that is kept current by merging changes on ``key``."""
         return KeyedTable(self.spark, f"{self.location}/{name}", key)
 
+    def table_names(self) -> list[str]:
+        """The names of all published tables."""
+        return [name for name in Files(self.spark, self.location).names(self.location) if self.table(name).exists()]
+
     def read(self, name: str) -> DataFrame:
         """The current rows of any table."""
         version = self.table(name).published()
-        return self.keyed_table(name, *version.key).read() if version.key else version.read()
+        return self.keyed_table(name, version.key).read() if version.key else version.read()
 
     def replace(self, name: str, rows: DataFrame, unique: str | None = None) -> DataFrame:
         """Create or replace a whole table and return it as stored.
@@ -39,17 +48,32 @@ class Warehouse:
         """
         staged = self.table(name).stage(rows)
         stored = staged.read()
-        if unique and (surplus := key_integrity(stored, unique).first().linhas_duplicadas):
+        if unique and (surplus := key_integrity(stored, unique).first().surplus_rows):
             raise ValidationError(f"{name} has {surplus} rows with a null or repeated {unique}")
         staged.publish()
         return stored
 
+    def replace_all(self, tables: Mapping[str, DataFrame]) -> list[DataFrame]:
+        """Create or replace several tables side by side and return them as stored, in order."""
+        return in_parallel(self.spark, *[partial(self.replace, name, rows) for name, rows in tables.items()])
+
+    def compact(self, name: str) -> None:
+        """Rewrite a table that was merged into or appended to as one folder, between runs of its job."""
+        table = self.table(name)
+        version = table.published()
+        if version.key:
+            self.keyed_table(name, version.key).compact()
+        elif len(version.folders) > 1 and not version.is_partitioned():
+            table.replace(version.read())
+
     def progress_folder(self, stream: str) -> str:
         """Where a stream records how far it has read."""
         return f"{self.location}/_streams/{stream}"
 
     def expose(self, name: str, database: str) -> None:
-        """Point the catalog view ``database.name`` at a table that was last replaced whole."""
-        (path,) = self.table(name).published().paths()
-        view, folder = f"{database}.`{name}`", path.replace("`", "``")
-        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{folder}`")
+        """Point the catalog view ``database.name`` at a Parquet table that is replaced whole."""
+        version = self.table(name).published()
+        if version.key or version.file_format != "parquet" or len(version.folders) != 1:
+            raise ValueError(f"{name} is not a Parquet table that is replaced whole")
+        folder = escape_glob(version.paths()[0]).replace("`", "``")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {database}.`{name}` AS SELECT * FROM parquet.`{folder}`")

@@ -3,21 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.frames import named, stack
 from tillhouse.functions.dates import day_of, year_of
-from tillhouse.functions.numbers import sum_where
+from tillhouse.functions.numbers import sum_where, sums
 from tillhouse.functions.revenue import gross_revenue, has_status, net_revenue
 from tillhouse.operators.changes import feed_changes
 from tillhouse.operators.cleaning import REQUIRED_COLUMNS, incomplete_rows, lacks_any, price_items
-from tillhouse.operators.rollups import user_countries
+from tillhouse.operators.rollups import with_country
 from tillhouse.rules import RETURNS_AND_CANCELLATIONS
-from tillhouse.session import in_parallel, materialize
+from tillhouse.scratch import materialize
+from tillhouse.session import in_parallel
 from tillhouse.sources.raw import read_stream, read_table
 from tillhouse.sources.schemas import ITEM_UPDATES, ITEMS, USERS
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.runner import CATCH_UP, Pace, run_stream
 
 
-def stream_silver_items(spark: SparkSession, source: str, output: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_silver_items(
+    spark: SparkSession, source: str, output: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Keep ``items_current`` at the newest version of each item in the item feed.
 
     Messages without an id, an order or a user are quarantined. If such a message is an item's
@@ -40,14 +44,16 @@ def stream_silver_items(spark: SparkSession, source: str, output: str | None = N
     return items.read()
 
 
-def stream_daily_revenue(spark: SparkSession, source: str, output: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_daily_revenue(
+    spark: SparkSession, source: str, output: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Keep ``daily_revenue`` at the gross, net and lost revenue of each day and country.
 
-    A batch is summed per user before it meets the users table, so that a shared account is no
-    burden, and is then added to the stored years that it touches.
+    Every dated item of an order counts once, on the day it was sold and for the country that its
+    user has when it arrives. A batch's totals are added to the stored years that they touch.
     """
     warehouse = Warehouse(spark, output)
-    table = warehouse.table("daily_revenue", partition=year_of("day"))
+    table = warehouse.table("daily_revenue", partition_by=year_of("day"))
     measures = {
         "item_count": F.count("*"),
         "gross_revenue": gross_revenue(),
@@ -55,19 +61,15 @@ def stream_daily_revenue(spark: SparkSession, source: str, output: str | None =
         "lost_revenue": sum_where(has_status(*RETURNS_AND_CANCELLATIONS), "sale_price"),
     }
 
-    def per_country(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("day", "country").agg(*[F.sum(name).alias(name) for name in measures])
-
     def store(items: DataFrame, batch_id: int) -> None:
         if table.has_batch(batch_id):
             return
-        per_user = items.groupBy("user_id", "day").agg(*[value.alias(name) for name, value in measures.items()])
-        totals = per_country(per_user.join(user_countries(read_table(spark, source, USERS)), "user_id", "left"))
+        totals = with_country(items, read_table(spark, source, USERS)).groupBy("day", "country").agg(*named(measures))
         years = None
         if table.exists():
             totals = materialize(totals)
             years = table.partitions_of(totals)
-            totals = per_country(totals.unionByName(table.read(years)))
+            totals = stack(totals, table.read(years)).groupBy("day", "country").agg(*sums(*measures))
         table.replace(totals, years, batch_id)
 
     sold = read_stream(spark, source, ITEMS, pace.files_per_batch).dropna(subset=["order_id", "created_at"])

@@ -68,5 +68,6 @@ def _arrivals(spark: SparkSession, source: str, pace: Pace) -> DataFrame:
 
 def _pair(items: DataFrame, orders: DataFrame, reach: Column) -> DataFrame:
     sold_at = F.col("item_created_at")
-    same_order = skew_join(items.select(*_ITEM), orders.select("order_id", *_ORDER), "order_id", "inner", right_repeats=True)
+    items, orders = items.select(*_ITEM), orders.select("order_id", *_ORDER)
+    same_order = skew_join(items, orders, "order_id", "inner", right_repeats=True)
     return same_order.where(F.col("order_created_at").between(sold_at - reach, sold_at))

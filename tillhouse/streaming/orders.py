@@ -13,7 +13,7 @@ from tillhouse.operators.cleaning import clean_orders
 from tillhouse.operators.shipping import awaits_shipping, judge_shipping
 from tillhouse.operators.timeline import time_span
 from tillhouse.rules import CANCELLED, DEFAULT_RULES, EXTRACT_DATE, RETURNED, STATUSES, Rules
-from tillhouse.session import materialize
+from tillhouse.scratch import materialize
 from tillhouse.sources.raw import read_stream
 from tillhouse.sources.schemas import ORDER_UPDATES, ORDERS
 from tillhouse.sources.warehouse import Warehouse
@@ -45,14 +45,15 @@ def stream_customer_recency(
     def store(orders: DataFrame, batch_id: int) -> None:
         # Computing a batch is what saves the stream's state, so even a replayed one is computed.
         totals = materialize(per_customer(orders))
-        if customers.has_batch(batch_id):
+        if customers.stored.has_batch(batch_id):
             return
         if customers.exists():
             totals = per_customer(customers.read(totals).unionByName(totals))
         customers.merge(batch_changes(totals, batch_id), batch_id)
 
+    arriving = clean_orders(read_stream(spark, source, ORDERS, pace.files_per_batch))
     # Within a stream, the current time is that of the batch, and a replay keeps it.
-    seen = clean_orders(read_stream(spark, source, ORDERS, pace.files_per_batch)).withColumn("seen", F.current_timestamp())
+    seen = arriving.withColumn("seen", F.current_timestamp())
     orders = seen.groupBy("user_id", "order_id").agg(
         (F.min("seen") == F.max("seen")).cast("long").alias("total_pedidos"),
         F.min("created_at").alias(first),
@@ -81,11 +82,12 @@ def stream_late_shipments(
 
     def store(messages: DataFrame, batch_id: int) -> None:
         orders.merge(feed_changes(messages).drop("update_id"), batch_id)
-        unsettled = orders.read()
-        (today,) = unsettled.agg(day_of(F.max("updated_at"))).first()
+        (today,) = orders.stored.read().agg(day_of(F.max("updated_at"))).first()
         if breaches.exists():
-            unsettled = unsettled.where(awaits_shipping()).unionByName(orders.read(messages))
-        judged = judge_shipping(unsettled, today, rules)
+            unsettled = orders.read().where(awaits_shipping()).unionByName(orders.read(messages))
+            judged = judge_shipping(unsettled, today, rules)
+        else:
+            judged = judge_shipping(orders.read(), today, rules).dropna(subset="breach")
         breaches.merge(batch_changes(judged, batch_id, deleted=F.isnull("breach")), batch_id)
 
     feed = read_stream(spark, source, ORDER_UPDATES, pace.files_per_batch)
@@ -93,7 +95,9 @@ def stream_late_shipments(
     return breaches.read()
 
 
-def stream_feed_quality(spark: SparkSession, source: str, output: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_feed_quality(
+    spark: SparkSession, source: str, output: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Keep ``feed_quality`` at the redeliveries, gaps and statuses of each hour of the order feed.
 
     Messages are noted in a stored log, and the hours that a batch touches are recounted from it.

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.scratch import scratch_scope
 from tillhouse.sources.warehouse import Warehouse
 
 # State that grows with the data belongs on the executors' disks, not in their heaps.
@@ -37,8 +38,13 @@ def run_stream(
     rows: DataFrame, warehouse: Warehouse, name: str, store: Callable[[DataFrame, int], None], pace: Pace
 ) -> None:
     """Hand each batch of new or changed rows to ``store``, with its id, until the stream ends."""
+
+    def store_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(warehouse.spark):
+            store(batch, batch_id)
+
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    writer = rows.writeStream.outputMode("update").foreachBatch(store).trigger(**trigger)
+    writer = rows.writeStream.outputMode("update").foreachBatch(store_and_tidy).trigger(**trigger)
     with _unless_set(rows.sparkSession, _STATE_SETTINGS):
         query = writer.start(checkpointLocation=warehouse.progress_folder(name))
     try:
