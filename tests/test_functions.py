@@ -92,6 +92,12 @@ def test_segments_change_at_their_thresholds(evaluate, segment, rules, expected)
     assert labels == [*expected.values(), "Sem compra"]
 
 
+@pytest.mark.parametrize("thresholds", [{"active_days": 91}, {"value_floors": (200, 50, 500)}, {"value_floors": (50,)}])
+def test_thresholds_that_contradict_each_other_are_refused(thresholds):
+    with pytest.raises(ValueError):
+        Rules(**thresholds)
+
+
 def test_only_spellings_lose_tabs_and_no_break_spaces(evaluate):
     typed = ["  são ", "\tvd\u00a0", "лорвания", " ", None]
     assert evaluate(text.upper_key("x"), typed, "string") == ["SÃO", "\tVD\u00a0", "ЛОРВАНИЯ", "", None]

@@ -1,11 +1,14 @@
 """Streams give the result of one batch over everything, however the rows arrive and runs are stopped."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.results import assert_matches_sql, assert_rows, sql_rows
 from tests.shops import at, land, messy_tables, write_shop
+from tillhouse.sources.raw import read_table
 from tillhouse.streaming import Pace
 from tillhouse.streaming.items import stream_daily_revenue, stream_silver_items
 from tillhouse.streaming.matching import stream_order_item_match
@@ -67,3 +70,35 @@ def test_an_item_waits_for_an_order_that_comes_later(spark, tmp_path, warehouse)
     assert_rows(statuses(), [(0, None), (1, None), (2, None), (3, None)])
     land(source, "shop_orders", [{"order_id": 1, "user_id": 1, "status": "Shipped", "created_at": at(times[0])}])
     assert_rows(statuses(), [(0, "Shipped"), (1, "Shipped"), (2, None), (3, None)])
+
+
+def test_a_stream_can_follow_a_partitioned_folder_or_a_catalog_table(spark, messy_shop, tmp_path):
+    spark.sql("CREATE DATABASE feeds")
+    writer = read_table(spark, messy_shop, "order_updates").write.partitionBy("status")
+    writer.saveAsTable("feeds.order_updates", path=str(tmp_path / "order_updates.parquet"))
+    for source in (str(tmp_path), "catalog:feeds"):
+        assert_matches_sql(stream_feed_quality(spark, source), stream_feed_quality, messy_shop)
+
+
+def test_a_running_stream_picks_up_new_files(spark, tmp_path, warehouse):
+    source = str(tmp_path / "raw")
+    message = {"update_id": 1, "updated_at": at("2025-07-01 10:59:59"), "order_id": 1, "status": "Shipped"}
+
+    def await_batch(batch_id):
+        deadline = time.monotonic() + 120
+        while not warehouse.table("feed_quality").has_batch(batch_id):
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    land(source, "order_updates", [message])
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_feed_quality, spark, source, warehouse.location, Pace(every="1 second"))
+        try:
+            await_batch(0)
+            land(source, "order_updates", [message])
+            await_batch(1)
+        finally:
+            for stream in spark.streams.active:
+                stream.processAllAvailable()
+                stream.stop()
+    assert_rows(running.result().select("hour_start", "received", "redelivered"), [(at("2025-07-01 10:00"), 2, 1)])

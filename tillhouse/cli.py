@@ -21,7 +21,7 @@ _SHOWN_ROWS = 30
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command."""
     options = _parser().parse_args(arguments)
-    spark = spark or build_session()
+    spark = spark or build_session(settings=dict(setting.split("=", 1) for setting in options.conf))
     with scratch_scope(spark):
         options.action(spark, options)
 
@@ -37,6 +37,7 @@ def _parser() -> argparse.ArgumentParser:
             name, help=summary, description=text, formatter_class=argparse.RawDescriptionHelpFormatter
         )
         command.set_defaults(action=action)
+        command.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
         return command
 
     for name, job in JOBS.items():

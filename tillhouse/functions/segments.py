@@ -9,9 +9,9 @@ from tillhouse.rules import AGE_BAND_FLOORS, DEFAULT_RULES, NO_PURCHASE, RECENCY
 
 
 def band(value: Column, floors: Sequence[float], labels: Sequence[str]) -> Column:
-    """The label of the highest floor that ``value`` reaches; the first label if it reaches none."""
+    """The label of the last rising floor that ``value`` reaches; the first label if it reaches none."""
     lowest, *others = labels
-    tiers = sorted(zip(floors, others, strict=True), reverse=True)
+    tiers = zip(reversed(floors), reversed(others), strict=True)
     return F.coalesce(*[F.when(value >= floor, label) for floor, label in tiers], F.lit(lowest))
 
 

@@ -1,6 +1,6 @@
 """Every job by name, for the command line and for schedulers.
 
-A job is a function whose first two parameters are ``spark`` and ``source``.
+A job is a public function whose first two parameters are ``spark`` and ``source``.
 """
 
 import inspect
@@ -57,6 +57,7 @@ def jobs_in(module: ModuleType) -> dict[str, Job]:
         name: member
         for name, member in vars(module).items()
         if inspect.isfunction(member)
+        and not name.startswith("_")
         and member.__module__ == module.__name__
         and list(inspect.signature(member).parameters)[:2] == ["spark", "source"]
     }

@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import or_zero
-from tillhouse.functions.text import joint_key, match_key
+from tillhouse.functions.text import match_key
 from tillhouse.models.stored import StoredModel
-from tillhouse.operators.cleaning import deduplicate_users
+from tillhouse.operators.cleaning import deduplicate_users, lacks_any
 from tillhouse.operators.identity import link_to_first
 from tillhouse.operators.joins import skew_join
 from tillhouse.operators.similarity import MAX_EDITS, near_texts
@@ -28,6 +28,15 @@ from tillhouse.scratch import materialize
 FIELDS = ("email", "name", "age", "gender", "address")
 LEVELS = SAME, CLOSE, DIFFERENT = ("same", "close", "different")
 
+# Accounts that agree on one of these are candidates. The longer keys find pairs within a crowded shorter one.
+CANDIDATE_KEYS = (
+    ("email",),
+    ("email", "name"),
+    ("name", "city"),
+    ("name", "postal_code"),
+    ("name", "postal_code", "age"),
+)
+
 # Why a pair is a candidate, and the fields that this leaves as independent evidence.
 EVIDENCE = {
     "same_email": ("name", "age", "gender", "address"),
@@ -57,17 +66,14 @@ def candidate_pairs(profiles: DataFrame) -> DataFrame:
 
     Accounts that share a key are each paired with the first of them, not with one another.
     """
-    email, name, age, city, postal_code = (
-        F.col("profile")[column] for column in ("email", "name", "age", "city", "postal_code")
-    )
-    keys = [(email,), (email, name), (name, postal_code), (name, postal_code, age.cast("string")), (name, city)]
-    keyed = profiles.select("user_id", F.posexplode(F.array(*[joint_key(*parts) for parts in keys]))).dropna()
-    sharing = link_to_first(keyed.select("user_id", F.xxhash64("pos", "col").alias("key")))
+    details = profiles.select("user_id", "profile.*")
+    keys = [F.when(~lacks_any(*key), F.xxhash64(F.lit(kind), *key)) for kind, key in enumerate(CANDIDATE_KEYS)]
+    sharing = link_to_first(details.select("user_id", F.explode(F.array(*keys)).alias("key")))
 
-    names = profiles.groupBy(postal_code.alias("block"), name.alias("text")).agg(F.min("user_id").alias("user_id"))
+    names = details.groupBy("postal_code", "name").agg(F.min("user_id")).toDF("block", "text", "user_id")
     names = materialize(names.dropna())
     mistyped = (
-        near_texts(names.drop("user_id"))
+        near_texts(names)
         .join(names, ["block", "text"])
         .join(names.toDF("block", "other", "first_id"), ["block", "other"])
     )

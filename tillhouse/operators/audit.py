@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.frames import stack
 from tillhouse.functions.dates import month_of
 from tillhouse.functions.numbers import from_cents, in_cents, or_zero, round_money, sum_where
-from tillhouse.functions.revenue import has_status
+from tillhouse.functions.revenue import gross_revenue, has_status
 from tillhouse.functions.text import lower_key, upper_key
 from tillhouse.operators.cleaning import REQUIRED_COLUMNS, clean_orders, lacks_any
 from tillhouse.operators.joins import skew_join
@@ -24,7 +24,7 @@ from tillhouse.operators.profiling import (
     repeats,
     surplus_rows,
 )
-from tillhouse.rules import CANCELLED, DEFAULT_RULES, RETURNED, STATUSES, Rules
+from tillhouse.rules import CANCELLED, DEFAULT_RULES, RETURNED, RETURNS_AND_CANCELLATIONS, STATUSES, Rules
 from tillhouse.scratch import materialize
 from tillhouse.session import in_parallel
 from tillhouse.sources.schemas import ITEMS, ORDERS, USERS, Shop
@@ -114,6 +114,45 @@ def revenue_sources(items: DataFrame, orders: DataFrame) -> DataFrame:
     return stack(describe(items, "order_items (correto)", revenue), describe(orders, "orders (incorreto para receita)"))
 
 
+def status_spellings(items: DataFrame) -> DataFrame:
+    """Each item status as typed, the known status it stands for, and the revenue it wrongly keeps."""
+    meant = F.coalesce(*[F.when(lower_key("status") == known.lower(), known) for known in STATUSES])
+    missed_loss = meant.isin(*RETURNS_AND_CANCELLATIONS) & (meant != F.col("status"))
+    return items.groupBy("status").agg(
+        meant.alias("meant_status"),
+        F.count("*").alias("item_count"),
+        round_money(gross_revenue()).alias("gross_revenue"),
+        round_money(F.when(missed_loss, gross_revenue()).otherwise(0)).alias("overstated_net"),
+    )
+
+
+def implausible_prices(items: DataFrame, factor: float) -> DataFrame:
+    """Items priced at zero or less, or ``factor`` times above or below their product's usual price.
+
+    The usual price is the positive one paid most often, and the lowest of those on a tie.
+    """
+    if factor <= 1:
+        raise ValueError(f"factor must be above 1, not {factor}")
+    cents, usual = F.col("cents"), F.col("usual")
+    priced = items.dropna(subset="sale_price").withColumnRenamed("id", "item_id")
+    priced = priced.select("item_id", "order_id", "product_id", in_cents("sale_price").alias("cents"))
+    usual_prices = materialize(
+        priced.where(cents > 0)
+        .groupBy("product_id", "cents")
+        .count()
+        .groupBy("product_id")
+        .agg(F.max_by(cents, F.struct("count", -cents)).alias("usual"))
+    )
+    reason = (
+        F.when(cents <= 0, "not_positive")
+        .when(cents >= usual * factor, "too_high")
+        .when(cents * factor <= usual, "too_low")
+    )
+    shown = [from_cents(cents).alias("sale_price"), from_cents(usual).alias("usual_price"), reason.alias("reason")]
+    compared = skew_join(priced, usual_prices, "product_id").select("item_id", "order_id", "product_id", *shown)
+    return compared.dropna(subset="reason")
+
+
 def order_disagreements(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Orders that are missing or repeated, lack items, or have conflicting counts, users or times."""
     steps = ["created_at", "shipped_at", "delivered_at", "returned_at"]

@@ -128,17 +128,23 @@ def customer_dimension(
     )
 
 
+def segment_customers(
+    customers: DataFrame, orders: DataFrame, items: DataFrame, as_of: date, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Add ``customer_value`` and the three segments to one row per ``user_id``, buyer or not."""
+    labels = _segments(days_between("last_order_at", as_of), F.col("order_count"), F.col("net_revenue"), rules)
+    valued = customers.join(customer_value(orders, items), "user_id", "left")
+    return valued.fillna(0, ["order_count", "net_revenue"]).withColumns(labels)
+
+
 def segment_matrix(
     users: DataFrame, orders: DataFrame, items: DataFrame, as_of: date, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Accounts and net revenue for each combination of the three segments."""
-    labels = _segments(days_between("last_order_at", as_of), F.col("order_count"), F.col("net_revenue"), rules)
     cells = (
-        account_ids(users)
-        .join(customer_value(orders, items), "user_id", "left")
-        .withColumns(labels)
+        segment_customers(account_ids(users), orders, items, as_of, rules)
         .groupBy(*SEGMENT_COLUMNS)
-        .agg(F.count("*").alias("customers"), from_cents(or_zero(F.sum(in_cents("net_revenue")))).alias("net_revenue"))
+        .agg(F.count("*").alias("customers"), from_cents(F.sum(in_cents("net_revenue"))).alias("net_revenue"))
     )
     share = percent("customers", F.sum("customers").over(Window.partitionBy()))
     return cells.select(*SEGMENT_COLUMNS, "customers", share.alias("pct_of_customers"), "net_revenue")

@@ -39,6 +39,12 @@ def resolve_customers(users: DataFrame) -> DataFrame:
     )
 
 
+def as_customer_orders(orders: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The orders of registered users, with each ``user_id`` replaced by its id in ``resolve_customers``."""
+    owned = skew_join(orders, accounts.select("user_id", "customer_id"), "user_id", "inner")
+    return owned.drop("user_id").withColumnRenamed("customer_id", "user_id")
+
+
 def similar_names(users: DataFrame) -> DataFrame:
     """Every pair of accounts at one postal code whose names are at most two edits apart.
 
@@ -47,9 +53,9 @@ def similar_names(users: DataFrame) -> DataFrame:
     first, last, postal_code = (non_empty(F.trim(column)) for column in ("first_name", "last_name", "postal_code"))
     name = F.lower(F.concat(first, F.lit(" "), last))
     bearers = materialize(users.select(postal_code.alias("block"), name.alias("text"), "id").dropna().distinct())
-    names = bearers.groupBy("block", "text").count()
-    namesakes = names.where(F.col("count") > 1).select("block", "text", F.col("text").alias("other"), F.lit(0))
-    matches = materialize(near_texts(names.drop("count")).union(namesakes))
+    shared_names = bearers.groupBy("block", "text").count().where(F.col("count") > 1)
+    namesakes = shared_names.select("block", "text", F.col("text").alias("other"), F.lit(0).alias("distance"))
+    matches = materialize(near_texts(bearers).unionByName(namesakes))
 
     halves = skew_join(bearers, matches, ["block", "text"], "inner").select("block", "other", "id", "distance")
     others = bearers.toDF("block", "other", "other_id")

@@ -16,27 +16,36 @@ from tillhouse.operators.joins import skew_join
 from tillhouse.scratch import materialize
 
 MAX_EDITS = 2
-# Blocks with more texts than this use deletions for their texts up to this length.
-CROWDED_BLOCK = 2000
+# Blocks with more rows than this use deletions for their texts up to this length.
+CROWDED_BLOCK = 10_000
 SHORT_TEXT = 40
 
 _PIECES = MAX_EDITS + 1
 
 
 def near_texts(rows: DataFrame, crowded_block: int = CROWDED_BLOCK) -> DataFrame:
-    """For distinct rows of ``block`` and ``text``: each near pair once, with ``other`` and ``distance``."""
-    sizes = rows.groupBy("block").count().where(F.col("count") > 1)
-    texts = materialize(skew_join(rows, sizes, "block", "inner"))
-    size = F.length("text")
-    # The shorter text of a pair decides which kind of signature finds it.
-    short = F.when(F.col("count") > crowded_block, SHORT_TEXT).otherwise(-1)
-
-    as_shorter = _deletions(texts.where(size <= short)).unionByName(_pieces(texts, _own_places(), short))
-    as_longer = _deletions(texts.where(size <= short + MAX_EDITS)).unionByName(_pieces(texts, _shifted_places(), short))
-    in_order = F.struct(size, F.col("text")) < F.struct(F.length("other"), F.col("other").alias("text"))
+    """Each pair of different, near texts in a ``block`` once, as ``text``, ``other`` and ``distance``.
+
+    ``rows`` has a ``block`` and a ``text``. It is read several times, so it should be stored.
+    """
+    crowded = materialize(rows.groupBy("block").count().where(F.col("count") > crowded_block))
+    texts, size = rows.select("block", "text").distinct(), F.length("text")
+    if crowded.isEmpty():
+        as_shorter, as_longer = (_pieces(texts, places, F.lit(-1)) for places in (_own_places(), _shifted_places()))
+    else:
+        texts = materialize(skew_join(texts, crowded, "block", left_keys=rows))
+        # The shorter text of a pair decides which kind of signature finds it.
+        short = F.when(F.isnotnull("count"), SHORT_TEXT).otherwise(-1)
+        as_shorter = _deletions(texts.where(size <= short)).union(_pieces(texts, _own_places(), short))
+        as_longer = _deletions(texts.where(size <= short + MAX_EDITS)).union(_pieces(texts, _shifted_places(), short))
+
+    gap = F.length("other") - size
+    is_pair = (F.col("block") == F.col("other_block")) & ((gap > 0) | (gap == 0) & (F.col("text") < F.col("other")))
+    # Spark's size estimate overlooks that each text has many signatures, so it must not broadcast them.
+    others = as_longer.toDF("other_block", "other", "signature").hint("merge")
     return (
-        as_shorter.join(as_longer.withColumnRenamed("text", "other").hint("merge"), ["signature", "block"])
-        .select("block", "text", "other", F.when(in_order, F.levenshtein("text", "other", MAX_EDITS)).alias("distance"))
+        as_shorter.join(others, "signature")
+        .select("block", "text", "other", F.when(is_pair, F.levenshtein("text", "other", MAX_EDITS)).alias("distance"))
         .where(F.col("distance") > 0)
         .distinct()
     )
@@ -48,12 +57,12 @@ def _deletions(texts: DataFrame) -> DataFrame:
     def without(text: Column, cut: str) -> Column:
         return F.concat(F.left(text, F.col(cut) - 1), F.substr(text, F.col(cut) + 1))
 
-    end = F.length("text") + 1
+    end, remainder = F.length("text") + 1, without(without(F.col("text"), "late"), "early")
     return (
         texts.withColumn("late", F.explode(F.sequence(F.lit(1), end)))
         .withColumn("early", F.explode(F.sequence(F.lit(1), "late")))
         .where((F.col("early") < F.col("late")) | (F.col("late") == end))
-        .select("block", "text", F.xxhash64(without(without(F.col("text"), "late"), "early")).alias("signature"))
+        .select("block", "text", F.xxhash64("block", remainder).alias("signature"))
     )
 
 
@@ -80,7 +89,7 @@ def _pieces(texts: DataFrame, places: list[tuple[int, int, int]], longer_than: C
     gap, piece, shift = (F.col("place")[index] for index in range(3))
     size = F.length("text") - gap
     start, end = ((size * cut / _PIECES).cast("int") for cut in (piece, piece + 1))
-    signature = F.xxhash64(size, piece, F.substr("text", start + shift + 1, end - start))
+    signature = F.xxhash64("block", size, piece, F.substr("text", start + shift + 1, end - start))
     return (
         texts.withColumn("place", F.explode(F.lit([list(place) for place in places])))
         .where(size > longer_than)

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.frames import named, one_row
 from tillhouse.functions.dates import month_of
 from tillhouse.functions.numbers import or_zero, round_money
 from tillhouse.functions.revenue import has_status
@@ -20,9 +21,9 @@ QUANTILE_ACCURACY = 2000
 MERGE_GROUPS = 64
 
 
-def _distinct_sketch(column: str) -> Column:
-    """Hashing first lets one sketch take any type, and count empty text, which it would skip."""
-    return F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), DISTINCT_PRECISION)
+def _hashed(column: str) -> Column:
+    """Hashing first lets one kind of sketch take any type, and count empty text, which it would skip."""
+    return F.when(F.isnotnull(column), F.xxhash64(column)).alias(column)
 
 
 def _distinct_estimate(sketch: str) -> Column:
@@ -35,23 +36,22 @@ def _in_merge_groups(rows: DataFrame, *summaries: Column) -> DataFrame:
 
 def column_profile(rows: DataFrame, table_name: str) -> DataFrame:
     """Exact null counts and estimated distinct counts of every column, from one scan."""
-    partial = _in_merge_groups(
-        rows,
-        F.count("*").alias("rows"),
-        *[F.count_if(F.isnull(column)).alias(f"nulls_{index}") for index, column in enumerate(rows.columns)],
-        *[_distinct_sketch(column).alias(f"sketch_{index}") for index, column in enumerate(rows.columns)],
-    )
-    profiles = [
-        F.struct(
-            F.lit(table_name).alias("table_name"),
-            F.lit(column).alias("column_name"),
-            or_zero(F.sum("rows")).alias("total_rows"),
-            or_zero(F.sum(f"nulls_{index}")).alias("null_rows"),
-            _distinct_estimate(f"sketch_{index}").alias("approx_distinct"),
+    summaries = {
+        column: F.struct(F.count(column).alias("filled"), F.hll_sketch_agg(column, DISTINCT_PRECISION).alias("sketch"))
+        for column in rows.columns
+    }
+    return (
+        _in_merge_groups(rows.select(*map(_hashed, rows.columns)), F.count("*").alias("_rows"), *named(summaries))
+        # A row without summaries keeps the columns of an empty table in the profile.
+        .unionByName(one_row(rows.sparkSession, _rows=0), allowMissingColumns=True)
+        .unpivot("_rows", rows.columns, "column_name", "summary")
+        .groupBy(F.lit(table_name).alias("table_name"), "column_name")
+        .agg(
+            F.sum("_rows").alias("total_rows"),
+            (F.sum("_rows") - or_zero(F.sum("summary.filled"))).alias("null_rows"),
+            _distinct_estimate("summary.sketch").alias("approx_distinct"),
         )
-        for index, column in enumerate(rows.columns)
-    ]
-    return partial.select(F.inline(F.array(*profiles)))
+    )
 
 
 def monthly_customer_sketches(orders: DataFrame) -> DataFrame:
@@ -59,7 +59,7 @@ def monthly_customer_sketches(orders: DataFrame) -> DataFrame:
     return (
         dated_orders(orders)
         .groupBy(month_of("created_at").alias("month"))
-        .agg(F.count("*").alias("order_rows"), _distinct_sketch("user_id").alias("customers"))
+        .agg(F.count("*").alias("order_rows"), F.hll_sketch_agg("user_id", DISTINCT_PRECISION).alias("customers"))
     )
 
 

@@ -134,6 +134,24 @@ def orphan_orders(spark: SparkSession, source: str) -> DataFrame:
     return audit.orders_without_user(*read_tables(spark, source, ORDERS, USERS))
 
 
+def item_status_audit(spark: SparkSession, source: str) -> DataFrame:
+    """Every spelling of an item status, and how much net revenue the misspelled ones overstate.
+
+    Reports compare statuses exactly, so an item marked ``returned`` or ``CANCELLED`` still counts
+    as sold. ``meant_status`` ignores case and outer spaces and is null for an unknown status.
+    """
+    return audit.status_spellings(read_table(spark, source, ITEMS))
+
+
+def price_outliers(spark: SparkSession, source: str, factor: float = 5.0) -> DataFrame:
+    """The items whose price is probably a slip, which cleaning keeps and every revenue figure includes.
+
+    A price is listed if it is zero or negative, or at least ``factor`` times above or below the
+    price most often paid for the product.
+    """
+    return audit.implausible_prices(read_table(spark, source, ITEMS), factor)
+
+
 def order_item_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     """The orders on which the order and item tables disagree, or whose times run backwards.
 

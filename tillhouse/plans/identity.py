@@ -1,12 +1,16 @@
 """Jobs that find the several accounts of one person."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.models import linkage
-from tillhouse.operators.identity import resolve_customers, similar_names
-from tillhouse.rules import DEFAULT_RULES, Rules
+from tillhouse.operators.customers import segment_customers
+from tillhouse.operators.identity import as_customer_orders, resolve_customers, similar_names
+from tillhouse.rules import DEFAULT_RULES, EXTRACT_DATE, Rules
 from tillhouse.scratch import materialize, scratch_scope
-from tillhouse.sources.raw import read_table
+from tillhouse.sources.raw import read_shop, read_table
 from tillhouse.sources.schemas import USERS
 from tillhouse.sources.warehouse import Warehouse
 
@@ -22,6 +26,28 @@ def customer_identity_clusters(spark: SparkSession, source: str, output: str | N
         return Warehouse(spark, output).replace("customer_identity_clusters", customers)
 
 
+def resolved_customer_segments(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    as_of: date = EXTRACT_DATE,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """Store orders, net revenue and the three segments per person instead of per account.
+
+    Someone who came back under a second account looks like one churned and one new customer in
+    ``dim_customers_gold``. Here all accounts of a ``customer_identity_clusters`` customer count together.
+    """
+    users, orders, items = read_shop(spark, source)
+    with scratch_scope(spark):
+        accounts = materialize(resolve_customers(users))
+        people = accounts.where(F.col("user_id") == F.col("customer_id")).drop("customer_id")
+        placed = materialize(as_customer_orders(orders.select("order_id", "user_id", "status", "created_at"), accounts))
+        segments = segment_customers(people, placed, items, as_of, rules)
+        segments = segments.withColumnRenamed("user_id", "customer_id")
+        return Warehouse(spark, output).replace("resolved_customer_segments", segments)
+
+
 def similar_customer_names(spark: SparkSession, source: str) -> DataFrame:
     """Pairs of accounts at one postal code with nearly the same name, which exact matching misses.
 

@@ -16,7 +16,7 @@ from tillhouse.frames import stack
 from tillhouse.functions.dates import days_between, month_of
 from tillhouse.functions.numbers import or_zero, round_money
 from tillhouse.functions.revenue import gross_revenue, net_revenue
-from tillhouse.operators.changes import VERSION_COLUMNS, batch_changes, feed_changes
+from tillhouse.operators.changes import VERSION_COLUMNS, feed_changes
 from tillhouse.operators.customers import customer_value
 from tillhouse.rules import FEED_END_DATE
 from tillhouse.scratch import materialize, scratch_scope
@@ -136,8 +136,7 @@ class CustomerMetrics:
             orders = materialize(self.orders.narrowed(affected, "user_id").after(order_changes))
             items = self.items.narrowed(orders, "order_id").after(item_changes)
             recomputed = affected.join(customer_value(orders, items), "user_id", "left")
-            batch_id = (self.customers.last_batch() or 0) + 1
-            self.customers.merge(batch_changes(recomputed, batch_id, deleted=F.isnull("order_count")), batch_id)
+            self.customers.put(recomputed, (self.customers.last_batch() or 0) + 1, deleted=F.isnull("order_count"))
         in_parallel(
             self.spark,
             lambda: self.items.merged.merge(item_changes, item_batch.last_id),

@@ -50,5 +50,12 @@ class Rules:
     value_floors: tuple[float, ...] = (50, 200, 500)
     value_labels: tuple[str, ...] = ("Baixo valor", "Medio valor", "Alto valor", "Premium")
 
+    def __post_init__(self) -> None:
+        if not 0 <= self.active_days <= self.churn_days:
+            raise ValueError("active_days must lie between 0 and churn_days")
+        for floors, labels in ((self.frequency_floors, self.frequency_labels), (self.value_floors, self.value_labels)):
+            if list(floors) != sorted(set(floors)) or len(labels) != len(floors) + 1:
+                raise ValueError(f"The labels {labels} need one rising floor each after the first, not {floors}")
+
 
 DEFAULT_RULES = Rules()

@@ -27,6 +27,10 @@ class Files:
         entries = self._matches(folder, pattern)
         return entries[len(entries) - 1].getPath().getName() if len(entries) else None
 
+    def is_file(self, path: str) -> bool:
+        """Whether an existing path is a file, not a folder."""
+        return self._system.getFileStatus(self._path(path)).isFile()
+
     def read(self, path: str) -> str:
         """The text of a file."""
         stream = self._system.open(self._path(path))

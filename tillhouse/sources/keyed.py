@@ -1,9 +1,9 @@
 """Stored tables that take inserts, updates and deletes by key."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tillhouse.frames import estimated_bytes
-from tillhouse.operators.changes import apply_changes, as_loaded, latest_changes, live_rows
+from tillhouse.operators.changes import apply_changes, as_loaded, batch_changes, latest_changes, live_rows
 from tillhouse.operators.joins import skew_join
 from tillhouse.sources.table import Table, Version
 
@@ -39,20 +39,12 @@ class KeyedTable:
         self.stored.replace(as_loaded(rows))
 
     def merge(self, changes: DataFrame, batch_id: int | None = None) -> None:
-        """Take in a batch of changes. Batches may come in any order and more than once."""
-        version = self.stored.current()
-        if version is None:
-            self.stored.replace(latest_changes(changes, self.key), batch_id=batch_id)
-            return
-        settled, pending = _settled_and_pending(version)
-        changes = changes.select(*version.schema.names)
-        if estimated_bytes(pending) > FOLD_SHARE * estimated_bytes(settled):
-            rows, keeping = apply_changes(settled, pending.union(changes), self.key), []
-        elif len(version.folders) > MAX_PENDING_FOLDERS:
-            rows, keeping = latest_changes(pending.union(changes), self.key), version.folders[:1]
-        else:
-            rows, keeping = latest_changes(changes, self.key), version.folders
-        self.stored.stage(rows, keeping, batch_id).publish()
+        """Take in a batch of ``feed_changes``. Batches may come in any order and more than once."""
+        self._add(latest_changes(changes, self.key), batch_id)
+
+    def put(self, rows: DataFrame, batch_id: int, deleted: Column | bool = False) -> None:
+        """Take in one recomputed row per key, which supersedes those of lower batch ids."""
+        self._add(batch_changes(rows, batch_id, deleted), batch_id)
 
     def compact(self) -> None:
         """Fold all pending changes in now, so that reads are plain scans."""
@@ -62,6 +54,17 @@ class KeyedTable:
         """The current rows, of all keys or only of those that occur in ``keys``."""
         return live_rows(self._newest(keys))
 
+    def _add(self, changes: DataFrame, batch_id: int | None) -> None:
+        version, keeping = self.stored.current(), []
+        if version:
+            settled, pending = _settled_and_pending(version)
+            changes, keeping = changes.select(*version.schema.names), version.folders
+            if estimated_bytes(pending) > FOLD_SHARE * estimated_bytes(settled):
+                changes, keeping = apply_changes(settled, pending.union(changes), self.key), []
+            elif len(version.folders) > MAX_PENDING_FOLDERS:
+                changes, keeping = latest_changes(pending.union(changes), self.key), version.folders[:1]
+        self.stored.stage(changes, keeping, batch_id).publish()
+
     def _newest(self, keys: DataFrame | None = None) -> DataFrame:
         version = self.stored.published()
         settled, pending = _settled_and_pending(version)

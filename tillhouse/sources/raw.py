@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.sources.files import escape_glob
+from tillhouse.sources.files import Files, escape_glob
 from tillhouse.sources.schemas import ITEMS, ORDERS, SCHEMAS, USERS, Shop
 
 CATALOG_PREFIX = "catalog:"
@@ -50,8 +50,12 @@ def read_stream(spark: SparkSession, source: str, name: str, files_per_batch: in
     if source.startswith(CATALOG_PREFIX):
         stream = reader.table(_catalog_name(source, name))
     else:
-        # A stream accepts a folder or a pattern; the pattern also matches a table that is one file.
-        stream = reader.schema(schema).parquet(_path(source, f"{{{name}}}"))
+        path = _path(source, name)
+        pattern = escape_glob(path)
+        if Files(spark, path).is_file(path):
+            # A stream accepts a folder or a pattern, so a table that is one file is spelled as a pattern.
+            pattern = pattern.removesuffix("parquet") + "{parquet}"
+        stream = reader.schema(schema).parquet(pattern)
     return stream.select(*_declared_columns(name, schema))
 
 
@@ -60,13 +64,13 @@ def _catalog_name(source: str, name: str) -> str:
 
 
 def _path(source: str, name: str) -> str:
-    return f"{escape_glob(source.rstrip('/'))}/{name}.parquet"
+    return f"{source.rstrip('/')}/{name}.parquet"
 
 
 def _open(spark: SparkSession, source: str, name: str) -> DataFrame:
     if source.startswith(CATALOG_PREFIX):
         return spark.table(_catalog_name(source, name))
-    return spark.read.parquet(_path(source, name))
+    return spark.read.parquet(escape_glob(_path(source, name)))
 
 
 def _declared_columns(name: str, stored: StructType) -> list[Column | str]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import day_of, days_between, hour_of
 from tillhouse.functions.revenue import has_status
 from tillhouse.functions.segments import frequency_segment, recency_segment
-from tillhouse.operators.changes import batch_changes, feed_changes
+from tillhouse.operators.changes import feed_changes
 from tillhouse.operators.cleaning import clean_orders
 from tillhouse.operators.shipping import awaits_shipping, judge_shipping
 from tillhouse.operators.timeline import time_span
@@ -49,7 +49,7 @@ def stream_customer_recency(
             return
         if customers.exists():
             totals = per_customer(customers.read(totals).unionByName(totals))
-        customers.merge(batch_changes(totals, batch_id), batch_id)
+        customers.put(totals, batch_id)
 
     arriving = clean_orders(read_stream(spark, source, ORDERS, pace.files_per_batch))
     # Within a stream, the current time is that of the batch, and a replay keeps it.
@@ -85,10 +85,10 @@ def stream_late_shipments(
         (today,) = orders.stored.read().agg(day_of(F.max("updated_at"))).first()
         if breaches.exists():
             unsettled = orders.read().where(awaits_shipping()).unionByName(orders.read(messages))
-            judged = judge_shipping(unsettled, today, rules)
+            judged = judge_shipping(unsettled, today, rules).distinct()
         else:
             judged = judge_shipping(orders.read(), today, rules).dropna(subset="breach")
-        breaches.merge(batch_changes(judged, batch_id, deleted=F.isnull("breach")), batch_id)
+        breaches.put(judged, batch_id, deleted=F.isnull("breach"))
 
     feed = read_stream(spark, source, ORDER_UPDATES, pace.files_per_batch)
     run_stream(feed.drop("delivered_at", "returned_at", "num_of_item"), warehouse, "late_shipments", store, pace)
@@ -129,7 +129,7 @@ def stream_feed_quality(
                 *[F.count_if(name).alias(name) for name in findings],
             )
         )
-        hours.merge(batch_changes(recounted, batch_id), batch_id)
+        hours.put(recounted, batch_id)
 
     feed = read_stream(spark, source, ORDER_UPDATES, pace.files_per_batch)
     noted = feed.withColumns(findings).select("update_id", hour_of("updated_at").alias("hour_start"), *findings)
