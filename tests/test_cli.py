@@ -33,6 +33,11 @@ def test_a_job_that_stores_tables_needs_a_warehouse(source, capsys):
     assert "--output" in capsys.readouterr().err
 
 
+def test_a_missing_table_is_reported_in_one_line(spark, tmp_path):
+    with pytest.raises(SystemExit, match="no raw table at .*shop_users.parquet"):
+        main(["age_range", "--source", str(tmp_path)], spark)
+
+
 def test_stored_tables_can_be_listed_shown_and_located(spark, source, warehouse, capsys):
     def printed(*arguments):
         main(arguments, spark)

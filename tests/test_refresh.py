@@ -56,7 +56,6 @@ def shop(tmp_path_factory):
 @pytest.fixture(scope="module")
 def refreshed(spark, shop):
     warehouse = Warehouse(spark)
-    spark.sql("CREATE DATABASE crm")
     assert_rows(warehouse_refresh(spark, shop, warehouse.location, database="crm"), TOTALS)
     return warehouse
 

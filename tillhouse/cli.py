@@ -13,17 +13,21 @@ from pyspark.sql import SparkSession
 from tillhouse.jobs import JOBS, Job
 from tillhouse.scratch import scratch_scope
 from tillhouse.session import build_session
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.raw import SchemaError
+from tillhouse.sources.warehouse import ValidationError, Warehouse
 
 _SHOWN_ROWS = 30
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    """Run one command."""
+    """Run one command. Missing or unfit input ends it with a one-line message."""
     options = _parser().parse_args(arguments)
     spark = spark or build_session(settings=dict(setting.split("=", 1) for setting in options.conf))
-    with scratch_scope(spark):
-        options.action(spark, options)
+    try:
+        with scratch_scope(spark):
+            options.action(spark, options)
+    except (FileNotFoundError, SchemaError, ValidationError) as error:
+        raise SystemExit(f"tillhouse: {error}") from error
 
 
 def _parser() -> argparse.ArgumentParser:

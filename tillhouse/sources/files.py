@@ -27,6 +27,14 @@ class Files:
         entries = self._matches(folder, pattern)
         return entries[len(entries) - 1].getPath().getName() if len(entries) else None
 
+    def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at a path."""
+        return self._system.exists(self._path(path))
+
+    def absolute(self, path: str) -> str:
+        """A path with its file system and all parent folders spelled out."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def is_file(self, path: str) -> bool:
         """Whether an existing path is a file, not a folder."""
         return self._system.getFileStatus(self._path(path)).isFile()
@@ -48,7 +56,7 @@ class Files:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._system.exists(target) or not self._system.rename(draft, target):
+        if self.exists(path) or not self._system.rename(draft, target):
             raise FileExistsError(f"{path} was written by another job")
 
     def remove(self, folder: str) -> None:

@@ -70,7 +70,10 @@ def _path(source: str, name: str) -> str:
 def _open(spark: SparkSession, source: str, name: str) -> DataFrame:
     if source.startswith(CATALOG_PREFIX):
         return spark.table(_catalog_name(source, name))
-    return spark.read.parquet(escape_glob(_path(source, name)))
+    path = _path(source, name)
+    if not Files(spark, path).exists(path):
+        raise FileNotFoundError(f"There is no raw table at {path}")
+    return spark.read.parquet(escape_glob(path))
 
 
 def _declared_columns(name: str, stored: StructType) -> list[Column | str]:

@@ -75,5 +75,6 @@ class Warehouse:
         version = self.table(name).published()
         if version.key or version.file_format != "parquet" or len(version.folders) != 1:
             raise ValueError(f"{name} is not a Parquet table that is replaced whole")
-        folder = escape_glob(version.paths()[0]).replace("`", "``")
+        folder = escape_glob(version.table.files.absolute(*version.paths())).replace("`", "``")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
         self.spark.sql(f"CREATE OR REPLACE VIEW {database}.`{name}` AS SELECT * FROM parquet.`{folder}`")
