@@ -22,12 +22,12 @@ def at(text: str) -> datetime:
     return datetime.fromisoformat(text)
 
 
-def land(source: str | Path, table: str, rows: list[dict]) -> None:
+def land(source: str | Path, table: str, rows: list[dict]) -> Path:
     """Add one whole file to a raw table. Columns that a row leaves out are null."""
     folder = Path(source) / f"{table}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(SCHEMAS[table])), folder / ".draft")
-    (folder / ".draft").rename(folder / f"{uuid.uuid4().hex}.parquet")
+    return (folder / ".draft").rename(folder / f"{uuid.uuid4().hex}.parquet")
 
 
 def write_shop(folder: Path, **tables: list[dict]) -> str:

@@ -7,6 +7,7 @@ import pytest
 from tests.results import assert_matches_sql, assert_rows
 from tests.shops import at, write_shop
 from tillhouse import Rules, Warehouse
+from tillhouse.cli import main
 from tillhouse.jobs import JOBS
 from tillhouse.operators import item_base
 from tillhouse.plans.refresh import LAYERS, warehouse_refresh
@@ -43,6 +44,7 @@ def shop(tmp_path_factory):
             order(13, 99, "2025-06-30 12:00:00", None),
             order(14, None, "2025-06-30 12:00:00", None),
         ],
+        country_aliases=[{"alias": "KER", "country": "VALDORIA"}],
         shop_order_items=[
             item(100, 10, 1, "Complete", 24.989999771118164),
             item(101, 10, 1, "Returned", 10.0),
@@ -112,3 +114,9 @@ def test_a_lost_item_holds_back_gold_until_a_good_run(spark, shop, warehouse, mo
     assert_rows(later, TOTALS)
     assert_rows(warehouse.read("dim_customers_gold").where("user_id = 1").select("segmento_recencia"), [("Em risco",)])
     assert_rows(warehouse.read("fct_sales_performance").select("pct_envio_atrasado"), [(0.0,), (0.0,)])
+
+
+def test_aliases_can_merge_countries_after_the_audit(spark, shop, warehouse):
+    main(["warehouse_refresh", "--source", shop, "--output", warehouse.location, "--merge-countries"], spark)
+    assert_rows(warehouse.read("fct_sales_performance").select("country", "receita_liquida"), [("VALDORIA", 244.99)])
+    assert "KER" in [row.pais_original for row in warehouse.read("audit_country_spellings").collect()]

@@ -1,5 +1,6 @@
 """Streams give the result of one batch over everything, however the rows arrive and runs are stopped."""
 
+import os
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -102,3 +103,17 @@ def test_a_running_stream_picks_up_new_files(spark, tmp_path, warehouse):
                 stream.processAllAvailable()
                 stream.stop()
     assert_rows(running.result().select("hour_start", "received", "redelivered"), [(at("2025-07-01 10:00"), 2, 1)])
+
+
+def test_a_file_that_lands_with_an_old_time_stamp_is_not_skipped(spark, tmp_path, warehouse):
+    sale = {"order_id": 1, "created_at": at("2025-01-01")}
+    source = write_shop(tmp_path / "raw", shop_order_items=[sale])
+    stream_daily_revenue(spark, source, warehouse.location)
+    os.utime(land(source, "shop_order_items", [sale]), (10**9, 10**9))
+    assert_rows(stream_daily_revenue(spark, source, warehouse.location).select("item_count"), [(2,)])
+
+
+def test_a_stream_refuses_a_table_whose_progress_it_does_not_know(spark, empty_shop, warehouse):
+    warehouse.table("daily_revenue").replace(spark.range(1), batch_id=5)
+    with pytest.raises(FileNotFoundError, match="progress"):
+        stream_daily_revenue(spark, empty_shop, warehouse.location)

@@ -73,10 +73,13 @@ def _tunable_parameters(job: Job) -> list[inspect.Parameter]:
 
 
 def _add_option(command: argparse.ArgumentParser, name: str, annotation: type, default: object) -> None:
-    origin = typing.get_origin(annotation)
+    flag, origin = f"--{name.replace('_', '-')}", typing.get_origin(annotation)
+    if annotation is bool:
+        command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
+        return
     kind = typing.get_args(annotation)[0] if origin in (tuple, types.UnionType, typing.Union) else annotation
     command.add_argument(
-        f"--{name.replace('_', '-')}",
+        flag,
         type=date.fromisoformat if kind is date else kind,
         nargs="+" if origin is tuple else None,
         default=default,

@@ -120,19 +120,17 @@ def _tastes(purchases: DataFrame, audiences: int) -> DataFrame:
 def _purchases_by_audience(purchases: DataFrame, audiences: int) -> DataFrame:
     """Each product with a map of how much each audience, numbered from 1, ``bought`` of it."""
     most_bought = purchases.groupBy("product_id").count().orderBy(F.desc("count"), "product_id")
-    best_sellers = [row.product_id for row in most_bought.take(audiences)]
-    product, customer = F.col("product_id"), Window.partitionBy("user_id")
+    product, best_sellers = F.col("product_id"), [row.product_id for row in most_bought.take(audiences)]
     audience = F.when(product.isin(best_sellers), F.array_position(F.lit(best_sellers).cast("array<long>"), product))
-    influence = F.ceil(F.least(F.lit(1.0), MAX_INFLUENCE / F.col("owned")) / _GRAIN) * _GRAIN
+    customers = purchases.groupBy("user_id").agg(
+        (F.ceil(F.least(F.lit(1.0), MAX_INFLUENCE / F.count("*")) / _GRAIN) * _GRAIN).alias("influence"),
+        F.array_append(F.collect_list(audience.cast("int")), WHOLE_SHOP).alias("audiences"),
+    )
     return (
-        purchases.select(
-            "product_id",
-            F.count("*").over(customer).alias("owned"),
-            F.collect_list(audience.cast("int")).over(customer).alias("audiences"),
-        )
-        .withColumn("audience", F.explode(F.array_append("audiences", WHOLE_SHOP)))
+        skew_join(purchases, customers, "user_id", "inner")
+        .withColumn("audience", F.explode("audiences"))
         .groupBy("product_id", "audience")
-        .agg(F.sum(F.when(F.col("audience") == WHOLE_SHOP, 1).otherwise(influence)).alias("weight"))
+        .agg(F.sum(F.when(F.col("audience") == WHOLE_SHOP, 1).otherwise(F.col("influence"))).alias("weight"))
         .groupBy("product_id")
         .agg(F.map_from_entries(F.collect_list(F.struct("audience", "weight"))).alias("bought"))
     )

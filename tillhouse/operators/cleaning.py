@@ -12,6 +12,7 @@ from tillhouse.functions.numbers import or_zero, percent, round_money
 from tillhouse.functions.revenue import has_status, kept_price
 from tillhouse.functions.segments import age_band, is_late
 from tillhouse.functions.text import lower_key, spelling, upper_key
+from tillhouse.operators.joins import skew_join
 from tillhouse.operators.profiling import condition_counts, frequencies
 from tillhouse.rules import AGE_BAND_FLOORS, DEFAULT_RULES, RETURNED, RETURNS, SILVER_AGE_BANDS, Rules
 from tillhouse.sources.schemas import ITEMS, ORDERS, USERS, Shop
@@ -159,12 +160,21 @@ def deduplicate_users(users: DataFrame) -> DataFrame:
     )
 
 
+def merge_country_spellings(rows: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Replace each ``country`` by the one it is an alias of, if it is ``mapped``, or else by its spelling."""
+    known = aliases.select("alias", F.col("country").alias("_meant"))
+    resolved = skew_join(rows.withColumn("alias", spelling("country")), known, "alias").withColumns(
+        {"country": F.coalesce("_meant", "alias"), "mapped": F.isnotnull("_meant")}
+    )
+    return resolved.select(*rows.columns, "mapped")
+
+
 def resolve_countries(users: DataFrame, aliases: DataFrame) -> DataFrame:
     """User rows per country after merging known spellings; unknown spellings stand for themselves."""
-    spellings = frequencies(users, F.col("country").alias("raw"), "rows").withColumn("alias", spelling("raw"))
+    spellings = frequencies(users, "country", "rows").withColumn("raw", F.col("country"))
     return (
-        spellings.join(aliases, "alias", "left")
-        .groupBy(F.coalesce("country", "alias").alias("country"), F.isnotnull("country").alias("mapped"))
+        merge_country_spellings(spellings, aliases)
+        .groupBy("country", "mapped")
         .agg(F.sum("rows").alias("user_rows"), F.count("raw").alias("raw_spellings"))
         .withColumn("pct_of_rows", percent("user_rows", users.agg(F.count("*")).scalar()))
     )

@@ -39,7 +39,7 @@ def level(entries: Sequence[str], exits: Sequence[str] = (), by: str = "day") ->
     return F.sum(change).over(Window.orderBy(by).rowsBetween(Window.unboundedPreceding, Window.currentRow))
 
 
-def time_span(rows: DataFrame, column: str) -> list[Column]:
+def time_span(rows: DataFrame, column: Column | str) -> list[Column]:
     """The earliest and latest time in a column, as constants by which a scan can skip files."""
     ends = rows.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
     return [F.lit(end).cast("timestamp_ntz") for end in ends]

@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from tillhouse.frames import stack
 from tillhouse.functions.numbers import from_cents, in_cents
-from tillhouse.operators.cleaning import clean_shop
+from tillhouse.operators.cleaning import clean_shop, merge_country_spellings
 from tillhouse.operators.customers import customer_dimension
 from tillhouse.operators.sales import performance_by_country
 from tillhouse.plans.audit import store_audit
 from tillhouse.plans.silver import store_item_base
 from tillhouse.rules import DEFAULT_RULES, EXTRACT_DATE, Rules
 from tillhouse.session import in_parallel
-from tillhouse.sources.raw import read_shop
-from tillhouse.sources.schemas import ORDERS, Shop
+from tillhouse.sources.raw import read_shop, read_table
+from tillhouse.sources.schemas import COUNTRY_ALIASES, ORDERS, Shop
 from tillhouse.sources.warehouse import Warehouse
 
 CLEAN_TABLES = ("users_clean", "orders_clean_sla", "order_items_clean")
@@ -29,17 +29,23 @@ def warehouse_refresh(
     as_of: date = EXTRACT_DATE,
     rules: Rules = DEFAULT_RULES,
     database: str | None = None,
+    merge_countries: bool = False,
 ) -> DataFrame:
     """Rebuild the warehouse and return the rows and net revenue of each stored table.
 
     Audit findings are stored first and never stop the run. Gold is written beside silver but
     published only once the joined base has been shown to hold every item. Each table is replaced
-    whole, so a stopped run is simply started again. With ``database``, the tables also become
-    views in that catalog database.
+    whole, so a stopped run is simply started again.
+
+    With ``database``, the tables also become views in that catalog database. With
+    ``merge_countries``, the codes and long forms in ``country_aliases`` count as their country.
     """
     warehouse, raw = Warehouse(spark, output), read_shop(spark, source)
     report = store_audit(warehouse, raw, rules)
     orphans = report.where((F.col("table_name") == ORDERS) & (F.col("check_name") == "orphan_user"))
+    if merge_countries:
+        merged = merge_country_spellings(raw.users, read_table(spark, source, COUNTRY_ALIASES))
+        raw = raw._replace(users=merged.drop("mapped"))
 
     def store_silver() -> None:
         silver = warehouse.replace_all(dict(zip(CLEAN_TABLES, clean_shop(raw, rules), strict=True)))

@@ -44,7 +44,8 @@ def read_shop(spark: SparkSession, source: str) -> Shop:
 def read_stream(spark: SparkSession, source: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Follow one raw table as a stream of the files that land in it."""
     schema = _open(spark, source, name).schema
-    reader = spark.readStream
+    # By default Spark ignores a file that lands with a time stamp over a week older than the newest one's.
+    reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if source.startswith(CATALOG_PREFIX):

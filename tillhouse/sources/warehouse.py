@@ -66,9 +66,9 @@ class Warehouse:
         elif len(version.folders) > 1 and not version.is_partitioned():
             table.replace(version.read())
 
-    def progress_folder(self, stream: str) -> str:
-        """Where a stream records how far it has read."""
-        return f"{self.location}/_streams/{stream}"
+    def progress_folder(self, name: str) -> str:
+        """Where the stream that keeps a table current records how far it has read."""
+        return f"{self.location}/_streams/{name}"
 
     def expose(self, name: str, database: str) -> None:
         """Point the catalog view ``database.name`` at a Parquet table that is replaced whole."""

@@ -40,7 +40,7 @@ def stream_silver_items(
             lambda: quarantine.merge(feed_changes(incomplete_rows(messages, "id", *required)), batch_id),
         )
 
-    run_stream(read_stream(spark, source, ITEM_UPDATES, pace.files_per_batch), warehouse, "silver_items", store, pace)
+    run_stream(read_stream(spark, source, ITEM_UPDATES, pace.files_per_batch), warehouse, "items_current", store, pace)
     return items.read()
 
 

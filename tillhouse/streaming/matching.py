@@ -8,6 +8,7 @@ each batch is joined to the stretch of that log that lies close enough in time.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.frames import stack
 from tillhouse.operators.joins import skew_join
 from tillhouse.operators.timeline import time_span
 from tillhouse.sources.raw import read_stream
@@ -24,50 +25,63 @@ def stream_order_item_match(
 ) -> DataFrame:
     """Pair each item with the rows of its order created at most ``within_hours`` before it.
 
-    Pairs are appended to ``matched_items`` by the batch that brings their later half. Items
-    without one so far stand in ``unmatched_items``. Returns both.
+    Pairs are appended to ``matched_items`` by the batch that brings their later half, whichever
+    stream that is. Items without one so far stand in ``unmatched_items``. Returns both. Rows that
+    lack an order id, a user or a time take no part.
     """
     warehouse = Warehouse(spark, output)
-    log, matched, unmatched = map(warehouse.table, ("matched_items_arrivals", "matched_items", "unmatched_items"))
-    reach = F.make_dt_interval(F.lit(0), F.lit(within_hours))
-
-    def store(arrivals: DataFrame, batch_id: int) -> None:
-        is_new = F.col("batch_id") == batch_id
-        log.append(arrivals.withColumn("batch_id", F.lit(batch_id)), batch_id)
-        logged = log.read()
-        items, orders = (logged.where(F.isnotnull(f"{side}_created_at")) for side in ("item", "order"))
-
-        first, last = time_span(items.where(is_new), "item_created_at")
-        pairs = _pair(items.where(is_new), orders.where(F.col("order_created_at").between(first - reach, last)), reach)
-        waiting = items.where(is_new).select(*_ITEM)
-        if unmatched.exists():
-            first, last = time_span(orders.where(is_new), "order_created_at")
-            earlier_items = items.where(~is_new & F.col("item_created_at").between(first, last + reach))
-            pairs = pairs.unionByName(_pair(earlier_items, orders.where(is_new), reach))
-            waiting = waiting.unionByName(unmatched.read())
-
-        matched.append(pairs.withColumn("batch_id", F.lit(batch_id)), batch_id)
-        if not unmatched.has_batch(batch_id):
-            waiting = skew_join(waiting, matched.read().where(is_new), ["order_id", "item_created_at"], "left_anti")
-            unmatched.replace(waiting, batch_id=batch_id)
-
-    run_stream(_arrivals(spark, source, pace), warehouse, "order_item_match", store, pace)
-    return matched.read().unionByName(unmatched.read(), allowMissingColumns=True).select(*_ITEM, *_ORDER)
-
-
-def _arrivals(spark: SparkSession, source: str, pace: Pace) -> DataFrame:
-    """Items and orders as one stream, so that one checkpoint covers both."""
     items, orders = (
         read_stream(spark, source, name, pace.files_per_batch).dropna(subset=["order_id", "user_id", "created_at"])
         for name in (ITEMS, ORDERS)
     )
-    items = items.select("id", "order_id", "user_id", "sale_price", "created_at").toDF(*_ITEM)
-    orders = orders.select("order_id", "status", "created_at").toDF("order_id", *_ORDER)
-    return items.unionByName(orders, allowMissingColumns=True)
+    # As one stream, both sides share a checkpoint and a batch id.
+    arrivals = stack(
+        items.select("id", "order_id", "user_id", "sale_price", "created_at").toDF(*_ITEM),
+        orders.select("order_id", "status", "created_at").toDF("order_id", *_ORDER),
+    )
+    matcher = OrderMatcher(warehouse, within_hours)
+    run_stream(arrivals, warehouse, "matched_items", matcher.store, pace)
+    return stack(matcher.matched.read(), matcher.unmatched.read()).select(*_ITEM, *_ORDER)
+
+
+class OrderMatcher:
+    """The log of all arrivals, the pairs found among them, and the items still without an order."""
+
+    def __init__(self, warehouse: Warehouse, within_hours: int):
+        self.log = warehouse.table("matched_items_arrivals")
+        self.matched = warehouse.table("matched_items")
+        self.unmatched = warehouse.table("unmatched_items")
+        self.reach = F.make_dt_interval(F.lit(0), F.lit(within_hours))
+
+    def store(self, arrivals: DataFrame, batch_id: int) -> None:
+        """Take in one batch. Each of the three tables skips a batch that it already holds."""
+        is_new = F.col("batch_id") == batch_id
+        self.log.append(arrivals.withColumn("batch_id", F.lit(batch_id)), batch_id)
+        new = self.log.read().where(is_new)
+        pairs, waiting = self._pair(new, new), _items(new)
+        if self.unmatched.exists():
+            earlier = self.log.read().where(~is_new & self._within_reach(new))
+            pairs = stack(pairs, self._pair(new, earlier), self._pair(earlier, new))
+            waiting = stack(waiting, self.unmatched.read())
+
+        self.matched.append(pairs.withColumn("batch_id", F.lit(batch_id)), batch_id)
+        if not self.unmatched.has_batch(batch_id):
+            paired = self.matched.read().where(is_new)
+            waiting = skew_join(waiting, paired, ["order_id", "item_created_at"], "left_anti")
+            self.unmatched.replace(waiting.select(*_ITEM), batch_id=batch_id)
+
+    def _within_reach(self, arrivals: DataFrame) -> Column:
+        """Whether a logged row is close enough in time to pair with any of ``arrivals``."""
+        first, last = time_span(arrivals, F.coalesce("item_created_at", "order_created_at"))
+        span = first - self.reach, last + self.reach
+        return F.col("item_created_at").between(*span) | F.col("order_created_at").between(*span)
+
+    def _pair(self, item_side: DataFrame, order_side: DataFrame) -> DataFrame:
+        orders = order_side.dropna(subset="order_created_at").select("order_id", *_ORDER)
+        same_order = skew_join(_items(item_side), orders, "order_id", "inner", right_repeats=True)
+        sold_at = F.col("item_created_at")
+        return same_order.where(F.col("order_created_at").between(sold_at - self.reach, sold_at))
 
 
-def _pair(items: DataFrame, orders: DataFrame, reach: Column) -> DataFrame:
-    sold_at = F.col("item_created_at")
-    items, orders = items.select(*_ITEM), orders.select("order_id", *_ORDER)
-    same_order = skew_join(items, orders, "order_id", "inner", right_repeats=True)
-    return same_order.where(F.col("order_created_at").between(sold_at - reach, sold_at))
+def _items(arrivals: DataFrame) -> DataFrame:
+    return arrivals.dropna(subset="item_created_at").select(*_ITEM)

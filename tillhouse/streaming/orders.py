@@ -30,39 +30,26 @@ def stream_customer_recency(
 ) -> DataFrame:
     """Keep ``customer_recency`` at each customer's distinct orders and first and last order.
 
-    The stream's state has one small entry per order, not one growing set per customer, and says
-    whether a batch sees an order for the first time. Recency ages without any new order, so the
-    returned segments are judged on ``as_of`` and not stored.
+    A repeated order counts once, however far apart its rows arrive. Recency ages without any new
+    order, so the returned segments are judged on ``as_of`` and not stored.
     """
     warehouse = Warehouse(spark, output)
     customers = warehouse.keyed_table("customer_recency", "user_id")
-    first, last = "primeira_compra_at", "ultima_compra_at"
-
-    def per_customer(rows: DataFrame) -> DataFrame:
-        totals = F.sum("total_pedidos").alias("total_pedidos"), F.min(first).alias(first), F.max(last).alias(last)
-        return rows.groupBy("user_id").agg(*totals)
 
     def store(orders: DataFrame, batch_id: int) -> None:
         # Computing a batch is what saves the stream's state, so even a replayed one is computed.
-        totals = materialize(per_customer(orders))
+        totals = materialize(_per_customer(orders))
         if customers.stored.has_batch(batch_id):
             return
         if customers.exists():
-            totals = per_customer(customers.read(totals).unionByName(totals))
+            totals = _per_customer(customers.read(totals).unionByName(totals))
         customers.put(totals, batch_id)
 
-    arriving = clean_orders(read_stream(spark, source, ORDERS, pace.files_per_batch))
-    # Within a stream, the current time is that of the batch, and a replay keeps it.
-    seen = arriving.withColumn("seen", F.current_timestamp())
-    orders = seen.groupBy("user_id", "order_id").agg(
-        (F.min("seen") == F.max("seen")).cast("long").alias("total_pedidos"),
-        F.min("created_at").alias(first),
-        F.max("created_at").alias(last),
-    )
+    orders = _first_sightings(clean_orders(read_stream(spark, source, ORDERS, pace.files_per_batch)))
     run_stream(orders, warehouse, "customer_recency", store, pace)
     return customers.read().withColumns(
         {
-            "segmento_recencia": recency_segment(days_between(last, as_of), rules),
+            "segmento_recencia": recency_segment(days_between("ultima_compra_at", as_of), rules),
             "segmento_frequencia": frequency_segment(F.col("total_pedidos"), rules),
         }
     )
@@ -100,38 +87,70 @@ def stream_feed_quality(
 ) -> DataFrame:
     """Keep ``feed_quality`` at the redeliveries, gaps and statuses of each hour of the order feed.
 
-    Messages are noted in a stored log, and the hours that a batch touches are recounted from it.
-    A copy is therefore recognised however late it comes, while old hours rest in files.
+    A message counts in the hour of its change, and apart from ``received`` only once. Messages are
+    noted in a stored log from which the hours that a batch spans are recounted, so a copy is
+    recognised however late it comes, while old hours rest in files.
     """
     warehouse = Warehouse(spark, output)
     log, hours = warehouse.table("feed_quality_messages"), warehouse.keyed_table("feed_quality", "hour_start")
-    findings = {
-        "no_user": F.isnull("user_id"),
-        "no_date": F.isnull("created_at"),
-        "cancelled": has_status(CANCELLED),
-        "returned": has_status(RETURNED),
-        "unknown_status": ~has_status(*STATUSES),
-    }
 
-    def store(messages: DataFrame, batch_id: int) -> None:
-        log.append(messages, batch_id)
-        received, updates = F.sum("count"), F.count("*")
-        recounted = (
-            log.read()
-            .where(F.col("hour_start").between(*time_span(messages, "hour_start")))
-            .groupBy(*messages.columns)
-            .count()
-            .groupBy("hour_start")
-            .agg(
-                received.alias("received"),
-                updates.alias("updates"),
-                (received - updates).alias("redelivered"),
-                *[F.count_if(name).alias(name) for name in findings],
-            )
-        )
-        hours.put(recounted, batch_id)
+    def store(notes: DataFrame, batch_id: int) -> None:
+        log.append(notes, batch_id)
+        spanned = log.read().where(F.col("hour_start").between(*time_span(notes, "hour_start")))
+        hours.put(_per_hour(spanned), batch_id)
 
-    feed = read_stream(spark, source, ORDER_UPDATES, pace.files_per_batch)
-    noted = feed.withColumns(findings).select("update_id", hour_of("updated_at").alias("hour_start"), *findings)
-    run_stream(noted, warehouse, "feed_quality", store, pace)
+    notes = _message_notes(read_stream(spark, source, ORDER_UPDATES, pace.files_per_batch))
+    run_stream(notes, warehouse, "feed_quality", store, pace)
     return hours.read()
+
+
+def _first_sightings(orders: DataFrame) -> DataFrame:
+    """The orders of each batch, with ``total_pedidos`` 1 for those that no earlier batch had.
+
+    The stream's state is one small entry per order, not a growing set per customer. Unlike
+    ``dropDuplicates``, an aggregate merges copies before the shuffle and keeps their times.
+    """
+    # Within a stream, the current time is that of the batch, and a replay keeps it.
+    return (
+        orders.withColumn("seen", F.current_timestamp())
+        .groupBy("user_id", "order_id")
+        .agg(
+            (F.min("seen") == F.max("seen")).cast("long").alias("total_pedidos"),
+            F.min("created_at").alias("primeira_compra_at"),
+            F.max("created_at").alias("ultima_compra_at"),
+        )
+    )
+
+
+def _per_customer(rows: DataFrame) -> DataFrame:
+    merges = {"total_pedidos": F.sum, "primeira_compra_at": F.min, "ultima_compra_at": F.max}
+    return rows.groupBy("user_id").agg(*[merge(name).alias(name) for name, merge in merges.items()])
+
+
+def _message_notes(messages: DataFrame) -> DataFrame:
+    """Each order message's id and hour, and a flag for each thing that is counted."""
+    return messages.select(
+        "update_id",
+        hour_of("updated_at").alias("hour_start"),
+        F.isnull("user_id").alias("no_user"),
+        F.isnull("created_at").alias("no_date"),
+        has_status(CANCELLED).alias("cancelled"),
+        has_status(RETURNED).alias("returned"),
+        (~has_status(*STATUSES)).alias("unknown_status"),
+    )
+
+
+def _per_hour(notes: DataFrame) -> DataFrame:
+    flags = notes.drop("update_id", "hour_start").columns
+    received, updates = F.sum("count"), F.count("*")
+    return (
+        notes.groupBy(*notes.columns)
+        .count()
+        .groupBy("hour_start")
+        .agg(
+            received.alias("received"),
+            updates.alias("updates"),
+            (received - updates).alias("redelivered"),
+            *[F.count_if(flag).alias(flag) for flag in flags],
+        )
+    )

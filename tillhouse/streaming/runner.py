@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.scratch import scratch_scope
+from tillhouse.sources.files import Files
 from tillhouse.sources.warehouse import Warehouse
 
 # State that grows with the data belongs on the executors' disks, not in their heaps.
@@ -35,9 +36,13 @@ CATCH_UP = Pace()
 
 
 def run_stream(
-    rows: DataFrame, warehouse: Warehouse, name: str, store: Callable[[DataFrame, int], None], pace: Pace
+    rows: DataFrame, warehouse: Warehouse, table: str, store: Callable[[DataFrame, int], None], pace: Pace
 ) -> None:
-    """Hand each batch of new or changed rows to ``store``, with its id, until the stream ends."""
+    """Keep ``table`` current by handing each batch of new or changed rows to ``store``, with its id."""
+    progress = warehouse.progress_folder(table)
+    if warehouse.table(table).exists() and not Files(warehouse.spark, progress).exists(progress):
+        # Batch ids would start again, and new batches would be skipped as replays of old ones.
+        raise FileNotFoundError(f"{table} exists but its stream's progress is gone from {progress}; use a new output")
 
     def store_and_tidy(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(warehouse.spark):
@@ -46,7 +51,7 @@ def run_stream(
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     writer = rows.writeStream.outputMode("update").foreachBatch(store_and_tidy).trigger(**trigger)
     with _unless_set(rows.sparkSession, _STATE_SETTINGS):
-        query = writer.start(checkpointLocation=warehouse.progress_folder(name))
+        query = writer.start(checkpointLocation=progress)
     try:
         query.awaitTermination()
     finally:
