@@ -47,6 +47,12 @@ def messy_shop(tmp_path_factory):
     return write_shop(tmp_path_factory.mktemp("messy"), **messy_tables())
 
 
+@pytest.fixture(scope="session")
+def sparse_shop(tmp_path_factory):
+    """So few rows and so many nulls that whole groups lack a value."""
+    return write_shop(tmp_path_factory.mktemp("sparse"), **messy_tables(seed=3, size=12, null_share=0.35))
+
+
 @pytest.fixture(scope="session")
 def empty_shop(tmp_path_factory):
     return write_shop(tmp_path_factory.mktemp("empty"))

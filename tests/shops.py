@@ -2,6 +2,7 @@
 
 import random
 import uuid
+from dataclasses import dataclass
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -37,13 +38,13 @@ def write_shop(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
-def messy_tables(seed: int = 0, size: int = 1500) -> dict[str, list[dict]]:
+def messy_tables(seed: int = 0, size: int = 1500, null_share: float = 0.08) -> dict[str, list[dict]]:
     """A shop with every kind of dirt in concentrated form.
 
     Any column that may be null often is, keys repeat and conflict, times sit on the edges of days
     and segments, and one user, two orders and one email each hold a third of some table.
     """
-    shop = _MessyShop(random.Random(seed), size)
+    shop = _MessyShop(random.Random(seed), size, null_share)
     return {
         "shop_users": shop.with_copies([shop.user() for _ in range(size)]),
         "shop_orders": shop.with_copies([shop.order() for _ in range(2 * size)]),
@@ -59,17 +60,22 @@ def messy_tables(seed: int = 0, size: int = 1500) -> dict[str, list[dict]]:
     }
 
 
+@dataclass
 class _MessyShop:
-    def __init__(self, chance: random.Random, size: int):
-        self.chance = chance
-        self.size = size
+    chance: random.Random
+    size: int
+    null_share: float
 
     def one_of(self, *values):
         """One of ``values``, or now and then null."""
-        return None if self.chance.random() < 0.08 else self.chance.choice(values)
+        return None if self.chance.random() < self.null_share else self.chance.choice(values)
 
     def key(self, count: int, hot: int | None = None) -> int:
-        return hot if hot is not None and self.chance.random() < 1 / 3 else self.chance.randrange(-3, count)
+        """One of about ``count`` keys, the smallest and largest possible among them."""
+        if hot is not None and self.chance.random() < 1 / 3:
+            return hot
+        key = self.chance.randrange(-3, count)
+        return {-3: -(2**63), -2: 2**63 - 1}.get(key, key)
 
     def moment(self) -> datetime | None:
         edge = self.chance.choice([-40, -1, 0, 1, 3, 4, 7, 8, 30, 31, 90, 91, 92, 181, 182, 365, 366, 1100])
@@ -94,7 +100,7 @@ class _MessyShop:
             "last_name": self.one_of("Lima", "lima", "Limas", "Mali", "Li ma", "L", "Vale" * 20, "Vale" * 19 + "ale"),
             "age": self.one_of(-1, 0, 17, 18, 25, 26, 35, 36, 45, 46, 60, 61, 120, 121),
             "gender": self.one_of("F", "M", " f", ""),
-            "country": self.one_of("Valdoria", " valdoria ", "VD", "vd\t", " VD", "São Verim", "Лорвания", " "),
+            "country": self.one_of("Valdoria", " valdoria ", "VD", "vd\t", "\u00a0VD", "São Verim", "Лорвания", " "),
             "state": self.one_of("North", " north", "Sül"),
             "city": self.one_of("Olunor", "olunor", "Talemar"),
             "postal_code": self.one_of("01001", " 01001", " ", *[f"{self.key(self.size // 10):05d}"] * 5),

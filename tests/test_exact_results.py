@@ -1,4 +1,4 @@
-"""Every job whose result SQL can state returns exactly that, on realistic, messy and empty tables."""
+"""Every job whose result SQL can state returns exactly that, on realistic, messy, sparse and empty tables."""
 
 from concurrent.futures import ThreadPoolExecutor
 
@@ -8,7 +8,12 @@ from tests.results import assert_matches_sql
 from tillhouse.jobs import JOBS, equivalent_sql
 
 EXACT_JOBS = [name for name, job in JOBS.items() if equivalent_sql(job)]
-SESSION_FOR_SHOP = {"sample_shop": "spark", "messy_shop": "shuffling_spark", "empty_shop": "spark"}
+SESSION_FOR_SHOP = {
+    "sample_shop": "spark",
+    "messy_shop": "shuffling_spark",
+    "sparse_shop": "spark",
+    "empty_shop": "spark",
+}
 
 
 @pytest.fixture(scope="module")

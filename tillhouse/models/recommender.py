@@ -55,6 +55,8 @@ class Recommender:
     @classmethod
     def fit(cls, purchases: DataFrame, length: int, audiences: int = AUDIENCES) -> Self:
         """Learn the tastes and match every customer with one."""
+        if not 1 <= audiences < 64:
+            raise ValueError(f"There must be 1 to 63 audiences, not {audiences}")
         tastes = _tastes(purchases, audiences)
         members = materialize(_match(purchases, tastes, audiences))
         most_owned = dict(members.groupBy("audience").agg(F.max("owned")).collect())
@@ -122,9 +124,11 @@ def _purchases_by_audience(purchases: DataFrame, audiences: int) -> DataFrame:
     most_bought = purchases.groupBy("product_id").count().orderBy(F.desc("count"), "product_id")
     product, best_sellers = F.col("product_id"), [row.product_id for row in most_bought.take(audiences)]
     audience = F.when(product.isin(best_sellers), F.array_position(F.lit(best_sellers).cast("array<long>"), product))
+    # One bit per audience keeps the aggregate a fixed size; the whole shop's is always set.
+    member_bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), or_zero(audience))).bitwiseOR(1)
     customers = purchases.groupBy("user_id").agg(
         (F.ceil(F.least(F.lit(1.0), MAX_INFLUENCE / F.count("*")) / _GRAIN) * _GRAIN).alias("influence"),
-        F.array_append(F.collect_list(audience.cast("int")), WHOLE_SHOP).alias("audiences"),
+        F.filter(F.sequence(F.lit(0), F.lit(audiences)), lambda n: F.bit_get(member_bits, n) == 1).alias("audiences"),
     )
     return (
         skew_join(purchases, customers, "user_id", "inner")

@@ -51,17 +51,19 @@ def similar_names(users: DataFrame) -> DataFrame:
     Each distinct name is compared once, and only matches are expanded to the accounts that bear it.
     """
     first, last, postal_code = (non_empty(F.trim(column)) for column in ("first_name", "last_name", "postal_code"))
-    name = F.lower(F.concat(first, F.lit(" "), last))
-    bearers = materialize(users.select(postal_code.alias("block"), name.alias("text"), "id").dropna().distinct())
-    shared_names = bearers.groupBy("block", "text").count().where(F.col("count") > 1)
-    namesakes = shared_names.select("block", "text", F.col("text").alias("other"), F.lit(0).alias("distance"))
-    matches = materialize(near_texts(bearers).unionByName(namesakes))
+    name, key = F.lower(F.concat(first, F.lit(" "), last)), ["block", "text"]
+    named = users.select(postal_code.alias("block"), name.alias("text"), "id").dropna()
+    names = materialize(named.groupBy(*key).agg((F.min("id") < F.max("id")).alias("shared")))
+    namesakes = names.where("shared").select(*key, F.col("text").alias("other"), F.lit(0).alias("distance"))
+    matches = materialize(near_texts(names).unionByName(namesakes))
 
-    halves = skew_join(bearers, matches, ["block", "text"], "inner").select("block", "other", "id", "distance")
-    others = bearers.toDF("block", "other", "other_id")
-    pairs = skew_join(halves, others, ["block", "other"], "inner", right_repeats=True)
+    matched = matches.select("block", F.explode(F.array("text", "other")).alias("text"))
+    bearers = materialize(skew_join(named, matched, key, "left_semi").distinct())
+    halves = skew_join(bearers, matches, key, "inner").select("block", "other", "id", "distance")
+    others = bearers.withColumnsRenamed({"text": "other", "id": "other_id"})
     return (
-        pairs.where(F.col("id") != F.col("other_id"))
+        skew_join(halves, others, ["block", "other"], "inner", right_repeats=True)
+        .where(F.col("id") != F.col("other_id"))
         .groupBy(F.least("id", "other_id").alias("user_id_a"), F.greatest("id", "other_id").alias("user_id_b"))
         .agg(F.min("distance").cast("long").alias("distance"))
     )

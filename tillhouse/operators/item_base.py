@@ -27,11 +27,13 @@ _ITEM_VALUES = ("item_status", "sale_price", "receita_liquida", "foi_devolvido")
 def join_item_base(silver: Shop) -> DataFrame:
     """Every silver item with each row of its order and of its own user; unmatched items stay."""
     items = silver.items.withColumnRenamed("status", "item_status").select(*_ITEM_KEYS, *_ITEM_VALUES)
-    orders = silver.orders.select("order_id", *_FROM_ORDER)
-    users = silver.users.withColumnRenamed("created_at", "user_created_at").select("user_id", *_FROM_USER)
+    users = silver.users.withColumnRenamed("created_at", "user_created_at")
+    # A struct passes through sorts and joins as one block of bytes instead of field by field.
+    orders = silver.orders.select("order_id", F.struct(*_FROM_ORDER).alias("order"))
+    users = users.select("user_id", F.struct(*_FROM_USER).alias("user"))
     with_orders = skew_join(items, orders, "order_id", right_repeats=True)
     lines = skew_join(with_orders, users, "user_id", right_repeats=True, left_keys=items)
-    return lines.select(*_ITEM_KEYS, *_FROM_USER, *_FROM_ORDER, *_ITEM_VALUES)
+    return lines.select(*_ITEM_KEYS, "user.*", "order.*", *_ITEM_VALUES)
 
 
 def control_totals(silver: Shop) -> DataFrame:

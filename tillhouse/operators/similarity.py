@@ -16,7 +16,7 @@ from tillhouse.operators.joins import skew_join
 from tillhouse.scratch import materialize
 
 MAX_EDITS = 2
-# Blocks with more rows than this use deletions for their texts up to this length.
+# Blocks with more texts than this use deletions for their texts up to this length.
 CROWDED_BLOCK = 10_000
 SHORT_TEXT = 40
 
@@ -26,14 +26,14 @@ _PIECES = MAX_EDITS + 1
 def near_texts(rows: DataFrame, crowded_block: int = CROWDED_BLOCK) -> DataFrame:
     """Each pair of different, near texts in a ``block`` once, as ``text``, ``other`` and ``distance``.
 
-    ``rows`` has a ``block`` and a ``text``. It is read several times, so it should be stored.
+    ``rows`` has each ``block`` and ``text`` once. It is read several times, so it should be stored.
     """
     crowded = materialize(rows.groupBy("block").count().where(F.col("count") > crowded_block))
-    texts, size = rows.select("block", "text").distinct(), F.length("text")
+    texts, size = rows.select("block", "text"), F.length("text")
     if crowded.isEmpty():
         as_shorter, as_longer = (_pieces(texts, places, F.lit(-1)) for places in (_own_places(), _shifted_places()))
     else:
-        texts = materialize(skew_join(texts, crowded, "block", left_keys=rows))
+        texts = materialize(skew_join(texts, crowded, "block"))
         # The shorter text of a pair decides which kind of signature finds it.
         short = F.when(F.isnotnull("count"), SHORT_TEXT).otherwise(-1)
         as_shorter = _deletions(texts.where(size <= short)).union(_pieces(texts, _own_places(), short))

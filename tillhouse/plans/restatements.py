@@ -67,6 +67,8 @@ class MonthlyRevenue:
 
     CURRENT = ("item_count", "gross", "net")
     FIRST_REPORTED = ("old_item_count", "old_gross", "old_net")
+    # A single task would create the files of all months one after the other.
+    WRITERS = 8
 
     def __init__(self, warehouse: Warehouse, items: DataFrame):
         self.months = warehouse.table("monthly_revenue_restated", partition_by=F.col("month"))
@@ -95,9 +97,7 @@ class MonthlyRevenue:
         self.items.merged.merge(changes, batch.last_id)
 
     def _store(self, months: DataFrame, replacing: list[date | None] | None = None) -> None:
-        # One task would create the files of all months one after the other.
-        writers = months.sparkSession.sparkContext.defaultParallelism
-        self.months.replace(months.repartition(writers, "month"), replacing)
+        self.months.replace(months.repartition(self.WRITERS, "month"), replacing)
 
     def _totals(self, sales: DataFrame) -> DataFrame:
         totals = sales.groupBy("month").agg(F.count("*"), round_money(gross_revenue()), round_money(net_revenue()))

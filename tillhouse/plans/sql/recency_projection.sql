@@ -18,6 +18,8 @@ with recursive visits as (
     select segment, ifnull(target, segment) as target, count() / sum(count()) over (partition by segment) as rate
     from segments left join moves using (segment)
     group by 1, 2
+    union all
+    select segment, segment, 0 from segments
 ), projection(months_ahead, segment, expected_customers) as (
     select 0::bigint, segment, (count() filter (as_of = date '2025-07-01'))::double
     from segments left join states using (segment)
