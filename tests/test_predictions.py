@@ -17,6 +17,52 @@ from tillhouse.sources.raw import read_table
 
 KEPT_PRICE = "if(status in ('Returned', 'Cancelled'), 0, ifnull(sale_price, 0))"
 COUNTRY = "(select min(upper(trim(country, ' '))) from shop_users u where u.id = user_id)"
+SETTLED_ITEMS = """
+    select id, product_id, status = 'Returned'
+    from shop_order_items where id is not null and status in ('Complete', 'Returned') and created_at {} '2025-01-01'
+"""
+SHIPPED_ORDERS = f"""
+    select order_id, {COUNTRY}, shipped_at::date - created_at::date > 3
+    from (select order_id, min(columns(['user_id', 'created_at', 'shipped_at'])) from shop_orders group by all)
+    where shipped_at is not null and created_at {{}} '2025-01-01'
+"""
+
+# What each job returns beside its prediction, which is its last column.
+FACTS = {
+    predictions.churn_prediction: """
+        select user_id, date '2025-04-02' - (max(created_at) filter (created_at < '2025-04-02'))::date as silence,
+               count() filter (created_at >= '2025-04-02' and created_at < '2025-07-01') = 0
+        from shop_orders where user_id is not null group by user_id having silence is not null
+    """,
+    predictions.customer_value_forecast: f"""
+        select user_id,
+               fsum(if(created_at >= '2024-07-01' and created_at < '2025-01-01', {KEPT_PRICE}, 0)),
+               fsum(if(created_at >= '2025-01-01' and created_at < '2025-07-01', {KEPT_PRICE}, 0))
+        from shop_order_items where user_id is not null group by user_id having min(created_at) < '2025-01-01'
+    """,
+    predictions.customer_clusters: f"""
+        select user_id, date '2025-07-01' - max(created_at)::date, count(distinct order_id), fsum({KEPT_PRICE})
+        from shop_order_items
+        where user_id is not null and order_id is not null and created_at < '2025-07-01' group by user_id
+    """,
+    predictions.revenue_forecast: f"""
+        select country, target, fsum(if(month = target, price, 0)), fsum(if(month = target - interval 1 year, price, 0))
+        from (
+            select {COUNTRY} as country, date_trunc('month', created_at) as month, ifnull(sale_price, 0) as price,
+                   make_date(2025, unnest(range(1, 7)), 1) as target
+            from shop_order_items where order_id is not null
+        )
+        group by all having min(month) < '2025-01-01'
+    """,
+    predictions.return_risk: SETTLED_ITEMS.format(">="),
+    predictions.late_shipment_risk: SHIPPED_ORDERS.format(">="),
+}
+
+
+def run_and_check_facts(job, spark, source, warehouse):
+    result = job(spark, source, warehouse.location)
+    assert_rows(result.select(result.columns[:-1]), sql_rows(source, FACTS[job]))
+    return result
 
 
 def table_of(rows):
@@ -38,15 +84,14 @@ def assert_areas(warehouse, job, outcomes, model, baseline, slack):
     assert reported(warehouse, job, "area_under_roc") == pytest.approx(areas, abs=0.002)
 
 
+@pytest.mark.parametrize("job", FACTS)
+def test_every_row_of_a_messy_shop_gets_a_prediction(spark, messy_shop, warehouse, job):
+    assert all(row[-1] >= 0 for row in run_and_check_facts(job, spark, messy_shop, warehouse).collect())
+
+
 def test_churn_is_ranked_and_calibrated(spark, sample_shop, warehouse):
     job = predictions.churn_prediction
-    scored = job(spark, sample_shop, warehouse.location)
-    facts = """
-        select user_id, date '2025-04-02' - (max(created_at) filter (created_at < '2025-04-02'))::date as silence,
-               count() filter (created_at >= '2025-04-02' and created_at < '2025-07-01') = 0
-        from shop_orders where user_id is not null group by user_id having silence is not null
-    """
-    assert_rows(scored.drop("churn_probability"), sql_rows(sample_shop, facts))
+    scored = run_and_check_facts(job, spark, sample_shop, warehouse)
     rows = table_of(scored)
     assert_areas(warehouse, job, rows.churned, rows.churn_probability, rows.days_inactive, slack=0.01)
     assert rows.churn_probability.mean() == pytest.approx(rows.churned.mean(), abs=0.05)
@@ -57,14 +102,7 @@ def test_churn_is_ranked_and_calibrated(spark, sample_shop, warehouse):
 
 def test_customer_value_is_closer_than_the_previous_half_year(spark, sample_shop, warehouse):
     job = predictions.customer_value_forecast
-    scored = job(spark, sample_shop, warehouse.location)
-    facts = f"""
-        select user_id,
-               fsum(if(created_at >= '2024-07-01' and created_at < '2025-01-01', {KEPT_PRICE}, 0)),
-               fsum(if(created_at >= '2025-01-01' and created_at < '2025-07-01', {KEPT_PRICE}, 0))
-        from shop_order_items where user_id is not null group by user_id having min(created_at) < '2025-01-01'
-    """
-    assert_rows(scored.drop("predicted_net"), sql_rows(sample_shop, facts))
+    scored = run_and_check_facts(job, spark, sample_shop, warehouse)
     rows = table_of(scored)
     assert_areas(warehouse, job, rows.actual_net > 0, rows.predicted_net, rows.previous_net, slack=0)
     assert (rows.predicted_net - rows.actual_net).abs().mean() < (rows.previous_net - rows.actual_net).abs().mean()
@@ -75,14 +113,9 @@ def test_customer_value_is_closer_than_the_previous_half_year(spark, sample_shop
 
 def test_returns_are_ranked_and_calibrated(spark, sample_shop, warehouse):
     job = predictions.return_risk
-    scored = job(spark, sample_shop, warehouse.location)
-    settled = """
-        from shop_order_items where id is not null and status in ('Complete', 'Returned') and created_at {} '2025-01-01'
-    """
-    later = sql_rows(sample_shop, f"select id, product_id, status = 'Returned' {settled.format('>=')}")
-    assert_rows(scored.drop("return_probability"), later)
-    known = sql_rows(sample_shop, f"select product_id, status = 'Returned' {settled.format('<')}")
-    known, rows = pd.DataFrame(known, columns=["product_id", "returned"]), table_of(scored)
+    scored = run_and_check_facts(job, spark, sample_shop, warehouse)
+    known = sql_rows(sample_shop, SETTLED_ITEMS.format("<"))
+    known, rows = pd.DataFrame(known, columns=["item_id", "product_id", "returned"]), table_of(scored)
     baseline = rows.product_id.map(known.groupby("product_id").returned.mean()).fillna(known.returned.mean())
     assert_areas(warehouse, job, rows.returned, rows.return_probability, baseline, slack=0.02)
     assert rows.return_probability.mean() == pytest.approx(rows.returned.mean(), abs=0.05)
@@ -94,27 +127,15 @@ def test_returns_are_ranked_and_calibrated(spark, sample_shop, warehouse):
 
 def test_late_shipments_are_ranked(spark, sample_shop, warehouse):
     job = predictions.late_shipment_risk
-    scored = job(spark, sample_shop, warehouse.location)
-    orders = f"""
-        select order_id, {COUNTRY}, shipped_at::date - created_at::date > 3
-        from (select order_id, min(columns(['user_id', 'created_at', 'shipped_at'])) from shop_orders group by all)
-        where shipped_at is not null and created_at {{}} '2025-01-01'
-    """
-    assert_rows(scored.drop("late_probability"), sql_rows(sample_shop, orders.format(">=")))
-    known = pd.DataFrame(sql_rows(sample_shop, orders.format("<")), columns=["order_id", "country", "late"])
+    scored = run_and_check_facts(job, spark, sample_shop, warehouse)
+    known = pd.DataFrame(sql_rows(sample_shop, SHIPPED_ORDERS.format("<")), columns=["order_id", "country", "late"])
     rows = table_of(scored)
     baseline = rows.country.map(known.groupby("country").late.mean()).fillna(known.late.mean())
     assert_areas(warehouse, job, rows.late, rows.late_probability, baseline, slack=0.02)
 
 
 def test_clusters_are_tight_settled_and_repeatable(spark, sample_shop, warehouse):
-    grouped = predictions.customer_clusters(spark, sample_shop, warehouse.location)
-    facts = f"""
-        select user_id, date '2025-07-01' - max(created_at)::date, count(distinct order_id), fsum({KEPT_PRICE})
-        from shop_order_items
-        where user_id is not null and order_id is not null and created_at < '2025-07-01' group by user_id
-    """
-    assert_rows(grouped.drop("cluster_id"), sql_rows(sample_shop, facts))
+    grouped = run_and_check_facts(predictions.customer_clusters, spark, sample_shop, warehouse)
     rows = table_of(grouped)
     logs = np.log1p(rows[list(clusters.MEASURES)].clip(lower=0))
     points = (logs - logs.mean()) / logs.std(ddof=0)
@@ -130,17 +151,7 @@ def test_clusters_are_tight_settled_and_repeatable(spark, sample_shop, warehouse
 
 def test_the_revenue_forecast_is_closer_than_last_year(spark, sample_shop, warehouse):
     job = predictions.revenue_forecast
-    forecasts = job(spark, sample_shop, warehouse.location)
-    facts = f"""
-        select country, target, fsum(if(month = target, price, 0)), fsum(if(month = target - interval 1 year, price, 0))
-        from (
-            select {COUNTRY} as country, date_trunc('month', created_at) as month, ifnull(sale_price, 0) as price,
-                   make_date(2025, unnest(range(1, 7)), 1) as target
-            from shop_order_items where order_id is not null
-        )
-        group by all having min(month) < '2025-01-01'
-    """
-    assert_rows(forecasts.drop("forecast"), sql_rows(sample_shop, facts))
+    forecasts = run_and_check_facts(job, spark, sample_shop, warehouse)
     shop = table_of(forecasts).groupby("month").sum(numeric_only=True)
     errors = {"model": sum(abs(shop.forecast - shop.actual)), "baseline": sum(abs(shop.last_year - shop.actual))}
     assert errors["model"] < errors["baseline"]

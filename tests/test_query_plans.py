@@ -5,12 +5,13 @@ import re
 import pytest
 
 from tillhouse.jobs import JOBS
+from tillhouse.sources.raw import read_table
 
 
 @pytest.fixture
 def plan_of(shuffling_spark, sample_shop, capsys):
-    def explain(name):
-        JOBS[name](shuffling_spark, sample_shop).explain("formatted")
+    def explain(name, source=sample_shop):
+        JOBS[name](shuffling_spark, source).explain("formatted")
         return capsys.readouterr().out
 
     return explain
@@ -43,12 +44,23 @@ def test_the_reporting_date_reaches_the_scan(plan_of):
     assert re.search(r"PushedFilters: .*LessThan\(created_at,2025-07-01", plan_of("rolling_active_customers"))
 
 
+def test_required_columns_are_checked_by_the_scan(plan_of):
+    assert re.search(r"PushedFilters: .*IsNotNull\(shipped_at\)", plan_of("sla_by_country"))
+
+
 def test_customer_metrics_shuffle_each_table_once_and_the_customers_once(plan_of):
     plan = steps(plan_of("customer_metrics"))
     assert plan.count("Exchange") == 3
     assert "Expand" not in plan
 
 
+def test_tables_bucketed_by_order_are_joined_without_a_shuffle(spark, sample_shop, plan_of):
+    spark.sql("CREATE DATABASE bucketed")
+    for table in ("shop_orders", "shop_order_items"):
+        read_table(spark, sample_shop, table).write.bucketBy(8, "order_id").saveAsTable(f"bucketed.{table}")
+    assert steps(plan_of("customer_metrics", "catalog:bucketed")).count("Exchange") == 1
+
+
 def test_the_best_customers_are_picked_before_a_country_meets_in_one_task(plan_of):
     assert re.search(r"row_number\(\), 10, Partial", plan_of("top_customers_by_country"))
 

@@ -3,6 +3,7 @@
 import argparse
 import dataclasses
 import inspect
+import logging
 import types
 import typing
 from collections.abc import Sequence
@@ -16,12 +17,14 @@ from tillhouse.session import build_session
 from tillhouse.sources.raw import SchemaError
 from tillhouse.sources.warehouse import ValidationError, Warehouse
 
-_SHOWN_ROWS = 30
+_SHOWN_ROWS, _SHOWN_WIDTH = 30, 40
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command. Missing or unfit input ends it with a one-line message."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tillhouse").setLevel(logging.INFO)
     spark = spark or build_session(settings=dict(setting.split("=", 1) for setting in options.conf))
     try:
         with scratch_scope(spark):
@@ -100,7 +103,7 @@ def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
     result = job(spark, options.source, **arguments)
     if options.output and not _stores_tables(job):
         result = Warehouse(spark, options.output).replace(options.command, result)
-    result.show(_SHOWN_ROWS)
+    result.show(_SHOWN_ROWS, _SHOWN_WIDTH)
 
 
 def _list_tables(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -110,7 +113,7 @@ def _list_tables(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _show(spark: SparkSession, options: argparse.Namespace) -> None:
     """Print the first rows of a stored table."""
-    Warehouse(spark, options.warehouse).read(options.table).show(_SHOWN_ROWS)
+    Warehouse(spark, options.warehouse).read(options.table).show(_SHOWN_ROWS, _SHOWN_WIDTH)
 
 
 def _folders(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import day_of, days_between, months_between, shift_months
+from tillhouse.functions.nulls import present
 from tillhouse.functions.numbers import or_zero, sum_where
 from tillhouse.functions.revenue import net_revenue
 from tillhouse.models.logistic import Logistic
@@ -22,7 +23,7 @@ _QUARTER, _YEAR = 90, 365
 
 
 def _purchase_days(rows: DataFrame, *measures: Column) -> DataFrame:
-    dated = rows.dropna(subset=["user_id", "created_at"])
+    dated = rows.where(present("user_id", "created_at"))
     return dated.groupBy("user_id", day_of("created_at").alias("day")).agg(F.count("*"), *measures)
 
 

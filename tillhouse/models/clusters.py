@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import days_between, is_before
+from tillhouse.functions.nulls import present
 from tillhouse.functions.numbers import or_zero
 from tillhouse.functions.revenue import net_revenue
 from tillhouse.models.stored import StoredModel
@@ -34,7 +35,7 @@ _DECIMALS = 8
 def customer_measures(items: DataFrame, as_of: date) -> DataFrame:
     """Each buyer's days of inactivity, distinct orders and net revenue before ``as_of``."""
     return (
-        items.dropna(subset=["user_id", "order_id"])
+        items.where(present("user_id", "order_id"))
         .where(is_before("created_at", as_of))
         .groupBy("user_id")
         .agg(days_between(F.max("created_at"), as_of), F.count_distinct("order_id"), net_revenue())

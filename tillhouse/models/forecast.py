@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.frames import stack
 from tillhouse.functions.dates import month_of, months_between
+from tillhouse.functions.nulls import present
 from tillhouse.functions.numbers import or_zero, ratio, sum_where, sums
 
 # The trend is fitted to this many months before the cutoff.
@@ -52,7 +53,7 @@ def forecast_revenue(months: DataFrame, cutoff: date, horizon: int) -> DataFrame
         stack(forecasts, actual, last_year)
         .groupBy("country", "month")
         .agg(*sums("actual", "last_year", "forecast"))
-        .dropna(subset="forecast")
+        .where(present("forecast"))
         .fillna(0, ["actual", "last_year"])
     )
 

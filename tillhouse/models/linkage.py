@@ -15,10 +15,11 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.nulls import present
 from tillhouse.functions.numbers import or_zero
 from tillhouse.functions.text import match_key
 from tillhouse.models.stored import StoredModel
-from tillhouse.operators.cleaning import deduplicate_users, lacks_any
+from tillhouse.operators.cleaning import deduplicate_users
 from tillhouse.operators.identity import link_to_first
 from tillhouse.operators.joins import skew_join
 from tillhouse.operators.similarity import MAX_EDITS, near_texts
@@ -67,11 +68,11 @@ def candidate_pairs(profiles: DataFrame) -> DataFrame:
     Accounts that share a key are each paired with the first of them, not with one another.
     """
     details = profiles.select("user_id", "profile.*")
-    keys = [F.when(~lacks_any(*key), F.xxhash64(F.lit(kind), *key)) for kind, key in enumerate(CANDIDATE_KEYS)]
+    keys = [F.when(present(*key), F.xxhash64(F.lit(kind), *key)) for kind, key in enumerate(CANDIDATE_KEYS)]
     sharing = link_to_first(details.select("user_id", F.explode(F.array(*keys)).alias("key")))
 
     names = details.groupBy("postal_code", "name").agg(F.min("user_id")).toDF("block", "text", "user_id")
-    names = materialize(names.dropna())
+    names = materialize(names.where(present("block", "text")))
     mistyped = (
         near_texts(names)
         .join(names, ["block", "text"])

@@ -1,5 +1,6 @@
 """Logistic regression on named feature columns."""
 
+import logging
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -14,6 +15,8 @@ from tillhouse.functions.numbers import or_zero
 from tillhouse.models.stored import StoredModel
 from tillhouse.scratch import materialize
 
+_log = logging.getLogger(__name__)
+
 # Examples whose features all agree to within this step are fitted as one weighted example.
 FEATURE_STEP = 0.25
 # With fewer examples than this of either outcome, only the overall share is learned.
@@ -54,6 +57,7 @@ class Logistic(StoredModel):
         ).first()
         names = [name for name, informative in zip(features, varies, strict=True) if informative]
         if not names or min(positive, total - positive) < MIN_EXAMPLES_PER_OUTCOME:
+            _log.warning("%d examples, %d of them positive, teach nothing but the overall share", total, positive)
             return cls(math.log((positive + 1) / (total - positive + 1)), list(features), [0.0] * len(features))
         learner = GeneralizedLinearRegression(family="binomial", weightCol="weight", regParam=1 / total, tol=0.01)
         fitted = learner.fit(VectorAssembler(inputCols=names, outputCol="features").transform(cells))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.frames import stack
 from tillhouse.functions.dates import is_before
+from tillhouse.functions.nulls import present
 from tillhouse.functions.numbers import or_zero, percent
 from tillhouse.operators.joins import skew_join
 from tillhouse.scratch import materialize
@@ -36,7 +37,7 @@ _GRAIN = 2.0**-16
 
 def first_purchases(items: DataFrame, cutoff: date) -> DataFrame:
     """Each customer's distinct products, ``known`` if first bought before ``cutoff``."""
-    bought = items.dropna(subset=["user_id", "product_id", "created_at"])
+    bought = items.where(present("user_id", "product_id", "created_at"))
     return bought.groupBy("user_id", "product_id").agg(is_before(F.min("created_at"), cutoff).alias("known"))
 
 

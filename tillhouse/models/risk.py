@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import days_between
+from tillhouse.functions.nulls import present
 from tillhouse.functions.numbers import or_zero, ratio
 from tillhouse.functions.revenue import has_status
 from tillhouse.functions.segments import is_late
@@ -40,14 +41,14 @@ class Risk:
 
 def settled_items(items: DataFrame) -> DataFrame:
     """Dated items that were either kept or ``returned``, with what was known when they were sold."""
-    settled = items.dropna(subset=["id", "created_at"]).where(F.col("status").isin(COMPLETE, RETURNED))
+    settled = items.where(present("id", "created_at")).where(F.col("status").isin(COMPLETE, RETURNED))
     known = ["user_id", "product_id", "sale_price", "created_at"]
     return settled.select(F.col("id").alias("item_id"), *known, has_status(RETURNED).alias("returned"))
 
 
 def timed_orders(orders: DataFrame, users: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Shipped orders, whether they were ``late``, and what was known when they were placed."""
-    shipped = distinct_orders(orders).dropna(subset=["created_at", "shipped_at"])
+    shipped = distinct_orders(orders).where(present("created_at", "shipped_at"))
     late = is_late(days_between("created_at", "shipped_at"), rules).alias("late")
     placed = shipped.select("order_id", "user_id", "created_at", "num_of_item", late)
     return with_country(placed, users, left_keys=orders).drop("user_id")
@@ -91,7 +92,7 @@ class RiskModel:
     def fit_and_save(cls, examples: DataFrame, risk: Risk, warehouse: Warehouse, name: str) -> Self:
         """Learn from rows whose outcome is known. The records are large, so they go straight to tables."""
         tally = F.count("*").alias("cases"), F.count_if(risk.outcome).alias("events")
-        tables = {f"{name}_{key}": examples.dropna(subset=key).groupBy(key).agg(*tally) for key in risk.keys}
+        tables = {f"{name}_{key}": examples.where(present(key)).groupBy(key).agg(*tally) for key in risk.keys}
         stored, total = in_parallel(warehouse.spark, lambda: warehouse.replace_all(tables), examples.agg(*tally).first)
         records, share = dict(zip(risk.keys, stored, strict=True)), (total.events + 1) / (total.cases + 2)
 

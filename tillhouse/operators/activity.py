@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import day_of, days_between, is_before, month_of, months_between, shift_months
+from tillhouse.functions.nulls import present
 from tillhouse.functions.numbers import percent, ratio, sum_where
 from tillhouse.functions.segments import recency_segment
 from tillhouse.operators.ordering import Scan, per_key
@@ -19,7 +20,7 @@ from tillhouse.rules import DEFAULT_RULES, RECENCY_SEGMENTS, Rules
 
 def dated_orders(orders: DataFrame, before: date | None = None) -> DataFrame:
     """Order rows with a user and a time, optionally only those created before a date."""
-    dated = orders.dropna(subset=["user_id", "created_at"])
+    dated = orders.where(present("user_id", "created_at"))
     return dated if before is None else dated.where(is_before("created_at", before))
 
 

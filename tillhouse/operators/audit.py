@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.frames import stack
 from tillhouse.functions.dates import month_of
+from tillhouse.functions.nulls import lacks_any, present
 from tillhouse.functions.numbers import from_cents, in_cents, or_zero, round_money, sum_where
 from tillhouse.functions.revenue import gross_revenue, has_status
 from tillhouse.functions.text import lower_key, upper_key
-from tillhouse.operators.cleaning import REQUIRED_COLUMNS, clean_orders, lacks_any
+from tillhouse.operators.cleaning import REQUIRED_COLUMNS, clean_orders
 from tillhouse.operators.joins import skew_join
 from tillhouse.operators.profiling import (
     broken_keys,
@@ -134,7 +135,7 @@ def implausible_prices(items: DataFrame, factor: float) -> DataFrame:
     if factor <= 1:
         raise ValueError(f"factor must be above 1, not {factor}")
     cents, usual = F.col("cents"), F.col("usual")
-    priced = items.dropna(subset="sale_price").withColumnRenamed("id", "item_id")
+    priced = items.where(present("sale_price")).withColumnRenamed("id", "item_id")
     priced = priced.select("item_id", "order_id", "product_id", in_cents("sale_price").alias("cents"))
     usual_prices = materialize(
         priced.where(cents > 0)
@@ -150,7 +151,7 @@ def implausible_prices(items: DataFrame, factor: float) -> DataFrame:
     )
     shown = [from_cents(cents).alias("sale_price"), from_cents(usual).alias("usual_price"), reason.alias("reason")]
     compared = skew_join(priced, usual_prices, "product_id").select("item_id", "order_id", "product_id", *shown)
-    return compared.dropna(subset="reason")
+    return compared.where(present("reason"))
 
 
 def order_disagreements(orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -166,7 +167,7 @@ def order_disagreements(orders: DataFrame, items: DataFrame) -> DataFrame:
     )
     per_order = (
         stack(order_rows, items.select("order_id", "user_id", F.lit(False).alias("is_order")))
-        .dropna(subset="order_id")
+        .where(present("order_id"))
         .groupBy("order_id")
         .agg(
             F.count_if("is_order").alias("order_rows"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import days_between
+from tillhouse.functions.nulls import present
 from tillhouse.functions.segments import recency_segment
 from tillhouse.functions.text import match_key
 from tillhouse.operators.customers import order_activity
@@ -24,7 +25,7 @@ def never_bought(users: DataFrame, orders: DataFrame, as_of: date) -> DataFrame:
     accounts = users.select(F.col("id").alias("user_id"), match_key("email").alias("email"), "created_at")
     buyers = orders.select("user_id").distinct().withColumn("bought", F.lit(True))
     return (
-        skew_join(accounts.dropna(subset=["user_id", "email"]), buyers, "user_id", left_keys=accounts)
+        skew_join(accounts.where(present("user_id", "email")), buyers, "user_id", left_keys=accounts)
         .groupBy("email")
         .agg(
             F.min("user_id").alias("user_id"),

@@ -1,13 +1,11 @@
 """From raw rows to silver rows: normal forms, derived columns, dropped rows and repaired keys."""
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.frames import stack
 from tillhouse.functions.dates import days_between, year_of
+from tillhouse.functions.nulls import lacks_any, present
 from tillhouse.functions.numbers import or_zero, percent, round_money
 from tillhouse.functions.revenue import has_status, kept_price
 from tillhouse.functions.segments import age_band, is_late
@@ -37,14 +35,14 @@ def normalise_users(users: DataFrame) -> DataFrame:
 
 def clean_users(users: DataFrame) -> DataFrame:
     """Normalised users that have an id, with sign-up cohort and age band."""
-    return normalise_users(users.dropna(subset=REQUIRED_COLUMNS[USERS])).withColumns(
+    return normalise_users(users.where(present(*REQUIRED_COLUMNS[USERS]))).withColumns(
         {"safra_cadastro": year_of("created_at"), "faixa_etaria": age_band(F.col("age"), SILVER_AGE_BANDS)}
     )
 
 
 def clean_orders(orders: DataFrame) -> DataFrame:
     """Orders that name a user."""
-    return orders.dropna(subset=REQUIRED_COLUMNS[ORDERS])
+    return orders.where(present(*REQUIRED_COLUMNS[ORDERS]))
 
 
 def shipping_measures(created_at: str, rules: Rules = DEFAULT_RULES) -> dict[str, Column]:
@@ -82,7 +80,7 @@ def price_items(items: DataFrame) -> DataFrame:
 
 def clean_items(items: DataFrame) -> DataFrame:
     """Priced items that name an order and a user."""
-    return price_items(items.dropna(subset=REQUIRED_COLUMNS[ITEMS]))
+    return price_items(items.where(present(*REQUIRED_COLUMNS[ITEMS])))
 
 
 def clean_shop(raw: Shop, rules: Rules = DEFAULT_RULES) -> Shop:
@@ -90,11 +88,6 @@ def clean_shop(raw: Shop, rules: Rules = DEFAULT_RULES) -> Shop:
     return Shop(clean_users(raw.users), clean_orders_with_sla(raw.orders, rules), clean_items(raw.items))
 
 
-def lacks_any(*required: str) -> Column:
-    """Whether one of the ``required`` columns is null."""
-    return reduce(or_, map(F.isnull, required))
-
-
 def incomplete_rows(rows: DataFrame, *required: str) -> DataFrame:
     """The rows that lack a ``required`` column, with ``null_<column>`` for the first as their ``reason``."""
     reason = F.coalesce(*[F.when(F.isnull(column), f"null_{column}") for column in required])
@@ -147,7 +140,7 @@ def deduplicate_users(users: DataFrame) -> DataFrame:
     for column in _USER_DETAILS:
         preference += [F.isnull(column).alias(f"no_{column}"), column]
     return (
-        users.dropna(subset="id")
+        users.where(present("id"))
         .select("id", F.struct(*preference).alias("row"))
         .withColumn("hash", F.xxhash64("row"))
         .groupBy("id")

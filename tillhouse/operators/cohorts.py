@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import day_of, days_between, is_before, month_of, months_between, year_of
+from tillhouse.functions.nulls import present
 from tillhouse.functions.numbers import percent, ratio
 from tillhouse.functions.revenue import net_revenue
 from tillhouse.operators.activity import dated_orders
@@ -15,7 +16,7 @@ from tillhouse.operators.rollups import per_account
 
 def _signups(users: DataFrame) -> DataFrame:
     """Each dated account with the day it first ``signed_up``."""
-    return per_account(users.dropna(subset="created_at"), day_of(F.min("created_at")).alias("signed_up"))
+    return per_account(users.where(present("created_at")), day_of(F.min("created_at")).alias("signed_up"))
 
 
 def revenue_by_signup_year(users: DataFrame, items: DataFrame) -> DataFrame:
@@ -23,7 +24,7 @@ def revenue_by_signup_year(users: DataFrame, items: DataFrame) -> DataFrame:
     members = _signups(users).select("user_id", year_of("signed_up").alias("safra_cadastro"))
     sizes = members.groupBy("safra_cadastro").agg(F.count("*").alias("cohort_size"))
     years = (
-        items.dropna(subset=["user_id", "created_at"])
+        items.where(present("user_id", "created_at"))
         .groupBy("user_id", year_of("created_at").alias("sales_year"))
         .agg(net_revenue().alias("net_revenue"))
         .join(members, "user_id")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.frames import named
 from tillhouse.functions.dates import days_between, year_of
+from tillhouse.functions.nulls import present
 from tillhouse.functions.numbers import from_cents, in_cents, or_zero, percent, ratio, round_money
 from tillhouse.functions.revenue import has_status, net_revenue
 from tillhouse.functions.segments import age_band, frequency_segment, recency_segment, value_segment
@@ -195,7 +196,7 @@ def best_per_country(items: DataFrame, users: DataFrame, limit: int) -> DataFram
     receives only ``limit`` candidates from each.
     """
     buyers = (
-        items.dropna(subset="user_id")
+        items.where(present("user_id"))
         .groupBy("user_id")
         .agg(round_money(net_revenue()).alias("net_revenue"), F.count_distinct("order_id").alias("order_count"))
     )
@@ -227,7 +228,7 @@ def relative_scores(orders: DataFrame, items: DataFrame, as_of: date, levels: in
     so customers are compared with a few cut points and are never sorted themselves.
     """
     customers = materialize(
-        orders.dropna(subset=["user_id", "created_at"])
+        orders.where(present("user_id", "created_at"))
         .groupBy("user_id")
         .agg(
             days_between(F.max("created_at"), as_of).alias("days_inactive"),

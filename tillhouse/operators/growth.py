@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.frames import stack
 from tillhouse.functions.dates import each_month, month_of
+from tillhouse.functions.nulls import present
 from tillhouse.functions.numbers import from_cents, in_cents, or_zero, percent_change, round_money
 from tillhouse.functions.revenue import gross_revenue
 from tillhouse.operators.cleaning import clean_orders
@@ -71,7 +72,7 @@ def with_growth(months: DataFrame) -> DataFrame:
 
 def country_months(items: DataFrame, users: DataFrame) -> DataFrame:
     """Unrounded ``gross_revenue`` of each country and month that has a dated item of an order."""
-    sold = items.dropna(subset=["order_id", "created_at"])
+    sold = items.where(present("order_id", "created_at"))
     sold = sold.select("user_id", month_of("created_at").alias("month"), "sale_price")
     located = with_country(sold, users, left_keys=items)
     return located.groupBy("country", "month").agg(gross_revenue().alias("gross_revenue"))
@@ -80,7 +81,7 @@ def country_months(items: DataFrame, users: DataFrame) -> DataFrame:
 def growth_by_country(items: DataFrame, users: DataFrame) -> DataFrame:
     """Growth per country on a calendar without gaps, from its first sale to the shop's last month."""
     timeline = Window.partitionBy("country").orderBy("month")
-    last_month = items.dropna(subset="order_id").agg(month_of(F.max("created_at"))).scalar()
+    last_month = items.where(present("order_id")).agg(month_of(F.max("created_at"))).scalar()
     sold = F.when(F.col("filled") == F.col("month"), F.col("gross_revenue"))
     calendar = (
         country_months(items, users)

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.frames import stack
+from tillhouse.functions.nulls import present
 from tillhouse.operators.cleaning import normalise_users
 from tillhouse.operators.ordering import Scan, per_key
 
 
 def location_intervals(users: DataFrame, updates: DataFrame) -> DataFrame:
     """One row per stay of an account in a country and state. Updates count by when they happened."""
-    sightings = normalise_users(stack(users.withColumn("deleted", F.lit(False)), updates).dropna(subset="id"))
+    sightings = normalise_users(stack(users.withColumn("deleted", F.lit(False)), updates).where(present("id")))
     columns = ["user_id", F.col("updated_at").alias("valid_from"), "update_id", "deleted", "country", "state"]
     return per_key(sightings.select(*columns), "user_id", _stays)
 

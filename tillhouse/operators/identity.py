@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.text import joint_key, match_key, non_empty
+from tillhouse.functions.nulls import present
+from tillhouse.functions.text import joint_key, match_key
 from tillhouse.operators.graph import connected_components
 from tillhouse.operators.joins import skew_join
 from tillhouse.operators.rollups import account_ids
@@ -16,7 +17,7 @@ def link_to_first(keyed: DataFrame) -> DataFrame:
 
     A group of any size stays connected through one link per member.
     """
-    keyed = keyed.dropna(subset=["key", "user_id"])
+    keyed = keyed.where(present("key", "user_id"))
     groups = keyed.groupBy("key").agg(F.min("user_id").alias("first_id"), F.max("user_id").alias("last_id"))
     shared = groups.where(F.col("first_id") < F.col("last_id")).drop("last_id")
     return skew_join(keyed, shared, "key", "inner").where(F.col("user_id") != F.col("first_id"))
@@ -50,9 +51,10 @@ def similar_names(users: DataFrame) -> DataFrame:
 
     Each distinct name is compared once, and only matches are expanded to the accounts that bear it.
     """
-    first, last, postal_code = (non_empty(F.trim(column)) for column in ("first_name", "last_name", "postal_code"))
+    first, last, postal_code = map(F.trim, ("first_name", "last_name", "postal_code"))
     name, key = F.lower(F.concat(first, F.lit(" "), last)), ["block", "text"]
-    named = users.select(postal_code.alias("block"), name.alias("text"), "id").dropna()
+    complete = users.where(present("id") & (first != "") & (last != "") & (postal_code != ""))
+    named = complete.select(postal_code.alias("block"), name.alias("text"), "id")
     names = materialize(named.groupBy(*key).agg((F.min("id") < F.max("id")).alias("shared")))
     namesakes = names.where("shared").select(*key, F.col("text").alias("other"), F.lit(0).alias("distance"))
     matches = materialize(near_texts(names).unionByName(namesakes))

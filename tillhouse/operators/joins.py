@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType
 
 from tillhouse.frames import fits_broadcast
+from tillhouse.functions.nulls import present
 from tillhouse.operators.skew import HotKeys, find_hot_keys
 
 _JOIN_TYPES = ("left", "inner", "left_semi", "left_anti")
@@ -39,14 +40,14 @@ def skew_join(
         raise ValueError(f"The join type must be one of {_JOIN_TYPES}, not {how!r}")
     if any(left.schema[key].dataType != right.schema[key].dataType for key in keys):
         raise TypeError(f"Join keys {keys} must have the same types on both sides")
-    right = right.dropna(subset=keys)
+    right = right.where(present(*keys))
     if how in ("left_semi", "left_anti"):
         right, right_repeats = right.select(*keys).distinct(), False
     left_keys = left if left_keys is None else left_keys
     if fits_broadcast(right) or (not right_repeats and fits_broadcast(left_keys)):
         return left.join(right, keys, how)
 
-    hot_left = find_hot_keys(left_keys if how in ("left", "left_anti") else left_keys.dropna(subset=keys), keys)
+    hot_left = find_hot_keys(left_keys if how in ("left", "left_anti") else left_keys.where(present(*keys)), keys)
     hot_right = right_repeats and find_hot_keys(right, keys)
     slices = []
     if hot_left:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.nulls import present
 from tillhouse.functions.numbers import round_money
 from tillhouse.functions.revenue import kept_price, lost_price, net_revenue
 from tillhouse.functions.text import upper_key
@@ -13,12 +14,12 @@ from tillhouse.operators.joins import skew_join
 
 def account_ids(users: DataFrame) -> DataFrame:
     """The distinct non-null ids, named ``user_id``."""
-    return users.select(F.col("id").alias("user_id")).dropna().distinct()
+    return users.where(present("id")).select(F.col("id").alias("user_id")).distinct()
 
 
 def per_account(users: DataFrame, *measures: Column) -> DataFrame:
     """Aggregate the rows of each non-null id, named ``user_id``."""
-    return users.dropna(subset="id").groupBy(F.col("id").alias("user_id")).agg(*measures)
+    return users.where(present("id")).groupBy(F.col("id").alias("user_id")).agg(*measures)
 
 
 def user_countries(users: DataFrame) -> DataFrame:
@@ -41,7 +42,7 @@ def item_totals(items: DataFrame, lost_statuses: Sequence[str], *also_by: Column
     """Per order: its ``items``, how many are ``priced``, and their ``gross``, ``net`` and ``lost`` sums."""
     price = F.col("sale_price")
     return (
-        items.dropna(subset="order_id")
+        items.where(present("order_id"))
         .groupBy("order_id", *also_by)
         .agg(
             F.count("*").alias("items"),
@@ -55,4 +56,4 @@ def item_totals(items: DataFrame, lost_statuses: Sequence[str], *also_by: Column
 
 def net_revenue_by_user(items: DataFrame) -> DataFrame:
     """Each buyer's ``net_revenue`` in cents, going by the user named on the items themselves."""
-    return items.dropna(subset="user_id").groupBy("user_id").agg(round_money(net_revenue()).alias("net_revenue"))
+    return items.where(present("user_id")).groupBy("user_id").agg(round_money(net_revenue()).alias("net_revenue"))

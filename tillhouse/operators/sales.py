@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.frames import named
 from tillhouse.functions.dates import days_between, month_of
+from tillhouse.functions.nulls import present
 from tillhouse.functions.numbers import from_cents, in_cents, or_zero, percent, ratio, round_money, sum_where, sums
 from tillhouse.functions.revenue import gross_revenue, has_status, kept_price, net_revenue
 from tillhouse.functions.segments import age_band
@@ -19,7 +20,7 @@ from tillhouse.scratch import materialize
 
 def shipped_orders(orders: DataFrame) -> DataFrame:
     """Order rows that name a user and have shipped, whatever their status."""
-    return orders.dropna(subset=["user_id", "shipped_at"])
+    return orders.where(present("user_id", "shipped_at"))
 
 
 def _countries(users: DataFrame) -> DataFrame:
@@ -54,7 +55,8 @@ def _country_totals(users: DataFrame, orders: DataFrame, items: DataFrame, rules
     """
     shipped = shipped_orders(orders).withColumns(shipping_measures("created_at", rules))
     shipped = shipped.select("order_id", "user_id", "dias_para_envio", "dias_para_entrega", "envio_atrasado")
-    residents = _countries(users).dropna().groupBy("user_id", "country").agg(F.count("*").alias("copies"))
+    residents = _countries(users).where(present("user_id", "country"))
+    residents = residents.groupBy("user_id", "country").agg(F.count("*").alias("copies"))
     located = skew_join(shipped, residents, "user_id", "inner")
     weighed = skew_join(located, item_totals(items, RETURNS), "order_id", left_keys=shipped)
 
@@ -178,7 +180,7 @@ def returns_per_product(items: DataFrame) -> DataFrame:
 def tickets_by_month(items: DataFrame) -> DataFrame:
     """Mean and exact median value of an order in each month, beside the mean price of an item."""
     tickets = materialize(
-        items.dropna(subset=["order_id", "sale_price"])
+        items.where(present("order_id", "sale_price"))
         .groupBy("order_id")
         .agg(
             month_of(F.min("created_at")).alias("month"),

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import day_of, days_between, is_before, month_of
+from tillhouse.functions.nulls import present
 from tillhouse.functions.numbers import percent, sum_where
 from tillhouse.functions.revenue import has_status
 from tillhouse.functions.segments import is_late
@@ -21,7 +22,7 @@ def timing_percentiles(orders: DataFrame, users: DataFrame, rules: Rules = DEFAU
     """
     shipped = (
         distinct_orders(orders)
-        .dropna(subset=["created_at", "shipped_at"])
+        .where(present("created_at", "shipped_at"))
         .select(
             "user_id",
             month_of("created_at").alias("month"),
@@ -33,7 +34,7 @@ def timing_percentiles(orders: DataFrame, users: DataFrame, rules: Rules = DEFAU
     histogram = (
         with_country(shipped, users, left_keys=orders)
         .unpivot(["country", "month"], ["ship", "delivery"], "step", "days")
-        .dropna(subset="days")
+        .where(present("days"))
         .groupBy("country", "month", "step", "days")
         .agg(F.count("*").alias("orders"))
         .repartition("country", "month")

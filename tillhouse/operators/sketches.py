@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.frames import named, one_row
 from tillhouse.functions.dates import month_of
+from tillhouse.functions.nulls import present
 from tillhouse.functions.numbers import or_zero, round_money
 from tillhouse.functions.revenue import has_status
 from tillhouse.operators.activity import dated_orders
@@ -77,7 +78,7 @@ def customers_by_period(sketches: DataFrame) -> DataFrame:
 def order_value_quantiles(items: DataFrame, points: Sequence[int]) -> DataFrame:
     """Estimated percentiles of the net value of an order, by month."""
     values = (
-        items.dropna(subset=["order_id", "sale_price", "created_at"])
+        items.where(present("order_id", "sale_price", "created_at"))
         .where(~has_status(*RETURNS_AND_CANCELLATIONS))
         .groupBy("order_id")
         .agg(month_of(F.min("created_at")).alias("month"), round_money(F.sum("sale_price")).alias("value"))

@@ -1,5 +1,6 @@
 """Finding the keys, such as a shared guest account, that hold too many rows for one task."""
 
+import logging
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -7,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_log = logging.getLogger(__name__)
+
 # Keys are counted in this share of the rows. That decides how rows are spread, never which are kept.
 COUNTED_SHARE = 0.01
 # A key that was counted fewer times than this may have been met by chance.
@@ -57,4 +60,6 @@ def find_hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys:
         for key_hash, count in counts.items()
         if count > partition_size * HOT_PARTITION_FRACTION
     }
+    if slices:
+        _log.info("Found %d hot values of %s", len(slices), ", ".join(columns))
     return HotKeys(columns, slices)

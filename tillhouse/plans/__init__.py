@@ -1,5 +1,6 @@
 """Batch jobs. Each takes a session and the location of the raw tables, and returns a DataFrame.
 
-Jobs that store tables also take ``output``, the folder of a ``Warehouse``. The files in ``sql``
-state each exact result a second time as plain DuckDB SQL, which the tests hold the jobs to.
+Jobs that store tables also take ``output``, the folder of a ``Warehouse``; without it they write to
+a new folder under ``spark.checkpoint.dir``. The files in ``sql`` state each exact result a second
+time as plain DuckDB SQL, which the tests hold the jobs to.
 """

@@ -32,7 +32,7 @@ def approx_order_value_quantiles(
 ) -> DataFrame:
     """Estimated percentiles of net order value per month, to check the value thresholds against.
 
-    Each estimate is the value of a real order whose rank is within 0.05% of the exact one.
+    Each estimate is the value of a real order whose rank is within about 0.05% of the exact one.
     """
     return sketches.order_value_quantiles(read_table(spark, source, ITEMS), percentiles)
 

@@ -1,5 +1,6 @@
 """The full rebuild: raw tables through audit and silver to gold."""
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,8 @@ from tillhouse.sources.raw import read_shop, read_table
 from tillhouse.sources.schemas import COUNTRY_ALIASES, ORDERS, Shop
 from tillhouse.sources.warehouse import Warehouse
 
+_log = logging.getLogger(__name__)
+
 CLEAN_TABLES = ("users_clean", "orders_clean_sla", "order_items_clean")
 LAYERS = {"silver": (*CLEAN_TABLES, "silver_orders_full"), "gold": ("dim_customers_gold", "fct_sales_performance")}
 
@@ -41,15 +44,14 @@ def warehouse_refresh(
     ``merge_countries``, the codes and long forms in ``country_aliases`` count as their country.
     """
     warehouse, raw = Warehouse(spark, output), read_shop(spark, source)
-    report = store_audit(warehouse, raw, rules)
-    orphans = report.where((F.col("table_name") == ORDERS) & (F.col("check_name") == "orphan_user"))
+    failing_rows = _log_findings(store_audit(warehouse, raw, rules))
     if merge_countries:
         merged = merge_country_spellings(raw.users, read_table(spark, source, COUNTRY_ALIASES))
         raw = raw._replace(users=merged.drop("mapped"))
 
     def store_silver() -> None:
         silver = warehouse.replace_all(dict(zip(CLEAN_TABLES, clean_shop(raw, rules), strict=True)))
-        store_item_base(warehouse, Shop(*silver), orphans.first().failing_rows)
+        store_item_base(warehouse, Shop(*silver), failing_rows[ORDERS, "orphan_user"])
 
     # Gold needs what silver leaves out: users without an id, items without a user, unrounded prices.
     dimension, facts = map(warehouse.table, LAYERS["gold"])
@@ -69,6 +71,16 @@ def warehouse_refresh(
     return stack(*[_control_total(warehouse.read(name), name, layer) for name, layer in stored])
 
 
+def _log_findings(report: DataFrame) -> dict[tuple[str, str], int]:
+    """Log the failed checks of the audit report, and return the failing rows by table and check."""
+    failing_rows = {}
+    for table, check, total, failing, passed in report.collect():
+        failing_rows[table, check] = failing
+        if not passed:
+            _log.info("Audit: %d of %d rows of %s fail %s", failing, total, table, check)
+    return failing_rows
+
+
 def _control_total(stored: DataFrame, name: str, layer: str) -> DataFrame:
     revenue = F.col("receita_liquida") if "receita_liquida" in stored.columns else F.lit(None).cast("double")
     return stored.select(

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.frames import stack
 from tillhouse.functions.dates import days_between, month_of
+from tillhouse.functions.nulls import present
 from tillhouse.functions.numbers import or_zero, round_money
 from tillhouse.functions.revenue import gross_revenue, net_revenue
 from tillhouse.operators.changes import VERSION_COLUMNS, feed_changes
@@ -73,7 +74,7 @@ class MonthlyRevenue:
     def __init__(self, warehouse: Warehouse, items: DataFrame):
         self.months = warehouse.table("monthly_revenue_restated", partition_by=F.col("month"))
         merged = warehouse.keyed_table("monthly_revenue_item_changes", "id")
-        self.items = PatchedExtract(self._sales(items.dropna(subset="order_id")), merged)
+        self.items = PatchedExtract(self._sales(items.where(present("order_id"))), merged)
 
     def start(self) -> None:
         """Report the extract, unless that has been done."""
@@ -83,7 +84,7 @@ class MonthlyRevenue:
 
     def apply(self, batch: FeedBatch) -> None:
         """Rewrite the months that a batch of item messages leaves or enters."""
-        changes = feed_changes(batch.messages.dropna(subset="id"), deleted=F.isnull("order_id"))
+        changes = feed_changes(batch.messages.where(present("id")), deleted=F.isnull("order_id"))
         changes = self._sales(changes, *VERSION_COLUMNS)
         touched = self.months.partitions_of(stack(self.items.past_versions(changes), changes))
         current = self._totals(self.items.after(changes).where(self.months.in_partitions(touched)))
@@ -132,7 +133,7 @@ class CustomerMetrics:
         order_changes = feed_changes(order_batch.messages).select(*self.ORDER_COLUMNS, *VERSION_COLUMNS)
         item_changes = feed_changes(item_batch.messages).select(*self.ITEM_COLUMNS, *VERSION_COLUMNS)
         with scratch_scope(self.spark):
-            affected = materialize(self._affected(order_changes, item_changes.dropna(subset="id")))
+            affected = materialize(self._affected(order_changes, item_changes.where(present("id"))))
             orders = materialize(self.orders.narrowed(affected, "user_id").after(order_changes))
             items = self.items.narrowed(orders, "order_id").after(item_changes)
             recomputed = affected.join(customer_value(orders, items), "user_id", "left")
@@ -147,4 +148,4 @@ class CustomerMetrics:
         """The old and new owners of each order that changed, or that gained, lost or changed an item."""
         changed = stack(order_changes, item_changes, self.items.past_versions(item_changes))
         owners = self.orders.past_versions(changed)
-        return stack(owners, order_changes).select("user_id").dropna().distinct()
+        return stack(owners, order_changes).where(present("user_id")).select("user_id").distinct()

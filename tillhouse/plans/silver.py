@@ -3,6 +3,8 @@
 Cleaning drops only rows that lack a key. Repeated rows stay, so that totals can be traced to the source.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from tillhouse.sources.raw import read_shop, read_table, read_tables
 from tillhouse.sources.schemas import COUNTRY_ALIASES, ITEMS, ORDERS, USERS, Shop
 from tillhouse.sources.warehouse import ValidationError, Warehouse
 
+_log = logging.getLogger(__name__)
+
 
 def users_clean(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Store the silver users: normalised text, filled age, sign-up cohort and age band.
@@ -69,8 +73,9 @@ def store_item_base(warehouse: Warehouse, silver: Shop, orders_without_user: int
     """
     staged = warehouse.table("silver_orders_full").stage(item_base.join_item_base(silver))
     coverage = item_base.item_coverage(silver.items, staged.read()).first()
-    checks = one_row(warehouse.spark, orders_without_user=orders_without_user, **coverage.asDict())
-    warehouse.replace("silver_orders_full_checks", checks)
+    checks = {"orders_without_user": orders_without_user, **coverage.asDict()}
+    _log.info("Checked the joined base: %s", checks)
+    warehouse.replace("silver_orders_full_checks", one_row(warehouse.spark, **checks))
     if coverage.lost_items:
         raise ValidationError(f"The joined base lost {coverage.lost_items} of {coverage.clean_items} items")
     return staged.publish().read()

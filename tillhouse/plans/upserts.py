@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.frames import stack
+from tillhouse.functions.nulls import present
 from tillhouse.operators.changes import feed_changes
 from tillhouse.operators.cleaning import incomplete_rows, normalise_users
 from tillhouse.operators.history import location_intervals
@@ -41,7 +42,7 @@ def users_upsert(spark: SparkSession, source: str, output: str | None = None, ba
     warehouse = Warehouse(spark, output)
     users = warehouse.keyed_table("users_current", "user_id")
     if not users.exists():
-        users.load(_never_updated(normalise_users(read_table(spark, source, USERS).dropna(subset="id"))))
+        users.load(_never_updated(normalise_users(read_table(spark, source, USERS).where(present("id")))))
     unread = unread_batches(read_table(spark, source, USER_UPDATES), users.last_batch(), batches)
     if unread:
         unusable = incomplete_rows(stack(*[batch.messages for batch in unread]), "id")

@@ -1,5 +1,7 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -16,7 +18,7 @@ _made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, as named in ``spark.checkpoint.dir``.
 
-    Only a single-machine session may leave the setting out; it gets a temporary folder.
+    Only a single-machine session may leave the setting out; it gets a folder that lasts as long as the process.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -24,7 +26,9 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder shared by the whole cluster.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
+    temporary = tempfile.mkdtemp(prefix="tillhouse-")
+    atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+    context.setCheckpointDir(temporary)
     return context.getCheckpointDir()
 
 

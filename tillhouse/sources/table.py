@@ -12,6 +12,7 @@ a retention policy may expire. Each table expects one writer at a time.
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
@@ -23,6 +24,8 @@ from pyspark.sql.types import StructType
 
 from tillhouse.sources.files import Files, escape_glob
 
+_log = logging.getLogger(__name__)
+
 Partition = date | int | None
 
 _PARTITION = "_partition"
@@ -78,6 +81,7 @@ class Version:
         state = {name: getattr(self, name) for name in ("file_format", "key", "folders", "batch_id")}
         text = json.dumps({**state, "schema": self.schema.jsonValue()})
         self.table.files.create(f"{self.table.path}/versions/{self.number:010d}.json", text)
+        _log.info("Published version %d of %s", self.number, self.table.path)
         return self
 
 

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.frames import named, stack
 from tillhouse.functions.dates import day_of, year_of
+from tillhouse.functions.nulls import lacks_any, present
 from tillhouse.functions.numbers import sum_where, sums
 from tillhouse.functions.revenue import gross_revenue, has_status, net_revenue
 from tillhouse.operators.changes import feed_changes
-from tillhouse.operators.cleaning import REQUIRED_COLUMNS, incomplete_rows, lacks_any, price_items
+from tillhouse.operators.cleaning import REQUIRED_COLUMNS, incomplete_rows, price_items
 from tillhouse.operators.rollups import with_country
 from tillhouse.rules import RETURNS_AND_CANCELLATIONS
 from tillhouse.scratch import materialize
@@ -72,7 +73,7 @@ def stream_daily_revenue(
             totals = stack(totals, table.read(years)).groupBy("day", "country").agg(*sums(*measures))
         table.replace(totals, years, batch_id)
 
-    sold = read_stream(spark, source, ITEMS, pace.files_per_batch).dropna(subset=["order_id", "created_at"])
+    sold = read_stream(spark, source, ITEMS, pace.files_per_batch).where(present("order_id", "created_at"))
     sold = sold.select("user_id", day_of("created_at").alias("day"), "status", "sale_price")
     run_stream(sold, warehouse, "daily_revenue", store, pace)
     return table.read()

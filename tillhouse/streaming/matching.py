@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.frames import stack
+from tillhouse.functions.nulls import present
 from tillhouse.operators.joins import skew_join
 from tillhouse.operators.timeline import time_span
 from tillhouse.sources.raw import read_stream
@@ -31,7 +32,7 @@ def stream_order_item_match(
     """
     warehouse = Warehouse(spark, output)
     items, orders = (
-        read_stream(spark, source, name, pace.files_per_batch).dropna(subset=["order_id", "user_id", "created_at"])
+        read_stream(spark, source, name, pace.files_per_batch).where(present("order_id", "user_id", "created_at"))
         for name in (ITEMS, ORDERS)
     )
     # As one stream, both sides share a checkpoint and a batch id.
@@ -77,11 +78,11 @@ class OrderMatcher:
         return F.col("item_created_at").between(*span) | F.col("order_created_at").between(*span)
 
     def _pair(self, item_side: DataFrame, order_side: DataFrame) -> DataFrame:
-        orders = order_side.dropna(subset="order_created_at").select("order_id", *_ORDER)
+        orders = order_side.where(present("order_created_at")).select("order_id", *_ORDER)
         same_order = skew_join(_items(item_side), orders, "order_id", "inner", right_repeats=True)
         sold_at = F.col("item_created_at")
         return same_order.where(F.col("order_created_at").between(sold_at - self.reach, sold_at))
 
 
 def _items(arrivals: DataFrame) -> DataFrame:
-    return arrivals.dropna(subset="item_created_at").select(*_ITEM)
+    return arrivals.where(present("item_created_at")).select(*_ITEM)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import day_of, days_between, hour_of
+from tillhouse.functions.nulls import present
 from tillhouse.functions.revenue import has_status
 from tillhouse.functions.segments import frequency_segment, recency_segment
 from tillhouse.operators.changes import feed_changes
@@ -74,7 +75,7 @@ def stream_late_shipments(
             unsettled = orders.read().where(awaits_shipping()).unionByName(orders.read(messages))
             judged = judge_shipping(unsettled, today, rules).distinct()
         else:
-            judged = judge_shipping(orders.read(), today, rules).dropna(subset="breach")
+            judged = judge_shipping(orders.read(), today, rules).where(present("breach"))
         breaches.put(judged, batch_id, deleted=F.isnull("breach"))
 
     feed = read_stream(spark, source, ORDER_UPDATES, pace.files_per_batch)
