@@ -101,6 +101,8 @@ def test_replacing_partitions_leaves_the_others(spark, warehouse):
     assert_rows(table.read(), [(JANUARY, 1), (None, 4)])
     assert_rows(table.read([None]), [(None, 4)])
     assert_rows(table.read([FEBRUARY]), [])
+    warehouse.expose("months", "views")
+    assert_rows(spark.table("views.months"), [(JANUARY, 1), (None, 4)])
 
 
 def test_a_replayed_batch_is_appended_once_even_after_compaction(spark, warehouse):
@@ -129,7 +131,17 @@ def test_a_keyed_table_ends_at_the_newest_changes_in_any_order(spark, warehouse,
     assert_rows(table.read(spark.range(4, 6)), [(4, 4)])
     assert_rows(warehouse.read("stock"), expected)
     warehouse.compact("stock")
+    warehouse.expose("stock", "views")
     assert_rows(warehouse.read("stock"), expected)
+    assert_rows(spark.table("views.stock"), expected)
+
+
+def test_a_view_that_would_miss_pending_changes_is_refused(spark, warehouse):
+    table = warehouse.keyed_table("stock", "id")
+    table.load(spark.range(2))
+    table.put(spark.range(1), batch_id=0, deleted=True)
+    with pytest.raises(ValidationError, match="compact"):
+        warehouse.expose("stock", "views")
 
 
 def test_batches_cover_the_unread_messages_once(spark):

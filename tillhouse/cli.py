@@ -59,10 +59,12 @@ def _parser() -> argparse.ArgumentParser:
                 _add_option(command, parameter.name, parameter.annotation, parameter.default)
 
     add_command("tables", _list_tables, _list_tables).add_argument("warehouse")
-    for name, action in {"show": _show, "folders": _folders, "compact": _compact}.items():
+    for name, action in {"show": _show, "folders": _folders, "compact": _compact, "expose": _expose}.items():
         command = add_command(name, action, action)
         command.add_argument("warehouse")
         command.add_argument("table")
+        if action is _expose:
+            command.add_argument("database")
     return parser
 
 
@@ -127,3 +129,8 @@ def _folders(spark: SparkSession, options: argparse.Namespace) -> None:
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rewrite a table that has taken many batches into one folder."""
     Warehouse(spark, options.warehouse).compact(options.table)
+
+
+def _expose(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Point a catalog view at the present version of a table, for BI tools to query."""
+    Warehouse(spark, options.warehouse).expose(options.table, options.database)

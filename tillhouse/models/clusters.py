@@ -5,12 +5,12 @@ input files. Here they come from a coarse grid of customer counts, which no layo
 is small enough to try many starts on. Passes over all customers then settle the centres.
 """
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import date
 from typing import Self
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import days_between, is_before
@@ -20,6 +20,7 @@ from tillhouse.functions.revenue import net_revenue
 from tillhouse.models.stored import StoredModel
 
 MEASURES = ("days_inactive", "order_count", "net_revenue")
+_AXES = tuple(f"scaled_{name}" for name in MEASURES)
 
 # The grid has this many cells per standard deviation, and on each side of the mean: 25 cubed at most.
 CELLS_PER_DEVIATION, CELLS_PER_SIDE = 3, 12
@@ -59,38 +60,49 @@ class Clustering(StoredModel):
     def fit(cls, customers: DataFrame, groups: int, seed: int) -> Self:
         """Find ``groups`` centres. ``customers`` is read several times, so it should be stored."""
         moments = [F.array(*[F.round(or_zero(of(log)), _DECIMALS) for log in _logs()]) for of in (F.avg, F.stddev_pop)]
-        model = cls(*customers.agg(*moments).first(), centres=[])
-        cells = [F.rint(axis * CELLS_PER_DEVIATION) for axis in model._point()]
+        means, deviations = customers.agg(*moments).first()
+        points = _with_axes(customers, means, deviations)
+        cells = [F.rint(F.col(axis) * CELLS_PER_DEVIATION) for axis in _AXES]
         cells = [F.greatest(F.least(cell, F.lit(CELLS_PER_SIDE)), F.lit(-CELLS_PER_SIDE)) for cell in cells]
-        grid = model._group_means(customers, F.array(*cells).cast("array<int>"))
+        grid = _group_means(points, F.array(*cells).cast("array<int>"))
         if not grid:
-            return replace(model, centres=[[0.0] * len(MEASURES)] * groups)
+            return cls(means, deviations, [[0.0] * len(_AXES)] * groups)
 
-        _, weights, points = zip(*grid, strict=True)
-        centres = _best_start(np.array(points), np.array(weights, float), groups, np.random.default_rng(seed))
+        _, weights, cell_means = zip(*grid, strict=True)
+        centres = _best_start(np.array(cell_means), np.array(weights, float), groups, np.random.default_rng(seed))
         for _ in range(MAX_PASSES):
-            model = replace(model, centres=centres.tolist())
-            for cluster, _, mean in model._group_means(customers, model.nearest()):
+            before = centres.copy()
+            for cluster, _, mean in _group_means(points, _nearest(before.tolist())):
                 centres[cluster] = mean
-            if np.linalg.norm(centres - model.centres, axis=1).max() <= TOLERANCE:
+            if np.linalg.norm(centres - before, axis=1).max() <= TOLERANCE:
                 break
-        return replace(model, centres=sorted(centres.tolist()))
+        return cls(means, deviations, sorted(centres.tolist()))
 
-    def nearest(self) -> Column:
-        """The number of the centre nearest to each customer; the most recent buyers come first."""
-        point = self._point()
-        # The squared distance, less the part that all centres share.
-        distances = [sum(c * c - 2 * c * x for c, x in zip(centre, point, strict=True)) for centre in self.centres]
-        ranked = [F.struct(distance.alias("distance"), F.lit(n).alias("n")) for n, distance in enumerate(distances)]
-        return F.array_min(F.array(*ranked))["n"]
+    def assign(self, customers: DataFrame) -> DataFrame:
+        """Add the ``cluster_id`` of each customer's nearest centre; the most recent buyers' is 0."""
+        points = _with_axes(customers, self.means, self.deviations)
+        return points.select(*customers.columns, _nearest(self.centres).alias("cluster_id"))
 
-    def _point(self) -> list[Column]:
-        scaling = zip(_logs(), self.means, self.deviations, strict=True)
-        return [(log - mean) * (1 / deviation if deviation else 0.0) for log, mean, deviation in scaling]
 
-    def _group_means(self, customers: DataFrame, group: Column) -> list:
-        mean = F.array(*[F.round(F.avg(axis), _DECIMALS) for axis in self._point()])
-        return sorted(customers.groupBy(group.alias("group")).agg(F.count("*"), mean).collect())
+def _with_axes(customers: DataFrame, means: list[float], deviations: list[float]) -> DataFrame:
+    """Add each customer's point in the scaled space. A measure that never varies is 0 there."""
+    scaling = zip(_AXES, _logs(), means, deviations, strict=True)
+    return customers.withColumns(
+        {axis: (log - mean) / deviation if deviation else F.lit(0.0) for axis, log, mean, deviation in scaling}
+    )
+
+
+def _nearest(centres: list[list[float]]) -> Column:
+    # The squared distance, less the part that all centres share.
+    distances = [sum(c * c - 2 * c * F.col(axis) for c, axis in zip(centre, _AXES, strict=True)) for centre in centres]
+    ranked = [F.struct(distance.alias("distance"), F.lit(n).alias("n")) for n, distance in enumerate(distances)]
+    return F.array_min(F.array(*ranked))["n"]
+
+
+def _group_means(points: DataFrame, group: Column) -> list[Row]:
+    """Each value of ``group``, in order, with its number of points and their mean."""
+    mean = F.array(*[F.round(F.avg(axis), _DECIMALS) for axis in _AXES])
+    return sorted(points.groupBy(group.alias("group")).agg(F.count("*"), mean).collect())
 
 
 def _best_start(points: np.ndarray, weights: np.ndarray, groups: int, random: np.random.Generator) -> np.ndarray:
@@ -107,7 +119,9 @@ def _best_start(points: np.ndarray, weights: np.ndarray, groups: int, random: np
         for _ in range(MAX_PASSES):
             members = np.eye(groups)[distances(centres).argmin(axis=1)].T * weights
             sizes = members.sum(axis=1, keepdims=True)
-            centres = np.where(sizes > 0, members @ points / np.maximum(sizes, 1), centres)
+            before, centres = centres, np.where(sizes > 0, members @ points / np.maximum(sizes, 1), centres)
+            if np.array_equal(before, centres):
+                break
         return centres
 
     return min((attempt() for _ in range(STARTS)), key=lambda centres: weights @ distances(centres).min(axis=1))

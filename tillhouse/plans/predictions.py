@@ -111,7 +111,7 @@ def customer_clusters(
         customers = materialize(clusters.customer_measures(read_table(spark, source, ITEMS), as_of))
         model = clusters.Clustering.fit(customers, groups, seed)
         model.save(warehouse, "customer_clusters_model")
-        return warehouse.replace("customer_clusters", customers.withColumn("cluster_id", model.nearest()))
+        return warehouse.replace("customer_clusters", model.assign(customers))
 
 
 def revenue_forecast(

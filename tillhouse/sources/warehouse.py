@@ -5,6 +5,7 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from tillhouse.operators.changes import DELETED, VERSION_COLUMNS
 from tillhouse.operators.profiling import key_integrity
 from tillhouse.scratch import new_folder
 from tillhouse.session import in_parallel
@@ -14,7 +15,7 @@ from tillhouse.sources.table import Table
 
 
 class ValidationError(RuntimeError):
-    """A newly written table failed its check and was not published."""
+    """A table failed a check, and readers were not switched over to it."""
 
 
 class Warehouse:
@@ -71,10 +72,19 @@ class Warehouse:
         return f"{self.location}/_streams/{name}"
 
     def expose(self, name: str, database: str) -> None:
-        """Point the catalog view ``database.name`` at a Parquet table that is replaced whole."""
-        version = self.table(name).published()
-        if version.key or version.file_format != "parquet" or len(version.folders) != 1:
-            raise ValueError(f"{name} is not a Parquet table that is replaced whole")
-        folder = escape_glob(version.table.files.absolute(*version.paths())).replace("`", "``")
+        """Point the catalog view ``database.name`` at the present version of a Parquet table.
+
+        A table that is merged into must have been compacted since its last batch.
+        """
+        table = self.table(name)
+        version = table.published()
+        if version.file_format != "parquet" or not version.folders:
+            raise ValidationError(f"{name} has no Parquet files to make a view of")
+        if version.key and len(version.folders) > 1:
+            raise ValidationError(f"{name} has pending changes; compact it first")
+        data = escape_glob(table.files.absolute(f"{table.path}/data")).replace("`", "``")
+        files = f"parquet.`{data}/{{{','.join(version.folders)}}}`"
+        columns = ", ".join(f"`{column}`" for column in version.schema.names if column not in VERSION_COLUMNS)
+        live = f"NOT {DELETED}" if version.key else "TRUE"
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-        self.spark.sql(f"CREATE OR REPLACE VIEW {database}.`{name}` AS SELECT * FROM parquet.`{folder}`")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {database}.`{name}` AS SELECT {columns} FROM {files} WHERE {live}")
