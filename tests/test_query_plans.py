@@ -5,6 +5,8 @@ import re
 import pytest
 
 from tillhouse.jobs import JOBS
+from tillhouse.operators.timeline import within_days_of
+from tillhouse.scratch import materialize
 from tillhouse.sources.raw import read_table
 
 
@@ -67,3 +69,11 @@ def test_the_best_customers_are_picked_before_a_country_meets_in_one_task(plan_o
 
 def test_the_guest_account_is_salted_when_it_meets_the_users(plan_of):
     assert re.search(r"hashpartitioning\(user_id#\w+, _left_slice", plan_of("sales_lines"))
+
+
+def test_a_log_is_read_only_around_the_days_of_a_batch(spark):
+    log = materialize(spark.range(4000, numPartitions=4).selectExpr("id", "date_from_unix_date(int(id)) AS day"))
+    nearby = log.where(within_days_of(log.where("id BETWEEN 1500 AND 1503"), margin=3))
+    assert sorted(row.id for row in nearby.collect()) == list(range(1497, 1507))
+    scan = nearby._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 1000

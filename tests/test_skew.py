@@ -42,6 +42,12 @@ def test_only_dominant_keys_are_hot(session):
     assert not find_hot_keys(rows.limit(0), ["key"])
 
 
+def test_the_same_rows_are_always_sliced_the_same_way(session):
+    rows = keyed(session, 6000, HOT_NULL_TOO, "item")
+    first, *others = (find_hot_keys(rows, ["key"]) for _ in range(3))
+    assert others == [first, first]
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(session, how):
     left = keyed(session, 6000, HOT_NULL_TOO, "item")

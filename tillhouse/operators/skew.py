@@ -47,7 +47,7 @@ def find_hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys:
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sightings = (
         rows.select(*columns)
-        .sample(COUNTED_SHARE, seed=0)
+        .sample(fraction=COUNTED_SHARE, seed=0)
         .rollup(F.xxhash64(*columns).alias("key_hash"))
         .count()
         .where(F.col("count") >= MIN_SIGHTINGS)

@@ -39,7 +39,11 @@ def level(entries: Sequence[str], exits: Sequence[str] = (), by: str = "day") ->
     return F.sum(change).over(Window.orderBy(by).rowsBetween(Window.unboundedPreceding, Window.currentRow))
 
 
-def time_span(rows: DataFrame, column: Column | str) -> list[Column]:
-    """The earliest and latest time in a column, as constants by which a scan can skip files."""
-    ends = rows.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
-    return [F.lit(end).cast("timestamp_ntz") for end in ends]
+def within_days_of(rows: DataFrame, margin: int = 0) -> Column:
+    """Whether a row's ``day`` lies in the span of those of ``rows``, widened by ``margin`` days.
+
+    The ends are constants, by which a scan skips files. That works for dates, but not for
+    timestamps without a zone.
+    """
+    ends = rows.agg(F.unix_date(F.min("day")) - margin, F.unix_date(F.max("day")) + margin).first()
+    return F.col("day").between(*[F.date_from_unix_date(F.lit(end).cast("int")) for end in ends])

@@ -5,13 +5,16 @@ holds unmatched rows back until it passes them. Here arrivals are kept in a stor
 each batch is joined to the stretch of that log that lies close enough in time.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import math
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.frames import stack
+from tillhouse.functions.dates import day_of
 from tillhouse.functions.nulls import present
 from tillhouse.operators.joins import skew_join
-from tillhouse.operators.timeline import time_span
+from tillhouse.operators.timeline import within_days_of
 from tillhouse.sources.raw import read_stream
 from tillhouse.sources.schemas import ITEMS, ORDERS
 from tillhouse.sources.warehouse import Warehouse
@@ -52,16 +55,22 @@ class OrderMatcher:
         self.log = warehouse.table("matched_items_arrivals")
         self.matched = warehouse.table("matched_items")
         self.unmatched = warehouse.table("unmatched_items")
-        self.reach = F.make_dt_interval(F.lit(0), F.lit(within_hours))
+        self.within_hours = within_hours
 
     def store(self, arrivals: DataFrame, batch_id: int) -> None:
         """Take in one batch. Each of the three tables skips a batch that it already holds."""
         is_new = F.col("batch_id") == batch_id
-        self.log.append(arrivals.withColumn("batch_id", F.lit(batch_id)), batch_id)
+        # Scans of the log skip files by these three columns.
+        labels = {
+            "batch_id": F.lit(batch_id),
+            "is_item": present("item_created_at"),
+            "day": day_of(F.coalesce("item_created_at", "order_created_at")),
+        }
+        self.log.append(arrivals.withColumns(labels), batch_id)
         new = self.log.read().where(is_new)
         pairs, waiting = self._pair(new, new), _items(new)
         if self.unmatched.exists():
-            earlier = self.log.read().where(~is_new & self._within_reach(new))
+            earlier = self.log.read().where(~is_new & within_days_of(new, math.ceil(self.within_hours / 24)))
             pairs = stack(pairs, self._pair(new, earlier), self._pair(earlier, new))
             waiting = stack(waiting, self.unmatched.read())
 
@@ -71,18 +80,12 @@ class OrderMatcher:
             waiting = skew_join(waiting, paired, ["order_id", "item_created_at"], "left_anti")
             self.unmatched.replace(waiting.select(*_ITEM), batch_id=batch_id)
 
-    def _within_reach(self, arrivals: DataFrame) -> Column:
-        """Whether a logged row is close enough in time to pair with any of ``arrivals``."""
-        first, last = time_span(arrivals, F.coalesce("item_created_at", "order_created_at"))
-        span = first - self.reach, last + self.reach
-        return F.col("item_created_at").between(*span) | F.col("order_created_at").between(*span)
-
     def _pair(self, item_side: DataFrame, order_side: DataFrame) -> DataFrame:
-        orders = order_side.where(present("order_created_at")).select("order_id", *_ORDER)
+        orders = order_side.where(~F.col("is_item")).select("order_id", *_ORDER)
         same_order = skew_join(_items(item_side), orders, "order_id", "inner", right_repeats=True)
-        sold_at = F.col("item_created_at")
-        return same_order.where(F.col("order_created_at").between(sold_at - self.reach, sold_at))
+        sold_at, reach = F.col("item_created_at"), F.make_dt_interval(F.lit(0), F.lit(self.within_hours))
+        return same_order.where(F.col("order_created_at").between(sold_at - reach, sold_at))
 
 
 def _items(arrivals: DataFrame) -> DataFrame:
-    return arrivals.where(present("item_created_at")).select(*_ITEM)
+    return arrivals.where("is_item").select(*_ITEM)

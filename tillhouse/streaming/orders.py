@@ -12,7 +12,7 @@ from tillhouse.functions.segments import frequency_segment, recency_segment
 from tillhouse.operators.changes import feed_changes
 from tillhouse.operators.cleaning import clean_orders
 from tillhouse.operators.shipping import awaits_shipping, judge_shipping
-from tillhouse.operators.timeline import time_span
+from tillhouse.operators.timeline import within_days_of
 from tillhouse.rules import CANCELLED, DEFAULT_RULES, EXTRACT_DATE, RETURNED, STATUSES, Rules
 from tillhouse.scratch import materialize
 from tillhouse.sources.raw import read_stream
@@ -89,16 +89,15 @@ def stream_feed_quality(
     """Keep ``feed_quality`` at the redeliveries, gaps and statuses of each hour of the order feed.
 
     A message counts in the hour of its change, and apart from ``received`` only once. Messages are
-    noted in a stored log from which the hours that a batch spans are recounted, so a copy is
-    recognised however late it comes, while old hours rest in files.
+    noted in a stored log from which the days that a batch spans are recounted, so a copy is
+    recognised however late it comes, while old days rest in files.
     """
     warehouse = Warehouse(spark, output)
     log, hours = warehouse.table("feed_quality_messages"), warehouse.keyed_table("feed_quality", "hour_start")
 
     def store(notes: DataFrame, batch_id: int) -> None:
         log.append(notes, batch_id)
-        spanned = log.read().where(F.col("hour_start").between(*time_span(notes, "hour_start")))
-        hours.put(_per_hour(spanned), batch_id)
+        hours.put(_per_hour(log.read().where(within_days_of(notes)).drop("day")), batch_id)
 
     notes = _message_notes(read_stream(spark, source, ORDER_UPDATES, pace.files_per_batch))
     run_stream(notes, warehouse, "feed_quality", store, pace)
@@ -129,9 +128,10 @@ def _per_customer(rows: DataFrame) -> DataFrame:
 
 
 def _message_notes(messages: DataFrame) -> DataFrame:
-    """Each order message's id and hour, and a flag for each thing that is counted."""
+    """Each order message's id, day and hour, and a flag for each thing that is counted."""
     return messages.select(
         "update_id",
+        day_of("updated_at").alias("day"),
         hour_of("updated_at").alias("hour_start"),
         F.isnull("user_id").alias("no_user"),
         F.isnull("created_at").alias("no_date"),
