@@ -5,15 +5,15 @@ over the whole catalogue. Every customer, whether or not they own a best seller,
 the taste under which their own purchases are most likely, and is offered its favourite products
 that they do not own. No step pairs a customer's products with each other or with the catalogue.
 
-``purchases`` are always distinct pairs of ``user_id`` and ``product_id``, so the rows of even a
-shared account are bounded by the catalogue. They are read several times and should be stored.
+``purchases`` are always distinct pairs of ``user_id`` and ``product_id``. They are read several
+times and should be stored.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from typing import Self
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.frames import stack
@@ -21,6 +21,7 @@ from tillhouse.functions.dates import is_before
 from tillhouse.functions.nulls import present
 from tillhouse.functions.numbers import or_zero, percent
 from tillhouse.operators.joins import skew_join
+from tillhouse.operators.ordering import Scan, per_key, sliced_scan
 from tillhouse.scratch import materialize
 
 AUDIENCES = 48
@@ -63,36 +64,37 @@ class Recommender:
         most_owned = dict(members.groupBy("audience").agg(F.max("owned")).collect())
         most_owned[WHOLE_SHOP] = max(most_owned.values(), default=0)
         depths = F.lit([length + most_owned.get(audience, 0) for audience in range(audiences + 1)])
-        favourites_first = Window.partitionBy("audience").orderBy(F.desc("score"), "product_id")
+        scores = tastes.select("product_id", F.posexplode("shares").alias("audience", "score"))
         ranking = (
-            tastes.select("product_id", F.posexplode("shares").alias("audience", "score"))
-            .withColumn("place", F.row_number().over(favourites_first))
+            sliced_scan(scores, ["audience"], [F.desc("score"), "product_id"])
+            .select(*scores.columns, F.col("position").alias("place"))
             .where(F.col("place") <= depths[F.col("audience")])
         )
         return cls(members.drop("owned"), materialize(ranking), length)
 
     def recommend(self, purchases: DataFrame) -> DataFrame:
-        """Each customer's list. The ``score`` is the product's share of their audience's purchases."""
-        return self._first_unowned(purchases.join(self.members, "user_id"))
+        """Each member's list. The ``score`` is the product's share of their audience's purchases."""
+        places = per_key(purchases, "user_id", self._unowned_places)
+        return skew_join(places, self.ranking, ["audience", "place"], "inner").select(
+            "user_id", (F.col("index") + 1).cast("long").alias("list_rank"), "product_id", "score"
+        )
 
-    def best_sellers(self, purchases: DataFrame) -> DataFrame:
-        """The baseline: for each customer, the products new to them that have the most buyers."""
-        return self._first_unowned(purchases.withColumn("audience", F.lit(WHOLE_SHOP)))
+    def baseline(self, customers: DataFrame) -> Self:
+        """A recommender that offers ``customers`` the products new to them that have the most buyers."""
+        return replace(self, members=customers.select("user_id").distinct().withColumn("audience", F.lit(WHOLE_SHOP)))
 
-    def _first_unowned(self, owned: DataFrame) -> DataFrame:
+    def _unowned_places(self, purchases: DataFrame, scan: Scan) -> DataFrame:
         """The k-th product that a customer lacks is at place k plus the number of owned ones before it."""
-        owned_so_far = F.row_number().over(Window.partitionBy("user_id").orderBy(F.asc_nulls_last("place")))
-        places = [rank + F.count_if(F.col("unowned_before") < rank) for rank in range(1, self.length + 1)]
-        lists = (
-            skew_join(owned, self.ranking.drop("score"), ["audience", "product_id"])
-            .withColumn("unowned_before", F.col("place") - owned_so_far)
+        owned = skew_join(purchases, self.members, "user_id", "inner")
+        owned = skew_join(owned, self.ranking.drop("score"), ["audience", "product_id"])
+        unowned_before = F.col("place") - F.col("position")
+        places = [rank + F.count_if(unowned_before < rank) for rank in range(1, self.length + 1)]
+        return (
+            scan(owned, ["user_id"], [F.asc_nulls_last("place"), "product_id"])
             .groupBy("user_id", "audience")
-            .agg(F.array(*places).cast("array<int>").alias("places"))
+            .agg(F.array(*places).alias("places"))
             .select("user_id", "audience", F.posexplode("places").alias("index", "place"))
         )
-        return skew_join(lists, self.ranking, ["audience", "place"], "inner").select(
-            "user_id", (F.col("index") + 1).cast("long").alias("list_rank"), "product_id", "score"
-        )
 
 
 def hit_rates(later_purchases: DataFrame, **lists: DataFrame) -> DataFrame:
@@ -145,11 +147,14 @@ def _match(purchases: DataFrame, tastes: DataFrame, audiences: int) -> DataFrame
     """Each customer's number of products ``owned`` and the ``audience`` that makes them most likely."""
     logs = F.transform("shares", lambda share: (F.log(share) / _GRAIN).cast("int")).alias("logs")
     fits = F.array(*[F.sum(F.col("logs")[audience]) for audience in range(1, audiences + 1)])
-    # Gathering a customer's rows first spares the shuffle of one sum per audience for each of them.
-    gathered = purchases.repartition("user_id")
-    return (
-        skew_join(gathered, tastes.select("product_id", logs), "product_id", "inner", left_keys=purchases)
-        .groupBy("user_id")
-        .agg(F.count("*").alias("owned"), fits.alias("fits"))
-        .select("user_id", "owned", F.array_position("fits", F.array_max("fits")).cast("int").alias("audience"))
-    )
+
+    def best_fit(rows: DataFrame, _: Scan) -> DataFrame:
+        return (
+            skew_join(rows, tastes.select("product_id", logs), "product_id", "inner", left_keys=purchases)
+            .groupBy("user_id")
+            .agg(F.count("*").alias("owned"), fits.alias("fits"))
+            .select("user_id", "owned", F.array_position("fits", F.array_max("fits")).cast("int").alias("audience"))
+        )
+
+    # Gathering an ordinary customer's rows first spares the shuffle of one sum per audience for each of them.
+    return per_key(purchases, "user_id", best_fit)

@@ -13,6 +13,7 @@ from tillhouse.functions.dates import day_of, is_before
 from tillhouse.models import buying, clusters, forecast, recommender, risk
 from tillhouse.models.evaluation import score_quality
 from tillhouse.operators.growth import country_months
+from tillhouse.operators.joins import skew_join
 from tillhouse.rules import BACKTEST_START, DEFAULT_RULES, EXTRACT_DATE, Rules
 from tillhouse.scratch import materialize, scratch_scope
 from tillhouse.sources.raw import read_table, read_tables
@@ -142,9 +143,8 @@ def product_recommendations(
         model = recommender.Recommender.fit(known, length)
         offers = warehouse.replace("product_recommendations", model.recommend(known))
 
-        baseline = model.best_sellers(known.join(later, "user_id", "left_semi"))
-        tested = later.join(model.members, "user_id", "left_semi")
-        quality = recommender.hit_rates(tested, model=offers, baseline=baseline)
+        tested = materialize(skew_join(later, model.members, "user_id", "left_semi"))
+        quality = recommender.hit_rates(tested, model=offers, baseline=model.baseline(tested).recommend(known))
         warehouse.replace("product_recommendations_quality", quality)
         return offers
 
