@@ -4,15 +4,16 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.sources.files import Files
 
-_made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
+_made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,26 +42,35 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and return them with their lineage cut.
 
     Unlike an RDD checkpoint, the files give later steps column pruning and a true size to plan
-    joins with.
+    joins with. They are removed when the enclosing ``scratch_scope`` ends, or else with the application.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, "step")
-    rows.write.parquet(folder)
-    _made_in_scope.get([]).append(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _write_step(_made_in_scope.get(), rows)
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Remove, at the end of the block, the folders that ``materialize`` made within it.
 
-    Whatever is needed afterwards must be stored in a warehouse before the block ends.
+    Whatever is needed afterwards must be stored in a warehouse before the block ends, or be passed
+    to the function that the block is given, which materializes it for the enclosing scope.
     """
+    keep = partial(_write_step, _made_in_scope.get())
     made: list[str] = []
     token = _made_in_scope.set(made)
     try:
-        yield
+        yield keep
     finally:
         _made_in_scope.reset(token)
         for folder in made:
             Files(spark, folder).remove(folder)
+
+
+def _write_step(made: list[str] | None, rows: DataFrame) -> DataFrame:
+    spark = rows.sparkSession
+    folder = new_folder(spark, "step")
+    rows.write.parquet(folder)
+    if made is None:
+        Files(spark, folder).remove_at_exit(folder)
+    else:
+        made.append(folder)
+    return spark.read.schema(rows.schema).parquet(folder)

@@ -63,5 +63,9 @@ class Files:
         """Remove a scratch folder that this run made."""
         self._system.delete(self._path(folder), True)
 
+    def remove_at_exit(self, folder: str) -> None:
+        """Have a scratch folder that this run made removed when the application ends."""
+        self._system.deleteOnExit(self._path(folder))
+
     def _matches(self, folder: str, pattern: str):
         return self._system.globStatus(self._path(f"{escape_glob(folder)}/{pattern}"))

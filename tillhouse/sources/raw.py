@@ -27,7 +27,7 @@ class SchemaError(ValueError):
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     """Read the declared columns of one raw table."""
-    stored = _open(spark, source, name)
+    stored = open_table(spark, source, name)
     return stored.select(*_declared_columns(name, stored.schema))
 
 
@@ -43,7 +43,7 @@ def read_shop(spark: SparkSession, source: str) -> Shop:
 
 def read_stream(spark: SparkSession, source: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Follow one raw table as a stream of the files that land in it."""
-    schema = _open(spark, source, name).schema
+    schema = open_table(spark, source, name).schema
     # By default Spark ignores a file that lands with a time stamp over a week older than the newest one's.
     reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch:
@@ -68,7 +68,8 @@ def _path(source: str, name: str) -> str:
     return f"{source.rstrip('/')}/{name}.parquet"
 
 
-def _open(spark: SparkSession, source: str, name: str) -> DataFrame:
+def open_table(spark: SparkSession, source: str, name: str) -> DataFrame:
+    """Read any table of a source as it is stored."""
     if source.startswith(CATALOG_PREFIX):
         return spark.table(_catalog_name(source, name))
     path = _path(source, name)
