@@ -37,9 +37,17 @@ def shuffling_spark(spark):
 
 
 @pytest.fixture(scope="session")
-def sample_shop():
+def sample_tables():
+    """The folder that holds the sample tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_shop(sample_tables):
     """Some 17,000 items of realistic trade."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return str(sample_tables / "sf0.01")
 
 
 @pytest.fixture(scope="session")
