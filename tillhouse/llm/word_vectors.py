@@ -50,20 +50,24 @@ def learn_word_vectors(
 
 
 def pooled(vectors: np.ndarray, data: bytes) -> np.ndarray | None:
-    """The mean and spread of a text's word vectors and how alike neighbours are; none without tokens."""
+    """The mean and spread of a text's word vectors and how alike neighbours are; none without tokens.
+
+    Likeness is pooled twice: as the mean cosine, and through a high power that only near repeats survive.
+    """
     tokens = _buckets(data, len(vectors))
     if not len(tokens):
         return None
-    total, squares, likeness = np.zeros(vectors.shape[1]), np.zeros(vectors.shape[1]), 0.0
+    total, squares, cosines = np.zeros(vectors.shape[1]), np.zeros(vectors.shape[1]), []
     for at in range(0, len(tokens), _TOKENS_AT_ONCE):
         with_next = vectors[tokens[at : at + _TOKENS_AT_ONCE + 1]]
         part = with_next[:_TOKENS_AT_ONCE]
         total += part.sum(axis=0)
         squares += np.einsum("ij,ij->j", part, part)
-        likeness += float(np.einsum("ij,ij", with_next[1:], with_next[:-1]))
-    mean = total / len(tokens)
+        cosines.append(np.einsum("ij,ij->i", with_next[1:], with_next[:-1]))
+    mean, cosines = total / len(tokens), np.concatenate(cosines)
     spread = np.sqrt(np.maximum(squares / len(tokens) - mean**2, 0))
-    return np.concatenate([mean, spread, [likeness / len(tokens), len(tokens) ** -0.5]]).astype(np.float32)
+    likeness = cosines.sum() / len(tokens), np.sqrt((np.abs(cosines) ** 8).sum() / len(tokens))
+    return np.concatenate([mean, spread, likeness, [len(tokens) ** -0.5]]).astype(np.float32)
 
 
 def _buckets(data: bytes, buckets: int) -> np.ndarray:
