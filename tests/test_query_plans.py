@@ -5,9 +5,9 @@ import re
 import pytest
 
 from tillhouse.jobs import JOBS
-from tillhouse.operators.timeline import within_days_of
-from tillhouse.scratch import materialize
-from tillhouse.sources.raw import read_table
+from tillhouse.operators import item_base, skew
+from tillhouse.operators.cleaning import clean_shop
+from tillhouse.sources.raw import read_shop, read_table
 
 
 @pytest.fixture
@@ -71,9 +71,16 @@ def test_the_guest_account_is_salted_when_it_meets_the_users(plan_of):
     assert re.search(r"hashpartitioning\(user_id#\w+, _left_slice", plan_of("sales_lines"))
 
 
-def test_a_log_is_read_only_around_the_days_of_a_batch(spark):
-    log = materialize(spark.range(4000, numPartitions=4).selectExpr("id", "date_from_unix_date(int(id)) AS day"))
-    nearby = log.where(within_days_of(log.where("id BETWEEN 1500 AND 1503"), margin=3))
-    assert sorted(row.id for row in nearby.collect()) == list(range(1497, 1507))
-    scan = nearby._jdf.queryExecution().executedPlan().collectLeaves().head()
-    assert scan.metrics().apply("numOutputRows").value() == 1000
+@pytest.mark.parametrize(("name", "scans", "shuffles_by_order"), [("monthly_growth", 2, 3), ("join_validation", 3, 2)])
+def test_each_table_is_scanned_once(plan_of, name, scans, shuffles_by_order):
+    plan = plan_of(name)
+    assert steps(plan).count("Scan") == scans
+    assert len(re.findall(r"Arguments: hashpartitioning\(order_id", plan)) == shuffles_by_order
+
+
+def test_the_item_base_looks_for_hot_keys_once_per_table(shuffling_spark, sample_shop, monkeypatch):
+    searches, search = [], skew.find_hot_keys_of
+    for module in (skew, item_base):
+        monkeypatch.setattr(module, "find_hot_keys_of", lambda rows, *keys: searches.append(keys) or search(rows, *keys))
+    item_base.join_item_base(clean_shop(read_shop(shuffling_spark, sample_shop)))
+    assert searches == [(["order_id"], ["user_id"]), (["order_id"],), (["user_id"],)]

@@ -3,49 +3,41 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.frames import stack
 from tillhouse.functions.dates import each_month, month_of
 from tillhouse.functions.nulls import present
-from tillhouse.functions.numbers import from_cents, in_cents, or_zero, percent_change, round_money
+from tillhouse.functions.numbers import from_cents, in_cents, or_zero, percent_change, round_money, sums
 from tillhouse.functions.revenue import gross_revenue
-from tillhouse.operators.cleaning import clean_orders
 from tillhouse.operators.joins import skew_join
-from tillhouse.operators.profiling import frequencies
+from tillhouse.operators.ordering import mark_one_per_key
 from tillhouse.operators.rollups import item_totals, with_country
+from tillhouse.operators.skew import NO_HOT_KEYS, find_hot_keys
 from tillhouse.rules import RETURNS_AND_CANCELLATIONS
 
 _AMOUNTS = {"gross": "receita_bruta", "net": "receita_liquida", "lost": "perda_devolucoes"}
-_COUNTS = ("total_pedidos", "clientes_ativos", "novos_clientes")
 
 
 def revenue_by_month(items: DataFrame, orders: DataFrame) -> DataFrame:
     """Revenue, orders and active and new customers by the month in which items were sold.
 
-    Revenue is rolled up per order and customers per user; the two meet only at month grain. A
-    repeated order row repeats its items.
+    Items are summed per order and month and meet the order rows once, so a repeated order row repeats
+    its items. Everything else follows from one aggregate by user and month.
     """
     sold = item_totals(items, RETURNS_AND_CANCELLATIONS, month_of("created_at").alias("mes"))
-    copies = F.coalesce("copies", F.lit(1))
-    by_order = sold.join(frequencies(orders, "order_id", "copies"), "order_id", "left").select(
-        "mes",
-        *[(F.col(name) * copies).alias(name) for name in _AMOUNTS],
-        F.isnotnull("copies").alias("total_pedidos"),
-    )
-
-    placed = clean_orders(orders).select("order_id", "user_id", month_of("created_at").alias("ordered"))
+    placed = orders.where(present("order_id")).select("order_id", "user_id", month_of("created_at").alias("ordered"))
+    hot = find_hot_keys(placed, ["order_id"])
+    placed = mark_one_per_key(placed, "order_id", "counted", hot)
+    lines = skew_join(sold, placed, "order_id", right_repeats=True, hot_left=NO_HOT_KEYS, hot_right=hot)
     first_month = F.min("ordered").over(Window.partitionBy("user_id"))
-    by_customer = (
-        skew_join(placed, sold.select("order_id", "mes"), "order_id", "inner")
-        .groupBy("user_id", "mes")
-        .agg(F.min("ordered").alias("ordered"))
-        .select("mes", F.lit(True).alias("clientes_ativos"), (F.col("ordered") == first_month).alias("novos_clientes"))
-    )
     return (
-        stack(by_order, by_customer)
+        lines.groupBy("user_id", "mes")
+        .agg(*sums(*_AMOUNTS), F.count_if("counted").alias("orders"), F.min("ordered").alias("ordered"))
+        .withColumn("new", present("user_id") & (F.col("ordered") == first_month))
         .groupBy("mes")
         .agg(
             *[round_money(F.sum(name)).alias(label) for name, label in _AMOUNTS.items()],
-            *[F.count_if(name).alias(name) for name in _COUNTS],
+            F.sum("orders").alias("total_pedidos"),
+            F.count("user_id").alias("clientes_ativos"),
+            F.count_if("new").alias("novos_clientes"),
         )
     )
 

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.frames import named, stack
+from tillhouse.frames import fits_broadcast, named, stack
 from tillhouse.functions.numbers import from_cents, in_cents, or_zero, ratio, sum_where
 from tillhouse.operators.joins import skew_join
+from tillhouse.operators.ordering import mark_one_per_key
+from tillhouse.operators.skew import find_hot_keys, find_hot_keys_of
 from tillhouse.sources.schemas import Shop
 
 _ITEM_KEYS = ("item_id", "order_id", "user_id", "product_id")
@@ -31,8 +33,11 @@ def join_item_base(silver: Shop) -> DataFrame:
     # A struct passes through sorts and joins as one block of bytes instead of field by field.
     orders = silver.orders.select("order_id", F.struct(*_FROM_ORDER).alias("order"))
     users = users.select("user_id", F.struct(*_FROM_USER).alias("user"))
-    with_orders = skew_join(items, orders, "order_id", right_repeats=True)
-    lines = skew_join(with_orders, users, "user_id", right_repeats=True, left_keys=items)
+    hot_orders = hot_users = None
+    if not (fits_broadcast(orders) and fits_broadcast(users)):
+        hot_orders, hot_users = find_hot_keys_of(items, ["order_id"], ["user_id"])
+    with_orders = skew_join(items, orders, "order_id", right_repeats=True, hot_left=hot_orders)
+    lines = skew_join(with_orders, users, "user_id", right_repeats=True, hot_left=hot_users)
     return lines.select(*_ITEM_KEYS, "user.*", "order.*", *_ITEM_VALUES)
 
 
@@ -60,10 +65,13 @@ def control_totals(silver: Shop) -> DataFrame:
         "net": F.sum(in_cents("receita_liquida") * order_rows),
         **{name: F.sum(name) for name in of_order},
     }
-    buyers = skew_join(items, orders, "order_id").groupBy("user_id").agg(*named(of_user))
+    hot = find_hot_keys(items, ["order_id"])
+    lines = skew_join(mark_one_per_key(items, "order_id", "counted", hot), orders, "order_id", hot_left=hot)
+    buyers = lines.groupBy("user_id").agg(*named(of_user), F.count_if("counted").alias("orders"))
     total = {name: F.sum(F.col(name) * user_rows) for name in of_user}
-    totals = buyers.join(users, "user_id", "left").agg(
+    return buyers.join(users, "user_id", "left").agg(
         or_zero(total["lines"]).alias("total_itens"),
+        or_zero(F.sum("orders")).alias("pedidos_unicos"),
         F.count("*").alias("usuarios_unicos"),
         from_cents(total["gross"]).alias("receita_bruta_total"),
         from_cents(total["net"]).alias("receita_liquida_total"),
@@ -73,8 +81,6 @@ def control_totals(silver: Shop) -> DataFrame:
         ratio(total["ship_days"], total["shipped"], 1).alias("avg_dias_para_envio"),
         ratio(total["delivery_days"], total["delivered"], 1).alias("avg_dias_para_entrega"),
     )
-    distinct_orders = items.agg(F.count_distinct("order_id")).scalar()
-    return totals.select("total_itens", distinct_orders.alias("pedidos_unicos"), *totals.columns[1:])
 
 
 def item_coverage(items: DataFrame, base: DataFrame) -> DataFrame:

@@ -25,6 +25,8 @@ def skew_join(
     *,
     right_repeats: bool = False,
     left_keys: DataFrame | None = None,
+    hot_left: HotKeys | None = None,
+    hot_right: HotKeys | None = None,
 ) -> DataFrame:
     """Return ``left.join(right, on, how)`` without giving any task a whole hot key.
 
@@ -33,7 +35,9 @@ def skew_join(
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. Set ``right_repeats`` when
     ``right`` may hold very many rows per key as well. ``left_keys`` is a frame with the same keys
-    as ``left`` to look for hot ones in, for when ``left`` is costly to compute.
+    as ``left`` to look for hot ones in, for when ``left`` is costly to compute. A side whose hot keys
+    are given as ``hot_left`` or ``hot_right`` is not searched; the latter must come from ``right``'s own
+    non-null keys.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if how not in _JOIN_TYPES:
@@ -47,8 +51,10 @@ def skew_join(
     if fits_broadcast(right) or (not right_repeats and fits_broadcast(left_keys)):
         return left.join(right, keys, how)
 
-    hot_left = find_hot_keys(left_keys if how in ("left", "left_anti") else left_keys.where(present(*keys)), keys)
-    hot_right = right_repeats and find_hot_keys(right, keys)
+    if hot_left is None:
+        hot_left = find_hot_keys(left_keys if how in ("left", "left_anti") else left_keys.where(present(*keys)), keys)
+    if hot_right is None and right_repeats:
+        hot_right = find_hot_keys(right, keys)
     slices = []
     if hot_left:
         left = left.withColumn("_left_slice", _one_slice(left, hot_left))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.frames import named
 from tillhouse.functions.numbers import or_zero
-from tillhouse.operators.skew import find_hot_keys
+from tillhouse.operators.skew import HotKeys, find_hot_keys
 from tillhouse.scratch import materialize
 
 Scan = Callable[..., DataFrame]
@@ -21,17 +21,32 @@ _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 _EARLIER = (Window.unboundedPreceding, -1)
 
 
-def per_key(rows: DataFrame, key: str, step: Callable[[DataFrame, Scan], DataFrame]) -> DataFrame:
+def per_key(
+    rows: DataFrame, key: str, step: Callable[[DataFrame, Scan], DataFrame], hot: HotKeys | None = None
+) -> DataFrame:
     """Apply ``step``, which must treat each value of ``key`` on its own, to all rows.
 
     ``step`` gets some of the keys' rows and the scan to walk them with. Ordinary keys are shuffled
     once, however many groupings and scans it makes; hot keys are pre-aggregated and sliced.
     """
-    hot = find_hot_keys(rows, [key])
+    hot = find_hot_keys(rows, [key]) if hot is None else hot
     ordinary = step(rows.where(~hot.is_hot()).repartition(key), windowed_scan)
     return ordinary.unionByName(step(rows.where(hot.is_hot()), sliced_scan)) if hot else ordinary
 
 
+def mark_one_per_key(rows: DataFrame, key: str, mark: str, hot: HotKeys) -> DataFrame:
+    """Add ``mark``, true for one row of each key, so that later sums can count distinct keys.
+
+    Without hot keys the rows stay partitioned by the key, and a join on it does not shuffle them again.
+    """
+    order = [*rows.drop(key).columns, "_source"]
+
+    def step(part: DataFrame, scan: Scan) -> DataFrame:
+        return scan(part, [key], order).select(*rows.columns, (F.col("position") == 1).alias(mark))
+
+    return per_key(rows.withColumn("_source", F.spark_partition_id()), key, step, hot)
+
+
 def windowed_scan(
     rows: DataFrame,
     group_by: Sequence[str],

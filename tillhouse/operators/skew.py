@@ -18,8 +18,6 @@ MIN_SIGHTINGS = 4
 HOT_PARTITION_FRACTION = 1 / 4
 # and it is then cut into slices of about this fraction.
 SLICE_PARTITION_FRACTION = 1 / 16
-# Keys beyond this many hold under a thousandth of the rows each and are shuffled as usual.
-MAX_HOT_KEYS = 1024
 
 
 @dataclass(frozen=True)
@@ -42,18 +40,34 @@ class HotKeys:
         return F.expr(f"map({entries})")[F.xxhash64(*self.columns)]
 
 
+NO_HOT_KEYS = HotKeys((), {})
+
+
 def find_hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys:
     """Look for hot values of a key, null included, in one scan of its columns."""
+    return find_hot_keys_of(rows, columns)[0]
+
+
+def find_hot_keys_of(rows: DataFrame, *keys: Sequence[str]) -> list[HotKeys]:
+    """``find_hot_keys`` for several keys of one table, all in the same scan."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sightings = (
-        rows.select(*columns)
+        rows.select(*dict.fromkeys(column for columns in keys for column in columns))
         .sample(fraction=COUNTED_SHARE, seed=0)
-        .rollup(F.xxhash64(*columns).alias("key_hash"))
+        .select(F.posexplode(F.array(*[F.xxhash64(*columns) for columns in keys])).alias("key", "key_hash"))
+        .rollup("key", "key_hash")
         .count()
         .where(F.col("count") >= MIN_SIGHTINGS)
-        .orderBy(F.desc("count"), "key_hash")
+        .orderBy(F.desc("count"), "key", "key_hash")
     )
-    counts = dict(sightings.take(MAX_HOT_KEYS + 1))
+    # No more values than this can each fill that much of a partition, so none that is hot is left out.
+    most_hot = math.ceil(partitions / HOT_PARTITION_FRACTION)
+    most_seen = sightings.take(len(keys) * (most_hot + 1) + 1)
+    counts = [{key_hash: count for key, key_hash, count in most_seen if key == place} for place in range(len(keys))]
+    return [_hot_among(columns, seen, partitions) for columns, seen in zip(keys, counts, strict=True)]
+
+
+def _hot_among(columns: Sequence[str], counts: dict[int | None, int], partitions: int) -> HotKeys:
     partition_size = counts.pop(None, 0) / partitions
     slices = {
         key_hash: math.ceil(count / (partition_size * SLICE_PARTITION_FRACTION))
