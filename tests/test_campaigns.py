@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.results import assert_rows, sql_rows
+from tests.shops import land, write_shop
 from tillhouse.jobs import JOBS, equivalent_sql
 from tillhouse.operators.campaigns import mark_sample
 from tillhouse.plans.customers import activation_audience, campaign_holdout_sample
@@ -39,12 +40,25 @@ def test_a_sample_follows_the_seed_and_neither_layout_nor_id(spark):
     assert list(Counter(key // 2000 for key in sample).values()) == pytest.approx([200] * 10, abs=60)
 
 
+def exported(warehouse):
+    rows = []
+    for path in Path(warehouse.location, "activation_audience_export").rglob("*.csv"):
+        with path.open(newline="", encoding="utf-8") as lines:
+            rows += [(row["email"], int(row["user_id"])) for row in csv.DictReader(lines)]
+    return rows
+
+
 def test_the_export_holds_the_audience_under_headers(spark, messy_shop, warehouse):
     audience = activation_audience(spark, messy_shop, warehouse.location)
-    (folder,) = warehouse.table("activation_audience_export").published().paths()
-    exported = []
-    for path in Path(folder).glob("*.csv"):
-        with path.open(newline="", encoding="utf-8") as lines:
-            exported += [(row["email"], int(row["user_id"])) for row in csv.DictReader(lines)]
-    assert exported
-    assert_rows(audience.select("email", "user_id"), exported)
+    assert exported(warehouse)
+    assert_rows(audience.select("email", "user_id"), exported(warehouse))
+
+
+def test_the_next_export_no_longer_lists_someone_who_has_bought(spark, tmp_path, warehouse):
+    # The addresses are made up.
+    users = [{"id": 1, "email": "a@shop.example"}, {"id": 2, "email": "b@shop.example"}]
+    source = write_shop(tmp_path / "raw", shop_users=users)
+    activation_audience(spark, source, warehouse.location)
+    land(source, "shop_orders", [{"order_id": 1, "user_id": 1, "status": "Complete"}])
+    activation_audience(spark, source, warehouse.location)
+    assert exported(warehouse) == [("b@shop.example", 2)]

@@ -33,6 +33,12 @@ def test_a_job_that_stores_tables_needs_a_warehouse(source, capsys):
     assert "--output" in capsys.readouterr().err
 
 
+def test_a_job_that_depends_on_the_date_needs_to_be_told_it(source, capsys):
+    with pytest.raises(SystemExit):
+        main(["churn_summary", "--source", source])
+    assert "required: --as-of" in capsys.readouterr().err
+
+
 def test_a_missing_table_is_reported_in_one_line(spark, tmp_path):
     with pytest.raises(SystemExit, match="no raw table at .*shop_users.parquet"):
         main(["age_range", "--source", str(tmp_path)], spark)

@@ -117,6 +117,18 @@ def test_a_lost_item_holds_back_gold_until_a_good_run(spark, shop, warehouse, mo
 
 
 def test_aliases_can_merge_countries_after_the_audit(spark, shop, warehouse):
-    main(["warehouse_refresh", "--source", shop, "--output", warehouse.location, "--merge-countries"], spark)
+    options = ["--output", warehouse.location, "--as-of", "2025-07-01", "--merge-countries"]
+    main(["warehouse_refresh", "--source", shop, *options], spark)
     assert_rows(warehouse.read("fct_sales_performance").select("country", "receita_liquida"), [("VALDORIA", 244.99)])
     assert "KER" in [row.pais_original for row in warehouse.read("audit_country_spellings").collect()]
+
+
+def test_a_catalog_name_follows_every_later_rebuild(spark, shop, warehouse):
+    JOBS["dim_customers_gold"](spark, shop, warehouse.location, database="nightly")
+    JOBS["dim_customers_gold"](spark, shop, warehouse.location, date(2025, 7, 2))
+    segments = spark.table("nightly.dim_customers_gold").where("user_id = 1").select("segmento_recencia")
+    assert_rows(segments, [("Em risco",)])
+
+
+def test_one_month_of_the_base_can_be_read_alone(refreshed):
+    assert_rows(refreshed.table("silver_orders_full").read([date(2025, 4, 1)]).select("item_id"), [(103,), (103,)])

@@ -6,8 +6,9 @@ import inspect
 import logging
 import types
 import typing
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -20,9 +21,11 @@ from tillhouse.sources.warehouse import ValidationError, Warehouse
 _SHOWN_ROWS, _SHOWN_WIDTH = 30, 40
 
 
-def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None, spark: SparkSession | None = None, jobs: Mapping[str, Job] = JOBS
+) -> None:
     """Run one command. Missing or unfit input ends it with a one-line message."""
-    options = _parser().parse_args(arguments)
+    options = _parser(jobs).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
     spark = spark or build_session(settings=dict(setting.split("=", 1) for setting in options.conf))
@@ -33,7 +36,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         raise SystemExit(f"tillhouse: {error}") from error
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("tillhouse", description="A customer and sales warehouse on Spark.")
     commands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
 
@@ -47,8 +50,8 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
         return command
 
-    for name, job in JOBS.items():
-        command = add_command(name, job, _run_job)
+    for name, job in jobs.items():
+        command = add_command(name, job, partial(_run_job, job))
         command.add_argument("--source", required=True, help="folder of the raw tables, or catalog:<database>")
         command.add_argument("--output", required=_stores_tables(job), help="folder of the warehouse to write to")
         for parameter in _tunable_parameters(job):
@@ -82,6 +85,10 @@ def _add_option(command: argparse.ArgumentParser, name: str, annotation: type, d
     if annotation is bool:
         command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
         return
+    if name == "as_of" and default is not None:
+        # A scheduled run that fell back on a fixed date would call every later buyer active for good.
+        command.add_argument(flag, type=date.fromisoformat, required=True, metavar="DATE", help="the reporting date")
+        return
     kind = typing.get_args(annotation)[0] if origin in (tuple, types.UnionType, typing.Union) else annotation
     command.add_argument(
         flag,
@@ -93,8 +100,8 @@ def _add_option(command: argparse.ArgumentParser, name: str, annotation: type, d
     )
 
 
-def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
-    job, given = JOBS[options.command], vars(options)
+def _run_job(job: Job, spark: SparkSession, options: argparse.Namespace) -> None:
+    given = vars(options)
     arguments = {"output": options.output} if _stores_tables(job) else {}
     for parameter in _tunable_parameters(job):
         if dataclasses.is_dataclass(parameter.default):

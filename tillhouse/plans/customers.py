@@ -95,12 +95,12 @@ def activation_audience(
     """Store the people who registered but never ordered, one per email address, and export them.
 
     An address is left out as soon as any of its accounts has an order of any status. Campaign
-    tools take the CSV files of ``activation_audience_export``.
+    tools read the CSV files in the folder ``activation_audience_export``, which holds the latest run alone.
     """
     warehouse = Warehouse(spark, output)
     audience = campaigns.never_bought(*read_tables(spark, source, USERS, ORDERS), as_of)
     stored = warehouse.replace("activation_audience", audience)
-    warehouse.table("activation_audience_export", file_format="csv").replace(stored)
+    warehouse.export("activation_audience_export", stored)
     return stored
 
 

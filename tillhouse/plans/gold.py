@@ -1,13 +1,20 @@
-"""Gold jobs: the tables that BI reads. Each is replaced whole, so a stopped run changes nothing."""
+"""Gold jobs: the tables that BI reads. Each is replaced whole, so a stopped run changes nothing.
 
+With ``database``, a table also gets a view of its name in that catalog database. The view follows
+every later rebuild of the table, by whichever job.
+"""
+
+from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from tillhouse.functions.dates import month_of
 from tillhouse.operators.customers import customer_dimension
 from tillhouse.operators.sales import order_facts, performance_by_country
 from tillhouse.rules import DEFAULT_RULES, EXTRACT_DATE, Rules
 from tillhouse.sources.raw import read_shop
+from tillhouse.sources.schemas import Shop
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -17,6 +24,7 @@ def dim_customers_gold(
     output: str | None = None,
     as_of: date = EXTRACT_DATE,
     rules: Rules = DEFAULT_RULES,
+    database: str | None = None,
 ) -> DataFrame:
     """Store every account, buyer or not, with purchase metrics and its three segments.
 
@@ -24,29 +32,63 @@ def dim_customers_gold(
     have zeros and the segment ``Sem compra``. Items count for the user of their order, and net
     revenue leaves out returns and cancellations. Recency and tenure are measured on ``as_of``.
     """
-    dimension = customer_dimension(*read_shop(spark, source), as_of, rules)
-    return Warehouse(spark, output).replace("dim_customers_gold", dimension)
+    return Gold(Warehouse(spark, output), read_shop(spark, source), rules, database).store_customers(as_of)
 
 
 def fct_sales_performance(
-    spark: SparkSession, source: str, output: str | None = None, rules: Rules = DEFAULT_RULES
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    rules: Rules = DEFAULT_RULES,
+    database: str | None = None,
 ) -> DataFrame:
     """Store orders, revenue, return loss and shipping performance per country.
 
     It sums the ``sales_lines`` that have a country, so it covers shipped orders only, and means and
     the late share weigh an order by its items. Net revenue leaves out returns but not cancellations.
     """
-    countries = performance_by_country(*read_shop(spark, source), rules)
-    return Warehouse(spark, output).replace("fct_sales_performance", countries)
+    return Gold(Warehouse(spark, output), read_shop(spark, source), rules, database).store_countries()
 
 
 def fct_sales_orders(
-    spark: SparkSession, source: str, output: str | None = None, rules: Rules = DEFAULT_RULES
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    rules: Rules = DEFAULT_RULES,
+    database: str | None = None,
 ) -> DataFrame:
     """Store one row per shipped order with its revenue and shipping measures.
 
     Repeated order and user rows are collapsed first, so no item counts twice. The table is
-    published only if ``order_id`` is indeed unique in it.
+    partitioned by order month, and published only if ``order_id`` is indeed unique in it.
     """
-    facts = order_facts(*read_shop(spark, source), rules)
-    return Warehouse(spark, output).replace("fct_sales_orders", facts, unique="order_id")
+    return Gold(Warehouse(spark, output), read_shop(spark, source), rules, database).store_orders()
+
+
+@dataclass(frozen=True)
+class Gold:
+    """Builds the gold tables of one state of the shop."""
+
+    warehouse: Warehouse
+    shop: Shop
+    rules: Rules = DEFAULT_RULES
+    database: str | None = None
+
+    def store_customers(self, as_of: date) -> DataFrame:
+        """Replace ``dim_customers_gold``."""
+        return self._store("dim_customers_gold", customer_dimension(*self.shop, as_of, self.rules))
+
+    def store_countries(self) -> DataFrame:
+        """Replace ``fct_sales_performance``."""
+        return self._store("fct_sales_performance", performance_by_country(*self.shop, self.rules))
+
+    def store_orders(self) -> DataFrame:
+        """Replace ``fct_sales_orders``."""
+        facts = order_facts(*self.shop, self.rules)
+        return self._store("fct_sales_orders", facts, unique="order_id", partition_by=month_of("order_created_at"))
+
+    def _store(self, name: str, rows: DataFrame, **options: Column | str) -> DataFrame:
+        stored = self.warehouse.replace(name, rows, **options)
+        if self.database:
+            self.warehouse.expose(name, self.database)
+        return stored

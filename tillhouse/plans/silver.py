@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.frames import one_row
+from tillhouse.functions.dates import month_of
 from tillhouse.operators import audit, cleaning, item_base
 from tillhouse.rules import DEFAULT_RULES, Rules
 from tillhouse.sources.raw import read_shop, read_table, read_tables
@@ -67,11 +68,11 @@ def silver_orders_full(
 
 
 def store_item_base(warehouse: Warehouse, silver: Shop, orders_without_user: int) -> DataFrame:
-    """Join the silver tables and publish the result, unless it turns out to have lost an item.
+    """Join the silver tables and publish the result by order month, unless it has lost an item.
 
     The counts behind that decision are stored as ``silver_orders_full_checks`` either way.
     """
-    staged = warehouse.table("silver_orders_full").stage(item_base.join_item_base(silver))
+    staged = warehouse.table("silver_orders_full", month_of("order_created_at")).stage(item_base.join_item_base(silver))
     coverage = item_base.item_coverage(silver.items, staged.read()).first()
     checks = {"orders_without_user": orders_without_user, **coverage.asDict()}
     _log.info("Checked the joined base: %s", checks)

@@ -19,13 +19,9 @@ class Files:
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def names(self, folder: str, pattern: str = "*") -> list[str]:
-        """The names in a folder that match ``pattern``, sorted; none if the folder does not exist."""
-        return [entry.getPath().getName() for entry in self._matches(folder, pattern)]
-
-    def last_name(self, folder: str, pattern: str) -> str | None:
-        """The last of ``names``, without fetching the others."""
-        entries = self._matches(folder, pattern)
-        return entries[len(entries) - 1].getPath().getName() if len(entries) else None
+        """The visible names in a folder that match ``pattern``, sorted; none if the folder does not exist."""
+        entries = self._system.globStatus(self._path(f"{escape_glob(folder)}/{pattern}"))
+        return [name for entry in entries if not (name := entry.getPath().getName()).startswith(".")]
 
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at a path."""
@@ -59,6 +55,12 @@ class Files:
         if self.exists(path) or not self._system.rename(draft, target):
             raise FileExistsError(f"{path} was written by another job")
 
+    def move(self, folder: str, target: str) -> None:
+        """Give a folder a path that is not taken."""
+        self._system.mkdirs(self._path(target).getParent())
+        if self.exists(target) or not self._system.rename(self._path(folder), self._path(target)):
+            raise FileExistsError(f"{folder} could not be moved to {target}")
+
     def remove(self, folder: str) -> None:
         """Remove a scratch folder that this run made."""
         self._system.delete(self._path(folder), True)
@@ -66,6 +68,3 @@ class Files:
     def remove_at_exit(self, folder: str) -> None:
         """Have a scratch folder that this run made removed when the application ends."""
         self._system.deleteOnExit(self._path(folder))
-
-    def _matches(self, folder: str, pattern: str):
-        return self._system.globStatus(self._path(f"{escape_glob(folder)}/{pattern}"))

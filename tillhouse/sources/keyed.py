@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from tillhouse.frames import estimated_bytes
 from tillhouse.operators.changes import apply_changes, as_loaded, batch_changes, latest_changes, live_rows
-from tillhouse.operators.joins import skew_join
+from tillhouse.operators.lookup import key_lookup
 from tillhouse.sources.table import Table, Version
 
 # Pending changes are folded into the settled rows once they reach this share of their size,
@@ -24,7 +24,7 @@ class KeyedTable:
 
     def __init__(self, spark: SparkSession, path: str, key: str):
         self.key = key
-        self.stored = Table(spark, path, key=key)
+        self.stored = Table(spark, path, sorted_by=key, key=key)
 
     def exists(self) -> bool:
         """Whether the table has been loaded or merged into."""
@@ -51,7 +51,7 @@ class KeyedTable:
         self.stored.replace(self._newest())
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, of all keys or only of those that occur in ``keys``."""
+        """The current rows of all keys, or of those in ``keys``, which reads only the pages that hold them."""
         return live_rows(self._newest(keys))
 
     def _add(self, changes: DataFrame, batch_id: int | None) -> None:
@@ -69,7 +69,7 @@ class KeyedTable:
         version = self.stored.published()
         settled, pending = _settled_and_pending(version)
         if keys is not None:
-            settled, pending = (skew_join(part, keys, self.key, "left_semi") for part in (settled, pending))
+            settled, pending = map(key_lookup(keys, self.key), (settled, pending))
         newest = apply_changes(settled, pending, self.key) if len(version.folders) > 1 else settled
         return newest.select(*version.schema.names)
 

@@ -6,11 +6,14 @@ the table::
 
     <table>/data/<write>/...
     <table>/versions/0000000007.json
+    <table>/views/<database>
 
 Readers follow the newest version file. Nothing is ever deleted; ``Table.unused_folders`` lists what
 a retention policy may expire. Each table expects one writer at a time.
 """
 
+import bisect
+import itertools
 import json
 import logging
 import uuid
@@ -22,25 +25,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.frames import estimated_bytes
+from tillhouse.operators.lookup import clustered
 from tillhouse.sources.files import Files, escape_glob
+from tillhouse.sources.views import view_query
 
 _log = logging.getLogger(__name__)
 
 Partition = date | int | None
 
 _PARTITION = "_partition"
+_VERSION_STATE = ("key", "sorted_by", "folders", "batch_id")
 
-_FORMAT_OPTIONS = {
-    "parquet": {},
-    "csv": {
-        "header": "true",
-        "escape": '"',
-        "multiLine": "true",
-        "ignoreLeadingWhiteSpace": "false",
-        "ignoreTrailingWhiteSpace": "false",
-        "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
-    },
-}
+# An append that finds this many folders rewrites the newest of them together with its own rows.
+MAX_APPENDED_FOLDERS = 12
 
 
 @dataclass(frozen=True)
@@ -50,8 +48,8 @@ class Version:
     table: "Table"
     number: int
     schema: StructType
-    file_format: str
     key: str | None
+    sorted_by: str | None
     folders: list[str]
     batch_id: int | None
 
@@ -74,21 +72,31 @@ class Version:
         if not paths:
             columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
             return spark.range(1).select(*columns).limit(0)
-        return spark.read.load(paths, self.file_format, self.schema, **_FORMAT_OPTIONS[self.file_format])
+        return spark.read.schema(self.schema).parquet(*paths)
 
     def publish(self) -> "Version":
-        """Make this the version that readers see. Fails if another was published since it was staged."""
-        state = {name: getattr(self, name) for name in ("file_format", "key", "folders", "batch_id")}
+        """Make this the version that readers and views see. Fails if another was published since it was staged."""
+        state = {name: getattr(self, name) for name in _VERSION_STATE}
         text = json.dumps({**state, "schema": self.schema.jsonValue()})
-        self.table.files.create(f"{self.table.path}/versions/{self.number:010d}.json", text)
+        self.table.files.create(self.table.version_file(self.number), text)
         _log.info("Published version %d of %s", self.number, self.table.path)
+        for database in self.table.files.names(f"{self.table.path}/views"):
+            self.point_view(database)
         return self
 
+    def point_view(self, database: str) -> None:
+        """Create or replace the table's view in a catalog database."""
+        table = self.table
+        query = view_query(table.files.absolute(f"{table.path}/data"), self.folders, self.schema, self.key)
+        table.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+        table.spark.sql(f"CREATE OR REPLACE VIEW {database}.`{table.path.rpartition('/')[2]}` AS {query}")
+
 
 class Table:
     """A table that is replaced whole, replaced by partition or appended to.
 
     ``partition_by`` maps a row to a date or whole number from a small range, such as its month.
+    ``sorted_by`` names a column to write the rows in the order of instead, for ``key_lookup``.
     ``key`` marks the table as one of changes to that column, which ``KeyedTable`` reads.
     """
 
@@ -97,23 +105,39 @@ class Table:
         spark: SparkSession,
         path: str,
         partition_by: Column | None = None,
-        file_format: str = "parquet",
+        sorted_by: str | None = None,
         key: str | None = None,
     ):
         self.spark = spark
         self.path = path
         self.files = Files(spark, path)
         self.partition_by = partition_by
-        self.file_format = file_format
+        self.sorted_by = sorted_by
         self.key = key
 
+    def version_file(self, number: int) -> str:
+        """Where a version is described."""
+        return f"{self.path}/versions/{number:010d}.json"
+
     def current(self) -> Version | None:
-        """The published version, if there is one."""
-        name = self.files.last_name(f"{self.path}/versions", "*.json")
-        if name is None:
+        """The published version, if there is one. Versions are numbered without gaps, so none need be listed."""
+
+        def is_missing(number: int) -> bool:
+            return not self.files.exists(self.version_file(number))
+
+        beyond = next(2**power for power in itertools.count() if is_missing(2**power))
+        number = bisect.bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+        if number == 0:
             return None
-        state = json.loads(self.files.read(f"{self.path}/versions/{name}"))
-        return Version(self, int(name.removesuffix(".json")), StructType.fromJson(state.pop("schema")), **state)
+        state = json.loads(self.files.read(self.version_file(number)))
+        return Version(self, number, StructType.fromJson(state["schema"]), *map(state.get, _VERSION_STATE))
+
+    def expose(self, database: str) -> None:
+        """Keep a view of the table's name in a catalog database at its newest version, from now on."""
+        if version := self.current():
+            version.point_view(database)
+        if not self.files.exists(marker := f"{self.path}/views/{database}"):
+            self.files.create(marker, "")
 
     def published(self) -> Version:
         """The published version, which must exist."""
@@ -156,7 +180,7 @@ class Table:
         number, last_batch = (previous.number, previous.batch_id) if previous else (0, None)
         batch_id = max((batch for batch in (last_batch, batch_id) if batch is not None), default=None)
         folders = [*keeping, *self._write(rows)]
-        return Version(self, number + 1, rows.schema, self.file_format, self.key, folders, batch_id)
+        return Version(self, number + 1, rows.schema, self.key, self.sorted_by, folders, batch_id)
 
     def replace(
         self, rows: DataFrame, partitions: Collection[Partition] | None = None, batch_id: int | None = None
@@ -170,9 +194,17 @@ class Table:
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add rows to the table, unless they are a batch that it already holds."""
-        if batch_id is None or not self.has_batch(batch_id):
-            previous = self.current()
-            self.stage(rows, previous.folders if previous else (), batch_id).publish()
+        if batch_id is not None and self.has_batch(batch_id):
+            return
+        previous = self.current()
+        keeping = previous.folders if previous else []
+        if len(keeping) >= MAX_APPENDED_FOLDERS and self.partition_by is None:
+            # A folder is rewritten only once as much has gathered after it, so old rows seldom move.
+            sizes, kept = [estimated_bytes(previous.read([folder])) for folder in keeping], len(keeping) - 1
+            while kept and sizes[kept - 1] <= sum(sizes[kept:]):
+                kept -= 1
+            rows, keeping = rows.unionByName(previous.read(keeping[kept:])), keeping[:kept]
+        self.stage(rows, keeping, batch_id).publish()
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and of stopped runs, which the published version does not use."""
@@ -183,10 +215,11 @@ class Table:
     def _write(self, rows: DataFrame) -> list[str]:
         """Write rows to a new folder and return it, or the folders of its partitions."""
         folder = uuid.uuid4().hex
-        path, options = f"{self.path}/data/{folder}", _FORMAT_OPTIONS[self.file_format]
+        path = f"{self.path}/data/{folder}"
         if self.partition_by is None:
-            rows.write.save(path, self.file_format, **options)
+            (clustered(rows, self.sorted_by) if self.sorted_by else rows).write.parquet(path)
             return [folder]
-        placed = rows.withColumn(_PARTITION, self.partition_by)
-        placed.write.save(path, self.file_format, partitionBy=_PARTITION, **options)
+        # Without rebalancing, every task would write a file to every partition.
+        placed = rows.withColumn(_PARTITION, self.partition_by).hint("rebalance", _PARTITION)
+        placed.write.parquet(path, partitionBy=_PARTITION)
         return [f"{folder}/{name}" for name in self.files.names(path, f"{_PARTITION}=*")]

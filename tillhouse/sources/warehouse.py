@@ -1,18 +1,26 @@
 """The folder of tables that jobs write to and BI reads from."""
 
+import uuid
 from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from tillhouse.operators.changes import DELETED, VERSION_COLUMNS
 from tillhouse.operators.profiling import key_integrity
 from tillhouse.scratch import new_folder
 from tillhouse.session import in_parallel
-from tillhouse.sources.files import Files, escape_glob
+from tillhouse.sources.files import Files
 from tillhouse.sources.keyed import KeyedTable
 from tillhouse.sources.table import Table
 
+_CSV_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
+
 
 class ValidationError(RuntimeError):
     """A table failed a check, and readers were not switched over to it."""
@@ -25,9 +33,9 @@ class Warehouse:
         self.spark = spark
         self.location = (location or new_folder(spark, "warehouse")).rstrip("/")
 
-    def table(self, name: str, partition_by: Column | None = None, file_format: str = "parquet") -> Table:
+    def table(self, name: str, partition_by: Column | None = None, sorted_by: str | None = None) -> Table:
         """The table of this name, whether or not it exists yet."""
-        return Table(self.spark, f"{self.location}/{name}", partition_by, file_format)
+        return Table(self.spark, f"{self.location}/{name}", partition_by, sorted_by)
 
     def keyed_table(self, name: str, key: str) -> KeyedTable:
         """The table of this name that is kept current by merging changes on ``key``."""
@@ -42,12 +50,14 @@ class Warehouse:
         version = self.table(name).published()
         return self.keyed_table(name, version.key).read() if version.key else version.read()
 
-    def replace(self, name: str, rows: DataFrame, unique: str | None = None) -> DataFrame:
+    def replace(
+        self, name: str, rows: DataFrame, unique: str | None = None, partition_by: Column | None = None
+    ) -> DataFrame:
         """Create or replace a whole table and return it as stored.
 
         With ``unique``, the written rows are published only if that column identifies each of them.
         """
-        staged = self.table(name).stage(rows)
+        staged = self.table(name, partition_by).stage(rows)
         stored = staged.read()
         if unique and (surplus := key_integrity(stored, unique).first().surplus_rows):
             raise ValidationError(f"{name} has {surplus} rows with a null or repeated {unique}")
@@ -60,31 +70,30 @@ class Warehouse:
 
     def compact(self, name: str) -> None:
         """Rewrite a table that was merged into or appended to as one folder, between runs of its job."""
-        table = self.table(name)
-        version = table.published()
+        version = self.table(name).published()
         if version.key:
             self.keyed_table(name, version.key).compact()
         elif len(version.folders) > 1 and not version.is_partitioned():
-            table.replace(version.read())
+            self.table(name, sorted_by=version.sorted_by).replace(version.read())
 
     def progress_folder(self, name: str) -> str:
         """Where the stream that keeps a table current records how far it has read."""
         return f"{self.location}/_streams/{name}"
 
     def expose(self, name: str, database: str) -> None:
-        """Point the catalog view ``database.name`` at the present version of a Parquet table.
+        """Make a table readable as the catalog view ``database.name``, which follows every later version."""
+        self.table(name).published().table.expose(database)
+
+    def export(self, name: str, rows: DataFrame) -> str:
+        """Make the folder ``name`` hold just ``rows``, as CSV files with headers, and return its path.
 
-        A table that is merged into must have been compacted since its last batch.
+        The files are complete before the folder takes that path. The export before it is kept under
+        ``_exports``, like an old version of a table.
         """
-        table = self.table(name)
-        version = table.published()
-        if version.file_format != "parquet" or not version.folders:
-            raise ValidationError(f"{name} has no Parquet files to make a view of")
-        if version.key and len(version.folders) > 1:
-            raise ValidationError(f"{name} has pending changes; compact it first")
-        data = escape_glob(table.files.absolute(f"{table.path}/data")).replace("`", "``")
-        files = f"parquet.`{data}/{{{','.join(version.folders)}}}`"
-        columns = ", ".join(f"`{column}`" for column in version.schema.names if column not in VERSION_COLUMNS)
-        live = f"NOT {DELETED}" if version.key else "TRUE"
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-        self.spark.sql(f"CREATE OR REPLACE VIEW {database}.`{name}` AS SELECT {columns} FROM {files} WHERE {live}")
+        files, folder = Files(self.spark, self.location), f"{self.location}/{name}"
+        draft, superseded = (f"{self.location}/_exports/{name}/{uuid.uuid4().hex}" for _ in range(2))
+        rows.write.options(**_CSV_OPTIONS).csv(draft)
+        if files.exists(folder):
+            files.move(folder, superseded)
+        files.move(draft, folder)
+        return folder
