@@ -9,7 +9,6 @@ from tests.shops import at, land, messy_tables, write_shop
 from tillhouse.plans.restatements import MonthlyRevenue, customer_metrics_incremental, monthly_revenue_restated
 from tillhouse.plans.retention import recency_snapshots
 from tillhouse.plans.upserts import customer_location_history, orders_upsert, users_upsert
-from tillhouse.sources.feeds import FeedBatch
 from tillhouse.sources.raw import read_table
 
 FEEDS = ("user_updates", "order_updates", "item_updates")
@@ -20,13 +19,18 @@ def message(update_id, day, **row):
 
 
 @pytest.mark.parametrize("job", [orders_upsert, users_upsert, monthly_revenue_restated, customer_metrics_incremental])
-def test_a_growing_feed_and_stopped_runs_lead_to_the_same_rows(spark, tmp_path, warehouse, run_with_stops, job):
+def test_batches_in_any_order_and_stopped_runs_lead_to_the_same_rows(spark, tmp_path, warehouse, run_with_stops, job):
     tables = messy_tables(seed=1, size=150)
-    early = {feed: [row for row in tables[feed] if row["update_id"] < 60] for feed in FEEDS}
-    source = write_shop(tmp_path / "raw", **{**tables, **early})
+
+    def batch(update_ids):
+        return {feed: [row for row in tables[feed] if row["update_id"] in update_ids] for feed in FEEDS}
+
+    source = write_shop(tmp_path / "raw", **{**tables, **batch(range(75, 150, 2))})
     job(spark, source, warehouse.location, batches=1)
-    for feed in FEEDS:
-        land(source, feed, [row for row in tables[feed] if row["update_id"] >= 50])
+    # All of these lie below or between the ids that have been merged, and some are among them.
+    for update_ids in (range(76, 150, 2), range(90)):
+        for feed, rows in batch(update_ids).items():
+            land(source, feed, rows)
     assert_matches_sql(run_with_stops(job, spark, source, warehouse.location, batches=2), job, source)
 
     versions = {name: warehouse.table(name).published().number for name in warehouse.table_names()}
@@ -65,11 +69,11 @@ def test_only_the_months_that_an_item_leaves_or_enters_are_rewritten(spark, tmp_
 
     items, feed = [item(1, 1, 10.0), item(2, 2, 1e15), item(3, 2, 0.01)], [message(1, 1, **item(2, 3, 20.0))]
     source = write_shop(tmp_path / "raw", shop_order_items=items, item_updates=feed)
-    revenue = MonthlyRevenue(warehouse, read_table(spark, source, "shop_order_items"))
-    revenue.start()
+    revenue = MonthlyRevenue(warehouse)
+    revenue.start(read_table(spark, source, "shop_order_items"))
     first = revenue.months.published()
     for _ in range(2):
-        revenue.apply(FeedBatch(read_table(spark, source, "item_updates")))
+        revenue.apply(read_table(spark, source, "item_updates"))
         assert_rows(
             revenue.months.read().select("month", "old_gross", "gross"),
             [(date(2025, 1, 1), 10.0, 10.0), (date(2025, 2, 1), 1e15, 0.01), (date(2025, 3, 1), 0.0, 20.0)],

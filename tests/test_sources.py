@@ -17,7 +17,7 @@ from tillhouse.operators.changes import batch_changes
 from tillhouse.scratch import materialize, scratch_scope, shared_folder
 from tillhouse.session import in_parallel
 from tillhouse.sources import keyed
-from tillhouse.sources.feeds import unread_batches
+from tillhouse.sources.feeds import in_batches
 from tillhouse.sources.raw import SchemaError, read_table
 from tillhouse.sources.warehouse import ValidationError
 
@@ -136,19 +136,36 @@ def test_a_keyed_table_ends_at_the_newest_changes_in_any_order(spark, warehouse,
     assert_rows(spark.table("views.stock"), expected)
 
 
-def test_a_view_that_would_miss_pending_changes_is_refused(spark, warehouse):
+def test_a_view_follows_merges_and_replacements(spark, warehouse):
     table = warehouse.keyed_table("stock", "id")
-    table.load(spark.range(2))
-    table.put(spark.range(1), batch_id=0, deleted=True)
-    with pytest.raises(ValidationError, match="compact"):
-        warehouse.expose("stock", "views")
+    table.load(spark.range(3).union(spark.range(2, 3)).withColumn("units", F.lit(0)))
+    warehouse.expose("stock", "views")
+    for units in (1, 2):
+        table.put(spark.range(2).withColumn("units", F.lit(units)), batch_id=units, deleted=F.col("id") == 0)
+    assert_rows(spark.table("views.stock"), [(1, 2), (2, 0), (2, 0)])
+
+    warehouse.replace("numbers", spark.range(2), partition_by=F.col("id"))
+    warehouse.expose("numbers", "views")
+    warehouse.replace("numbers", spark.range(0), partition_by=F.col("id"))
+    assert_rows(spark.table("views.numbers").select("id"), [])
+
+
+def test_many_appends_leave_few_folders_and_the_large_one_alone(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("tillhouse.sources.table.MAX_APPENDED_FOLDERS", 4)
+    table = warehouse.table("log")
+    table.append(spark.range(-50_000, 0, numPartitions=1))
+    (large,) = table.published().folders
+    for batch_id in range(18):
+        table.append(spark.range(batch_id, batch_id + 1, numPartitions=1), batch_id)
+        version = table.published()
+        assert version.number == batch_id + 2 and len(version.folders) <= 4 and version.folders[0] == large
+    assert_rows(table.read().where("id >= -1"), [(number,) for number in range(-1, 18)])
 
 
-def test_batches_cover_the_unread_messages_once(spark):
-    feed = spark.createDataFrame([(-9,), (1,), (2,), (2,), (2**62,)], "update_id long")
-    batches = unread_batches(feed, after=-9, count=3)
-    assert sorted(row.update_id for batch in batches for row in batch.messages.collect()) == [1, 2, 2, 2**62]
-    assert unread_batches(feed, after=batches[-1].last_id, count=3) == []
+def test_batches_cover_the_messages_once(spark):
+    feed = spark.createDataFrame([(-9,), (1,), (2,), (2,), (2**63 - 1,)], "update_id long")
+    assert_rows([row for batch in in_batches(feed, 3) for row in batch.collect()], feed.collect())
+    assert in_batches(feed.limit(0), 3) == []
 
 
 def test_a_scope_removes_only_the_scratch_made_within_it(spark):
@@ -156,10 +173,11 @@ def test_a_scope_removes_only_the_scratch_made_within_it(spark):
         return Path(rows.inputFiles()[0].removeprefix("file:")).parent
 
     outside = folder_of(materialize(spark.range(3)))
-    with scratch_scope(spark):
+    with scratch_scope(spark) as keep:
+        kept = folder_of(keep(spark.range(3)))
         (inside,) = map(folder_of, in_parallel(spark, lambda: materialize(spark.range(3))))
         assert inside.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
-    assert outside.exists() and not inside.exists()
+    assert outside.exists() and kept.exists() and not inside.exists()
 
 
 def test_a_cluster_must_name_its_shared_folder():

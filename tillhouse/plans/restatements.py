@@ -1,13 +1,12 @@
 """Jobs that bring stored aggregates up to date by recomputing only what the change feeds touched.
 
-Beside its aggregate, each keeps the changes merged so far and reads the extract through them, so a
-new extract needs a new ``output``. A batch is written to the aggregate first and to those changes
-last, and it recomputes where it could add, so one that is repeated or was stopped halfway is never
-counted twice.
+Beside its aggregate, each keeps a few columns of the extract and the changes merged so far, and reads
+only the pages of them that a batch touches. A new extract therefore needs a new ``output``. A batch is
+written to the aggregate first and to those changes last, and it recomputes where it could add, so
+one that is repeated or was stopped halfway is never counted twice.
 """
 
 from datetime import date
-from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,13 +18,15 @@ from tillhouse.functions.numbers import or_zero, round_money
 from tillhouse.functions.revenue import gross_revenue, net_revenue
 from tillhouse.operators.changes import VERSION_COLUMNS, feed_changes
 from tillhouse.operators.customers import customer_value
+from tillhouse.operators.lookup import key_lookup
 from tillhouse.rules import FEED_END_DATE
 from tillhouse.scratch import materialize, scratch_scope
 from tillhouse.session import in_parallel
-from tillhouse.sources.feeds import FeedBatch, PatchedExtract, unread_batches
-from tillhouse.sources.raw import read_table, read_tables
+from tillhouse.sources.feeds import PatchedExtract
+from tillhouse.sources.raw import read_stream, read_table, read_tables
 from tillhouse.sources.schemas import ITEM_UPDATES, ITEMS, ORDER_UPDATES, ORDERS
 from tillhouse.sources.warehouse import Warehouse
+from tillhouse.streaming.runner import follow_feed
 
 
 def monthly_revenue_restated(
@@ -36,10 +37,10 @@ def monthly_revenue_restated(
     Each month shows its items and revenue as first reported, in the ``old_`` columns, and as they
     stand now. Only the months that a changed item leaves or enters are rewritten.
     """
-    revenue = MonthlyRevenue(Warehouse(spark, output), read_table(spark, source, ITEMS))
-    revenue.start()
-    for batch in unread_batches(read_table(spark, source, ITEM_UPDATES), revenue.items.merged.last_batch(), batches):
-        revenue.apply(batch)
+    warehouse, feed = Warehouse(spark, output), read_stream(spark, source, ITEM_UPDATES)
+    revenue = MonthlyRevenue(warehouse)
+    revenue.start(read_table(spark, source, ITEMS))
+    follow_feed(feed, warehouse, "monthly_revenue_restated", revenue.apply, batches)
     return revenue.months.read()
 
 
@@ -51,14 +52,16 @@ def customer_metrics_incremental(
     An order that moves to another user changes both of them, and a customer left without orders
     leaves the table. Inactivity grows without any change, so it is measured on ``as_of``, not stored.
     """
-    metrics = CustomerMetrics(Warehouse(spark, output), *read_tables(spark, source, ORDERS, ITEMS))
-    metrics.start()
-    order_feed, item_feed = read_tables(spark, source, ORDER_UPDATES, ITEM_UPDATES)
-    for order_batch, item_batch in zip_longest(
-        unread_batches(order_feed, metrics.orders.merged.last_batch(), batches),
-        unread_batches(item_feed, metrics.items.merged.last_batch(), batches),
-    ):
-        metrics.apply(order_batch or FeedBatch(order_feed.limit(0)), item_batch or FeedBatch(item_feed.limit(0)))
+    warehouse = Warehouse(spark, output)
+    order_feed, item_feed = (read_stream(spark, source, name) for name in (ORDER_UPDATES, ITEM_UPDATES))
+    metrics = CustomerMetrics(warehouse)
+    metrics.start(*read_tables(spark, source, ORDERS, ITEMS))
+
+    def merge(messages: DataFrame) -> None:
+        metrics.apply(messages.where("is_order"), messages.where(F.isnull("is_order")))
+
+    feeds = stack(order_feed.withColumn("is_order", F.lit(True)), item_feed)
+    follow_feed(feeds, warehouse, "customer_metrics_current", merge, batches)
     days_inactive = days_between("last_order_at", as_of).alias("days_inactive")
     return metrics.customers.read().select("user_id", "order_count", "last_order_at", days_inactive, "net_revenue")
 
@@ -68,37 +71,33 @@ class MonthlyRevenue:
 
     CURRENT = ("item_count", "gross", "net")
     FIRST_REPORTED = ("old_item_count", "old_gross", "old_net")
-    # A single task would create the files of all months one after the other.
-    WRITERS = 8
 
-    def __init__(self, warehouse: Warehouse, items: DataFrame):
+    def __init__(self, warehouse: Warehouse):
         self.months = warehouse.table("monthly_revenue_restated", partition_by=F.col("month"))
-        merged = warehouse.keyed_table("monthly_revenue_item_changes", "id")
-        self.items = PatchedExtract(self._sales(items.where(present("order_id"))), merged)
+        self.items = PatchedExtract(warehouse, "monthly_revenue_item", key="id", group="month")
 
-    def start(self) -> None:
+    def start(self, items: DataFrame) -> None:
         """Report the extract, unless that has been done."""
+        sales = self._sales(items.where(present("order_id")))
+        self.items.load(sales)
         if not self.months.exists():
-            totals = self._totals(self.items.extract).select("month", *self.CURRENT, *self.CURRENT)
-            self._store(totals.toDF("month", *self.FIRST_REPORTED, *self.CURRENT))
+            totals = self._totals(sales).select("month", *self.CURRENT, *self.CURRENT)
+            self.months.replace(totals.toDF("month", *self.FIRST_REPORTED, *self.CURRENT))
 
-    def apply(self, batch: FeedBatch) -> None:
+    def apply(self, messages: DataFrame) -> None:
         """Rewrite the months that a batch of item messages leaves or enters."""
-        changes = feed_changes(batch.messages.where(present("id")), deleted=F.isnull("order_id"))
+        changes = feed_changes(messages.where(present("id")), deleted=F.isnull("order_id"))
         changes = self._sales(changes, *VERSION_COLUMNS)
         touched = self.months.partitions_of(stack(self.items.past_versions(changes), changes))
-        current = self._totals(self.items.after(changes).where(self.months.in_partitions(touched)))
+        current = self._totals(self.items.after(changes, lambda rows: rows.where(self.months.in_partitions(touched))))
         restated = (
             stack(self.months.read(touched).drop(*self.CURRENT), current)
             .groupBy("month")
             .agg(*[or_zero(F.max(name)).alias(name) for name in (*self.FIRST_REPORTED, *self.CURRENT)])
             .where(F.col("old_item_count") + F.col("item_count") > 0)
         )
-        self._store(restated, touched)
-        self.items.merged.merge(changes, batch.last_id)
-
-    def _store(self, months: DataFrame, replacing: list[date | None] | None = None) -> None:
-        self.months.replace(months.repartition(self.WRITERS, "month"), replacing)
+        self.months.replace(restated, touched)
+        self.items.merged.merge(changes)
 
     def _totals(self, sales: DataFrame) -> DataFrame:
         totals = sales.groupBy("month").agg(F.count("*"), round_money(gross_revenue()), round_money(net_revenue()))
@@ -115,37 +114,35 @@ class CustomerMetrics:
     ORDER_COLUMNS = ("order_id", "user_id", "status", "created_at")
     ITEM_COLUMNS = ("id", "order_id", "status", "sale_price")
 
-    def __init__(self, warehouse: Warehouse, orders: DataFrame, items: DataFrame):
-        order_changes = warehouse.keyed_table("customer_metrics_order_changes", "order_id")
-        item_changes = warehouse.keyed_table("customer_metrics_item_changes", "id")
+    def __init__(self, warehouse: Warehouse):
         self.spark = warehouse.spark
         self.customers = warehouse.keyed_table("customer_metrics_current", "user_id")
-        self.orders = PatchedExtract(orders.select(*self.ORDER_COLUMNS), order_changes)
-        self.items = PatchedExtract(items.select(*self.ITEM_COLUMNS), item_changes)
+        self.orders = PatchedExtract(warehouse, "customer_metrics_order", key="order_id", group="user_id")
+        self.items = PatchedExtract(warehouse, "customer_metrics_item", key="id", group="order_id")
 
-    def start(self) -> None:
+    def start(self, orders: DataFrame, items: DataFrame) -> None:
         """Compute all customers from the extract, unless that has been done."""
+        orders, items = orders.select(*self.ORDER_COLUMNS), items.select(*self.ITEM_COLUMNS)
+        in_parallel(self.spark, lambda: self.orders.load(orders), lambda: self.items.load(items))
         if not self.customers.exists():
-            self.customers.load(customer_value(self.orders.extract, self.items.extract))
+            self.customers.load(customer_value(orders, items))
 
-    def apply(self, order_batch: FeedBatch, item_batch: FeedBatch) -> None:
+    def apply(self, order_messages: DataFrame, item_messages: DataFrame) -> None:
         """Recompute the customers that a batch from each feed affects; those left without orders go."""
-        order_changes = feed_changes(order_batch.messages).select(*self.ORDER_COLUMNS, *VERSION_COLUMNS)
-        item_changes = feed_changes(item_batch.messages).select(*self.ITEM_COLUMNS, *VERSION_COLUMNS)
+        order_changes = feed_changes(order_messages).select(*self.ORDER_COLUMNS, *VERSION_COLUMNS)
+        item_changes = feed_changes(item_messages.where(present("id"))).select(*self.ITEM_COLUMNS, *VERSION_COLUMNS)
         with scratch_scope(self.spark):
-            affected = materialize(self._affected(order_changes, item_changes.where(present("id"))))
-            orders = materialize(self.orders.narrowed(affected, "user_id").after(order_changes))
-            items = self.items.narrowed(orders, "order_id").after(item_changes)
+            affected = materialize(self._affected(order_changes, item_changes))
+            orders = materialize(self.orders.after(order_changes, key_lookup(affected, "user_id")))
+            items = self.items.after(item_changes, key_lookup(orders, "order_id"))
             recomputed = affected.join(customer_value(orders, items), "user_id", "left")
             self.customers.put(recomputed, (self.customers.last_batch() or 0) + 1, deleted=F.isnull("order_count"))
         in_parallel(
-            self.spark,
-            lambda: self.items.merged.merge(item_changes, item_batch.last_id),
-            lambda: self.orders.merged.merge(order_changes, order_batch.last_id),
+            self.spark, lambda: self.items.merged.merge(item_changes), lambda: self.orders.merged.merge(order_changes)
         )
 
     def _affected(self, order_changes: DataFrame, item_changes: DataFrame) -> DataFrame:
         """The old and new owners of each order that changed, or that gained, lost or changed an item."""
         changed = stack(order_changes, item_changes, self.items.past_versions(item_changes))
-        owners = self.orders.past_versions(changed)
+        owners = self.orders.past_versions(materialize(changed.select("order_id")))
         return stack(owners, order_changes).where(present("user_id")).select("user_id").distinct()

@@ -1,22 +1,21 @@
 """Jobs that keep stored rows current from the change feeds instead of reloading them.
 
-The first run loads the extract. Every run then merges the messages that arrived since the last
-one; how far the feed was read is published with the rows, so a stopped run resumes there.
+The first run loads the extract. Every run then merges the files that have landed in the feed since
+the last one, whatever ids they hold. Merging a message again changes nothing, so a run may stop anywhere.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.frames import stack
 from tillhouse.functions.nulls import present
 from tillhouse.operators.changes import feed_changes
 from tillhouse.operators.cleaning import incomplete_rows, normalise_users
 from tillhouse.operators.history import location_intervals
 from tillhouse.scratch import scratch_scope
-from tillhouse.sources.feeds import unread_batches
-from tillhouse.sources.raw import read_table, read_tables
+from tillhouse.sources.raw import read_stream, read_table, read_tables
 from tillhouse.sources.schemas import ORDER_UPDATES, ORDERS, USER_UPDATES, USERS
 from tillhouse.sources.warehouse import Warehouse
+from tillhouse.streaming.runner import follow_feed
 
 
 def orders_upsert(spark: SparkSession, source: str, output: str | None = None, batches: int = 3) -> DataFrame:
@@ -25,11 +24,11 @@ def orders_upsert(spark: SparkSession, source: str, output: str | None = None, b
     An order's newest version replaces all of its rows, and an older one that arrives late never
     wins. Orders that never changed keep their rows, with a null ``updated_at``.
     """
-    orders = Warehouse(spark, output).keyed_table("orders_current", "order_id")
+    warehouse, feed = Warehouse(spark, output), read_stream(spark, source, ORDER_UPDATES)
+    orders = warehouse.keyed_table("orders_current", "order_id")
     if not orders.exists():
         orders.load(_never_updated(read_table(spark, source, ORDERS)))
-    for batch in unread_batches(read_table(spark, source, ORDER_UPDATES), orders.last_batch(), batches):
-        orders.merge(feed_changes(batch.messages), batch.last_id)
+    follow_feed(feed, warehouse, "orders_current", lambda messages: orders.merge(feed_changes(messages)), batches)
     return orders.read()
 
 
@@ -39,16 +38,17 @@ def users_upsert(spark: SparkSession, source: str, output: str | None = None, ba
     A closed account leaves the table, and only a newer version brings it back. Messages without
     an id cannot be applied and are kept in ``user_updates_quarantine``.
     """
-    warehouse = Warehouse(spark, output)
+    warehouse, feed = Warehouse(spark, output), read_stream(spark, source, USER_UPDATES)
     users = warehouse.keyed_table("users_current", "user_id")
+    quarantine = warehouse.keyed_table("user_updates_quarantine", "update_id")
     if not users.exists():
         users.load(_never_updated(normalise_users(read_table(spark, source, USERS).where(present("id")))))
-    unread = unread_batches(read_table(spark, source, USER_UPDATES), users.last_batch(), batches)
-    if unread:
-        unusable = incomplete_rows(stack(*[batch.messages for batch in unread]), "id")
-        warehouse.keyed_table("user_updates_quarantine", "update_id").merge(feed_changes(unusable))
-    for batch in unread:
-        users.merge(feed_changes(normalise_users(batch.messages), deleted=F.col("deleted")), batch.last_id)
+
+    def merge(messages: DataFrame) -> None:
+        quarantine.merge(feed_changes(incomplete_rows(messages, "id")))
+        users.merge(feed_changes(normalise_users(messages), deleted=F.col("deleted")))
+
+    follow_feed(feed, warehouse, "users_current", merge, batches)
     return users.read()
 
 

@@ -1,56 +1,54 @@
-"""Reading a change feed in batches, and seeing an extract through the changes read so far."""
+"""Cutting a change feed into batches, and seeing an extract through the changes merged so far."""
 
-from dataclasses import dataclass, replace
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.frames import stack
 from tillhouse.operators.changes import apply_changes, as_loaded, live_rows
-from tillhouse.operators.joins import skew_join
-from tillhouse.sources.keyed import KeyedTable
+from tillhouse.operators.lookup import key_lookup
+from tillhouse.scratch import materialize
+from tillhouse.sources.warehouse import Warehouse
 
 
-@dataclass(frozen=True)
-class FeedBatch:
-    """Messages of a change feed, and the ``update_id`` up to which the feed is read once they are."""
-
-    messages: DataFrame
-    last_id: int | None = None
-
-
-def unread_batches(feed: DataFrame, after: int | None, count: int) -> list[FeedBatch]:
-    """Cut the messages that arrived after the ``update_id`` ``after`` into at most ``count`` batches."""
-    if count < 1:
-        raise ValueError(f"A feed needs at least one batch, not {count}")
+def in_batches(messages: DataFrame, count: int) -> list[DataFrame]:
+    """Cut messages into at most ``count`` batches of neighbouring ``update_id``."""
     position = F.col("update_id")
-    unread = feed if after is None else feed.where(position > after)
-    first, last = unread.agg(F.min(position), F.max(position)).first()
+    first, last = messages.agg(F.min(position), F.max(position)).first()
     if first is None:
         return []
     size = (last - first) // count + 1
-    spans = [(start, min(start + size - 1, last)) for start in range(first, last + 1, size)]
-    return [FeedBatch(feed.where(position.between(start, end)), end) for start, end in spans]
+    return [messages.where(position.between(at, min(at + size - 1, last))) for at in range(first, last + 1, size)]
 
 
-@dataclass(frozen=True)
 class PatchedExtract:
-    """A raw extract and the changes ``merged`` since it was taken. The extract is never copied."""
+    """A few columns of a raw extract, and the changes ``merged`` since it was taken.
 
-    extract: DataFrame
-    merged: KeyedTable
+    The extract is stored in the order of its ``key`` and again in that of the ``group`` column by which
+    it is recomputed, so that a batch reads only the pages that hold its keys and groups.
+    """
 
-    def past_versions(self, keys: DataFrame) -> DataFrame:
-        """Rows that the keys in ``keys`` have had so far; their current ones are among them."""
-        return skew_join(stack(self.extract, *self._merged()), keys, self.merged.key, "left_semi")
+    def __init__(self, warehouse: Warehouse, name: str, key: str, group: str):
+        self.merged = warehouse.keyed_table(f"{name}_changes", key)
+        self.by_key, self.by_group = (warehouse.table(f"{name}s_by_{order}", sorted_by=order) for order in (key, group))
 
-    def after(self, changes: DataFrame) -> DataFrame:
-        """The rows as they will be once ``changes`` are merged too."""
-        return live_rows(apply_changes(as_loaded(self.extract), stack(changes, *self._merged()), self.merged.key))
+    def load(self, extract: DataFrame) -> None:
+        """Store the extract, unless that has been done."""
+        for table in (self.by_key, self.by_group):
+            if not table.exists():
+                table.replace(extract)
 
-    def narrowed(self, wanted: DataFrame, column: str) -> "PatchedExtract":
-        """The same changes on only those rows of the extract whose ``column`` occurs in ``wanted``."""
-        return replace(self, extract=skew_join(self.extract, wanted, column, "left_semi"))
+    def past_versions(self, keys: DataFrame) -> DataFrame:
+        """Rows that the keys in ``keys`` have had so far; their current ones are among them."""
+        return key_lookup(keys, self.merged.key)(stack(self.by_key.read(), *self._merged()))
+
+    def after(self, changes: DataFrame, in_groups: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The rows that ``in_groups`` keeps, as they will be once ``changes`` are merged too."""
+        changes, key = stack(changes, *self._merged()), self.merged.key
+        loaded = materialize(in_groups(self.by_group.read()))
+        relevant = materialize(key_lookup(stack(loaded, in_groups(changes)), key)(changes))
+        return in_groups(live_rows(apply_changes(as_loaded(loaded), relevant, key)))
 
     def _merged(self) -> list[DataFrame]:
         return [self.merged.stored.read()] if self.merged.exists() else []

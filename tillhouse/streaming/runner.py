@@ -1,24 +1,15 @@
 """Starting a stream whose batches are written to warehouse tables."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from tillhouse.scratch import scratch_scope
+from tillhouse.sources.feeds import in_batches
 from tillhouse.sources.files import Files
 from tillhouse.sources.warehouse import Warehouse
 
-# State that grows with the data belongs on the executors' disks, not in their heaps.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 @dataclass(frozen=True)
 class Pace:
@@ -38,9 +29,9 @@ CATCH_UP = Pace()
 def run_stream(
     rows: DataFrame, warehouse: Warehouse, table: str, store: Callable[[DataFrame, int], None], pace: Pace
 ) -> None:
-    """Keep ``table`` current by handing each batch of new or changed rows to ``store``, with its id."""
+    """Keep ``table`` current by handing each batch of new rows to ``store``, with its id."""
     progress = warehouse.progress_folder(table)
-    if warehouse.table(table).exists() and not Files(warehouse.spark, progress).exists(progress):
+    if warehouse.table(table).last_batch() is not None and not Files(warehouse.spark, progress).exists(progress):
         # Batch ids would start again, and new batches would be skipped as replays of old ones.
         raise FileNotFoundError(f"{table} exists but its stream's progress is gone from {progress}; use a new output")
 
@@ -49,23 +40,26 @@ def run_stream(
             store(batch, batch_id)
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    writer = rows.writeStream.outputMode("update").foreachBatch(store_and_tidy).trigger(**trigger)
-    with _unless_set(rows.sparkSession, _STATE_SETTINGS):
-        query = writer.start(checkpointLocation=progress)
+    query = rows.writeStream.foreachBatch(store_and_tidy).trigger(**trigger).start(checkpointLocation=progress)
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
-@contextmanager
-def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for a moment, the settings that the session has no value of its own for."""
-    added = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in added:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in added:
-            spark.conf.unset(key)
+def follow_feed(
+    messages: DataFrame, warehouse: Warehouse, table: str, merge: Callable[[DataFrame], None], batches: int
+) -> None:
+    """Hand the messages of all files that ``table`` has not taken in yet to ``merge``, in some ``batches``.
+
+    Files are tracked by name, so they may land in any order. After a stop some are handed over again,
+    which ``merge`` must tolerate.
+    """
+    if batches < 1:
+        raise ValueError(f"A feed needs at least one batch, not {batches}")
+
+    def store(landed: DataFrame, _: int) -> None:
+        for batch in in_batches(landed, batches):
+            merge(batch)
+
+    run_stream(messages, warehouse, table, store, CATCH_UP)
