@@ -18,6 +18,8 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # Hadoop counts only the bytes that are read without this.
+        "spark.hadoop.parquet.hadoop.vectored.io.enabled": "false",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

@@ -37,13 +37,3 @@ def level(entries: Sequence[str], exits: Sequence[str] = (), by: str = "day") ->
     """The running balance of event counts, over a table with one row per day or month."""
     change = sum(map(F.col, entries)) - sum(map(F.col, exits))
     return F.sum(change).over(Window.orderBy(by).rowsBetween(Window.unboundedPreceding, Window.currentRow))
-
-
-def within_days_of(rows: DataFrame, margin: int = 0) -> Column:
-    """Whether a row's ``day`` lies in the span of those of ``rows``, widened by ``margin`` days.
-
-    The ends are constants, by which a scan skips files. That works for dates, but not for
-    timestamps without a zone.
-    """
-    ends = rows.agg(F.unix_date(F.min("day")) - margin, F.unix_date(F.max("day")) + margin).first()
-    return F.col("day").between(*[F.date_from_unix_date(F.lit(end).cast("int")) for end in ends])

@@ -10,9 +10,11 @@ from tillhouse.functions.numbers import sum_where, sums
 from tillhouse.functions.revenue import gross_revenue, has_status, net_revenue
 from tillhouse.operators.changes import feed_changes
 from tillhouse.operators.cleaning import REQUIRED_COLUMNS, incomplete_rows, price_items
-from tillhouse.operators.rollups import with_country
+from tillhouse.operators.joins import skew_join
+from tillhouse.operators.lookup import clustered, key_lookup
+from tillhouse.operators.rollups import user_countries
 from tillhouse.rules import RETURNS_AND_CANCELLATIONS
-from tillhouse.scratch import materialize
+from tillhouse.scratch import materialize, scratch_scope
 from tillhouse.session import in_parallel
 from tillhouse.sources.raw import read_stream, read_table
 from tillhouse.sources.schemas import ITEM_UPDATES, ITEMS, USERS
@@ -51,7 +53,7 @@ def stream_daily_revenue(
     """Keep ``daily_revenue`` at the gross, net and lost revenue of each day and country.
 
     Every dated item of an order counts once, on the day it was sold and for the country that its
-    user has when it arrives. A batch's totals are added to the stored years that they touch.
+    user has when the run starts. A batch's totals are added to the stored years that they touch.
     """
     warehouse = Warehouse(spark, output)
     table = warehouse.table("daily_revenue", partition_by=year_of("day"))
@@ -65,7 +67,8 @@ def stream_daily_revenue(
     def store(items: DataFrame, batch_id: int) -> None:
         if table.has_batch(batch_id):
             return
-        totals = with_country(items, read_table(spark, source, USERS)).groupBy("day", "country").agg(*named(measures))
+        located = skew_join(items, materialize(key_lookup(items, "user_id")(countries)), "user_id")
+        totals = located.groupBy("day", "country").agg(*named(measures))
         years = None
         if table.exists():
             totals = materialize(totals)
@@ -75,5 +78,7 @@ def stream_daily_revenue(
 
     sold = read_stream(spark, source, ITEMS, pace.files_per_batch).where(present("order_id", "created_at"))
     sold = sold.select("user_id", day_of("created_at").alias("day"), "status", "sale_price")
-    run_stream(sold, warehouse, "daily_revenue", store, pace)
+    with scratch_scope(spark):
+        countries = materialize(clustered(user_countries(read_table(spark, source, USERS)), "user_id"))
+        run_stream(sold, warehouse, "daily_revenue", store, pace)
     return table.read()

@@ -2,22 +2,20 @@
 
 Spark's outer join of two streams needs a watermark, which drops rows that come later than it and
 holds unmatched rows back until it passes them. Here arrivals are kept in a stored log instead, and
-each batch is joined to the stretch of that log that lies close enough in time.
+each batch is joined to what that log holds of its own orders.
 """
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.frames import stack
-from tillhouse.functions.dates import day_of
 from tillhouse.functions.nulls import present
 from tillhouse.operators.joins import skew_join
-from tillhouse.operators.timeline import within_days_of
+from tillhouse.scratch import materialize
 from tillhouse.sources.raw import read_stream
 from tillhouse.sources.schemas import ITEMS, ORDERS
 from tillhouse.sources.warehouse import Warehouse
+from tillhouse.streaming.log import BatchLog
 from tillhouse.streaming.runner import CATCH_UP, Pace, run_stream
 
 _ITEM = ("item_id", "order_id", "user_id", "sale_price", "item_created_at")
@@ -52,40 +50,33 @@ class OrderMatcher:
     """The log of all arrivals, the pairs found among them, and the items still without an order."""
 
     def __init__(self, warehouse: Warehouse, within_hours: int):
-        self.log = warehouse.table("matched_items_arrivals")
+        self.log = BatchLog(warehouse, "matched_items_arrivals", "order_id")
         self.matched = warehouse.table("matched_items")
-        self.unmatched = warehouse.table("unmatched_items")
+        self.unmatched = warehouse.keyed_table("unmatched_items", "arrival")
         self.within_hours = within_hours
 
     def store(self, arrivals: DataFrame, batch_id: int) -> None:
-        """Take in one batch. Each of the three tables skips a batch that it already holds."""
-        is_new = F.col("batch_id") == batch_id
-        # Scans of the log skip files by these three columns.
-        labels = {
-            "batch_id": F.lit(batch_id),
-            "is_item": present("item_created_at"),
-            "day": day_of(F.coalesce("item_created_at", "order_created_at")),
-        }
-        self.log.append(arrivals.withColumns(labels), batch_id)
-        new = self.log.read().where(is_new)
-        pairs, waiting = self._pair(new, new), _items(new)
-        if self.unmatched.exists():
-            earlier = self.log.read().where(~is_new & within_days_of(new, math.ceil(self.within_hours / 24)))
-            pairs = stack(pairs, self._pair(new, earlier), self._pair(earlier, new))
-            waiting = stack(waiting, self.unmatched.read())
-
-        self.matched.append(pairs.withColumn("batch_id", F.lit(batch_id)), batch_id)
-        if not self.unmatched.has_batch(batch_id):
-            paired = self.matched.read().where(is_new)
-            waiting = skew_join(waiting, paired, ["order_id", "item_created_at"], "left_anti")
-            self.unmatched.replace(waiting.select(*_ITEM), batch_id=batch_id)
+        """Take in one batch. A replayed batch leaves each of the three tables as it is."""
+        earlier = materialize(self.log.earlier(_numbered(arrivals, batch_id), batch_id))
+        new = self.log.add(_numbered(arrivals, batch_id), batch_id)
+        pairs = materialize(stack(self._pair(new, stack(new, earlier)), self._pair(earlier, new)))
+        self.matched.append(pairs.select(*_ITEM, *_ORDER), batch_id)
+
+        waiting = _items(new).join(pairs.select("arrival").distinct(), "arrival", "left_anti").drop("batch_id")
+        served = pairs.where(F.col("batch_id") < batch_id).select("arrival").distinct()
+        self.unmatched.put(stack(waiting, served), batch_id, deleted=F.isnull("order_id"))
 
     def _pair(self, item_side: DataFrame, order_side: DataFrame) -> DataFrame:
-        orders = order_side.where(~F.col("is_item")).select("order_id", *_ORDER)
+        orders = order_side.where(present("order_created_at")).select("order_id", *_ORDER)
         same_order = skew_join(_items(item_side), orders, "order_id", "inner", right_repeats=True)
         sold_at, reach = F.col("item_created_at"), F.make_dt_interval(F.lit(0), F.lit(self.within_hours))
         return same_order.where(F.col("order_created_at").between(sold_at - reach, sold_at))
 
 
+def _numbered(arrivals: DataFrame, batch_id: int) -> DataFrame:
+    """Rows may be exact copies, so each gets a name of its own under which it can wait."""
+    return arrivals.withColumn("arrival", F.concat(F.lit(f"{batch_id}/"), F.monotonically_increasing_id()))
+
+
 def _items(arrivals: DataFrame) -> DataFrame:
-    return arrivals.where("is_item").select(*_ITEM)
+    return arrivals.where(present("item_created_at")).select("arrival", "batch_id", *_ITEM)

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.frames import stack
 from tillhouse.functions.dates import day_of, days_between, hour_of
 from tillhouse.functions.nulls import present
 from tillhouse.functions.revenue import has_status
@@ -12,14 +13,16 @@ from tillhouse.functions.segments import frequency_segment, recency_segment
 from tillhouse.operators.changes import feed_changes
 from tillhouse.operators.cleaning import clean_orders
 from tillhouse.operators.shipping import awaits_shipping, judge_shipping
-from tillhouse.operators.timeline import within_days_of
 from tillhouse.rules import CANCELLED, DEFAULT_RULES, EXTRACT_DATE, RETURNED, STATUSES, Rules
 from tillhouse.scratch import materialize
 from tillhouse.sources.raw import read_stream
 from tillhouse.sources.schemas import ORDER_UPDATES, ORDERS
 from tillhouse.sources.warehouse import Warehouse
+from tillhouse.streaming.log import BatchLog
 from tillhouse.streaming.runner import CATCH_UP, Pace, run_stream
 
+_FIRST_AND_LAST = ("primeira_compra_at", "ultima_compra_at")
+
 
 def stream_customer_recency(
     spark: SparkSession,
@@ -36,17 +39,19 @@ def stream_customer_recency(
     """
     warehouse = Warehouse(spark, output)
     customers = warehouse.keyed_table("customer_recency", "user_id")
+    seen = BatchLog(warehouse, "customer_recency_orders", "order_id")
 
-    def store(orders: DataFrame, batch_id: int) -> None:
-        # Computing a batch is what saves the stream's state, so even a replayed one is computed.
-        totals = materialize(_per_customer(orders))
+    def store(rows: DataFrame, batch_id: int) -> None:
         if customers.stored.has_batch(batch_id):
             return
-        if customers.exists():
-            totals = _per_customer(customers.read(totals).unionByName(totals))
-        customers.put(totals, batch_id)
-
-    orders = _first_sightings(clean_orders(read_stream(spark, source, ORDERS, pace.files_per_batch)))
+        orders = rows.select("user_id", "order_id")
+        known = seen.earlier(orders, batch_id)
+        first_seen = seen.add(orders.distinct().join(known, orders.columns, "left_anti"), batch_id)
+        times = rows.select("user_id", "created_at", "created_at").toDF("user_id", *_FIRST_AND_LAST)
+        totals = stack(first_seen.select("user_id", F.lit(1).alias("total_pedidos")), times)
+        customers.put(_per_customer(stack(totals, customers.read(rows)) if customers.exists() else totals), batch_id)
+
+    orders = clean_orders(read_stream(spark, source, ORDERS, pace.files_per_batch))
     run_stream(orders, warehouse, "customer_recency", store, pace)
     return customers.read().withColumns(
         {
@@ -62,21 +67,31 @@ def stream_late_shipments(
     """Keep ``late_shipments`` at the orders that shipped late or have waited too long.
 
     The feed's latest change sets the date. Each batch judges the orders that it names and those
-    still waiting, which can fall overdue without a message of their own.
+    still waiting, which are kept in a small table because they can fall overdue without a message.
     """
     warehouse = Warehouse(spark, output)
     orders = warehouse.keyed_table("late_shipments_orders", "order_id")
     breaches = warehouse.keyed_table("late_shipments", "order_id")
+    waiting, clock = warehouse.table("late_shipments_waiting"), warehouse.table("late_shipments_clock")
 
     def store(messages: DataFrame, batch_id: int) -> None:
+        if breaches.stored.has_batch(batch_id):
+            return
         orders.merge(feed_changes(messages).drop("update_id"), batch_id)
-        (today,) = orders.stored.read().agg(day_of(F.max("updated_at"))).first()
+        moments = stack(messages, clock.read()) if clock.exists() else messages
+        latest = clock.replace(moments.agg(F.max("updated_at").alias("updated_at")), batch_id=batch_id).read()
+        (today,) = latest.select(day_of("updated_at")).first()
+
+        unsettled = materialize(orders.read(messages))
+        if waiting.exists():
+            unsettled = stack(unsettled, waiting.read().join(unsettled, "order_id", "left_anti"))
+        waiting.replace(unsettled.where(awaits_shipping()), batch_id=batch_id)
+        judged = judge_shipping(unsettled, today, rules)
+        changes = judged.where(present("breach"))
         if breaches.exists():
-            unsettled = orders.read().where(awaits_shipping()).unionByName(orders.read(messages))
-            judged = judge_shipping(unsettled, today, rules).distinct()
-        else:
-            judged = judge_shipping(orders.read(), today, rules).where(present("breach"))
-        breaches.put(judged, batch_id, deleted=F.isnull("breach"))
+            cleared = judged.where(F.isnull("breach")).join(breaches.read(messages), "order_id", "left_semi")
+            changes = stack(changes, cleared)
+        breaches.put(changes, batch_id, deleted=F.isnull("breach"))
 
     feed = read_stream(spark, source, ORDER_UPDATES, pace.files_per_batch)
     run_stream(feed.drop("delivered_at", "returned_at", "num_of_item"), warehouse, "late_shipments", store, pace)
@@ -89,49 +104,32 @@ def stream_feed_quality(
     """Keep ``feed_quality`` at the redeliveries, gaps and statuses of each hour of the order feed.
 
     A message counts in the hour of its change, and apart from ``received`` only once. Messages are
-    noted in a stored log from which the days that a batch spans are recounted, so a copy is
-    recognised however late it comes, while old days rest in files.
+    noted in a stored log from which the hours that a batch touches are recounted, so a copy is
+    recognised however late it comes, while other hours rest in files.
     """
     warehouse = Warehouse(spark, output)
-    log, hours = warehouse.table("feed_quality_messages"), warehouse.keyed_table("feed_quality", "hour_start")
+    log = BatchLog(warehouse, "feed_quality_messages", "hour")
+    hours = warehouse.keyed_table("feed_quality", "hour_start")
 
     def store(notes: DataFrame, batch_id: int) -> None:
-        log.append(notes, batch_id)
-        hours.put(_per_hour(log.read().where(within_days_of(notes)).drop("day")), batch_id)
+        of_touched_hours = stack(log.earlier(notes, batch_id), log.add(notes, batch_id))
+        hours.put(_per_hour(of_touched_hours.drop("hour", "batch_id")), batch_id)
 
     notes = _message_notes(read_stream(spark, source, ORDER_UPDATES, pace.files_per_batch))
     run_stream(notes, warehouse, "feed_quality", store, pace)
     return hours.read()
 
 
-def _first_sightings(orders: DataFrame) -> DataFrame:
-    """The orders of each batch, with ``total_pedidos`` 1 for those that no earlier batch had.
-
-    The stream's state is one small entry per order, not a growing set per customer. Unlike
-    ``dropDuplicates``, an aggregate merges copies before the shuffle and keeps their times.
-    """
-    # Within a stream, the current time is that of the batch, and a replay keeps it.
-    return (
-        orders.withColumn("seen", F.current_timestamp())
-        .groupBy("user_id", "order_id")
-        .agg(
-            (F.min("seen") == F.max("seen")).cast("long").alias("total_pedidos"),
-            F.min("created_at").alias("primeira_compra_at"),
-            F.max("created_at").alias("ultima_compra_at"),
-        )
-    )
-
-
 def _per_customer(rows: DataFrame) -> DataFrame:
     merges = {"total_pedidos": F.sum, "primeira_compra_at": F.min, "ultima_compra_at": F.max}
     return rows.groupBy("user_id").agg(*[merge(name).alias(name) for name, merge in merges.items()])
 
 
 def _message_notes(messages: DataFrame) -> DataFrame:
-    """Each order message's id, day and hour, and a flag for each thing that is counted."""
+    """Each order message's id, its hour as a number and as a time, and a flag for each thing that is counted."""
     return messages.select(
         "update_id",
-        day_of("updated_at").alias("day"),
+        (F.unix_date(day_of("updated_at")).cast("long") * 24 + F.hour("updated_at")).alias("hour"),
         hour_of("updated_at").alias("hour_start"),
         F.isnull("user_id").alias("no_user"),
         F.isnull("created_at").alias("no_date"),
