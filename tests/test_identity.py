@@ -1,14 +1,16 @@
 """Finding one person's accounts, against brute force and against made-up people whose accounts are known."""
 
 import itertools
+import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.results import assert_rows
 from tests.shops import write_shop
 from tillhouse.operators.graph import connected_components
-from tillhouse.operators.similarity import near_texts
+from tillhouse.operators.similarity import candidate_pairs, near_texts
 from tillhouse.plans.identity import probable_same_person
 
 
@@ -34,8 +36,8 @@ def test_long_chains_and_large_stars_become_one_component_each(spark):
     assert_rows(components, [(node, min(group), len(group)) for group in groups for node in group])
 
 
-@pytest.mark.parametrize("crowded_block", [1, 10_000])
-def test_all_near_texts_are_found_by_either_kind_of_signature(spark, crowded_block):
+@pytest.mark.parametrize("comparisons_per_text", [2, 10_000])
+def test_all_near_texts_are_found_however_often_crowds_are_cut(spark, comparisons_per_text):
     chance, texts = random.Random(0), set()
     for length in (1, 2, 3, 4, 7, 12, 39, 40, 41, 43):
         original = "".join(chance.choices("abé😀", k=length))
@@ -50,7 +52,29 @@ def test_all_near_texts_are_found_by_either_kind_of_signature(spark, crowded_blo
 
     rows = spark.createDataFrame([*[("01001", text) for text in texts], ("02002", "ab")], "block string, text string")
     assert len(expected) > 300
-    assert_rows(near_texts(rows, crowded_block), expected)
+    assert_rows(near_texts(rows, comparisons_per_text), expected)
+
+
+def test_names_with_a_common_start_are_not_all_compared(spark):
+    starts = F.lit(["maria ", "maria aparecida da conceicao dos santos "])
+    name = F.concat(starts[F.col("block")], F.lower(F.substring(F.conv(F.xxhash64("id"), 10, 36), 2, 6)))
+    names = spark.range(20_000).withColumn("block", (F.col("id") % 2).cast("int")).select("block", name.alias("text"))
+    all_pairs = 2 * math.comb(10_000, 2)
+    assert candidate_pairs(names).count() < all_pairs / 100
+
+
+def test_candidates_do_not_depend_on_who_has_the_smallest_id(spark, tmp_path):
+    def account(user_id, name, email="home@shop.example", **details):
+        return {"id": user_id, "email": email, **dict(zip(["first_name", "last_name"], name.split(), strict=True)), **details}
+
+    household = [account(1, "Maria Costa"), account(2, "Joao Silva"), account(3, "Joao Silvaa"), account(4, "Zoao Silva")]
+    one_person = [account(user_id, "Ana Vale", age=30, postal_code=str(-user_id)) for user_id in range(10, 40)]
+    old_row = [account(50, "Rui Melo", "old@shop.example"), account(50, "Rui Melo", "z@shop.example")]
+    source = write_shop(tmp_path, shop_users=[*household, *one_person, *old_row, account(51, "Rui Melo", "old@shop.example")])
+    groups = {(row.user_id_a, row.user_id_b): row.group_id for row in probable_same_person(spark, source).collect()}
+    assert (groups[2, 3], groups[2, 4], groups[50, 51]) == (2, 2, 50)
+    assert {user_id for pair, group in groups.items() if group == 10 for user_id in pair} == set(range(10, 40))
+    assert len(groups) < 45
 
 
 def test_second_accounts_score_high_and_households_low(spark, tmp_path):

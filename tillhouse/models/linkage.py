@@ -1,6 +1,6 @@
 """How likely two accounts are to be one person, learned without labels.
 
-Candidates are accounts that share an email, or a name and a place. Their other fields are compared,
+Candidates share an email, or a place and nearly the same name. Their other fields are compared,
 and a Fellegi-Sunter model weighs each agreement: how often strangers show it is measured on random
 pairs, and how often one person's accounts do is learned by expectation-maximisation. A household
 that shares one email therefore scores low, and a mistyped name with the same age scores high.
@@ -15,28 +15,26 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from tillhouse.frames import stack
 from tillhouse.functions.nulls import present
 from tillhouse.functions.numbers import or_zero
 from tillhouse.functions.text import match_key
 from tillhouse.models.stored import StoredModel
-from tillhouse.operators.cleaning import deduplicate_users
-from tillhouse.operators.identity import link_to_first
+from tillhouse.operators.graph import connected_components
 from tillhouse.operators.joins import skew_join
+from tillhouse.operators.ordering import Scan, per_key
 from tillhouse.operators.similarity import MAX_EDITS, near_texts
 from tillhouse.rules import DEFAULT_RULES, Rules
 from tillhouse.scratch import materialize
 
+PAIR = ("user_id_a", "user_id_b")
 FIELDS = ("email", "name", "age", "gender", "address")
 LEVELS = SAME, CLOSE, DIFFERENT = ("same", "close", "different")
 
-# Accounts that agree on one of these are candidates. The longer keys find pairs within a crowded shorter one.
-CANDIDATE_KEYS = (
-    ("email",),
-    ("email", "name"),
-    ("name", "city"),
-    ("name", "postal_code"),
-    ("name", "postal_code", "age"),
-)
+# Accounts that agree on one of these keys form a circle of candidates,
+CANDIDATE_KEYS = (("email",), ("name", "city"), ("name", "postal_code"))
+# and so do the bearers of two near names that agree on one of these fields.
+NEAR_NAME_BLOCKS = ("email", "postal_code")
 
 # Why a pair is a candidate, and the fields that this leaves as independent evidence.
 EVIDENCE = {
@@ -53,43 +51,69 @@ _PILES_PER_TASK = 16
 
 
 def account_profiles(users: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Each account's latest row in comparable form. Blank text and impossible ages are missing."""
+    """Each different row of each account in comparable form. Blank text and impossible ages are missing."""
     profile = F.struct(
-        *[match_key(column).alias(column) for column in ("email", "gender", "city", "postal_code")],
-        F.concat(match_key("first_name"), F.lit(" "), match_key("last_name")).alias("name"),
         F.when(F.col("age").between(max(rules.min_age, 1), rules.max_age), F.col("age")).alias("age"),
+        *[match_key(column).alias(column) for column in ("gender", "postal_code", "city", "email")],
+        F.concat(match_key("first_name"), F.lit(" "), match_key("last_name")).alias("name"),
     )
-    return deduplicate_users(users).select(F.col("id").alias("user_id"), profile.alias("profile"))
+    return users.where(present("id")).select(F.col("id").alias("user_id"), profile.alias("profile")).distinct()
 
 
 def candidate_pairs(profiles: DataFrame) -> DataFrame:
-    """Pairs of accounts worth a look, with the level of agreement in each field and the ``reason``.
+    """Pairs of profiles worth a look, with the level of agreement in each field and the ``reason``.
 
-    Accounts that share a key are each paired with the first of them, not with one another.
+    A circle may be as large as a front desk's email, so its members are not all paired. They are lined
+    up by name, age, gender and address, which puts the most alike side by side whatever their ids,
+    and each is paired with the one before. The bearers of two near names line up as if these were one.
     """
-    details = profiles.select("user_id", "profile.*")
+    details = profiles.select(F.struct("profile", "user_id").alias("account"), "profile.*")
     keys = [F.when(present(*key), F.xxhash64(F.lit(kind), *key)) for kind, key in enumerate(CANDIDATE_KEYS)]
-    sharing = link_to_first(details.select("user_id", F.explode(F.array(*keys)).alias("key")))
-
-    names = details.groupBy("postal_code", "name").agg(F.min("user_id")).toDF("block", "text", "user_id")
-    names = materialize(names.where(present("block", "text")))
-    mistyped = (
-        near_texts(names)
-        .join(names, ["block", "text"])
-        .join(names.toDF("block", "other", "first_id"), ["block", "other"])
+    sharing = details.select(F.explode(F.array(*keys)).alias("circle"), "name", "account").where(present("circle"))
+
+    blocks = F.explode(F.array(*[F.concat(F.lit(f"{field}:"), field) for field in NEAR_NAME_BLOCKS])).alias("block")
+    bearers = details.select(blocks, F.col("name").alias("text"), "account").where(present("block", "text"))
+    near = materialize(near_texts(materialize(bearers.select("block", "text").distinct())))
+    near = near.withColumn("circle", F.xxhash64("block", "text", "other"))
+    spellings = near.select("circle", "block", F.explode(F.array("text", "other")).alias("text"))
+    mistyped = skew_join(bearers, spellings, ["block", "text"], "inner").select("circle", "account")
+
+    def line_up(members: DataFrame, scan: Scan) -> DataFrame:
+        return scan(members, ["circle"], ["name", "account"], neighbours=["account"])
+
+    one, other = F.col("account"), F.col("previous_account")
+    ids = [end(one.user_id, other.user_id).alias(name) for end, name in zip((F.least, F.greatest), PAIR, strict=True)]
+    return (
+        per_key(materialize(stack(sharing, mistyped)), "circle", line_up)
+        .where(one.user_id != other.user_id)
+        .select(*ids, one.profile.alias("a"), other.profile.alias("b"))
+        .select(*PAIR, *_comparisons())
+        .distinct()
+        .withColumn("reason", _reason())
     )
-    ends = F.least("user_id", "first_id").alias("user_id_a"), F.greatest("user_id", "first_id").alias("user_id_b")
-    pairs = materialize(sharing.select(*ends).union(mistyped.select(*ends)).distinct())
 
-    both = skew_join(pairs, profiles.toDF("user_id_a", "a"), "user_id_a", "inner")
-    both = skew_join(both, profiles.toDF("user_id_b", "b"), "user_id_b", "inner", left_keys=pairs)
-    return both.select(*pairs.columns, *_comparisons()).withColumn("reason", _reason())
+
+def best_of_each_pair(scored: DataFrame) -> DataFrame:
+    """One row per pair of accounts: that of their two most alike rows."""
+    best = F.max(F.struct("match_probability", *scored.drop("match_probability").columns))
+    return scored.groupBy(*PAIR).agg(best.alias("best")).select("best.*").select(*scored.columns)
+
+
+def with_groups(pairs: DataFrame) -> DataFrame:
+    """Give each likely pair a ``group_id``, the smallest account that likely pairs connect it to.
+
+    A pair is likely if its probability is above one half, or if it agrees in email, name and age.
+    """
+    alike = (F.col("email") == SAME) & (F.col("name") == SAME) & (F.col("age") == SAME)
+    likely = (F.col("match_probability") > 0.5) | alike
+    groups = connected_components(pairs.where(likely).select(*PAIR)).withColumnRenamed("node", PAIR[0])
+    return skew_join(pairs, groups, PAIR[0]).select(*pairs.columns, F.when(likely, F.col("component")).alias("group_id"))
 
 
 def random_pairs(profiles: DataFrame) -> DataFrame:
     """The levels of agreement between strangers: each account and the one before it in a shuffled pile."""
     piles = int(profiles.sparkSession.conf.get("spark.sql.shuffle.partitions")) * _PILES_PER_TASK
-    lot = F.xxhash64("user_id")
+    lot = F.xxhash64("user_id", "profile")
     stranger = F.lag("profile").over(Window.partitionBy(F.pmod(lot, F.lit(piles))).orderBy(lot))
     return profiles.select(F.col("profile").alias("a"), stranger.alias("b")).select(*_comparisons())
 

@@ -1,97 +1,110 @@
 """All pairs of texts in a block that are at most two edits apart, without comparing all pairs.
 
-Texts meet only if they share a signature, and both kinds of signature miss nothing:
+Cut a text into three pieces: two edits leave one of them intact, at nearly the same place in the
+other text (Li, Deng, Wang and Feng, "Pass-Join", 2011). So texts need to meet only if they share
+such a piece, their *signature*.
 
-* Cut a text into three pieces: two edits leave one of them intact, at nearly the same place in the
-  other text (Li, Deng, Wang and Feng, "Pass-Join", 2011). That takes few signatures at any length,
-  but in a crowded block many short texts share a piece.
-* Two texts within two edits become equal when each loses at most two characters. That takes about
-  a hundred signatures for a name, and hardly any texts share one by chance.
+Many texts may share one, as everyone called Maria does. But taking a shared piece, beginning or
+ending out of two texts puts them no further apart, so a crowd is cut again by what is left of its
+texts, as often as it takes. No pair is missed, whatever the size of a block or the length of a text.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import skew_join
+from tillhouse.frames import stack
 from tillhouse.scratch import materialize
 
 MAX_EDITS = 2
-# Blocks with more texts than this use deletions for their texts up to this length.
-CROWDED_BLOCK = 10_000
-SHORT_TEXT = 40
+# A signature is cut again if each of its texts would be compared with more than about this many others.
+COMPARISONS_PER_TEXT = 16
 
 _PIECES = MAX_EDITS + 1
+_ROLE = ["block", "text", "shorter"]
 
 
-def near_texts(rows: DataFrame, crowded_block: int = CROWDED_BLOCK) -> DataFrame:
+def near_texts(rows: DataFrame, comparisons_per_text: int = COMPARISONS_PER_TEXT) -> DataFrame:
     """Each pair of different, near texts in a ``block`` once, as ``text``, ``other`` and ``distance``.
 
     ``rows`` has each ``block`` and ``text`` once. It is read several times, so it should be stored.
     """
-    crowded = materialize(rows.groupBy("block").count().where(F.col("count") > crowded_block))
-    texts, size = rows.select("block", "text"), F.length("text")
-    if crowded.isEmpty():
-        as_shorter, as_longer = (_pieces(texts, places, F.lit(-1)) for places in (_own_places(), _shifted_places()))
-    else:
-        texts = materialize(skew_join(texts, crowded, "block"))
-        # The shorter text of a pair decides which kind of signature finds it.
-        short = F.when(F.isnotnull("count"), SHORT_TEXT).otherwise(-1)
-        as_shorter = _deletions(texts.where(size <= short)).union(_pieces(texts, _own_places(), short))
-        as_longer = _deletions(texts.where(size <= short + MAX_EDITS)).union(_pieces(texts, _shifted_places(), short))
-
-    gap = F.length("other") - size
-    is_pair = (F.col("block") == F.col("other_block")) & ((gap > 0) | (gap == 0) & (F.col("text") < F.col("other")))
+    pairs = candidate_pairs(rows, comparisons_per_text)
+    measured = pairs.withColumn("distance", F.levenshtein("text", "other", MAX_EDITS))
+    return measured.where(F.col("distance") > 0).distinct()
+
+
+def candidate_pairs(rows: DataFrame, comparisons_per_text: int = COMPARISONS_PER_TEXT) -> DataFrame:
+    """A ``text`` and an ``other`` that is no shorter, once for each signature under which they meet."""
+    # Each text takes part twice: as the shorter of a pair, which is cut, and as the longer, which is searched.
+    roles = rows.withColumn("shorter", F.explode(F.lit([True, False])))
+    unsettled = roles.select(*_ROLE, F.xxhash64("block").alias("signature"), F.col("text").alias("rest"))
+    settled = []
+    while True:
+        signed = _cut(unsettled)
+        crowds = materialize(_crowds(signed, comparisons_per_text))
+        if crowds.isEmpty():
+            break
+        settled.append(signed.drop("rest").join(crowds, "signature", "left_anti"))
+        unsettled = materialize(_without_common_ends(materialize(signed.join(crowds, "signature", "left_semi"))))
+
+    signed = stack(signed.drop("rest"), *settled)
+    shorter = signed.where("shorter").select("block", "text", "signature")
     # Spark's size estimate overlooks that each text has many signatures, so it must not broadcast them.
-    others = as_longer.toDF("other_block", "other", "signature").hint("merge")
-    return (
-        as_shorter.join(others, "signature")
-        .select("block", "text", "other", F.when(is_pair, F.levenshtein("text", "other", MAX_EDITS)).alias("distance"))
-        .where(F.col("distance") > 0)
-        .distinct()
-    )
-
-
-def _deletions(texts: DataFrame) -> DataFrame:
-    """A signature for each way to delete at most two characters; a cut past the end deletes none."""
-
-    def without(text: Column, cut: str) -> Column:
-        return F.concat(F.left(text, F.col(cut) - 1), F.substr(text, F.col(cut) + 1))
-
-    end, remainder = F.length("text") + 1, without(without(F.col("text"), "late"), "early")
-    return (
-        texts.withColumn("late", F.explode(F.sequence(F.lit(1), end)))
-        .withColumn("early", F.explode(F.sequence(F.lit(1), "late")))
-        .where((F.col("early") < F.col("late")) | (F.col("late") == end))
-        .select("block", "text", F.xxhash64("block", remainder).alias("signature"))
-    )
+    longer = signed.where(~F.col("shorter")).select("block", F.col("text").alias("other"), "signature").hint("merge")
+    in_order = F.struct(F.length("text"), "text") < F.struct(F.length("other"), F.col("other").alias("text"))
+    return shorter.join(longer, ["signature", "block"]).where(in_order).select("block", "text", "other")
 
 
-def _own_places() -> list[tuple[int, int, int]]:
-    return [(0, piece, 0) for piece in range(_PIECES)]
-
-
-def _shifted_places() -> list[tuple[int, int, int]]:
-    """How far each piece of a text that is ``gap`` characters shorter can have shifted.
+def _places(shorter: bool) -> list[list[int]]:
+    """Each piece of a text that is ``gap`` characters shorter, with how far it can have shifted.
 
     Some intact piece has at most as many edits on each side as it has pieces there.
     """
     return [
-        (gap, piece, shift)
+        [gap, piece, shift]
         for gap in range(MAX_EDITS + 1)
         for piece in range(_PIECES)
         for shift in range(-piece, piece + 1)
-        if abs(gap - shift) <= MAX_EDITS - piece
+        if (gap == shift == 0 if shorter else abs(gap - shift) <= MAX_EDITS - piece)
     ]
 
 
-def _pieces(texts: DataFrame, places: list[tuple[int, int, int]], longer_than: Column) -> DataFrame:
-    """A signature for each of the ``places`` at which a text may hold a piece of a shorter one."""
+def _cut(texts: DataFrame) -> DataFrame:
+    """Refine each signature by each piece of the ``rest``, and take that piece out of the rest."""
+    places = F.when(F.col("shorter"), F.lit(_places(shorter=True))).otherwise(F.lit(_places(shorter=False)))
     gap, piece, shift = (F.col("place")[index] for index in range(3))
-    size = F.length("text") - gap
-    start, end = ((size * cut / _PIECES).cast("int") for cut in (piece, piece + 1))
-    signature = F.xxhash64("block", size, piece, F.substr("text", start + shift + 1, end - start))
+    size = F.length("rest") - gap
+    start, end = ((size * cut / _PIECES).cast("int") + shift for cut in (piece, piece + 1))
+    signature = F.xxhash64("signature", size, piece, F.substr("rest", start + 1, end - start))
+    rest = F.concat(F.left("rest", start), F.substr("rest", end + 1))
     return (
-        texts.withColumn("place", F.explode(F.lit([list(place) for place in places])))
-        .where(size > longer_than)
-        .select("block", "text", signature.alias("signature"))
+        texts.withColumn("place", F.explode(places))
+        .where((size >= 0) & (start >= 0) & (end <= F.length("rest")))
+        .select(*_ROLE, signature.alias("signature"), rest.alias("rest"))
     )
+
+
+def _crowds(signed: DataFrame, comparisons_per_text: int) -> DataFrame:
+    """The signatures with too many pairs. Texts with no more left than the edits allow are near anyway."""
+    shorter, longer = F.count_if("shorter").cast("double"), F.count_if(~F.col("shorter"))
+    too_many = shorter * longer > comparisons_per_text * (shorter + longer)
+    divisible = F.min(F.when(F.col("shorter"), F.length("rest"))) > MAX_EDITS
+    return signed.groupBy("signature").agg((too_many & divisible).alias("crowded")).where("crowded").select("signature")
+
+
+def _without_common_ends(crowded: DataFrame) -> DataFrame:
+    """Take off the beginning and the ending that the rests of all texts under a signature share."""
+
+    def shared(rests: Column) -> Column:
+        # What the first and the last in alphabetical order begin with, all begin with.
+        first, last = (F.split(extreme(rests), "") for extreme in (F.min, F.max))
+        agree = F.zip_with(first, last, lambda one, other: one.eqNullSafe(other))
+        return (F.array_position(F.array_append(agree, False), False) - 1).cast("int")
+
+    rest = F.col("rest")
+    shortest = F.min(F.length(rest))
+    head = F.least(shared(rest), shortest)
+    tail = F.least(shared(F.reverse(rest)), shortest - head)
+    ends = materialize(crowded.groupBy("signature").agg(head.alias("head"), tail.alias("tail")))
+    middle = F.substr(rest, F.col("head") + 1, F.length(rest) - F.col("head") - F.col("tail"))
+    return crowded.join(ends, "signature").select(*_ROLE, "signature", middle.alias("rest")).distinct()

@@ -53,7 +53,8 @@ def similar_customer_names(spark: SparkSession, source: str) -> DataFrame:
 
     Every pair whose full names are at most two edits apart is returned, with that ``distance``.
     """
-    return similar_names(read_table(spark, source, USERS))
+    with scratch_scope(spark) as keep:
+        return keep(similar_names(read_table(spark, source, USERS)))
 
 
 def probable_same_person(
@@ -62,8 +63,9 @@ def probable_same_person(
     """Store pairs of accounts with the chance that they are one person, to check before merging.
 
     Each pair shows why it was looked at, and whether each field is the same, close or different.
-    The weights are learned from the accounts alone, without labels, and stored as
-    ``probable_same_person_model``.
+    Every row of a repeated id is considered. Accounts that likely pairs connect share a ``group_id``,
+    so a person with many accounts needs no row for every two of them. The weights are learned from
+    the accounts alone, without labels, and stored as ``probable_same_person_model``.
     """
     warehouse = Warehouse(spark, output)
     with scratch_scope(spark):
@@ -72,5 +74,6 @@ def probable_same_person(
         model = linkage.LinkageModel.fit(candidates, linkage.random_pairs(profiles))
         model.save(warehouse, "probable_same_person_model")
         scored = candidates.withColumn("match_probability", model.probability())
+        scored = linkage.with_groups(materialize(linkage.best_of_each_pair(scored)))
         scored = scored.withColumnsRenamed({field: f"{field}_match" for field in linkage.FIELDS})
         return warehouse.replace("probable_same_person", scored)
