@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from tests.results import assert_rows, sql_rows
 from tests.shops import at, messy_tables, write_shop
 from tillhouse.models import buying, clusters, risk
+from tillhouse.models.logistic import Logistic
+from tillhouse.models.recommender import Recommender
 from tillhouse.plans import predictions
 from tillhouse.session import in_parallel
 from tillhouse.sources.raw import read_table
@@ -188,6 +190,21 @@ def test_recommendations_are_new_ranked_and_as_long_as_possible(request, spark,
         assert hits["model"] > 1.1 * hits["baseline"]
 
 
+def test_every_audience_has_its_own_taste_however_many_there_are(spark):
+    # In each of 70 niches, 20 customers own the best seller and all but one also its companion.
+    owners = spark.range(70 * 39).selectExpr("id div 39 AS niche", "id % 39 AS n")
+    purchases = owners.selectExpr("niche * 20 + n % 20 AS user_id", "niche + n div 20 * 1000 AS product_id")
+    offers = Recommender.fit(purchases, length=1, audiences=70, max_influence=20).recommend(purchases)
+    expected = [(niche * 20 + 19, niche + 1000) for niche in range(70)]
+    assert_rows(offers.where("user_id % 20 = 19").select("user_id", "product_id"), expected)
+
+
+@pytest.mark.parametrize("pooling_step", [0, 0.25])
+def test_one_example_of_an_outcome_is_enough_to_learn_from(spark, pooling_step):
+    model = Logistic.fit(spark.range(20), {"size": F.col("id") / 10}, F.col("id") == 19, pooling_step)
+    assert model.weights[0] > 0.5
+
+
 PREDICTED_COLUMNS = {
     predictions.churn_prediction: ["user_id", "churn_probability"],
     predictions.customer_value_forecast: ["user_id", "predicted_net"],

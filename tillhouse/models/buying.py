@@ -87,9 +87,9 @@ class ChurnModel(StoredModel):
         return [cutoff - timedelta(days) for days in sorted({horizon_days, max(horizon_days, _YEAR)})]
 
     @classmethod
-    def fit(cls, histories: DataFrame) -> Self:
+    def fit(cls, histories: DataFrame, pooling_step: float = 0.0) -> Self:
         """Learn from histories whose horizon has passed."""
-        return cls(Logistic.fit(histories, _features(), F.col("churned")))
+        return cls(Logistic.fit(histories, _features(), F.col("churned"), pooling_step))
 
     def score(self, histories: DataFrame) -> DataFrame:
         """Each customer's ``churn_probability``, beside whether they have churned as far as is known."""
@@ -114,14 +114,14 @@ class ValueModel(StoredModel):
         return [shift_months(cutoff, -max(months, 12))]
 
     @classmethod
-    def fit(cls, histories: DataFrame) -> Self:
+    def fit(cls, histories: DataFrame, pooling_step: float = 0.0) -> Self:
         """Learn from ``spend_histories`` whose months have passed."""
         previous = F.greatest("previous_net", F.lit(0))
         slope = F.greatest(F.regr_slope("actual_net", previous), F.lit(0))
         # A base above zero keeps customers without recent spending ranked by their chance to return.
         base = F.greatest(F.avg("actual_net") - slope * F.avg(previous), F.min("actual_net"))
         amount = histories.where(F.col("actual_net") > 0).agg(or_zero(base), slope).first()
-        return cls(Logistic.fit(histories, _features(), F.col("actual_net") > 0), *amount)
+        return cls(Logistic.fit(histories, _features(), F.col("actual_net") > 0, pooling_step), *amount)
 
     def score(self, histories: DataFrame) -> DataFrame:
         """Each customer's ``predicted_net``, beside their net revenue before the cutoff and since."""

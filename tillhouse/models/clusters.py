@@ -24,10 +24,10 @@ _AXES = tuple(f"scaled_{name}" for name in MEASURES)
 
 # The grid has this many cells per standard deviation, and on each side of the mean: 25 cubed at most.
 CELLS_PER_DEVIATION, CELLS_PER_SIDE = 3, 12
-STARTS = 16
+# The grid is clustered this many times, for this many passes each, only to find good first centres.
+STARTS, GRID_PASSES = 16, 50
 # Centres have settled when none moves further than this many standard deviations in a pass.
 TOLERANCE = 0.01
-MAX_PASSES = 50
 
 # Fitted numbers keep this many decimals, which hides the order in which tasks added them up.
 _DECIMALS = 8
@@ -70,13 +70,13 @@ class Clustering(StoredModel):
 
         _, weights, cell_means = zip(*grid, strict=True)
         centres = _best_start(np.array(cell_means), np.array(weights, float), groups, np.random.default_rng(seed))
-        for _ in range(MAX_PASSES):
+        # Every pass that moves a centre lowers the sum of squares, so the centres are bound to settle.
+        while True:
             before = centres.copy()
             for cluster, _, mean in _group_means(points, _nearest(before.tolist())):
                 centres[cluster] = mean
             if np.linalg.norm(centres - before, axis=1).max() <= TOLERANCE:
-                break
-        return cls(means, deviations, sorted(centres.tolist()))
+                return cls(means, deviations, sorted(centres.tolist()))
 
     def assign(self, customers: DataFrame) -> DataFrame:
         """Add the ``cluster_id`` of each customer's nearest centre; the most recent buyers' is 0."""
@@ -116,7 +116,7 @@ def _best_start(points: np.ndarray, weights: np.ndarray, groups: int, random: np
         for _ in range(groups):
             centres = np.vstack([centres, random.choice(points, p=odds / odds.sum())])
             odds = weights * distances(centres).min(axis=1) + np.finfo(float).eps
-        for _ in range(MAX_PASSES):
+        for _ in range(GRID_PASSES):
             members = np.eye(groups)[distances(centres).argmin(axis=1)].T * weights
             sizes = members.sum(axis=1, keepdims=True)
             before, centres = centres, np.where(sizes > 0, members @ points / np.maximum(sizes, 1), centres)

@@ -14,23 +14,25 @@ from tillhouse.functions.dates import month_of, months_between
 from tillhouse.functions.nulls import present
 from tillhouse.functions.numbers import or_zero, ratio, sum_where, sums
 
-# The trend is fitted to this many months before the cutoff.
-TREND_MONTHS = 24
 # The weight of a country's own growth against the shop's.
 OWN_GROWTH_WEIGHT = 0.5
 # No month is taken to sell less than this share of an ordinary one.
 MIN_SEASONAL_FACTOR = 0.1
 
 
-def forecast_revenue(months: DataFrame, cutoff: date, horizon: int) -> DataFrame:
+def forecast_revenue(months: DataFrame, cutoff: date, horizon: int, trend_months: int) -> DataFrame:
     """Forecast ``horizon`` months from that of ``cutoff``, beside actual and last year's revenue.
 
     ``months`` holds ``gross_revenue`` by ``country`` and ``month``. It is read several times, so it
-    should be stored.
+    should be stored. Seasons are learned from all months before the cutoff, and the trend from the
+    last ``trend_months`` of them.
     """
+    if trend_months < 1:
+        raise ValueError(f"A trend needs at least one month, not {trend_months}")
     months = months.withColumn("step", months_between(cutoff, "month").cast("int"))
     past = months.where(F.col("step") < 0)
-    factors, span = _seasons(past)
+    factors, history = _seasons(past)
+    span = min(history, trend_months)
     season = F.lit(factors)[F.month("month") - 1]
 
     # Least squares over every month of the span; those without sales add nothing to either sum.
@@ -63,7 +65,7 @@ def _revenue_as(months: DataFrame, name: str, month: Column) -> DataFrame:
 
 
 def _seasons(past: DataFrame) -> tuple[list[float], int]:
-    """Each calendar month's revenue relative to the year around it, and how many months a trend can use."""
+    """Each calendar month's revenue relative to the year around it, and the length of the history."""
     timeline = Window.orderBy("step")
     first_step = F.min("step").over(timeline)
     year_around = sum(F.sum("revenue").over(timeline.rangeBetween(-reach, reach)) for reach in (5, 6)) / 24
@@ -78,7 +80,7 @@ def _seasons(past: DataFrame) -> tuple[list[float], int]:
     )
     factors = {month: max(factor, MIN_SEASONAL_FACTOR) for month, factor, _ in calendar if factor is not None}
     history = max((age for _, _, age in calendar), default=1)
-    return [factors.get(month, 1.0) for month in range(1, 13)], min(history, TREND_MONTHS)
+    return [factors.get(month, 1.0) for month in range(1, 13)], history
 
 
 def forecast_errors(forecasts: DataFrame) -> DataFrame:

@@ -17,11 +17,6 @@ from tillhouse.scratch import materialize
 
 _log = logging.getLogger(__name__)
 
-# Examples whose features all agree to within this step are fitted as one weighted example.
-FEATURE_STEP = 0.25
-# With fewer examples than this of either outcome, only the overall share is learned.
-MIN_EXAMPLES_PER_OUTCOME = 5
-
 
 def log_odds(share: Column) -> Column:
     """The logit of a share strictly between 0 and 1."""
@@ -37,16 +32,20 @@ class Logistic(StoredModel):
     weights: list[float]
 
     @classmethod
-    def fit(cls, examples: DataFrame, features: Mapping[str, Column], outcome: Column) -> Self:
-        """Fit to never-null features that each span a few units, as logarithms and flags do.
+    def fit(
+        cls, examples: DataFrame, features: Mapping[str, Column], outcome: Column, pooling_step: float = 0.0
+    ) -> Self:
+        """Fit to all examples. Unless both outcomes occur and some feature varies, only their share is learned.
 
-        One pass pools all examples into cells of nearly equal features. The solver's iterations
-        then read only the cells, whose number levels off as the examples grow.
+        Features must never be null. Examples with equal features are fitted as one weighted example,
+        which changes nothing. A ``pooling_step`` also merges those that agree to within that step, so that
+        the solver's passes read a number of rows that levels off as the examples grow.
         """
         columns = [value.cast("double").alias(name) for name, value in {**features, "label": outcome}.items()]
+        pooled = [F.rint(F.col(name) / pooling_step) if pooling_step else F.col(name) for name in features]
         cells = materialize(
             examples.select(*columns)
-            .groupBy(*[F.rint(F.col(name) / FEATURE_STEP).cast("int") for name in features])
+            .groupBy(*[cell.alias(f"cell_{place}") for place, cell in enumerate(pooled)])
             .agg(F.count("*").alias("weight"), *[F.avg(name).alias(name) for name in (*features, "label")])
             .select("weight", "label", *features)
         )
@@ -56,7 +55,7 @@ class Logistic(StoredModel):
             *[F.max(name) - F.min(name) > 1e-6 for name in features],
         ).first()
         names = [name for name, informative in zip(features, varies, strict=True) if informative]
-        if not names or min(positive, total - positive) < MIN_EXAMPLES_PER_OUTCOME:
+        if not names or positive in (0, total):
             _log.warning("%d examples, %d of them positive, teach nothing but the overall share", total, positive)
             return cls(math.log((positive + 1) / (total - positive + 1)), list(features), [0.0] * len(features))
         learner = GeneralizedLinearRegression(family="binomial", weightCol="weight", regParam=1 / total, tol=0.01)

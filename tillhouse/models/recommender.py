@@ -13,7 +13,7 @@ from dataclasses import dataclass, replace
 from datetime import date
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.frames import stack
@@ -24,13 +24,10 @@ from tillhouse.operators.joins import skew_join
 from tillhouse.operators.ordering import Scan, per_key, sliced_scan
 from tillhouse.scratch import materialize
 
-AUDIENCES = 48
 # The audience of all customers, whose taste is the list of best sellers.
 WHOLE_SHOP = 0
 # Each taste starts with this many purchases spread like the shop's, and this much for every product.
 SHOP_PRIOR, FLAT_PRIOR = 300.0, 0.3
-# An account's purchases together weigh at most as much as this many, so a shared one shapes no taste.
-MAX_INFLUENCE = 20
 
 # Fractions are summed as whole multiples of this, so that the order of rows cannot break a tie.
 _GRAIN = 2.0**-16
@@ -55,11 +52,14 @@ class Recommender:
     length: int
 
     @classmethod
-    def fit(cls, purchases: DataFrame, length: int, audiences: int = AUDIENCES) -> Self:
-        """Learn the tastes and match every customer with one."""
-        if not 1 <= audiences < 64:
-            raise ValueError(f"There must be 1 to 63 audiences, not {audiences}")
-        tastes = _tastes(purchases, audiences)
+    def fit(cls, purchases: DataFrame, length: int, audiences: int, max_influence: int) -> Self:
+        """Learn the tastes of so many ``audiences`` and match every customer with one.
+
+        An account's purchases together weigh at most ``max_influence``, so a shared one shapes no taste.
+        """
+        if min(audiences, max_influence) < 1:
+            raise ValueError("There must be at least one audience, and an account must weigh at least one purchase")
+        tastes = _tastes(purchases, audiences, max_influence)
         members = materialize(_match(purchases, tastes, audiences))
         most_owned = dict(members.groupBy("audience").agg(F.max("owned")).collect())
         most_owned[WHOLE_SHOP] = max(most_owned.values(), default=0)
@@ -109,9 +109,9 @@ def hit_rates(later_purchases: DataFrame, **lists: DataFrame) -> DataFrame:
     return stack(*rates).withColumn("tested", tested).withColumn("hit_pct", percent("hits", "tested"))
 
 
-def _tastes(purchases: DataFrame, audiences: int) -> DataFrame:
+def _tastes(purchases: DataFrame, audiences: int, max_influence: int) -> DataFrame:
     """Each product with its smoothed ``shares`` of the purchases of the whole shop and each audience."""
-    counts = materialize(_purchases_by_audience(purchases, audiences))
+    counts = materialize(_purchases_by_audience(purchases, audiences, max_influence))
     sizes = counts.select(F.explode("bought")).groupBy("key").agg(F.sum("value"), F.count("*")).collect()
     totals = {audience: bought for audience, bought, _ in sizes}
     catalogue = max((products for _, _, products in sizes), default=0)
@@ -122,16 +122,25 @@ def _tastes(purchases: DataFrame, audiences: int) -> DataFrame:
     return counts.select("product_id", shares.alias("shares"))
 
 
-def _purchases_by_audience(purchases: DataFrame, audiences: int) -> DataFrame:
+def _purchases_by_audience(purchases: DataFrame, audiences: int, max_influence: int) -> DataFrame:
     """Each product with a map of how much each audience, numbered from 1, ``bought`` of it."""
     most_bought = purchases.groupBy("product_id").count().orderBy(F.desc("count"), "product_id")
     product, best_sellers = F.col("product_id"), [row.product_id for row in most_bought.take(audiences)]
     audience = F.when(product.isin(best_sellers), F.array_position(F.lit(best_sellers).cast("array<long>"), product))
-    # One bit per audience keeps the aggregate a fixed size; the whole shop's is always set.
-    member_bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), or_zero(audience))).bitwiseOR(1)
-    customers = purchases.groupBy("user_id").agg(
-        (F.ceil(F.least(F.lit(1.0), MAX_INFLUENCE / F.count("*")) / _GRAIN) * _GRAIN).alias("influence"),
-        F.filter(F.sequence(F.lit(0), F.lit(audiences)), lambda n: F.bit_get(member_bits, n) == 1).alias("audiences"),
+    # One bit per audience, in as many words as that takes, keeps the aggregate a fixed size.
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("audience") % 64).cast("int"))
+    words = [F.bit_or(F.when(F.shiftright("audience", 6) == word, bit)) for word in range(audiences // 64 + 1)]
+
+    def is_member(number: Column) -> Column:
+        return (number == WHOLE_SHOP) | (F.bit_get(F.array(*words)[F.shiftright(number, 6)], number % 64) == 1)
+
+    customers = (
+        purchases.withColumn("audience", audience)
+        .groupBy("user_id")
+        .agg(
+            (F.ceil(F.least(F.lit(1.0), max_influence / F.count("*")) / _GRAIN) * _GRAIN).alias("influence"),
+            F.filter(F.sequence(F.lit(0), F.lit(audiences)), is_member).alias("audiences"),
+        )
     )
     return (
         skew_join(purchases, customers, "user_id", "inner")

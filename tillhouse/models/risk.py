@@ -89,7 +89,9 @@ class RiskModel:
     weights: RiskWeights
 
     @classmethod
-    def fit_and_save(cls, examples: DataFrame, risk: Risk, warehouse: Warehouse, name: str) -> Self:
+    def fit_and_save(
+        cls, examples: DataFrame, risk: Risk, warehouse: Warehouse, name: str, pooling_step: float = 0.0
+    ) -> Self:
         """Learn from rows whose outcome is known. The records are large, so they go straight to tables."""
         tally = F.count("*").alias("cases"), F.count_if(risk.outcome).alias("events")
         tables = {f"{name}_{key}": examples.where(present(key)).groupBy(key).agg(*tally) for key in risk.keys}
@@ -97,7 +99,8 @@ class RiskModel:
         records, share = dict(zip(risk.keys, stored, strict=True)), (total.events + 1) / (total.cases + 2)
 
         features = _features(risk, share, own_outcome=F.col(risk.outcome).cast("int"))
-        weights = RiskWeights(share, Logistic.fit(_with_records(examples, records), features, F.col(risk.outcome)))
+        logistic = Logistic.fit(_with_records(examples, records), features, F.col(risk.outcome), pooling_step)
+        weights = RiskWeights(share, logistic)
         weights.save(warehouse, name)
         return cls(risk, records, weights)
 

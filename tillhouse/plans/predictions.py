@@ -2,6 +2,10 @@
 
 Each stores its predictions under its own name, the fitted model as ``<name>_model`` where there is
 one to score new rows with, and its quality beside that of a simple baseline as ``<name>_quality``.
+The area under the ROC curve given there counts scores within about one part in 2,000 as tied.
+
+The logistic models are fitted to every example exactly. On very large tables a ``pooling_step`` of
+about 0.25 makes that cheaper, by first averaging the examples whose features agree to within it.
 """
 
 from datetime import date, timedelta
@@ -27,6 +31,7 @@ def churn_prediction(
     output: str | None = None,
     as_of: date = EXTRACT_DATE,
     rules: Rules = DEFAULT_RULES,
+    pooling_step: float = 0.0,
 ) -> DataFrame:
     """The chance that a customer stays away for a whole churn period, tested on the latest one.
 
@@ -37,7 +42,7 @@ def churn_prediction(
     cutoffs = [*buying.ChurnModel.training_cutoffs(cutoff, rules.churn_days), cutoff]
     with scratch_scope(spark):
         histories = materialize(buying.churn_histories(read_table(spark, source, ORDERS), cutoffs, rules.churn_days))
-        model = buying.ChurnModel.fit(histories.where(~_is_at(cutoff)))
+        model = buying.ChurnModel.fit(histories.where(~_is_at(cutoff)), pooling_step)
         model.save(warehouse, "churn_prediction_model")
         scored = model.score(histories.where(_is_at(cutoff)))
         quality = score_quality(scored, "churned", model="churn_probability", baseline="days_inactive")
@@ -45,7 +50,12 @@ def churn_prediction(
 
 
 def customer_value_forecast(
-    spark: SparkSession, source: str, output: str | None = None, cutoff: date = BACKTEST_START, months: int = 6
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    cutoff: date = BACKTEST_START,
+    months: int = 6,
+    pooling_step: float = 0.0,
 ) -> DataFrame:
     """Each existing customer's expected net revenue in the months from the cutoff on.
 
@@ -54,7 +64,7 @@ def customer_value_forecast(
     warehouse, cutoffs = Warehouse(spark, output), [*buying.ValueModel.training_cutoffs(cutoff, months), cutoff]
     with scratch_scope(spark):
         histories = materialize(buying.spend_histories(read_table(spark, source, ITEMS), cutoffs, months))
-        model = buying.ValueModel.fit(histories.where(~_is_at(cutoff)))
+        model = buying.ValueModel.fit(histories.where(~_is_at(cutoff)), pooling_step)
         model.save(warehouse, "customer_value_forecast_model")
         scored = model.score(histories.where(_is_at(cutoff)))
         quality = score_quality(scored, "actual_net", model="predicted_net", baseline="previous_net")
@@ -62,7 +72,11 @@ def customer_value_forecast(
 
 
 def return_risk(
-    spark: SparkSession, source: str, output: str | None = None, cutoff: date = BACKTEST_START
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    cutoff: date = BACKTEST_START,
+    pooling_step: float = 0.0,
 ) -> DataFrame:
     """The chance, when an item is sold, that it will be returned.
 
@@ -71,7 +85,8 @@ def return_risk(
     product's return rate alone.
     """
     warehouse, items = Warehouse(spark, output), risk.settled_items(read_table(spark, source, ITEMS))
-    scored = _backtest_risk(warehouse, "return_risk", items, risk.ITEM_RETURN, cutoff, "item_id", "product_id")
+    shown = "item_id", "product_id"
+    scored = _backtest_risk(warehouse, "return_risk", items, risk.ITEM_RETURN, cutoff, pooling_step, *shown)
     return scored.withColumnRenamed("probability", "return_probability")
 
 
@@ -81,6 +96,7 @@ def late_shipment_risk(
     output: str | None = None,
     cutoff: date = BACKTEST_START,
     rules: Rules = DEFAULT_RULES,
+    pooling_step: float = 0.0,
 ) -> DataFrame:
     """The chance, when an order is placed, that it will ship late.
 
@@ -90,7 +106,8 @@ def late_shipment_risk(
     warehouse, name = Warehouse(spark, output), "late_shipment_risk"
     with scratch_scope(spark):
         orders = materialize(risk.timed_orders(*read_tables(spark, source, ORDERS, USERS), rules))
-        scored = _backtest_risk(warehouse, name, orders, risk.LATE_SHIPMENT, cutoff, "order_id", "country")
+        shown = "order_id", "country"
+        scored = _backtest_risk(warehouse, name, orders, risk.LATE_SHIPMENT, cutoff, pooling_step, *shown)
         return scored.withColumnRenamed("probability", "late_probability")
 
 
@@ -116,23 +133,38 @@ def customer_clusters(
 
 
 def revenue_forecast(
-    spark: SparkSession, source: str, output: str | None = None, cutoff: date = BACKTEST_START, months: int = 6
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    cutoff: date = BACKTEST_START,
+    months: int = 6,
+    trend_months: int = 24,
 ) -> DataFrame:
     """Gross revenue per country in the months from the cutoff on, from trend and season.
 
-    The baseline repeats the same month of the year before.
+    Seasons come from the whole history. The trend is a straight line, which growth follows only for
+    a while, so it is fitted to the last ``trend_months``. The baseline repeats the month a year before.
     """
     with scratch_scope(spark):
         history = materialize(country_months(*read_tables(spark, source, ITEMS, USERS)))
-        forecasts = materialize(forecast.forecast_revenue(history, cutoff, months))
+        forecasts = materialize(forecast.forecast_revenue(history, cutoff, months, trend_months))
         return _publish(Warehouse(spark, output), "revenue_forecast", forecasts, forecast.forecast_errors(forecasts))
 
 
 def product_recommendations(
-    spark: SparkSession, source: str, output: str | None = None, cutoff: date = BACKTEST_START, length: int = 10
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    cutoff: date = BACKTEST_START,
+    length: int = 10,
+    audiences: int = 48,
+    max_influence: int = 20,
 ) -> DataFrame:
     """Products that each customer has not bought yet and that customers like them have.
 
+    The buyers of each of the top ``audiences`` products define a taste, and each customer gets the one
+    that suits them best. An account's purchases together count for at most ``max_influence`` in a taste.
+
     A list is a hit if its customer bought one of its products from the cutoff on. The baseline
     offers everyone the best sellers that they do not own.
     """
@@ -140,7 +172,7 @@ def product_recommendations(
     with scratch_scope(spark):
         purchases = materialize(recommender.first_purchases(read_table(spark, source, ITEMS), cutoff))
         known, later = (purchases.where(test).drop("known") for test in (F.col("known"), ~F.col("known")))
-        model = recommender.Recommender.fit(known, length)
+        model = recommender.Recommender.fit(known, length, audiences, max_influence)
         offers = warehouse.replace("product_recommendations", model.recommend(known))
 
         tested = materialize(skew_join(later, model.members, "user_id", "left_semi"))
@@ -159,10 +191,10 @@ def _publish(warehouse: Warehouse, name: str, predictions: DataFrame, quality: D
 
 
 def _backtest_risk(
-    warehouse: Warehouse, name: str, rows: DataFrame, kind: risk.Risk, cutoff: date, *shown: str
+    warehouse: Warehouse, name: str, rows: DataFrame, kind: risk.Risk, cutoff: date, pooling_step: float, *shown: str
 ) -> DataFrame:
     known = is_before("created_at", cutoff)
-    model = risk.RiskModel.fit_and_save(rows.where(known), kind, warehouse, f"{name}_model")
+    model = risk.RiskModel.fit_and_save(rows.where(known), kind, warehouse, f"{name}_model", pooling_step)
     scored = model.score(rows.where(~known)).select(*shown, kind.outcome, "probability", "baseline")
     scored = warehouse.replace(name, scored)
     warehouse.replace(f"{name}_quality", score_quality(scored, kind.outcome, model="probability", baseline="baseline"))
