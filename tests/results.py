@@ -8,7 +8,6 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from tillhouse.jobs import Job, equivalent_sql
-from tillhouse.sources.schemas import SCHEMAS
 
 _SPARK_TYPES = {"varchar": "string", "timestamp": "timestamp_ntz", "integer": "int"}
 
@@ -16,9 +15,8 @@ _SPARK_TYPES = {"varchar": "string", "timestamp": "timestamp_ntz", "integer": "i
 def run_sql(source: str, sql: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, with their types as Spark names them, and the rows of a query on the raw tables."""
     with duckdb.connect() as database:
-        for table in SCHEMAS:
-            path = Path(source) / f"{table}.parquet"
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+        for path in Path(source).glob("*.parquet"):
+            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         result = database.sql(sql)
         types = [_SPARK_TYPES.get(str(kind).lower(), str(kind).lower()) for kind in result.types]
         return list(zip(result.columns, types, strict=True)), result.fetchall()

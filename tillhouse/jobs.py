@@ -17,6 +17,7 @@ from tillhouse.plans import (
     gold,
     identity,
     ingest,
+    nightly,
     predictions,
     refresh,
     restatements,
@@ -32,6 +33,7 @@ Job = Callable[..., DataFrame]
 
 MODULES = (
     refresh,
+    nightly,
     ingest,
     audit,
     silver,

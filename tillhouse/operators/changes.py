@@ -50,3 +50,9 @@ def apply_changes(rows: DataFrame, changes: DataFrame, key: str) -> DataFrame:
 def live_rows(versions: DataFrame) -> DataFrame:
     """The rows that are not deleted, without their version columns."""
     return versions.where(~F.col(DELETED)).drop(*VERSION_COLUMNS)
+
+
+def with_feed_applied(extract: DataFrame, messages: DataFrame, key: str) -> DataFrame:
+    """The rows of an extract after a whole change feed, whose ``deleted`` column, if any, removes keys."""
+    changes = feed_changes(messages, F.col("deleted") if "deleted" in messages.columns else False)
+    return live_rows(apply_changes(as_loaded(extract), changes.select(*extract.columns, *VERSION_COLUMNS), key))

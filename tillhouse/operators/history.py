@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.frames import stack
+from tillhouse.frames import named, stack
+from tillhouse.functions.dates import month_of
 from tillhouse.functions.nulls import present
+from tillhouse.functions.numbers import sums
+from tillhouse.functions.revenue import gross_revenue, net_revenue
 from tillhouse.operators.cleaning import normalise_users
 from tillhouse.operators.ordering import Scan, per_key
 
@@ -16,6 +19,31 @@ def location_intervals(users: DataFrame, updates: DataFrame) -> DataFrame:
     return per_key(sightings.select(*columns), "user_id", _stays)
 
 
+def revenue_by_residence(items: DataFrame, intervals: DataFrame) -> DataFrame:
+    """Dated items per month, by the country their user lived in then and the one they live in now.
+
+    Each user's sales and the beginnings and ends of their ``location_intervals`` are walked in order
+    of time. After an odd number of these edges the user is in a stay, and their number says in which,
+    so no sale is tried against every interval. ``intervals`` is read several times and should be stored.
+    """
+    sales = items.where(present("created_at")).select("user_id", F.col("created_at").alias("at"), "status", "sale_price")
+    begins = intervals.select("user_id", F.col("valid_from").alias("at"))
+    ends = intervals.where(present("valid_to")).select("user_id", F.col("valid_to").alias("at"))
+    events = stack(sales.withColumn("edges", F.lit(0)), stack(begins, ends).withColumn("edges", F.lit(1)))
+    measures = {"item_count": F.count("*"), "gross_revenue": gross_revenue(), "net_revenue": net_revenue()}
+
+    def per_stay(rows: DataFrame, scan: Scan) -> DataFrame:
+        passed = F.col("running_edges")
+        version = F.when(passed % 2 == 1, F.shiftright(passed + 1, 1)).alias("version")
+        walked = scan(rows, ["user_id"], ["at", F.desc("edges"), "sale_price"], sums=["edges"]).where("edges = 0")
+        return walked.groupBy("user_id", version, month_of("at").alias("month")).agg(*named(measures))
+
+    then = intervals.select("user_id", "version", F.col("country").alias("country_at_sale"))
+    now = intervals.where("is_current").select("user_id", F.col("country").alias("country_now"))
+    located = per_key(events, "user_id", per_stay).join(now, "user_id", "left").join(then, ["user_id", "version"], "left")
+    return located.groupBy("month", "country_at_sale", "country_now").agg(*sums(*measures))
+
+
 def _stays(sightings: DataFrame, scan: Scan) -> DataFrame:
     # A closure has no place. Of one instant the last message counts; of the undated extract, the smallest place.
     place = F.when(~F.col("deleted"), F.struct("country", "state"))

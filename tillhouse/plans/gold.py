@@ -17,6 +17,8 @@ from tillhouse.sources.raw import read_shop
 from tillhouse.sources.schemas import Shop
 from tillhouse.sources.warehouse import Warehouse
 
+GOLD_TABLES = ("dim_customers_gold", "fct_sales_performance", "fct_sales_orders")
+
 
 def dim_customers_gold(
     spark: SparkSession,

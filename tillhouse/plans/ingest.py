@@ -1,14 +1,15 @@
-"""Loading exported customer spreadsheets into bronze."""
+"""Loading exported customer spreadsheets into bronze, and checking them against the accounts."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.frames import stack
 from tillhouse.operators.csv_lines import parse_lines
+from tillhouse.operators.sheets import OUTCOMES, reconcile_sheets
 from tillhouse.scratch import materialize, scratch_scope
 from tillhouse.session import in_parallel
-from tillhouse.sources.raw import read_table
-from tillhouse.sources.schemas import SCHEMAS, USER_EXPORT_LINES, USERS
+from tillhouse.sources.raw import read_table, read_tables
+from tillhouse.sources.schemas import SCHEMAS, USER_EXPORT_LINES, USER_UPDATES, USERS
 from tillhouse.sources.table import Table
 from tillhouse.sources.warehouse import Warehouse
 
@@ -38,5 +39,24 @@ def users_csv_ingest(spark: SparkSession, source: str, output: str | None = None
     return stack(accepted.read(), rejected.read()).select(*_LINE_KEY, "reject_reason", *schema.names)
 
 
+def spreadsheet_reconciliation(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Check each readable spreadsheet line against the accounts as the user feed leaves them, and store that.
+
+    A line ``agrees`` or ``differs`` in its contact details, ignoring case and outer spaces, or names an
+    account that is ``closed`` or ``unknown``. ``spreadsheet_reconciliation_files`` counts each file's
+    lines by outcome, and those that ``users_csv_ingest`` would reject as ``unreadable``.
+    """
+    warehouse = Warehouse(spark, output)
+    lines, users, updates = read_tables(spark, source, USER_EXPORT_LINES, USERS, USER_UPDATES)
+    fits = F.isnull("reject_reason")
+    with scratch_scope(spark):
+        parsed = materialize(parse_lines(lines, "line", SCHEMAS[USERS], required=["id"]).drop("line"))
+        report = warehouse.replace("spreadsheet_reconciliation", reconcile_sheets(parsed.where(fits), users, updates))
+        counts = [F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in OUTCOMES]
+        files = stack(report, parsed.where(~fits)).groupBy("file_name")
+        warehouse.replace("spreadsheet_reconciliation_files", files.agg(*counts, F.count_if(~fits).alias("unreadable")))
+    return report
+
+
 def _not_in(lines: DataFrame, table: Table) -> DataFrame:
     return lines.join(table.read(), _LINE_KEY, "left_anti") if table.exists() else lines

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.operators import growth, sales
+from tillhouse.operators import baskets, growth, sales
+from tillhouse.scratch import scratch_scope
 from tillhouse.sources.raw import read_shop, read_table, read_tables
 from tillhouse.sources.schemas import ITEMS, ORDERS, USERS
 
@@ -71,3 +72,13 @@ def returns_by_country(spark: SparkSession, source: str) -> DataFrame:
 def product_returns(spark: SparkSession, source: str) -> DataFrame:
     """Sales, return rate and days from delivery to return for each product, to trace return loss."""
     return sales.returns_per_product(read_table(spark, source, ITEMS))
+
+
+def products_bought_together(spark: SparkSession, source: str, min_baskets: int = 3, one_in: int = 10_000) -> DataFrame:
+    """Cross-selling rules: which product joins which others in an order, with support, confidence and lift.
+
+    A set of products counts if at least ``min_baskets`` orders, and one in ``one_in`` of all orders with
+    a product, hold all of it. Items of any status count, and every rule is returned however weak.
+    """
+    with scratch_scope(spark) as keep:
+        return keep(baskets.association_rules(read_table(spark, source, ITEMS), min_baskets, one_in))

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.nulls import present
-from tillhouse.operators.changes import feed_changes
+from tillhouse.operators.changes import feed_changes, with_feed_applied
 from tillhouse.operators.cleaning import incomplete_rows, normalise_users
-from tillhouse.operators.history import location_intervals
-from tillhouse.scratch import scratch_scope
+from tillhouse.operators.history import location_intervals, revenue_by_residence
+from tillhouse.scratch import materialize, scratch_scope
 from tillhouse.sources.raw import read_stream, read_table, read_tables
-from tillhouse.sources.schemas import ORDER_UPDATES, ORDERS, USER_UPDATES, USERS
+from tillhouse.sources.schemas import ITEM_UPDATES, ITEMS, ORDER_UPDATES, ORDERS, USER_UPDATES, USERS
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.runner import follow_feed
 
@@ -63,5 +63,17 @@ def customer_location_history(spark: SparkSession, source: str, output: str | No
         return Warehouse(spark, output).replace("customer_location_history", history)
 
 
+def revenue_at_sale_location(spark: SparkSession, source: str) -> DataFrame:
+    """Monthly revenue by where each customer lived at the sale and where they live now.
+
+    Items and accounts are taken as the change feeds leave them. Rows whose two countries differ are
+    the revenue that moves and closed accounts would shift in a report by present country.
+    """
+    items, item_feed, users, user_feed = read_tables(spark, source, ITEMS, ITEM_UPDATES, USERS, USER_UPDATES)
+    with scratch_scope(spark) as keep:
+        sales = with_feed_applied(items.select("id", "user_id", "created_at", "status", "sale_price"), item_feed, "id")
+        return keep(revenue_by_residence(materialize(sales), materialize(location_intervals(users, user_feed))))
+
+
 def _never_updated(rows: DataFrame) -> DataFrame:
     return rows.withColumn("updated_at", F.lit(None).cast("timestamp_ntz"))
