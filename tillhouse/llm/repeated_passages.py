@@ -51,7 +51,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, period: int = 7)
         shared = F.col("shared") | (F.min("row_id").over(same) < F.max("row_id").over(same))
         seeds = materialize(_positions(anchors.withColumn("chosen", shared)))
 
-        suspects = one_per_key(texts).join(seeds, ROW)
+        suspects = materialize(one_per_key(texts).join(seeds, ROW))
         windows, same = _occurrences(suspects, partial(_extensions, window, period), ["high", "low"])
         repeated = F.col("later") | (F.min("row_id").over(same) < F.col("row_id"))
         findings = keep(_positions(windows.withColumn("chosen", repeated)).toDF(*ROW, "removed_spans"))
@@ -104,7 +104,10 @@ def _compare_lot(lot: dict[tuple[int, int], Occurrences], key: list[str]) -> pa.
     group_of = np.empty(len(order), np.int64)
     group_of[order] = np.cumsum(opens_group) - 1
     first, last = (extreme.reduceat(ids, np.flatnonzero(opens_group))[group_of] for extreme in (np.minimum, np.maximum))
-    columns = [*hashes.T, *rows.T, positions.astype(np.int32), first < rows[:, 0], first < last]
+    later = first < rows[:, 0]
+    # These are settled and need no hash any more, and zeros take next to no room in a shuffle.
+    hashes[later] = 0
+    columns = [*hashes.T, *rows.T, positions.astype(np.int32), later, first < last]
     return pa.record_batch([pa.array(column) for column in columns], [*key, *ROW, "position", "later", "shared"])
 
 
