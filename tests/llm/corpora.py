@@ -40,7 +40,7 @@ def repetitive_corpus(seed: int = 0) -> list[Document]:
     texts += [f"{prose(rng, lead)} {passage} {prose(rng, 20)}" for lead in range(9)]
     texts += [f"{prose(rng, size)} {' '.join(passage.split()[size : 2 * size])} end" for size in range(10, 18)]
     texts += [original] * 4 + [edited(rng, original) for _ in range(25)]
-    texts += [original.upper(), original.replace(" ", " \t\n\x0b\x0c\r"), original.replace(" ", " ")]
+    texts += [original.upper(), original.replace(" ", " \t\n\x0b\x0c\r"), original.replace(" ", "\u00a0")]
     texts += ["a" * 400, "b" * 401, "ha " * 700, "ha " * 13, "\0" * 900, "é" * 450, f"{texts[0]} | {texts[0]}"]
     texts += [None, None, "", " \n ", "one", "One", "two words", "😀 " * 30]
     rng.shuffle(texts)

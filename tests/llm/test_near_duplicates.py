@@ -62,7 +62,8 @@ def clustered_vectors():
     rng = np.random.default_rng(0)
     vectors = [centre + rng.normal(0, 0.14, 24) for centre in rng.normal(size=(6, 24)) for _ in range(25)]
     vectors += [np.array([math.cos(0.19 * step), math.sin(0.19 * step)]) for step in range(12)]
-    vectors += [np.array([1, 0, 0])] + [np.array([c, s * math.sqrt(1 - c * c), 0]) for c, s in ((0.98 + 1e-9, 1), (0.98 - 1e-9, -1))]
+    just_in_and_out = (0, math.acos(0.98 + 1e-9), -math.acos(0.98 - 1e-9))
+    vectors += [np.array([math.cos(angle), math.sin(angle), 0]) for angle in just_in_and_out]
     vectors += [vectors[0]] * 5 + [vectors[1] * 1e200, vectors[1] * 1e-200]
     rows = [(at, [float(x) for x in vector], 1 if at % 7 or at > 149 else 2) for at, vector in enumerate(vectors)]
     unusable = (None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf], [-math.inf, 1.0])
@@ -85,7 +86,8 @@ def test_embedding_groups_match_brute_force(shuffling_spark, block_rows):
     comparable = [(a, b) for a, b in combinations(range(len(rows)), 2) if labels[a] == labels[b] is not None]
     links = [(a, b) for a, b in comparable if cosine(vectors[a], vectors[b]) >= 0.98]
     degrees = Counter(row for link in links for row in link)
-    expected = [(ids[at], degrees[at], first, ids[at] == first) for at, first in enumerate(smallest_reachable(ids, links))]
+    firsts = smallest_reachable(ids, links)
+    expected = [(ids[at], degrees[at], first, ids[at] == first) for at, first in enumerate(firsts)]
     found = near_duplicate_vectors(frame(shuffling_spark, rows, VECTORS), block_rows=block_rows)
     assert Counter(map(tuple, found.select("vec_id", "n_links", "component_id", "kept").collect())) == Counter(expected)
 

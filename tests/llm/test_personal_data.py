@@ -50,7 +50,7 @@ def by_id(docs, **options):
 def test_entities_match_plain_regular_expressions(shuffling_spark):
     rng = random.Random(0)
     pieces = ["a@b.example", "_x", "@", ".", "10.0.0.255", "1.2.3.256", "0001", "4111 1111 1111 1111", "000000000000"]
-    pieces += ["+1 (555) 010-0199", "+", "-", " ", " ", "\n", "7", "é", "😀", "﻿", "word", "٣"]
+    pieces += ["+1 (555) 010-0199", "+", "-", " ", " ", "\n", "7", "é", "😀", "\ufeff", "word", "٣"]
     texts = ["".join(rng.choices(pieces, k=rng.randint(0, 14))) for _ in range(1500)] + [None, "a@b.c_d@e.f"]
     rows = by_id(frame(shuffling_spark, enumerate(texts)), max_disclosure=2)
     assert {kind for text in texts for kind, *_ in entities(text)} == set(KINDS)
@@ -74,7 +74,8 @@ def test_revealing_terms_are_generalised_or_removed(spark):
     texts += [f"Write to all of us at home, kowtow {far}" for _ in range(60)]
     rows = by_id(frame(spark, enumerate(texts)))
     assert rows[0].sanitised_text == f"Write to Kow* of [REDACTED] at [EMAIL] {far}KOW*"
-    assert list(map(tuple, rows[0].pii_spans)) == [("term", 9, 18), ("term", 22, 30), ("email", 34, 49), ("term", 250, 259)]
+    spans = [("term", 9, 18), ("term", 22, 30), ("email", 34, 49), ("term", 250, 259)]
+    assert list(map(tuple, rows[0].pii_spans)) == spans
     assert rows[1].sanitised_text == f"Write to Kow* of [REDACTED] at [EMAIL] {far}Quux"
     assert rows[3].sanitised_text == "Write to Unique at [EMAIL]"
     assert (rows[4].sanitised_text, rows[4].pii_spans) == (texts[4], [])

@@ -21,10 +21,11 @@ def source(tmp_path_factory):
     texts = {doc_id: prose(rng, 80) for doc_id in CLEAN}
     texts |= {doc_id: prose(rng, 80).replace(" ", "$$$ ") for doc_id in JUNK}
     item = prose(rng, 30)
-    texts |= {COPY: texts[7].replace(" ", "  "), LEAK: f"{prose(rng, 60)} {item}", BLANK: None, LONG: prose(rng, 50_000)}
-    texts |= {PRIVATE: f"{prose(rng, 300)} jo@mail.example", None: prose(rng, 80)}
+    texts |= {COPY: texts[7].replace(" ", "  "), LEAK: f"{prose(rng, 60)} {item}", BLANK: None}
+    texts |= {LONG: prose(rng, 50_000), PRIVATE: f"{prose(rng, 300)} jo@mail.example", None: prose(rng, 80)}
+    sources = ["web"] * 8 + [None]
     rows = [
-        {"doc_id": doc_id, "text": text, "lang": None, "source": rng.choice(["web"] * 8 + [None]), "n_chars": len(text or "")}
+        {"doc_id": doc_id, "text": text, "lang": None, "source": rng.choice(sources), "n_chars": len(text or "")}
         for doc_id, text in texts.items()
     ]
     tables = {

@@ -48,7 +48,8 @@ def test_temperature_undoes_overconfidence():
 
 def test_the_sample_is_bounded_and_leaves_out_what_teaches_nothing(spark):
     docs = frame(spark, [(1, "a"), (1, "b"), (2, "c"), (3, None), (4, "d"), (5, "e"), (6, "f"), (None, "g")])
-    labels = frame(spark, [(1, 1), (1, 1), (2, 0), (2, 1), (3, 1), (4, None), (5, 0), (6, 1), (7, 1), (None, 1)], LABELS)
+    verdicts = [(1, 1), (1, 1), (2, 0), (2, 1), (3, 1), (4, None), (5, 0), (6, 1), (7, 1), (None, 1)]
+    labels = frame(spark, verdicts, LABELS)
     assert sorted(map(tuple, labelled_sample(docs, labels, 100).collect())) == [(1, "b", 1), (5, "e", 0), (6, "f", 1)]
     assert labelled_sample(docs, labels, 2).count() <= 2
 

@@ -58,7 +58,7 @@ def test_crowded_anchors_are_dealt_anew_without_loss(shuffling_spark):
 def test_repeats_do_not_cross_documents_and_may_cut_a_character(spark):
     corpus = [(1, "xxabc"), (2, "defyy"), (3, "abcdef"), (4, "12345é"), (5, "12345è")]
     kept = {row.doc_id: row.kept_text for row in remove_repeated_bytes(frame(spark, corpus), 6).collect()}
-    assert kept == {1: "xxabc", 2: "defyy", 3: "abcdef", 4: "�", 5: "�"}
+    assert kept == {1: "xxabc", 2: "defyy", 3: "abcdef", 4: "\ufffd", 5: "\ufffd"}
 
 
 @pytest.mark.parametrize(("size", "period"), [(13, 7), (13, 13), (4, 1)])

@@ -3,7 +3,6 @@
 import zlib
 from collections import Counter
 
-import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -12,8 +11,7 @@ from tests.llm.corpora import sha256, smallest_reachable
 from tests.llm.test_near_duplicates import close_pairs, simhash
 from tests.llm.test_personal_data import KINDS, entities
 from tests.llm.test_repeats import without_repeated_bytes
-from tests.results import assert_rows
-from tillhouse.jobs import equivalent_sql
+from tests.results import assert_matches_sql, assert_rows
 from tillhouse.llm import reports
 
 CLASSIFIERS = [(reports.toxicity_scores, "toxic", 0, 5), (reports.quality_scores, "quality", 1, 3)]
@@ -33,13 +31,8 @@ def corpus(source):
 
 @pytest.mark.parametrize("report", [reports.repeated_passage_removal, reports.benchmark_contamination])
 def test_reports_match_their_sql(spark, sample_tables, report):
-    with duckdb.connect() as database:
-        for table in ("documents", "benchmark"):
-            database.read_parquet(str(sample_tables / "sf0.01" / f"{table}.parquet")).create_view(table)
-        expected = database.sql(equivalent_sql(report))
-        result = report(spark, str(sample_tables / "sf0.01"))
-        assert result.columns == expected.columns
-        assert_rows(result, expected.fetchall())
+    source = str(sample_tables / "sf0.01")
+    assert_matches_sql(report(spark, source), report, source)
 
 
 @pytest.mark.parametrize(("report", "label", "fold", "folds"), CLASSIFIERS)
@@ -60,7 +53,8 @@ def test_held_out_labels_do_not_reach_the_scores(spark, source, tmp_path, report
     for row in labels:
         row[label] ^= zlib.crc32(str(row["doc_id"]).encode()) % folds == fold
     pq.write_table(pa.Table.from_pylist(labels), tmp_path / "labels.parquet")
-    pq.write_table(pq.read_table(f"{source}/documents.parquet", columns=["doc_id", "text"]), tmp_path / "documents.parquet")
+    texts = pq.read_table(f"{source}/documents.parquet", columns=["doc_id", "text"])
+    pq.write_table(texts, tmp_path / "documents.parquet")
     assert_rows(report(spark, str(tmp_path)), report(spark, source).collect())
 
 

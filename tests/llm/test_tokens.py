@@ -33,7 +33,7 @@ def allocate(encoding, text, start, end, rule):
 def test_sections_get_their_tokens_by_the_rule(spark, encoding, rule):
     rng = random.Random(0)
     texts = [f"{prose(rng, 6)} internationalization 😀\n\n  understanding" for _ in range(30)] + [""]
-    rows = [(at, text, [("part", rng.randint(-2, 80), rng.randint(-2, 90)) for _ in range(8)]) for at, text in enumerate(texts)]
+    rows = [(0, text, [("part", rng.randint(-2, 80), rng.randint(-2, 90)) for _ in range(8)]) for text in texts]
     for row in count_tokens(frame(spark, rows, SECTIONED), encoding, F.col("parts"), rule).collect():
         assert row.n_tokens == len(encoding.encode_ordinary(row.text))
         for part in row.section_tokens:

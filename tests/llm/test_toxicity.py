@@ -17,7 +17,7 @@ def scored(spark, texts, lexicon=None):
 
 @pytest.mark.parametrize(
     "disguise",
-    ["STUPID LOSER", "5tup1d 1053r", "$tup!d lo$er!!", "ѕtuріd lоѕеr", "ｓｔｕｐｉｄ 𝐥𝐨𝐬𝐞𝐫", "stü​píd...lóser$$$"],
+    ["STUPID LOSER", "5tup1d 1053r", "$tup!d lo$er!!", "ѕtuріd lоѕеr", "ｓｔｕｐｉｄ 𝐥𝐨𝐬𝐞𝐫", "stü\u200bpi\u0301d...lóser$$$"],
 )
 def test_disguises_fold_to_the_plain_spelling(disguise):
     assert readings(folded_words(disguise)) >= readings(folded_words("stupid loser"))
@@ -39,7 +39,8 @@ def test_an_accent_in_a_term_is_required_and_one_in_the_text_is_no_escape(spark)
 
 def test_the_starter_lexicon_excuses_harmless_phrases_and_reads_to_the_end(spark):
     rows = scored(spark, ["You m0r0n!", "An idiot-proof trash can, free of soap scum.", "fine " * 200_000 + "idiots"])
-    assert [(row.toxicity >= 0.5, row.toxic_terms) for row in rows] == [(True, ["moron*"]), (False, []), (False, ["idiot*"])]
+    verdicts = [(row.toxicity >= 0.5, row.toxic_terms) for row in rows]
+    assert verdicts == [(True, ["moron*"]), (False, []), (False, ["idiot*"])]
 
 
 def test_learning_finds_new_terms_but_not_the_other_words_of_a_copied_text(spark):
@@ -47,7 +48,8 @@ def test_learning_finds_new_terms_but_not_the_other_words_of_a_copied_text(spark
     insults = ["zzwug", *(f"quux{ending}" for ending in ("a", "er", "ish", "ling", "oid", "y"))]
     toxic = [f"{prose(rng, 30)} {rng.choice(insults)}" for _ in range(90)]
     copied = f"{prose(rng, 40)} marmalade zzwug"
-    texts = toxic + [edited(rng, copied) + " zzwug" for _ in range(20)] + [prose(rng, 30) + " trash" for _ in range(400)]
+    texts = toxic + [edited(rng, copied) + " zzwug" for _ in range(20)]
+    texts += [prose(rng, 30) + " trash" for _ in range(400)]
     labels = [(doc_id, int(doc_id < 110)) for doc_id in range(len(texts))]
     labels += [(0, 1), (1, 0), (2, None), (None, 1), (3, 7), (9999, 1)]
     lexicon = learn_lexicon(frame(spark, enumerate(texts)), frame(spark, labels, LABELS))

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.frames import named
 from tillhouse.llm.rows import ROW, attach, keyed, one_per_key, stepwise
 from tillhouse.llm.spans import bind, matches, rewritten, slices, span
 from tillhouse.scratch import materialize
@@ -120,8 +121,8 @@ def _entities(text: Column, detectors: Mapping[str, Detector]) -> Column:
     def detect(rank: int, kind: str, detector: Detector) -> Column:
         def describe(match: Column) -> Column:
             entity = F.concat(F.lit(f"{kind}:"), detector.identity(match.value))
-            fields = {"start": match.start, "rank": F.lit(rank), "end": match.end, "kind": F.lit(kind), "entity": entity}
-            return F.struct(*[value.alias(name) for name, value in fields.items()])
+            order = {"start": match.start, "rank": F.lit(rank)}
+            return F.struct(*named({**order, "end": match.end, "kind": F.lit(kind), "entity": entity}))
 
         valid = F.filter(matches(text, detector.pattern), lambda match: detector.valid(match.value))
         return F.when(text.rlike(detector.clue), F.transform(valid, describe)).otherwise(F.array())

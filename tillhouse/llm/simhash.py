@@ -92,8 +92,8 @@ def _groups(docs: DataFrame, shingle_words: int, max_bits: int, block_rows: int)
     simhash = per_document(partial(fingerprint, shingle_words), "long", text_bytes())
     with stepwise(docs.sparkSession) as keep:
         rows = materialize(keyed(docs, "doc_id", simhash.alias("fingerprint")).distinct())
-        components = connected_components(fingerprint_links(rows.select("fingerprint").distinct(), max_bits, block_rows))
-        components = materialize(components.select(F.col("node").alias("fingerprint"), "component"))
+        links = fingerprint_links(rows.select("fingerprint").distinct(), max_bits, block_rows)
+        components = materialize(connected_components(links).select(F.col("node").alias("fingerprint"), "component"))
         members = rows.join(components, "fingerprint", "left")
         members = materialize(members.withColumn("component", F.coalesce("component", "fingerprint")))
         precedence = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_digest")

@@ -142,7 +142,8 @@ def learn_lexicon(
     if len(examples["label"].unique()) < 2:
         return starter
     weights = starter.threshold * _fit_weights(examples, np.array(list(prior.values())) / starter.threshold)
-    return replace(starter, terms={term: weight for term, weight in zip(prior, weights.tolist(), strict=True) if weight})
+    learned = {term: weight for term, weight in zip(prior, weights.tolist(), strict=True) if weight}
+    return replace(starter, terms=learned)
 
 
 def _automaton(terms: Sequence[str], exceptions: Sequence[str]) -> ahocorasick.Automaton:
