@@ -18,11 +18,13 @@ def test_rules_match_brute_force(spark, tmp_path, orders, one_in, needed):
     items = [{"order_id": order, "product_id": product} for order, basket in enumerate(baskets) for product in basket]
     source = write_shop(tmp_path, shop_order_items=[*items, {"order_id": -1}, {"product_id": 2}])
 
-    held = Counter(part for basket in baskets for size in range(1, 8) for part in combinations(sorted(set(basket)), size))
+    contents = [sorted(set(basket)) for basket in baskets]
+    held = Counter(part for products in contents for size in range(1, 8) for part in combinations(products, size))
     expected = []
     for products, count in held.items():
         for consequent in products if count >= needed and len(products) > 1 else ():
             others = tuple(product for product in products if product != consequent)
             confidence, share = count / held[others], held[consequent,] / orders
-            expected.append((",".join(map(str, others)), consequent, count, count / orders, confidence, confidence / share))
+            antecedent = ",".join(map(str, others))
+            expected.append((antecedent, consequent, count, count / orders, confidence, confidence / share))
     assert_rows(products_bought_together(spark, source, one_in=one_in), expected)

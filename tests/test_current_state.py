@@ -41,7 +41,8 @@ def test_a_stopped_night_ends_with_the_gold_of_the_current_rows(spark, messy_sho
 
 
 def test_each_night_reports_what_its_names_showed(spark, tmp_path, warehouse):
-    order = {"order_id": 1, "user_id": 1, "status": "Shipped", **dict.fromkeys(["created_at", "shipped_at"], at("2025-06-20"))}
+    times = dict.fromkeys(["created_at", "shipped_at"], at("2025-06-20"))
+    order = {"order_id": 1, "user_id": 1, "status": "Shipped", **times}
     item = {"id": 1, "order_id": 1, "sale_price": 9.5}
     source = write_shop(
         tmp_path / "raw",
@@ -61,8 +62,8 @@ def test_each_night_reports_what_its_names_showed(spark, tmp_path, warehouse):
 
 def test_each_sale_goes_to_the_interval_that_holds_it(shuffling_spark, messy_shop, current):
     stays, totals = defaultdict(list), defaultdict(lambda: (0, 0.0, 0.0))
-    history = f"select user_id, country, valid_from, valid_to from ({equivalent_sql(JOBS['customer_location_history'])})"
-    for user_id, country, begin, end in sql_rows(messy_shop, history):
+    history = equivalent_sql(JOBS["customer_location_history"])
+    for user_id, _, country, _, begin, end, _ in sql_rows(messy_shop, history):
         stays[user_id].append((country, begin or datetime.min, end or datetime.max))
 
     def country_at(user_id, moment):
@@ -70,7 +71,7 @@ def test_each_sale_goes_to_the_interval_that_holds_it(shuffling_spark, messy_sho
 
     for row in current["shop_order_items"]:
         if sold := row["created_at"]:
-            key = sold.date().replace(day=1), country_at(row["user_id"], sold), country_at(row["user_id"], at("2999-01-01"))
+            key = sold.date().replace(day=1), *(country_at(row["user_id"], day) for day in (sold, at("2999-01-01")))
             price, (count, gross, net) = row["sale_price"] or 0.0, totals[key]
             totals[key] = count + 1, gross + price, net + price * (row["status"] not in ("Returned", "Cancelled"))
     assert any(then != now for _, then, now in totals)
@@ -83,7 +84,7 @@ def test_sheet_lines_meet_the_closest_current_row(shuffling_spark, tmp_path, war
     lines += ["4,,,,,,,,,,", "5,,,,,,,,,,", "5,,,,,,,,,,", "#6,,,,,,,,,,", "id,email,first_name"]
     source = write_shop(
         tmp_path / "raw",
-        shop_users=[{"id": 1, **ana}, {"id": 2, **ana}, {"id": 2, "postal_code": "7"}, {"id": 2}, {"id": 3, **ana}, {"id": 4}],
+        shop_users=[*({"id": n, **ana} for n in (1, 2, 3)), {"id": 2, "postal_code": "7"}, {"id": 2}, {"id": 4}],
         user_updates=[message(1, 5, id=3, **ana, state="Sul"), message(2, 5, id=4, deleted=True), message(3, 1, id=4)],
         user_export_lines=[{"line_id": n, "file_name": "a.csv", "line": line} for n, line in enumerate(lines)],
     )

@@ -65,12 +65,14 @@ def test_names_with_a_common_start_are_not_all_compared(spark):
 
 def test_candidates_do_not_depend_on_who_has_the_smallest_id(spark, tmp_path):
     def account(user_id, name, email="home@shop.example", **details):
-        return {"id": user_id, "email": email, **dict(zip(["first_name", "last_name"], name.split(), strict=True)), **details}
+        first_name, last_name = name.split()
+        return {"id": user_id, "email": email, "first_name": first_name, "last_name": last_name, **details}
 
-    household = [account(1, "Maria Costa"), account(2, "Joao Silva"), account(3, "Joao Silvaa"), account(4, "Zoao Silva")]
+    household = [account(*row) for row in enumerate(["Maria Costa", "Joao Silva", "Joao Silvaa", "Zoao Silva"], 1)]
     one_person = [account(user_id, "Ana Vale", age=30, postal_code=str(-user_id)) for user_id in range(10, 40)]
-    old_row = [account(50, "Rui Melo", "old@shop.example"), account(50, "Rui Melo", "z@shop.example")]
-    source = write_shop(tmp_path, shop_users=[*household, *one_person, *old_row, account(51, "Rui Melo", "old@shop.example")])
+    emails = [(50, "old@shop.example"), (50, "z@shop.example"), (51, "old@shop.example")]
+    repeated_id = [account(user_id, "Rui Melo", email) for user_id, email in emails]
+    source = write_shop(tmp_path, shop_users=[*household, *one_person, *repeated_id])
     groups = {(row.user_id_a, row.user_id_b): row.group_id for row in probable_same_person(spark, source).collect()}
     assert (groups[2, 3], groups[2, 4], groups[50, 51]) == (2, 2, 50)
     assert {user_id for pair, group in groups.items() if group == 10 for user_id in pair} == set(range(10, 40))

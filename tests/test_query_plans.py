@@ -80,7 +80,12 @@ def test_each_table_is_scanned_once(plan_of, name, scans, shuffles_by_order):
 
 def test_the_item_base_looks_for_hot_keys_once_per_table(shuffling_spark, sample_shop, monkeypatch):
     searches, search = [], skew.find_hot_keys_of
+
+    def noted_search(rows, *keys):
+        searches.append(keys)
+        return search(rows, *keys)
+
     for module in (skew, item_base):
-        monkeypatch.setattr(module, "find_hot_keys_of", lambda rows, *keys: searches.append(keys) or search(rows, *keys))
+        monkeypatch.setattr(module, "find_hot_keys_of", noted_search)
     item_base.join_item_base(clean_shop(read_shop(shuffling_spark, sample_shop)))
     assert searches == [(["order_id"], ["user_id"]), (["order_id"],), (["user_id"],)]

@@ -15,7 +15,8 @@ def order(order_id, user_id, created, shipped=None, delivered=None):
 
 
 def item(order_id, user_id, sold, price, status="Complete"):
-    return {"order_id": order_id, "user_id": user_id, "created_at": sold and at(sold), "sale_price": price, "status": status}
+    sale = {"created_at": sold and at(sold), "sale_price": price, "status": status}
+    return {"order_id": order_id, "user_id": user_id, **sale}
 
 
 @pytest.fixture(scope="module")

@@ -107,7 +107,8 @@ def with_groups(pairs: DataFrame) -> DataFrame:
     alike = (F.col("email") == SAME) & (F.col("name") == SAME) & (F.col("age") == SAME)
     likely = (F.col("match_probability") > 0.5) | alike
     groups = connected_components(pairs.where(likely).select(*PAIR)).withColumnRenamed("node", PAIR[0])
-    return skew_join(pairs, groups, PAIR[0]).select(*pairs.columns, F.when(likely, F.col("component")).alias("group_id"))
+    group_id = F.when(likely, F.col("component")).alias("group_id")
+    return skew_join(pairs, groups, PAIR[0]).select(*pairs.columns, group_id)
 
 
 def random_pairs(profiles: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ def revenue_by_residence(items: DataFrame, intervals: DataFrame) -> DataFrame:
     of time. After an odd number of these edges the user is in a stay, and their number says in which,
     so no sale is tried against every interval. ``intervals`` is read several times and should be stored.
     """
-    sales = items.where(present("created_at")).select("user_id", F.col("created_at").alias("at"), "status", "sale_price")
+    sales = items.select("user_id", F.col("created_at").alias("at"), "status", "sale_price").where(present("at"))
     begins = intervals.select("user_id", F.col("valid_from").alias("at"))
     ends = intervals.where(present("valid_to")).select("user_id", F.col("valid_to").alias("at"))
     events = stack(sales.withColumn("edges", F.lit(0)), stack(begins, ends).withColumn("edges", F.lit(1)))
@@ -40,7 +40,8 @@ def revenue_by_residence(items: DataFrame, intervals: DataFrame) -> DataFrame:
 
     then = intervals.select("user_id", "version", F.col("country").alias("country_at_sale"))
     now = intervals.where("is_current").select("user_id", F.col("country").alias("country_now"))
-    located = per_key(events, "user_id", per_stay).join(now, "user_id", "left").join(then, ["user_id", "version"], "left")
+    stays = per_key(events, "user_id", per_stay)
+    located = stays.join(now, "user_id", "left").join(then, ["user_id", "version"], "left")
     return located.groupBy("month", "country_at_sale", "country_now").agg(*sums(*measures))
 
 

@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.frames import fits_broadcast
+
 _log = logging.getLogger(__name__)
 
 # Keys are counted in this share of the rows. That decides how rows are spread, never which are kept.
@@ -49,7 +51,9 @@ def find_hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys:
 
 
 def find_hot_keys_of(rows: DataFrame, *keys: Sequence[str]) -> list[HotKeys]:
-    """``find_hot_keys`` for several keys of one table, all in the same scan."""
+    """``find_hot_keys`` for several keys of one table, all in the same scan. One that fits a task has none."""
+    if fits_broadcast(rows):
+        return [NO_HOT_KEYS] * len(keys)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sightings = (
         rows.select(*dict.fromkeys(column for columns in keys for column in columns))

@@ -51,7 +51,7 @@ def warehouse_refresh(
 
     def store_silver() -> None:
         silver = warehouse.replace_all(dict(zip(CLEAN_TABLES, clean_shop(raw, rules), strict=True)))
-        store_item_base(warehouse, Shop(*silver), failing_rows[ORDERS, "orphan_user"])
+        store_item_base(warehouse, Shop(*silver), lambda: failing_rows[ORDERS, "orphan_user"])
 
     # Gold needs what silver leaves out: users without an id, items without a user, unrounded prices.
     dimension, facts = map(warehouse.table, LAYERS["gold"])

@@ -4,6 +4,7 @@ Cleaning drops only rows that lack a key. Repeated rows stay, so that totals can
 """
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from tillhouse.frames import one_row
 from tillhouse.functions.dates import month_of
 from tillhouse.operators import audit, cleaning, item_base
 from tillhouse.rules import DEFAULT_RULES, Rules
+from tillhouse.session import in_parallel
 from tillhouse.sources.raw import read_shop, read_table, read_tables
 from tillhouse.sources.schemas import COUNTRY_ALIASES, ITEMS, ORDERS, USERS, Shop
 from tillhouse.sources.warehouse import ValidationError, Warehouse
@@ -63,18 +65,19 @@ def silver_orders_full(
     ``silver_orders_full_checks`` records how many rows such repeats added.
     """
     raw = read_shop(spark, source)
-    (orphans,) = audit.orders_without_user(raw.orders, raw.users).first()
-    return store_item_base(Warehouse(spark, output), cleaning.clean_shop(raw, rules), orphans)
+    orphans = audit.orders_without_user(raw.orders, raw.users)
+    return store_item_base(Warehouse(spark, output), cleaning.clean_shop(raw, rules), lambda: orphans.first()[0])
 
 
-def store_item_base(warehouse: Warehouse, silver: Shop, orders_without_user: int) -> DataFrame:
+def store_item_base(warehouse: Warehouse, silver: Shop, count_orphans: Callable[[], int]) -> DataFrame:
     """Join the silver tables and publish the result by order month, unless it has lost an item.
 
     The counts behind that decision are stored as ``silver_orders_full_checks`` either way.
     """
-    staged = warehouse.table("silver_orders_full", month_of("order_created_at")).stage(item_base.join_item_base(silver))
+    table = warehouse.table("silver_orders_full", partition_by=month_of("order_created_at"))
+    staged, orphans = in_parallel(warehouse.spark, lambda: table.stage(item_base.join_item_base(silver)), count_orphans)
     coverage = item_base.item_coverage(silver.items, staged.read()).first()
-    checks = {"orders_without_user": orders_without_user, **coverage.asDict()}
+    checks = {"orders_without_user": orphans, **coverage.asDict()}
     _log.info("Checked the joined base: %s", checks)
     warehouse.replace("silver_orders_full_checks", one_row(warehouse.spark, **checks))
     if coverage.lost_items:

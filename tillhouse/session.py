@@ -18,6 +18,9 @@ DEFAULT_SETTINGS = {
     # Generated code is compiled once and reused by later jobs and by the batches of a stream.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # Version files say when a table is complete, and a decade of monthly folders is listed faster without a job.
+    "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
