@@ -53,7 +53,8 @@ def test_learning_finds_new_terms_but_not_the_other_words_of_a_copied_text(spark
     labels = [(doc_id, int(doc_id < 110)) for doc_id in range(len(texts))]
     labels += [(0, 1), (1, 0), (2, None), (None, 1), (3, 7), (9999, 1)]
     lexicon = learn_lexicon(frame(spark, enumerate(texts)), frame(spark, labels, LABELS))
-    assert {"zzwug", "quux*", "idiot*"} <= set(lexicon.terms) and not {"marmalade", "trash"} & set(lexicon.terms)
+    assert {"zzwug", "quux*", "idiot*"} <= set(lexicon.terms)
+    assert not {"marmalade", "trash", "zzw*", "quu*"} & set(lexicon.terms)
     unseen = [f"{prose(rng, 30)} {word}" for word in ("QUUXES", "zzwug", "marmalade", "trash")]
     assert [row.toxicity >= 0.5 for row in scored(spark, unseen, lexicon)] == [True, True, False, False]
 

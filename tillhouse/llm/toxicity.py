@@ -134,7 +134,8 @@ def learn_lexicon(
         toxic, precision = F.col("toxic"), F.col("precision")
         counts = found.groupBy("term").agg(F.sum("label").alias("toxic"), F.avg("label").alias("precision"))
         telling = counts.where((toxic >= 2) & (precision >= min_precision)).orderBy(F.desc(toxic * precision), "term")
-        prior = {**{row.term: 0.0 for row in telling.take(max_terms)}, **starter.terms}
+        evidence = {row.term: (row.toxic, row.precision) for row in telling.take(max_terms)}
+        prior = {**dict.fromkeys(_narrowest(evidence), 0.0), **starter.terms}
 
         match = partial(_hits, _automaton(list(prior), starter.exceptions))
         hits = per_document(match, "array<struct<place:int,density:double>>", "text").alias("hits")
@@ -177,6 +178,17 @@ def _candidates(text: str) -> list[str]:
     return [*words, *{word[:length] + "*" for length in STEM_LENGTHS for word in words if len(word) >= length}]
 
 
+def _narrowest(evidence: Mapping[str, tuple]) -> list[str]:
+    """Leave out each stem that matched no more documents than a word or longer stem under it."""
+    needless = {
+        stem
+        for term, counts in evidence.items()
+        for stem in (term.rstrip("*")[:length] + "*" for length in STEM_LENGTHS)
+        if stem != term and evidence.get(stem) == counts
+    }
+    return [term for term in evidence if term not in needless]
+
+
 def _minhash(text: str) -> int:
     """The lowest hash of a text's five-word shingles, which near copies are likely to share."""
     words = word_hashes(text.encode().split())
