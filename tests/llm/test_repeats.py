@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from tests.llm.corpora import frame, prose, repetitive_corpus, spans_of
-from tillhouse.llm.repeated_bytes import remove_repeated_bytes
+from tillhouse.llm.repeated_bytes import STRETCH_SUFFIXES, remove_repeated_bytes
 from tillhouse.llm.repeated_passages import remove_repeated_passages
 
 
@@ -82,9 +82,9 @@ def test_kept_words_keep_their_layout(spark):
     assert kept == {1: "a b c", 2: "Title\n\nLast line\n"}
 
 
-def test_the_end_of_a_very_long_text_is_searched(spark):
-    rng = random.Random(2)
-    passage = prose(rng, 100)
-    corpus = [(1, passage), (2, f"{prose(rng, 60_000)} {passage}")]
+def test_a_very_long_text_is_searched_to_its_end_and_across_stretches(spark):
+    data = prose(random.Random(2), 60_000).encode()
+    passages = data[-700:], data[STRETCH_SUFFIXES - 30 : STRETCH_SUFFIXES + 430], data
+    corpus = [(doc_id, passage.decode(errors="ignore")) for doc_id, passage in enumerate(passages)]
     assert_bytes_removed(spark, corpus, 400)
     assert_passages_removed(spark, corpus, 13, 7)

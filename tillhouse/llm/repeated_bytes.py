@@ -12,6 +12,7 @@ longer anchors, at last by all ``min_bytes``, which leaves one piece to an ancho
 
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,8 @@ from tillhouse.scratch import materialize
 # A task sorts this many pieces together, and of their suffixes this many at a time.
 BLOCK_PIECES = 1024
 BUCKET_SUFFIXES = 16_384
+# Anchors are found for this many suffixes of a text at a time.
+STRETCH_SUFFIXES = 2**18
 
 _PIECE = ["piece_high", "piece_low"]
 _PIECES = "array<struct<anchor:long,recurs:boolean,piece_high:long,piece_low:long,start:int,end:int>>"
@@ -109,17 +112,24 @@ def _distinct_pieces(texts: DataFrame, pieces: DataFrame, anchor_pieces: int) ->
 
 
 def _cut(min_bytes: int, anchor_length: int, data: bytes) -> list[tuple]:
-    """The pieces of a text, each with at most ``min_bytes`` suffixes, and whether its anchor ``recurs`` in it."""
+    """The pieces of a text. A long one is hashed a stretch at a time, which at most splits a piece in two."""
+    offsets = range(0, len(data) - min_bytes + 1, STRETCH_SUFFIXES)
+    stretches = ((at, data[at : at + STRETCH_SUFFIXES + min_bytes - 1]) for at in offsets)
+    return [piece for stretch in stretches for piece in _cut_stretch(min_bytes, anchor_length, *stretch)]
+
+
+def _cut_stretch(min_bytes: int, anchor_length: int, offset: int, data: bytes) -> Iterator[tuple]:
+    """Pieces of at most ``min_bytes`` suffixes each, and whether their anchor ``recurs`` within them."""
     hashes = gram_hashes(np.frombuffer(data, np.uint8).astype(np.uint64), anchor_length)
     sites = window_minima(hashes, min_bytes - anchor_length + 1)
     anchors = hashes.view(np.int64)[sites]
     changes = [0, *(np.flatnonzero(anchors[1:] != anchors[:-1]) + 1).tolist(), len(anchors)]
-    starts = [start for first, end in zip(changes, changes[1:]) for start in range(first, end, min_bytes)]
-    lasts = np.array([*starts[1:], len(anchors)]) - 1
-    ends = (lasts + min_bytes).tolist()
-    halves = digests([data[start:end] for start, end in zip(starts, ends, strict=True)]).T.tolist()
-    recurs = sites[starts] != sites[lasts]
-    return list(zip(anchors[starts].tolist(), recurs.tolist(), *halves, starts, ends, strict=True))
+    firsts = np.array([first for begin, end in pairwise(changes) for first in range(begin, end, min_bytes)])
+    lasts = np.append(firsts[1:], len(anchors)) - 1
+    bounds = zip(firsts.tolist(), lasts.tolist(), strict=True)
+    halves = digests([data[first : last + min_bytes] for first, last in bounds]).T
+    columns = anchors[firsts], sites[firsts] != sites[lasts], *halves, offset + firsts, offset + lasts + min_bytes
+    return zip(*(column.tolist() for column in columns), strict=True)
 
 
 def _sort_blocks(min_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
