@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.rows import attach, stepwise, text_bytes
 from tillhouse.llm.spans import bind
+from tillhouse.operators.lookup import clustered
 from tillhouse.scratch import materialize
 
 
@@ -47,13 +48,13 @@ def mix_sources(
 
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 12) + 0.5) / 2**52
     copies = F.array_repeat(F.lit(True), poisson_quantile(F.col("rate"), uniform))
-    return (
+    replicated = (
         attach(docs, rates, {"source_key": source})
         .where(F.col("rate") > 0)
         .withColumn("copy", F.explode(F.transform(copies, lambda _, place: place)))
         .withColumn("shuffle_key", F.xxhash64(F.lit(seed), "copy", "doc_id", "text"))
-        .orderBy("shuffle_key")
     )
+    return clustered(replicated, "shuffle_key")
 
 
 def poisson_quantile(mean: Column, probability: Column) -> Column:

@@ -74,7 +74,7 @@ def _occurrences(texts: DataFrame, find: Callable[..., Occurrences], key: list[s
     """
     schema = ", ".join(f"{name} long" for name in (*key, *ROW)) + ", position int, later boolean, shared boolean"
     found = texts.mapInArrow(partial(_find_in_lots, find, key), schema)
-    return found, Window.partitionBy(*key, F.when(F.col("later"), F.col("row_id")))
+    return found, Window.partitionBy(*key, F.when(F.col("later"), F.col("row_digest")))
 
 
 def _find_in_lots(
