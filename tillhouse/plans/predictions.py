@@ -157,7 +157,7 @@ def product_recommendations(
     output: str | None = None,
     cutoff: date = BACKTEST_START,
     length: int = 10,
-    audiences: int = 48,
+    audiences: int = 96,
     max_influence: int = 20,
 ) -> DataFrame:
     """Products that each customer has not bought yet and that customers like them have.
