@@ -66,5 +66,6 @@ class Files:
         self._system.delete(self._path(folder), True)
 
     def remove_at_exit(self, folder: str) -> None:
-        """Have a scratch folder that this run made removed when the application ends."""
+        """Have a scratch folder of this run, which need not be filled yet, removed when the application ends."""
+        self._system.mkdirs(self._path(folder))
         self._system.deleteOnExit(self._path(folder))

@@ -27,11 +27,13 @@ class ValidationError(RuntimeError):
 
 
 class Warehouse:
-    """A folder of tables. Without a location it is a new one under the cluster's shared folder."""
+    """A folder of tables. Without a location it is a scratch folder that lasts as long as the application."""
 
     def __init__(self, spark: SparkSession, location: str | None = None):
         self.spark = spark
         self.location = (location or new_folder(spark, "warehouse")).rstrip("/")
+        if not location:
+            Files(spark, self.location).remove_at_exit(self.location)
 
     def table(self, name: str, partition_by: Column | None = None, sorted_by: str | None = None) -> Table:
         """The table of this name, whether or not it exists yet."""
