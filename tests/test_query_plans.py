@@ -6,8 +6,7 @@ import pytest
 
 from tillhouse.jobs import JOBS
 from tillhouse.operators import item_base, skew
-from tillhouse.operators.cleaning import clean_shop
-from tillhouse.sources.raw import read_shop, read_table
+from tillhouse.sources.raw import read_table
 
 
 @pytest.fixture
@@ -78,7 +77,7 @@ def test_each_table_is_scanned_once(plan_of, name, scans, shuffles_by_order):
     assert len(re.findall(r"Arguments: hashpartitioning\(order_id", plan)) == shuffles_by_order
 
 
-def test_the_item_base_looks_for_hot_keys_once_per_table(shuffling_spark, sample_shop, monkeypatch):
+def test_a_rebuild_looks_for_hot_keys_once_per_table(shuffling_spark, sample_shop, monkeypatch):
     searches, search = [], skew.find_hot_keys_of
 
     def noted_search(rows, *keys):
@@ -87,5 +86,5 @@ def test_the_item_base_looks_for_hot_keys_once_per_table(shuffling_spark, sample
 
     for module in (skew, item_base):
         monkeypatch.setattr(module, "find_hot_keys_of", noted_search)
-    item_base.join_item_base(clean_shop(read_shop(shuffling_spark, sample_shop)))
-    assert searches == [(["order_id"], ["user_id"]), (["order_id"],), (["user_id"],)]
+    JOBS["warehouse_refresh"](shuffling_spark, sample_shop)
+    assert searches == [(["user_id"],), (["order_id"], ["user_id"]), (["order_id"], ["user_id"])]

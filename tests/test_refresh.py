@@ -106,7 +106,7 @@ def test_findings_are_stored_without_stopping_the_run(refreshed, shop):
 def test_a_lost_item_holds_back_gold_until_a_good_run(spark, shop, warehouse, monkeypatch):
     join = item_base.join_item_base
     with monkeypatch.context() as patch, pytest.raises(ValidationError, match="lost 1 of 4 items"):
-        patch.setattr(item_base, "join_item_base", lambda silver: join(silver).where("item_id != 100"))
+        patch.setattr(item_base, "join_item_base", lambda *tables: join(*tables).where("item_id != 100"))
         warehouse_refresh(spark, shop, warehouse.location)
     assert not {"silver_orders_full", *LAYERS["gold"]} & set(warehouse.table_names())
 

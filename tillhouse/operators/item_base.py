@@ -7,7 +7,7 @@ from tillhouse.frames import named, stack
 from tillhouse.functions.numbers import from_cents, in_cents, or_zero, ratio, sum_where
 from tillhouse.operators.joins import skew_join
 from tillhouse.operators.ordering import mark_one_per_key
-from tillhouse.operators.skew import find_hot_keys, find_hot_keys_of
+from tillhouse.operators.skew import UNKNOWN_SKEW, ShopSkew, find_hot_keys, find_hot_keys_of
 from tillhouse.sources.schemas import Shop
 
 _ITEM_KEYS = ("item_id", "order_id", "user_id", "product_id")
@@ -26,7 +26,7 @@ _FROM_ORDER = (
 _ITEM_VALUES = ("item_status", "sale_price", "receita_liquida", "foi_devolvido")
 
 
-def join_item_base(silver: Shop) -> DataFrame:
+def join_item_base(silver: Shop, skew: ShopSkew = UNKNOWN_SKEW) -> DataFrame:
     """Every silver item with each row of its order and of its own user; unmatched items stay."""
     items = silver.items.withColumnRenamed("status", "item_status").select(*_ITEM_KEYS, *_ITEM_VALUES)
     users = silver.users.withColumnRenamed("created_at", "user_created_at")
@@ -34,8 +34,8 @@ def join_item_base(silver: Shop) -> DataFrame:
     orders = silver.orders.select("order_id", F.struct(*_FROM_ORDER).alias("order"))
     users = users.select("user_id", F.struct(*_FROM_USER).alias("user"))
     hot_orders, hot_users = find_hot_keys_of(items, ["order_id"], ["user_id"])
-    with_orders = skew_join(items, orders, "order_id", right_repeats=True, hot_left=hot_orders)
-    lines = skew_join(with_orders, users, "user_id", right_repeats=True, hot_left=hot_users)
+    with_orders = skew_join(items, orders, "order_id", right_repeats=True, hot_left=hot_orders, hot_right=skew.orders)
+    lines = skew_join(with_orders, users, "user_id", right_repeats=True, hot_left=hot_users, hot_right=skew.accounts)
     return lines.select(*_ITEM_KEYS, "user.*", "order.*", *_ITEM_VALUES)
 
 

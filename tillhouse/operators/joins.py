@@ -36,8 +36,8 @@ def skew_join(
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. Set ``right_repeats`` when
     ``right`` may hold very many rows per key as well. ``left_keys`` is a frame with the same keys
     as ``left`` to look for hot ones in, for when ``left`` is costly to compute. A side whose hot keys
-    are given as ``hot_left`` or ``hot_right`` is not searched; the latter must come from ``right``'s own
-    non-null keys.
+    are given as ``hot_left`` or ``hot_right`` is not searched; a key of ``left`` that is in ``hot_right``
+    must have a partner.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if how not in _JOIN_TYPES:

@@ -14,6 +14,7 @@ from tillhouse.operators.cleaning import shipping_measures
 from tillhouse.operators.joins import skew_join
 from tillhouse.operators.quantiles import exact_medians
 from tillhouse.operators.rollups import distinct_orders, item_totals, per_account, user_countries, with_country
+from tillhouse.operators.skew import UNKNOWN_SKEW, ShopSkew
 from tillhouse.rules import CANCELLED, DEFAULT_RULES, GOLD_AGE_BANDS, RETURNED, RETURNS, Rules
 from tillhouse.scratch import materialize
 
@@ -47,7 +48,9 @@ def shipped_lines(users: DataFrame, orders: DataFrame, items: DataFrame) -> Data
     )
 
 
-def _country_totals(users: DataFrame, orders: DataFrame, items: DataFrame, rules: Rules) -> DataFrame:
+def _country_totals(
+    users: DataFrame, orders: DataFrame, items: DataFrame, rules: Rules, skew: ShopSkew = UNKNOWN_SKEW
+) -> DataFrame:
     """Sums over the ``shipped_lines`` of each known country, computed without producing the lines.
 
     Users and items are reduced to counts first; an order row then weighs as many lines as it
@@ -57,8 +60,8 @@ def _country_totals(users: DataFrame, orders: DataFrame, items: DataFrame, rules
     shipped = shipped.select("order_id", "user_id", "dias_para_envio", "dias_para_entrega", "envio_atrasado")
     residents = _countries(users).where(present("user_id", "country"))
     residents = residents.groupBy("user_id", "country").agg(F.count("*").alias("copies"))
-    located = skew_join(shipped, residents, "user_id", "inner")
-    weighed = skew_join(located, item_totals(items, RETURNS), "order_id", left_keys=shipped)
+    located = skew_join(shipped, residents, "user_id", "inner", hot_left=skew.buyers)
+    weighed = skew_join(located, item_totals(items, RETURNS), "order_id", left_keys=shipped, hot_left=skew.orders)
 
     lines = F.col("copies") * F.coalesce("items", F.lit(1))
     parts = {
@@ -85,10 +88,10 @@ def _mean_days() -> list[Column]:
 
 
 def performance_by_country(
-    users: DataFrame, orders: DataFrame, items: DataFrame, rules: Rules = DEFAULT_RULES
+    users: DataFrame, orders: DataFrame, items: DataFrame, rules: Rules = DEFAULT_RULES, skew: ShopSkew = UNKNOWN_SKEW
 ) -> DataFrame:
     """Orders, revenue, return loss and shipping performance of each country's shipped orders."""
-    return _country_totals(users, orders, items, rules).select(
+    return _country_totals(users, orders, items, rules, skew).select(
         "country",
         "total_pedidos",
         F.col("lines").alias("total_itens"),

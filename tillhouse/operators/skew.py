@@ -4,6 +4,7 @@ import logging
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,6 +46,24 @@ class HotKeys:
 NO_HOT_KEYS = HotKeys((), {})
 
 
+@dataclass(frozen=True)
+class ShopSkew:
+    """Hot keys of the users and of the clean orders, for several joins to share. Each looks for those not given."""
+
+    accounts: HotKeys | None = None
+    orders: HotKeys | None = None
+    buyers: HotKeys | None = None
+
+    @classmethod
+    def find(cls, users: DataFrame, clean_orders: DataFrame) -> Self:
+        """Scan each of the two tables once."""
+        accounts = find_hot_keys(users.select(F.col("id").alias("user_id")), ["user_id"])
+        return cls(accounts, *find_hot_keys_of(clean_orders, ["order_id"], ["user_id"]))
+
+
+UNKNOWN_SKEW = ShopSkew()
+
+
 def find_hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys:
     """Look for hot values of a key, null included, in one scan of its columns."""
     return find_hot_keys_of(rows, columns)[0]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.frames import one_row
 from tillhouse.functions.dates import month_of
 from tillhouse.operators import audit, cleaning, item_base
+from tillhouse.operators.skew import UNKNOWN_SKEW, ShopSkew
 from tillhouse.rules import DEFAULT_RULES, Rules
 from tillhouse.session import in_parallel
 from tillhouse.sources.raw import read_shop, read_table, read_tables
@@ -69,13 +70,17 @@ def silver_orders_full(
     return store_item_base(Warehouse(spark, output), cleaning.clean_shop(raw, rules), lambda: orphans.first()[0])
 
 
-def store_item_base(warehouse: Warehouse, silver: Shop, count_orphans: Callable[[], int]) -> DataFrame:
+def store_item_base(
+    warehouse: Warehouse, silver: Shop, count_orphans: Callable[[], int], skew: ShopSkew = UNKNOWN_SKEW
+) -> DataFrame:
     """Join the silver tables and publish the result by order month, unless it has lost an item.
 
     The counts behind that decision are stored as ``silver_orders_full_checks`` either way.
     """
     table = warehouse.table("silver_orders_full", partition_by=month_of("order_created_at"))
-    staged, orphans = in_parallel(warehouse.spark, lambda: table.stage(item_base.join_item_base(silver)), count_orphans)
+    staged, orphans = in_parallel(
+        warehouse.spark, lambda: table.stage(item_base.join_item_base(silver, skew)), count_orphans
+    )
     coverage = item_base.item_coverage(silver.items, staged.read()).first()
     checks = {"orders_without_user": orphans, **coverage.asDict()}
     _log.info("Checked the joined base: %s", checks)
