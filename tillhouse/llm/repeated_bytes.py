@@ -29,6 +29,8 @@ from tillhouse.scratch import materialize
 # A task sorts this many pieces together, and of their suffixes this many at a time.
 BLOCK_PIECES = 1024
 BUCKET_SUFFIXES = 16_384
+# An anchor is also dealt anew if it has more pieces than an average task gets, and more than this.
+SMALLEST_CROWD = 64
 # Anchors are found for this many suffixes of a text at a time.
 STRETCH_SUFFIXES = 2**18
 
@@ -102,7 +104,9 @@ def _distinct_pieces(texts: DataFrame, pieces: DataFrame, anchor_pieces: int) ->
         .agg(F.sum("copies").alias("copies"), F.min(F.struct(*ROW, "start", "end")).alias("home"))
         .select("anchor", *_PIECE, "copies", "home.*")
     )
-    sizes = homes.groupBy("anchor").agg((F.count("*") > anchor_pieces).alias("crowded"))
+    per_task = homes.count() // int(homes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most = min(anchor_pieces, max(per_task, SMALLEST_CROWD))
+    sizes = homes.groupBy("anchor").agg((F.count("*") > most).alias("crowded"))
     homes = homes.join(materialize(sizes.where("crowded")), "anchor", "left").fillna({"crowded": False})
     wanted = F.sort_array(F.collect_list(F.struct("start", "end", "anchor", "crowded", *_PIECE, "copies")))
     sources = one_per_key(texts.select(*ROW, "data")).join(homes.groupBy(*ROW).agg(wanted.alias("wanted")), ROW)
