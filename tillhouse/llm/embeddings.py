@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.rows import attach, stepwise
+from tillhouse.llm.spans import bind
 from tillhouse.llm.tasks import matrix
 from tillhouse.llm.tiles import TILE, deal_into_tiles, forest_roots
 from tillhouse.operators.graph import connected_components
@@ -75,13 +76,14 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.98, block_ro
 def quantised(vectors: DataFrame) -> DataFrame:
     """Replace ``embedding`` by the int8 ``codes`` of its direction, their ``scale`` and the ``error`` left."""
     vector = F.col("embedding").cast("array<double>")
+    largest = F.greatest(F.array_max(vector), -F.array_min(vector))
+    stretched = bind(largest, lambda peak: F.transform(vector, lambda x: x / peak * LARGEST_CODE))
     return (
-        vectors.withColumn("peak", F.array_max(F.transform(vector, lambda x: F.abs(x))))
-        .withColumn("embedding", F.transform(vector, lambda x: x / F.col("peak") * LARGEST_CODE))
+        vectors.withColumn("embedding", stretched)
         .withColumn("codes", F.transform("embedding", lambda x: F.rint(x).cast("tinyint")))
         .withColumn("scale", 1 / _length(F.col("embedding")))
         .withColumn("error", F.col("scale") * _length(F.zip_with("embedding", "codes", lambda x, code: x - code)))
-        .drop("embedding", "peak")
+        .drop("embedding")
     )
 
 
