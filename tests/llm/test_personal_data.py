@@ -67,6 +67,13 @@ def test_very_long_texts_neither_overflow_nor_stall(spark):
     assert rows[5].sanitised_text == " ".join(["é[EMAIL]"] * 20_000)
 
 
+def test_a_long_directory_and_its_copy_lose_every_name(spark):
+    entries = 30_000
+    directory = " ".join(f"name{number} of town{number} p{number}@mail.example" for number in range(entries))
+    rows = by_id(frame(spark, enumerate([directory] * 2 + ["of towns"] * 50)), reach=25)
+    assert rows[0].sanitised_text == rows[1].sanitised_text == " ".join(["[REDACTED] of tow* [EMAIL]"] * entries)
+
+
 def test_revealing_terms_are_generalised_or_removed(spark):
     far = "and so on " * 20
     texts = [f"Write to Kowalczyk of Zyxville at jk@mail.example {far}{ending}" for ending in ("KOWALCZYK", "Quux")]

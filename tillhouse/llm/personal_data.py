@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.frames import named
 from tillhouse.llm.rows import ROW, attach, keyed, one_per_key, stepwise
-from tillhouse.llm.spans import bind, matches, rewritten, slices, span
+from tillhouse.llm.spans import bind, contains_sorted, matches, rewritten, slices, span
 from tillhouse.scratch import materialize
 
 TERM_KIND = "term"
@@ -100,7 +100,8 @@ def sanitise(
 
         contexts = materialize(_contexts(marked, reach))
         revealing = materialize(_disclosures(docs, contexts, min_documents).where(F.col("disclosure") > max_disclosure))
-        exposed = contexts.join(revealing, ["entity", "term"]).groupBy(*ROW).agg(F.collect_set("term").alias("terms"))
+        terms = F.sort_array(F.collect_set("term")).alias("terms")
+        exposed = contexts.join(revealing, ["entity", "term"]).groupBy(*ROW).agg(terms)
         findings = keep(_spans_and_edits(one_per_key(marked).join(exposed, ROW, "left")))
 
     return attach(docs, findings).withColumns(
@@ -192,10 +193,10 @@ def _disclosures(docs: DataFrame, contexts: DataFrame, min_documents: int) -> Da
 
 
 def _spans_and_edits(marked: DataFrame) -> DataFrame:
-    """Find the revealing ``terms`` in each blanked text, and list them together with its entities."""
+    """Find the sorted, revealing ``terms`` in each blanked text, and list them together with its entities."""
 
     def is_revealing(term: Column) -> Column:
-        return F.array_contains("terms", term)
+        return contains_sorted(F.col("terms"), term)
 
     def edit(word: Column) -> Column:
         term = F.lower(word.value)

@@ -38,6 +38,20 @@ def running_totals(numbers: Column) -> Column:
     return bind(numbers.cast("array<int>"), sweeps)
 
 
+def contains_sorted(ordered: Column, value: Column) -> Column:
+    """Whether a sorted array without nulls has ``value``, by binary search."""
+
+    def search(wanted: Column) -> Column:
+        def narrow(smaller: Column, level: Column) -> Column:
+            further = smaller + F.call_function("shiftleft", F.lit(1), level)
+            return F.when(F.get(ordered, further - 1) < wanted, further).otherwise(smaller)
+
+        levels = F.sequence(F.log2(F.size(ordered) + 1).cast("int"), F.lit(0))
+        return F.get(ordered, F.aggregate(levels, F.lit(0), narrow)).eqNullSafe(wanted)
+
+    return bind(value, search)
+
+
 def matches(text: Column, pattern: str) -> Column:
     """The span in code points and the ``value`` of each match of a pattern that never matches nothing."""
 
