@@ -11,7 +11,7 @@ import xxhash
 
 from tests.llm.corpora import frame, repetitive_corpus, smallest_reachable
 from tillhouse.llm.embeddings import near_duplicate_vectors, quantised
-from tillhouse.llm.simhash import drop_near_duplicates, fingerprint_links, near_duplicates
+from tillhouse.llm.simhash import agreeing_families, drop_near_duplicates, fingerprint_links, near_duplicates
 
 VECTORS = "vec_id long, embedding array<double>, label int"
 
@@ -37,18 +37,24 @@ def test_simhash_groups_match_brute_force(shuffling_spark):
     assert Counter((row.doc_id, row.fingerprint % 2**64, row.component_id) for row in rows) == Counter(expected)
 
 
-@pytest.mark.parametrize(("bits", "block_rows"), [(2, 3), (2, 512), (0, 8), (5, 8)])
-def test_pivot_search_loses_no_link_in_crowded_cells(spark, bits, block_rows):
+@pytest.mark.parametrize(
+    ("bits", "block_rows", "agreeing"), [(2, 3, 2), (2, 512, 2), (0, 8, 2), (5, 8, 2), (2, 8, 3), (2, 8, 5)]
+)
+def test_pivot_search_loses_no_link_in_crowded_cells(spark, bits, block_rows, agreeing):
     rng, prints = random.Random(bits), {0, 2**64 - 1, 2**63}
     for _ in range(400):
         flips = sum(1 << bit for bit in rng.sample(range(64), rng.randint(1, bits + 2)))
         prints.add(rng.choice(sorted(prints)) ^ flips if rng.random() < 0.9 else rng.getrandbits(64))
     prints = sorted(value - 2**64 if value >= 2**63 else value for value in prints)
-    links = fingerprint_links(frame(spark, zip(prints), "fingerprint long"), bits, block_rows).collect()
+    links = fingerprint_links(frame(spark, zip(prints), "fingerprint long"), bits, block_rows, agreeing).collect()
     found = smallest_reachable(prints, [(prints.index(left), prints.index(right)) for left, right in links])
     assert found == smallest_reachable(prints, close_pairs(prints, bits))
 
 
+def test_cells_get_finer_as_the_corpus_grows():
+    assert [agreeing_families(rows, 2) for rows in (0, 10**8, 10**9, 3 * 10**10, 3 * 10**11)] == [2, 2, 3, 4, 5]
+
+
 def test_exactly_one_row_of_each_group_stays(spark):
     rows = [(2, "a b c"), (2, "a b c"), (2, "A B C"), (None, "a b c"), (9, "a b c"), (None, "d e"), (None, "d e")]
     rows += [(5, None), (4, " "), (2, "other words under one id")]

@@ -6,10 +6,12 @@ rows differ by more in any coordinate is discarded, and only the survivors have
 
 Pivot distances also decide which fingerprints meet. Besides the random pivots there is one for each
 two neighbouring bits; the distance to it, less the distance to zero, depends on those two bits alone.
-Split these coordinates into ``d + 2`` families: ``d`` differing bits disturb at most ``d`` of them, so
-every close pair agrees exactly in some two, and shares the *cell* that their values name.
+Split these coordinates into ``d + k`` families: ``d`` differing bits disturb at most ``d`` of them, so
+every close pair agrees exactly in some ``k``, and shares the *cell* that their values name. Any ``k``
+finds the same links. It grows with the corpus, so that few strangers share a cell by chance.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import combinations, count, repeat
@@ -32,6 +34,10 @@ CELL_PIVOTS = tuple(0b11 << shift for shift in range(0, 64, 2))
 
 # Small tiles are searched together, about this many rows at a time.
 _SEARCH_ROWS = 8192
+# Two unrelated fingerprints have equally many of a cell pivot's two bits set this often.
+_CHANCE_AGREEMENT = 3 / 8
+# Sending a fingerprint to a cell is taken to cost as much as this many comparisons within it.
+_COMPARISONS_PER_SHUFFLE = 100
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2, block_rows: int = 512) -> DataFrame:
@@ -63,14 +69,24 @@ def fingerprint(shingle_words: int, data: bytes) -> int:
     return int.from_bytes(np.packbits(votes > len(hashes) // 2), "little", signed=True)
 
 
-def fingerprint_links(fingerprints: DataFrame, max_bits: int, block_rows: int) -> DataFrame:
+def agreeing_families(fingerprints: int, max_bits: int) -> int:
+    """How many families should name a cell. More of them make cells smaller, but put a fingerprint into more."""
+
+    def cost(agreeing: int) -> float:
+        families = max_bits + agreeing
+        strangers = fingerprints * _CHANCE_AGREEMENT ** (len(CELL_PIVOTS) * agreeing / families)
+        return math.comb(families, agreeing) * (_COMPARISONS_PER_SHUFFLE + strangers)
+
+    return min(range(2, len(CELL_PIVOTS) - max_bits + 1), key=cost)
+
+
+def fingerprint_links(fingerprints: DataFrame, max_bits: int, block_rows: int, agreeing: int) -> DataFrame:
     """Links that connect distinct ``fingerprint`` values just as all pairs within ``max_bits`` would."""
-    if not 0 <= max_bits <= len(CELL_PIVOTS) - 2:
-        raise ValueError(f"The distance must lie between 0 and {len(CELL_PIVOTS) - 2} bits, not at {max_bits}")
     coordinates = [_distance(pivot) - _distance(0) for pivot in CELL_PIVOTS]
-    families = [F.xxhash64(F.lit(first), *coordinates[first :: max_bits + 2]) for first in range(max_bits + 2)]
-    cells = F.array(*[F.xxhash64(*pair) for pair in combinations(families, 2)])
-    placed = fingerprints.select("fingerprint", F.explode(cells).alias("cell"))
+    stride = max_bits + agreeing
+    families = {f"family_{first}": F.xxhash64(F.lit(first), *coordinates[first::stride]) for first in range(stride)}
+    cells = F.array(*[F.xxhash64(*chosen) for chosen in combinations(families, agreeing)])
+    placed = fingerprints.withColumns(families).select("fingerprint", F.explode(cells).alias("cell"))
     return (
         deal_into_tiles(placed, "cell", "fingerprint", block_rows)
         .select(F.xxhash64("cell", *TILE).alias("tile"), "fingerprint")
@@ -89,10 +105,13 @@ def _distance(pivot: int) -> Column:
 def _groups(docs: DataFrame, shingle_words: int, max_bits: int, block_rows: int) -> DataFrame:
     if shingle_words < 1:
         raise ValueError(f"A shingle has at least one word, not {shingle_words}")
+    if not 0 <= max_bits <= len(CELL_PIVOTS) - 2:
+        raise ValueError(f"The distance must lie between 0 and {len(CELL_PIVOTS) - 2} bits, not at {max_bits}")
     simhash = per_document(partial(fingerprint, shingle_words), "long", text_bytes())
     with stepwise(docs.sparkSession) as keep:
         rows = materialize(keyed(docs, "doc_id", simhash.alias("fingerprint")).distinct())
-        links = fingerprint_links(rows.select("fingerprint").distinct(), max_bits, block_rows)
+        agreeing = agreeing_families(rows.count(), max_bits)
+        links = fingerprint_links(rows.select("fingerprint").distinct(), max_bits, block_rows, agreeing)
         components = materialize(connected_components(links).select(F.col("node").alias("fingerprint"), "component"))
         members = rows.join(components, "fingerprint", "left")
         members = materialize(members.withColumn("component", F.coalesce("component", "fingerprint")))
