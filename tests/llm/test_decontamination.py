@@ -69,5 +69,14 @@ def test_the_threshold_is_a_twentieth_and_long_texts_are_read_to_the_end(spark):
     assert verdicts == {247: (13, True), 248: (13, False), 200_000: (13, False)}
 
 
+def test_a_prompt_that_many_items_and_documents_share_names_all_its_items(spark):
+    rng = random.Random(3)
+    prompt = prose(rng, 40)
+    items = [(item_id, f"{prompt} {prose(rng, 20)}") for item_id in range(1000)]
+    corpus = [(doc_id, f"{prose(rng, 50)} {prompt}") for doc_id in range(1500)]
+    found = find_contamination(frame(spark, corpus), frame(spark, items, ITEMS))
+    assert list(map(tuple, found.groupBy("n_hit", "item_ids").count().collect())) == [(40, list(range(1000)), 1500)]
+
+
 def test_an_empty_benchmark_hits_nothing(spark):
     assert_contamination(spark, [(1, "some words"), (2, None)], [])

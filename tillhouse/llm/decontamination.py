@@ -2,8 +2,9 @@
 
 After Schleimer, Wilkerson and Aiken, "Winnowing: local algorithms for document fingerprinting"
 (2003). Of the k-grams within each span of words, the one of lowest hash is a fingerprint, so two
-texts that share a span share its fingerprint. Fingerprints are joined, and each hit is extended
-word by word in both directions to see whether a whole window of the item is there.
+texts that share a span share its fingerprint. Fingerprints are joined, and each hit is extended in
+both directions to the windows around it. Extensions that agree meet by a 128-bit digest of their
+words, so a prompt that thousands of items share is matched once, not once for each of them.
 
 An item shorter than the window is winnowed with a span that fits into it, and documents with every
 span that the benchmark uses. A bitmap of bounded size keeps back, before any shuffle, most of the
@@ -18,9 +19,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.frames import stack
 from tillhouse.llm.rows import ROW, attach, keyed, stepwise, text_bytes
 from tillhouse.llm.sequences import gram_hashes, window_minima, word_hashes
-from tillhouse.llm.spans import merged, span
+from tillhouse.llm.spans import bind, merged, span
 from tillhouse.llm.tasks import per_document
 from tillhouse.scratch import materialize
 
@@ -32,7 +34,7 @@ MAX_BITMAP_BYTES = 32 * 2**20
 
 # Lower-cases A to Z and turns all ASCII but letters and digits into spaces.
 _WORD_BYTES = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)).lower()
-_WINNOWED = "struct<n_words:long,prints:array<struct<fingerprint:long,position:int,before:string,onward:string>>>"
+_WINNOWED = "struct<n_words:long,prints:array<struct<fingerprint:long,context_start:int,context:string>>>"
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13, min_percent: int = 5) -> DataFrame:
@@ -44,26 +46,46 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13,
     and they make up ``min_percent`` of the words. A repeated ``item_id`` is listed once; an item with a
     null id hits words but is not listed.
     """
+    with stepwise(docs.sparkSession) as keep:
+        items = _item_windows(benchmark, window)
+        hits = materialize(_hits(docs, items, window, min_percent))
+        members = materialize(items.select("owners", "item_id").distinct())
+        found = hits.select(*ROW, F.explode("owners").alias("owners")).join(members, "owners")
+        listed = found.groupBy(*ROW).agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+        item_ids = F.coalesce("item_ids", F.array()).alias("item_ids")
+        findings = hits.join(listed, ROW, "left")
+        findings = keep(findings.select(*ROW, "n_words", "n_hit", "hit_spans", item_ids, "contaminated"))
+    return attach(docs, findings)
+
+
+def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
+    """Each ``extension`` of each item's fingerprints. ``owners`` stands for the set of all items that have it."""
     if window < 1:
         raise ValueError(f"A window has at least one word, not {window}")
-    with stepwise(docs.sparkSession) as keep:
-        winnowed = per_document(partial(_winnow_item, window), _WINNOWED, text_bytes())
-        items = benchmark.select("item_id", winnowed.alias("item"))
-        items = items.select("item_id", F.least("item.n_words", F.lit(window)).alias("needed"), F.inline("item.prints"))
-        items = items.drop("position").withColumnsRenamed({"before": "item_before", "onward": "item_onward"})
-        items = materialize(items.distinct())
-
-        counts = dict(items.groupBy("needed").count().collect())
-        spans = sorted({_span_for(needed, window) for needed in counts})
-        bitmap = _bitmap(items, sum(counts.values()))
-        winnowed = per_document(partial(_winnow, window, spans, bitmap), _WINNOWED, text_bytes())
-        scanned = materialize(keyed(docs, winnowed.alias("document")).select(*ROW, "document.*"))
-
-        hits = _extend(scanned.select(*ROW, F.inline("prints")).join(items, "fingerprint"))
-        findings = keep(_summarise(scanned.drop("prints").unionByName(hits, allowMissingColumns=True)))
-
+    winnowed = per_document(partial(_winnow_item, window), _WINNOWED, text_bytes())
+    items = benchmark.select("item_id", winnowed.alias("item"))
+    prints = items.select("item_id", F.least("item.n_words", F.lit(window)).alias("needed"), F.inline("item.prints"))
+    windows = materialize(_extend(prints).select("item_id", "needed", "fingerprint", "extension").distinct())
+    item = _digest(F.col("item_id"))
+    owners = F.struct(F.bit_xor(item.high).alias("high"), F.bit_xor(item.low).alias("low")).alias("owners")
+    return materialize(windows.join(materialize(windows.groupBy("extension").agg(owners)), "extension"))
+
+
+def _hits(docs: DataFrame, items: DataFrame, window: int, min_percent: int) -> DataFrame:
+    """Per distinct row: its words, those that are hit, the verdict, and the ``owners`` of the windows found."""
+    wanted = materialize(items.select("fingerprint", "needed").distinct())
+    counts = dict(wanted.groupBy("needed").count().collect())
+    spans = sorted({_span_for(needed, window) for needed in counts})
+    bitmap = _bitmap(wanted, sum(counts.values()))
+    winnowed = per_document(partial(_winnow, window, spans, bitmap), _WINNOWED, text_bytes())
+    scanned = materialize(keyed(docs, winnowed.alias("document")).select(*ROW, "document.*"))
+
+    extended = _extend(scanned.select(*ROW, F.inline("prints")).join(wanted, "fingerprint"))
+    known = materialize(items.select("extension", "owners").distinct())
+    matched = extended.join(known, "extension").select(*ROW, "match", "owners")
+    hits = _summarise(stack(scanned.drop("prints"), matched))
     contaminated = (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= min_percent * F.col("n_words"))
-    return attach(docs, findings).withColumn("contaminated", contaminated)
+    return hits.withColumn("contaminated", contaminated)
 
 
 def _span_for(words: int, window: int) -> int:
@@ -88,8 +110,8 @@ def _winnow(window: int, spans: Sequence[int], bitmap: np.ndarray, data: bytes)
         values = grams.view(np.int64)
         bits = values[chosen] % (8 * len(bitmap))
         for position in sorted(set(chosen[bitmap[bits >> 3] >> (bits & 7) & 1 == 1].tolist())):
-            before = b" ".join(reversed(words[max(position - longest + gram, 0) : position]))
-            prints.append((int(values[position]), position, before, b" ".join(words[position : position + longest])))
+            first = max(position - longest + gram, 0)
+            prints.append((int(values[position]), first, b" ".join(words[first : position + longest])))
     return len(words), prints
 
 
@@ -103,19 +125,23 @@ def _bitmap(items: DataFrame, fingerprints: int) -> np.ndarray:
     return bitmap.view(np.uint8)
 
 
-def _shared_words(mine: str, theirs: str) -> Column:
-    """How many leading words two lists of words have in common."""
-    lists = [F.array_remove(F.split(words, " "), "") for words in (mine, theirs)]
-    agree = F.zip_with(*lists, lambda left, right: left.eqNullSafe(right))
-    return (F.array_position(F.array_append(agree, False), False) - 1).cast("int")
+def _digest(*values: Column) -> Column:
+    return F.struct(*[F.xxhash64(F.lit(half), *values).alias(half) for half in ("high", "low")])
+
+
+def _extend(prints: DataFrame) -> DataFrame:
+    """A row for each window of the ``needed`` words around a fingerprint: its span and a digest of both."""
+    needed = F.col("needed").cast("int")
+
+    def windows(words: Column) -> Column:
+        def window(_: Column, place: Column) -> Column:
+            start = F.col("context_start") + place
+            extension = _digest(F.col("fingerprint"), F.slice(words, place + 1, needed))
+            return F.struct(extension.alias("extension"), span(start, start + needed).alias("match"))
 
+        return F.transform(F.slice(words, needed, F.size(words)), window)
 
-def _extend(hits: DataFrame) -> DataFrame:
-    """The ``match`` that each shared fingerprint grows into, if that is as long as its item needs."""
-    position = F.col("position")
-    match = span(position - _shared_words("before", "item_before"), position + _shared_words("onward", "item_onward"))
-    grown = hits.withColumn("match", match).where(F.col("match.end") - F.col("match.start") >= F.col("needed"))
-    return grown.select(*ROW, "item_id", "match")
+    return prints.select("*", F.inline(bind(F.split("context", " "), windows)))
 
 
 def _summarise(lengths_and_matches: DataFrame) -> DataFrame:
@@ -123,7 +149,7 @@ def _summarise(lengths_and_matches: DataFrame) -> DataFrame:
     found = lengths_and_matches.groupBy(*ROW).agg(
         F.max("n_words").alias("n_words"),
         F.array_distinct(words).alias("hit"),
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+        F.collect_set("owners").alias("owners"),
     )
     spans = merged(F.transform("hit", lambda word: span(word, word + 1))).alias("hit_spans")
-    return found.select(*ROW, "n_words", F.size("hit").cast("long").alias("n_hit"), spans, "item_ids")
+    return found.select(*ROW, "n_words", F.size("hit").cast("long").alias("n_hit"), spans, "owners")
