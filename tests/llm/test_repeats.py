@@ -2,12 +2,16 @@
 
 import random
 from collections import Counter
+from functools import partial
 
 import pytest
 
 from tests.llm.corpora import frame, prose, repetitive_corpus, spans_of
+from tillhouse.llm import repeated_passages
 from tillhouse.llm.repeated_bytes import STRETCH_SUFFIXES, remove_repeated_bytes
 from tillhouse.llm.repeated_passages import remove_repeated_passages
+from tillhouse.llm.rows import keyed, text_bytes
+from tillhouse.llm.sequences import difference_cover
 
 
 def without_repeated_bytes(corpus, size):
@@ -76,6 +80,15 @@ def test_a_bare_window_is_found_at_every_pair_of_offsets(spark):
     assert {row.doc_id: row.n_removed for row in rows} == {doc_id: 13 * (doc_id % 2) for doc_id in range(98)}
 
 
+def test_texts_that_repeat_one_word_send_one_occurrence_from_each_task(spark):
+    corpus = [(doc_id, "ha " * 500) for doc_id in range(30)]
+    texts = keyed(frame(spark, corpus), text_bytes().alias("data"))
+    find = partial(repeated_passages._anchors, 13, difference_cover(7))
+    anchors, _ = repeated_passages._occurrences(texts, find, ["anchor"])
+    assert anchors.where("NOT later").count() == 3
+    assert_passages_removed(spark, corpus, 13, 7)
+
+
 def test_kept_words_keep_their_layout(spark):
     corpus = [(1, "a b c"), (2, "Title\n\na  b\tc\nLast line\n")]
     kept = {row.doc_id: row.kept_text for row in remove_repeated_passages(frame(spark, corpus), 3, 2).collect()}

@@ -62,17 +62,21 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, period: int = 7)
 
 
 def _positions(occurrences: DataFrame) -> DataFrame:
-    return occurrences.where("chosen").groupBy(*ROW).agg(F.collect_set("position").alias("positions"))
+    places = F.explode(F.array_append(F.coalesce("echoes", F.array()), F.col("position"))).alias("position")
+    chosen = occurrences.where("chosen").select(*ROW, places)
+    return chosen.groupBy(*ROW).agg(F.collect_set("position").alias("positions"))
 
 
 def _occurrences(texts: DataFrame, find: Callable[..., Occurrences], key: list[str]) -> tuple[DataFrame, WindowSpec]:
     """What ``find`` reports in each text, and a window over the occurrences that must still be compared.
 
     Each lot marks what is ``shared`` among its own documents and what comes ``later`` than in the first
-    of them. Only that first document goes on to meet the other lots, so a passage that a third of the
-    corpus repeats makes no large group.
+    of them. Only that first document goes on to meet the other lots, as one row that lists its further
+    positions as ``echoes``. So neither a passage that a third of the corpus repeats nor one that
+    documents repeat endlessly within themselves makes a large group.
     """
-    schema = ", ".join(f"{name} long" for name in (*key, *ROW)) + ", position int, later boolean, shared boolean"
+    schema = ", ".join(f"{name} long" for name in (*key, *ROW))
+    schema += ", position int, echoes array<int>, later boolean, shared boolean"
     found = texts.mapInArrow(partial(_find_in_lots, find, key), schema)
     return found, Window.partitionBy(*key, F.when(F.col("later"), F.col("row_digest")))
 
@@ -97,18 +101,38 @@ def _find_in_lots(
 
 def _compare_lot(lot: dict[tuple[int, int], Occurrences], key: list[str]) -> pa.RecordBatch:
     positions, hashes = (np.concatenate(part) for part in zip(*lot.values(), strict=True))
-    rows = np.repeat(np.array(list(lot), np.int64), [len(found) for found, _ in lot.values()], axis=0)
+    text_of = np.repeat(np.arange(len(lot), dtype=np.int32), [len(found) for found, _ in lot.values()])
+    ids, row_digests = np.array(list(lot), np.int64).T
     order = np.argsort(hashes[:, 0])
-    ordered, ids = hashes[order], rows[order, 0]
-    opens_group = np.append(True, (ordered[1:] != ordered[:-1]).any(axis=1))
-    group_of = np.empty(len(order), np.int64)
+    opens_group = np.append(True, np.diff(hashes[order], axis=0).any(axis=1))
+    group_of = np.empty(len(order), np.int32)
     group_of[order] = np.cumsum(opens_group) - 1
-    first, last = (extreme.reduceat(ids, np.flatnonzero(opens_group))[group_of] for extreme in (np.minimum, np.maximum))
-    later = first < rows[:, 0]
+    first, last = (end.reduceat(ids[text_of[order]], np.flatnonzero(opens_group)) for end in (np.minimum, np.maximum))
+    later = first[group_of] < ids[text_of]
     # These are settled and need no hash any more, and zeros take next to no room in a shuffle.
     hashes[later] = 0
-    columns = [*hashes.T, *rows.T, positions.astype(np.int32), later, first < last]
-    return pa.record_batch([pa.array(column) for column in columns], [*key, *ROW, "position", "later", "shared"])
+
+    positions = positions.astype(np.int32)
+    echoes, is_echo = _echoes(positions, group_of, text_of, np.flatnonzero(~later))
+    columns = [*hashes.T, ids[text_of], row_digests[text_of], positions, echoes, later, (first < last)[group_of]]
+    return pa.record_batch(columns, [*key, *ROW, "position", "echoes", "later", "shared"]).filter(~is_echo)
+
+
+def _echoes(
+    positions: np.ndarray, group_of: np.ndarray, text_of: np.ndarray, unsettled: np.ndarray
+) -> tuple[pa.Array, np.ndarray]:
+    """Let one unsettled occurrence of each group list the others in its text, and say which are listed."""
+    speaker_of = np.empty(len(positions), np.int32)
+    speaker_of[group_of[unsettled]] = unsettled
+    speakers = speaker_of[group_of[unsettled]]
+    repeats = (speakers != unsettled) & (text_of[speakers] == text_of[unsettled])
+    listed, speakers = unsettled[repeats], speakers[repeats]
+
+    counts = np.bincount(speakers, minlength=len(positions))
+    offsets, values = np.append(0, np.cumsum(counts)).astype(np.int32), positions[listed[np.argsort(speakers)]]
+    is_echo = np.zeros(len(positions), bool)
+    is_echo[listed] = True
+    return pa.ListArray.from_arrays(offsets, values, mask=pa.array(counts == 0)), is_echo
 
 
 def _anchors(window: int, cover: np.ndarray, data: bytes) -> Occurrences:
