@@ -52,3 +52,16 @@ def test_empty_tables_and_clashing_columns(spark, name):
     assert {row[column] for row in results for column in extras} == {"mine"}
     found = sorted(repr([row[column] for column in plain.columns]) for row in results)
     assert found == sorted(repr(list(row)) for row in plain.collect())
+
+
+@pytest.mark.parametrize("name", [name for name in OPERATORS if name not in ("embeddings", "mixing")])
+def test_bytes_that_are_not_utf8_are_read_as_replacement_characters(spark, name):
+    # The text is corrupted on purpose, and its address is made up.
+    data = b"you \xff idiot \xe2\x82 mail jo@mail.example \xf0"
+    columns = "doc_id long, text binary, label int"
+
+    def findings(text):
+        rows = frame(spark, [(1, text, 1), (2, b"and " + text, 0)], columns)
+        return OPERATORS[name](rows.withColumn("text", F.col("text").cast("string"))).drop("text").collect()
+
+    assert sorted(findings(data)) == sorted(findings(data.decode(errors="replace").encode()))

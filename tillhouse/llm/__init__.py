@@ -5,6 +5,7 @@ return every row with their findings added as columns. They all treat odd input
 
 * An added column replaces an input column of the same name; all other columns pass through.
 * A null text is read as an empty one, and texts are always processed whole.
+* Bytes that are not UTF-8, which Parquet lets a string hold, are read as U+FFFD.
 * Rows that agree in id and text get the same findings. Ids may be null or repeated.
 * An empty table gives an empty table with the usual columns.
 """

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.llm.rows import text_or_empty
+
 
 def in_fold(fold: int, folds: int) -> Column:
     """Whether a row falls into one of several folds, by the CRC-32 of its id. A null id is in none."""
@@ -19,4 +21,4 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
     agreed = verdicts.where(F.col("label").isin(0, 1)).join(docs.select("doc_id").distinct(), "doc_id")
     chosen = agreed.orderBy(F.xxhash64("doc_id"), "doc_id").limit(size)
     texts = docs.select("doc_id", "text").where(F.col("text").rlike(r"\S")).join(F.broadcast(chosen), "doc_id")
-    return texts.groupBy("doc_id").agg(F.max("text").alias("text"), F.max("label").cast("int").alias("label"))
+    return texts.groupBy("doc_id").agg(F.max(text_or_empty()).alias("text"), F.max("label").cast("int").alias("label"))

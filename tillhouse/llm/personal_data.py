@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.frames import named
-from tillhouse.llm.rows import ROW, attach, keyed, one_per_key, stepwise
+from tillhouse.llm.rows import ROW, attach, keyed, one_per_key, stepwise, text_or_empty
 from tillhouse.llm.spans import bind, contains_sorted, matches, rewritten, slices, span
 from tillhouse.scratch import materialize
 
@@ -92,8 +92,9 @@ def sanitise(
     """
     with stepwise(docs.sparkSession) as keep:
         # A filter on the entities would search each text once more to test it; an empty array yields no row.
-        entities = F.filter(F.array(_entities(F.col("text"), detectors)), lambda found: F.size(found) > 0)
-        marked = keyed(docs, "text", F.explode(entities).alias("entities"))
+        entities = F.filter(F.array(_entities(F.col("readable"), detectors)), lambda found: F.size(found) > 0)
+        texts = keyed(docs, text_or_empty().alias("readable"))
+        marked = texts.select(*ROW, F.col("readable").alias("text"), F.explode(entities).alias("entities"))
         marked = marked.withColumn("edits", _entity_edits(F.col("entities")))
         blanks = F.transform("edits", lambda edit: edit.withField("replacement", F.repeat(F.lit(" "), _size(edit))))
         marked = materialize(marked.withColumn("text", rewritten(F.col("text"), blanks)))
@@ -104,10 +105,11 @@ def sanitise(
         exposed = contexts.join(revealing, ["entity", "term"]).groupBy(*ROW).agg(terms)
         findings = keep(_spans_and_edits(one_per_key(marked).join(exposed, ROW, "left")))
 
+    edited = rewritten(text_or_empty(), F.col("pii_edits"))
     return attach(docs, findings).withColumns(
         {
             "pii_spans": F.coalesce("pii_spans", F.expr(_NO_SPANS)),
-            "sanitised_text": rewritten(F.col("text"), F.col("pii_edits")),
+            "sanitised_text": F.when(F.isnull("pii_edits"), F.col("text")).otherwise(edited),
         }
     )
 

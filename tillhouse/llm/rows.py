@@ -46,8 +46,8 @@ def keyed(docs: DataFrame, *columns: Column | str) -> DataFrame:
 
 
 def text_or_empty() -> Column:
-    """A document's text, never null."""
-    return F.coalesce("text", F.lit(""))
+    """A document's text, never null, with U+FFFD for bytes that are not UTF-8."""
+    return F.coalesce(F.make_valid_utf8("text"), F.lit(""))
 
 
 def text_bytes() -> Column:
