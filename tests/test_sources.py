@@ -105,6 +105,22 @@ def test_replacing_partitions_leaves_the_others(spark, warehouse):
     assert_rows(spark.table("views.months"), [(JANUARY, 1), (None, 4)])
 
 
+def test_a_view_by_period_opens_only_the_files_of_the_periods_asked_for(spark, warehouse):
+    table = warehouse.table("sales", partition_by=F.trunc("day", "month"))
+    days = [(JANUARY.replace(day=9), 1), (FEBRUARY.replace(day=20), 2), (None, 3)]
+    version = table.replace(spark.createDataFrame(days, "day date, total long"))
+    warehouse.expose("sales", "views")
+    assert_rows(spark.table("views.sales_by_period").drop("day"), [(1, JANUARY), (2, FEBRUARY), (3, None)])
+
+    # February's file is corrupted on purpose, so that opening it would fail.
+    (february,) = Path(*version.paths(version.folders_of([FEBRUARY]))).glob("*.parquet")
+    february.write_text("not Parquet")
+    assert_rows(spark.table("views.sales_by_period").where(F.col("period") == JANUARY).select("total"), [(1,)])
+
+    table.replace(spark.createDataFrame([], "day date, total long"))
+    assert_rows(spark.table("views.sales_by_period").select("period"), [])
+
+
 def test_a_replayed_batch_is_appended_once_even_after_compaction(spark, warehouse):
     table = warehouse.table("log")
     for batch_id in (0, 0, 1):

@@ -85,11 +85,17 @@ class Version:
         return self
 
     def point_view(self, database: str) -> None:
-        """Create or replace the table's view in a catalog database."""
-        table = self.table
-        query = view_query(table.files.absolute(f"{table.path}/data"), self.folders, self.schema, self.key)
-        table.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-        table.spark.sql(f"CREATE OR REPLACE VIEW {database}.`{table.path.rpartition('/')[2]}` AS {query}")
+        """Create or replace the table's view in a catalog database.
+
+        A partitioned table also gets ``<name>_by_period``, where a filter on ``period`` skips the other folders.
+        """
+        spark, data = self.table.spark, self.table.files.absolute(f"{self.table.path}/data")
+        name = self.table.path.rpartition("/")[2]
+        plain, by_period = f"{database}.`{name}`", f"{database}.`{name}_by_period`"
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+        for view in (plain, by_period) if self.is_partitioned() or spark.catalog.tableExists(by_period) else (plain,):
+            query = view_query(data, self.folders, self.schema, self.key, view == by_period)
+            spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
 
 
 class Table:

@@ -7,17 +7,23 @@ from pyspark.sql.types import StructType
 from tillhouse.operators.changes import CHANGED_AT, DELETED, SEQUENCE, VERSION_COLUMNS
 from tillhouse.sources.files import escape_glob
 
+# The first day of the year, month or day that a file's folder is named for. Spark tests it before opening the file.
+_PERIOD = "try_cast(regexp_extract(_metadata.file_path, '=([^/]+)/[^/]+$') AS DATE) AS period"
 
-def view_query(data: str, folders: Sequence[str], schema: StructType, key: str | None) -> str:
-    """A query for the current rows in some ``folders`` under ``data``, which hold changes if there is a ``key``."""
+
+def view_query(data: str, folders: Sequence[str], schema: StructType, key: str | None, by_period: bool = False) -> str:
+    """A query for the current rows in some ``folders`` under ``data``, which hold changes if there is a ``key``.
+
+    With ``by_period``, the rows of a table without a key also show the ``period`` of their partition.
+    """
     fields = [field for field in schema if field.name not in VERSION_COLUMNS]
     if not folders:
         nulls = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in fields)
-        return f"SELECT {nulls} WHERE FALSE"
+        return f"SELECT {nulls}{', CAST(NULL AS DATE) AS period' if by_period else ''} WHERE FALSE"
     columns = ", ".join(f"`{field.name}`" for field in fields)
     files = f"parquet.`{escape_glob(data).replace('`', '``')}/{{{','.join(folders)}}}`"
     if key is None:
-        return f"SELECT {columns} FROM {files}"
+        return f"SELECT {columns}, {_PERIOD} FROM {files}" if by_period else f"SELECT {columns} FROM {files}"
     if len(folders) == 1:
         return f"SELECT {columns} FROM {files} WHERE NOT {DELETED}"
     return f"""
