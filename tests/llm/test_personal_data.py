@@ -4,7 +4,7 @@ import random
 import re
 
 from tests.llm.corpora import frame
-from tillhouse.llm.personal_data import DETECTORS, Detector, sanitise
+from tillhouse.llm.personal_data import DETECTORS, Detector, by_taxonomy, sanitise
 
 
 def digits(value):
@@ -88,6 +88,14 @@ def test_revealing_terms_are_generalised_or_removed(spark):
     assert (rows[4].sanitised_text, rows[4].pii_spans) == (texts[4], [])
 
 
+def test_a_taxonomy_generalises_unless_the_class_reveals_as_much(spark):
+    texts = ["Kowalczyk, falconer of Zyxville: jk@mail.example"] * 2 + ["kowtow, all of Springfield"] * 60
+    generalise = by_taxonomy({"town": ["Zyxville", "Springfield"], "trade": ["falconer"]})
+    rows = by_id(frame(spark, enumerate(texts)), generalise=generalise)
+    assert rows[0].sanitised_text == "Kow*, [REDACTED] of [TOWN]: [EMAIL]"
+    assert rows[2].sanitised_text == texts[2]
+
+
 def test_disclosure_is_mutual_information_over_information_content(shuffling_spark):
     # Of 64 rows 4 have the entity, 8 the term and 2 both: log(2 * 64 / (4 * 8)) / log(64 / 4) is one half.
     texts = ["ox 10.0.0.1"] * 2 + ["10.0.0.1"] * 2 + ["ox"] * 6 + [None] * 54

@@ -7,7 +7,7 @@ the entity's information content ``-log p(e)``. At 1 the term never appears with
 rare surname beside an email address, and hiding the entity alone would hide nothing.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -20,9 +20,12 @@ from tillhouse.scratch import materialize
 
 TERM_KIND = "term"
 REMOVED_TERM = "[REDACTED]"
-# A word is generalised to this many leading characters and a star, as in "Kow*" or "902*".
+# By default a word is generalised to this many leading characters and a star, as in "Kow*" or "902*".
 STEM_LENGTH = 3
 
+# Gives the broader term that may stand for a word, or null if there is none.
+Generaliser = Callable[[Column], Column]
+
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 _NO_SPANS = "cast(array() as array<struct<kind:string,start:int,end:int>>)"
 
@@ -71,20 +74,36 @@ DETECTORS = {
 }
 
 
+def stem(word: Column) -> Column:
+    """Generalise a word to its beginning, if that is shorter than the word."""
+    return F.when(F.length(word) > STEM_LENGTH, F.concat(F.left(word, F.lit(STEM_LENGTH)), F.lit("*")))
+
+
+def by_taxonomy(classes: Mapping[str, Collection[str]]) -> Generaliser:
+    """Generalise a word to the first of the ``classes`` that lists it, as in ``[TOWN]``, or else to its stem."""
+
+    def generalise(word: Column) -> Column:
+        listed = (F.lower(word).isin([member.lower() for member in members]) for members in classes.values())
+        return F.coalesce(*map(F.when, listed, (f"[{name.upper()}]" for name in classes)), stem(word))
+
+    return generalise
+
+
 def sanitise(
     docs: DataFrame,
     detectors: Mapping[str, Detector] = DETECTORS,
     max_disclosure: float = 0.9,
     min_documents: int = 2,
     reach: int = 100,
+    generalise: Generaliser = stem,
 ) -> DataFrame:
     """Add ``sanitised_text``, the ``pii_spans`` that were replaced in it, and the ``pii_edits`` that did so.
 
     An entity becomes its kind, as in ``[EMAIL]``. A term occurs *with* an entity where it lies within
     ``reach`` characters of it; probabilities are shares of all rows, repeated ones included. A term
     that occurs with an entity in ``min_documents`` rows and discloses more than ``max_disclosure`` of it
-    is replaced throughout those rows: by its stem if that is not too revealing itself, else by
-    ``[REDACTED]``. Rows without an entity are left alone, and a null text stays null.
+    is replaced throughout those rows: by what ``generalise`` makes of it if that is not too revealing
+    itself, else by ``[REDACTED]``. Rows without an entity are left alone, and a null text stays null.
 
     Spans have a ``kind``, a detector's or ``term``, and a ``start`` and ``end`` in code points. They are
     ordered by start and then as the detectors are. Overlapping entities are all listed, and replaced
@@ -99,11 +118,12 @@ def sanitise(
         blanks = F.transform("edits", lambda edit: edit.withField("replacement", F.repeat(F.lit(" "), _size(edit))))
         marked = materialize(marked.withColumn("text", rewritten(F.col("text"), blanks)))
 
-        contexts = materialize(_contexts(marked, reach))
-        revealing = materialize(_disclosures(docs, contexts, min_documents).where(F.col("disclosure") > max_disclosure))
+        contexts = materialize(_contexts(marked, reach, generalise))
+        disclosures = _disclosures(docs, contexts, min_documents, generalise)
+        revealing = materialize(disclosures.where(F.col("disclosure") > max_disclosure))
         terms = F.sort_array(F.collect_set("term")).alias("terms")
         exposed = contexts.join(revealing, ["entity", "term"]).groupBy(*ROW).agg(terms)
-        findings = keep(_spans_and_edits(one_per_key(marked).join(exposed, ROW, "left")))
+        findings = keep(_spans_and_edits(one_per_key(marked).join(exposed, ROW, "left"), generalise))
 
     edited = rewritten(text_or_empty(), F.col("pii_edits"))
     return attach(docs, findings).withColumns(
@@ -152,21 +172,17 @@ def _entity_edits(entities: Column) -> Column:
     return bind(F.sort_array(entities.end), edits)
 
 
-def _stem(word: Column) -> Column:
-    return F.concat(F.left(word, F.lit(STEM_LENGTH)), F.lit("*"))
-
-
-def _terms(text: Column) -> Column:
-    """The distinct words of a text in lower case, and the stems of those that are longer than a stem."""
+def _terms(text: Column, generalise: Generaliser) -> Column:
+    """The distinct words of a text in lower case, and what they are generalised to."""
 
-    def with_stems(words: Column) -> Column:
-        return F.array_union(words, F.transform(F.filter(words, lambda word: F.length(word) > STEM_LENGTH), _stem))
+    def with_broader(words: Column) -> Column:
+        return F.array_union(words, F.array_compact(F.transform(words, generalise)))
 
     spellings = F.array_distinct(F.regexp_extract_all(text, F.lit(_WORD), 0))
-    return bind(F.transform(spellings, lambda word: F.lower(word)), with_stems)
+    return bind(F.transform(spellings, lambda word: F.lower(word)), with_broader)
 
 
-def _contexts(marked: DataFrame, reach: int) -> DataFrame:
+def _contexts(marked: DataFrame, reach: int, generalise: Generaliser) -> DataFrame:
     """Per distinct row, with its ``copies``: each ``entity`` with each ``term`` near it, and once with null."""
     around = F.transform("entities", lambda found: span(found.start, found.end + 2 * reach + 2))
     margin = F.lit(" " * (reach + 1))
@@ -175,16 +191,16 @@ def _contexts(marked: DataFrame, reach: int) -> DataFrame:
     mentions = mentions.select(*ROW, "copies", F.inline(F.arrays_zip("entities.entity", passages.alias("passage"))))
     # A passage takes in one character too many on each side. A word that touches either is out of reach.
     within_reach = F.regexp_replace("passage", rf"\A{_WORD}|{_WORD}\z", "")
-    terms = F.explode(F.array_append(_terms(within_reach), F.lit(None).cast("string")))
+    terms = F.explode(F.array_append(_terms(within_reach, generalise), F.lit(None).cast("string")))
     return mentions.select(*ROW, "copies", "entity", terms.alias("term")).distinct()
 
 
-def _disclosures(docs: DataFrame, contexts: DataFrame, min_documents: int) -> DataFrame:
+def _disclosures(docs: DataFrame, contexts: DataFrame, min_documents: int, generalise: Generaliser) -> DataFrame:
     """The ``disclosure`` of each ``entity`` by each ``term`` that occurs with it in enough rows."""
     counts = contexts.groupBy("entity", "term").agg(F.sum("copies").alias("together"))
     counts = materialize(counts.where(F.col("together") >= min_documents))
     entities = counts.where(F.col("term").isNull()).select("entity", F.col("together").alias("with_entity"))
-    terms = docs.select(F.explode(_terms(F.col("text"))).alias("term")).groupBy("term").count()
+    terms = docs.select(F.explode(_terms(F.col("text"), generalise)).alias("term")).groupBy("term").count()
     terms = materialize(terms.join(counts.select("term").distinct(), "term").toDF("term", "with_term"))
 
     total = float(docs.count())
@@ -194,17 +210,15 @@ def _disclosures(docs: DataFrame, contexts: DataFrame, min_documents: int) -> Da
     return pairs.select("entity", "term", F.try_divide(mutual_information, information).alias("disclosure"))
 
 
-def _spans_and_edits(marked: DataFrame) -> DataFrame:
+def _spans_and_edits(marked: DataFrame, generalise: Generaliser) -> DataFrame:
     """Find the sorted, revealing ``terms`` in each blanked text, and list them together with its entities."""
 
     def is_revealing(term: Column) -> Column:
         return contains_sorted(F.col("terms"), term)
 
     def edit(word: Column) -> Column:
-        term = F.lower(word.value)
-        safe_stem = (F.length(word.value) > STEM_LENGTH) & ~is_revealing(_stem(term))
-        replacement = F.when(safe_stem, _stem(word.value)).otherwise(REMOVED_TERM)
-        return span(word.start, word.end).withField("replacement", replacement)
+        broader = F.when(~is_revealing(generalise(F.lower(word.value))), generalise(word.value))
+        return span(word.start, word.end).withField("replacement", F.coalesce(broader, F.lit(REMOVED_TERM)))
 
     def listed(kind: Column, found: Column) -> Column:
         return F.struct(kind.alias("kind"), found.start.alias("start"), found.end.alias("end"))
