@@ -11,7 +11,7 @@ from functools import wraps
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm.decontamination import find_contamination
+from tillhouse.llm.decontamination import drop_contaminated
 from tillhouse.llm.mixing import mix_sources
 from tillhouse.llm.personal_data import sanitise
 from tillhouse.llm.quality import score_quality, train_quality_model
@@ -50,7 +50,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 @_same_columns
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that take a twentieth of their words or more from the benchmark. Texts without words stay."""
-    return find_contamination(docs, open_table(spark, sf_dir, "benchmark")).where(~F.col("contaminated"))
+    return drop_contaminated(docs, open_table(spark, sf_dir, "benchmark"))
 
 
 @_same_columns

@@ -5,7 +5,7 @@ import re
 from collections import Counter
 
 from tests.llm.corpora import edited, frame, prose, repetitive_corpus, spans_of
-from tillhouse.llm.decontamination import find_contamination
+from tillhouse.llm.decontamination import drop_contaminated, find_contamination
 
 ITEMS = "item_id long, text string"
 
@@ -78,5 +78,15 @@ def test_a_prompt_that_many_items_and_documents_share_names_all_its_items(spark)
     assert list(map(tuple, found.groupBy("n_hit", "item_ids").count().collect())) == [(40, list(range(1000)), 1500)]
 
 
+def test_dropping_keeps_exactly_the_clean_rows(spark):
+    corpus = repetitive_corpus()
+    items = [(1, "one"), (2, dict(corpus)[2**63 - 1][:300]), (3, next(text for key, text in corpus if key is None))]
+    verdicts = [contaminated for *_, contaminated in contamination(corpus, items)]
+    clean = [row for row, contaminated in zip(corpus, verdicts, strict=True) if not contaminated]
+    kept = drop_contaminated(frame(spark, corpus * 2), frame(spark, items, ITEMS))
+    assert 0 < len(clean) < len(corpus)
+    assert Counter(map(tuple, kept.collect())) == Counter(clean * 2)
+
+
 def test_an_empty_benchmark_hits_nothing(spark):
     assert_contamination(spark, [(1, "some words"), (2, None)], [])

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.frames import stack
-from tillhouse.llm.rows import ROW, attach, keyed, stepwise, text_bytes
+from tillhouse.llm.rows import ROW, attach, keyed, stepwise, text_bytes, without
 from tillhouse.llm.sequences import gram_hashes, window_minima, word_hashes
 from tillhouse.llm.spans import bind, merged, span
 from tillhouse.llm.tasks import per_document
@@ -58,6 +58,16 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13,
     return attach(docs, findings)
 
 
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 13, min_percent: int = 5) -> DataFrame:
+    """The rows that ``find_contamination`` finds clean, repeated ones included, with just their own columns.
+
+    Only the keys of contaminated rows are joined back. While those fit a broadcast, no text is shuffled.
+    """
+    with stepwise(docs.sparkSession) as keep:
+        hits = _hits(docs, _item_windows(benchmark, window), window, min_percent)
+        return without(docs, keep(hits.where("contaminated").select(*ROW)))
+
+
 def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     """Each ``extension`` of each item's fingerprints. ``owners`` stands for the set of all items that have it."""
     if window < 1:

@@ -88,3 +88,10 @@ def pick(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     rows = docs.withColumns({spare[name]: column for name, column in row_key().items()})
     chosen = chosen.select(*ROW).withColumnsRenamed(spare)
     return one_per_key(rows, key, F.xxhash64(others)).join(chosen, key, "left_semi").drop(*key)
+
+
+def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The documents whose ``ROW`` key is not in ``unwanted``, which should be materialized as for ``attach``."""
+    spare = {name: spare_name() for name in ROW}
+    same_row = [column == F.col(spare[name]) for name, column in row_key().items()]
+    return docs.join(unwanted.select(*ROW).withColumnsRenamed(spare), same_row, "left_anti")
