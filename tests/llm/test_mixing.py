@@ -62,9 +62,28 @@ def test_the_order_is_global_and_depends_only_on_the_seed(docs):
         assert sum(doc_id < 9000 for doc_id, _ in part) == pytest.approx(600, abs=50)
 
 
-def test_sources_without_weight_or_text_get_nothing_and_repeated_rows_draw_alike(spark):
+def test_sources_without_weight_or_text_get_nothing(spark):
     rows = [(1, "a", "kept"), (1, "a", "kept"), (None, None, "kept"), (2, "b", "unlisted"), (3, "", "blank")]
     docs = frame(spark, rows, SOURCED)
-    drawn = Counter((row.doc_id, row.copy) for row in mix_sources(docs, {"kept": 1, "blank": 1}, epochs=20).collect())
-    assert {(doc_id, times) for (doc_id, _), times in drawn.items()} == {(1, 2), (None, 1)}
+    mixed = mix_sources(docs, {"kept": 1, "blank": 1}, epochs=20).collect()
+    assert Counter(row.doc_id for row in mixed if row.copy == 0) == {1: 2, None: 1}
     assert mix_sources(docs, {}).isEmpty()
+
+
+@pytest.mark.parametrize("session", ["spark", "shuffling_spark"])
+def test_a_source_of_one_repeated_row_reaches_its_weight_and_is_spread_through_the_order(request, session):
+    rows = [(7, "x", "echo")] * 3000 + [(doc_id, "y", "web") for doc_id in range(6000)]
+    docs = frame(request.getfixturevalue(session), rows, SOURCED)
+    mixed = mix_sources(docs, {"echo": 1, "web": 1}).collect()
+    assert Counter(row.source for row in mixed) == pytest.approx({"echo": 4500, "web": 4500}, rel=0.05)
+    assert len({row.shuffle_key for row in mixed}) == len(mixed)
+    assert sum(row.source == "echo" for row in mixed[:1000]) == pytest.approx(500, abs=60)
+    assert mixed == mix_sources(docs.repartition(7), {"echo": 1, "web": 1}).collect()
+
+
+def test_rows_that_differ_only_in_extra_columns_keep_them_and_draw_on_their_own(spark):
+    rows = [(None, "x", "web", {"page": page}, page, -page) for page in range(2000)]
+    docs = frame(spark, rows, f"{SOURCED}, content map<string,int>, part int, `page.rank` int")
+    mixed = mix_sources(docs).collect()
+    assert all(row.content == {"page": row.part} and row["page.rank"] == -row.part for row in mixed)
+    assert len({row.part for row in mixed}) / 2000 == pytest.approx(1 - math.exp(-1), abs=0.04)

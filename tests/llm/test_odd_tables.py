@@ -4,21 +4,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import frame
-from tillhouse.llm.decontamination import find_contamination
+from tillhouse.llm.decontamination import drop_contaminated, find_contamination
 from tillhouse.llm.embeddings import near_duplicate_vectors
 from tillhouse.llm.mixing import mix_sources
 from tillhouse.llm.personal_data import sanitise
 from tillhouse.llm.quality import score_quality, train_quality_model
 from tillhouse.llm.repeated_bytes import remove_repeated_bytes
 from tillhouse.llm.repeated_passages import remove_repeated_passages
-from tillhouse.llm.simhash import near_duplicates
+from tillhouse.llm.simhash import drop_near_duplicates, near_duplicates
 from tillhouse.llm.tokens import count_tokens, load_encoding
 from tillhouse.llm.toxicity import learn_lexicon, score_toxicity
 
 COLUMNS = "doc_id long, text string, source string, vec_id long, embedding array<float>, label int"
 WORKING_NAMES = """
     row_id row_digest data copies anchor start end position node group component count term entity
-    weight size source_key item_id match features
+    weight size source_key item_id match features content part so_far
 """.split()
 
 OPERATORS = {
@@ -29,9 +29,11 @@ OPERATORS = {
     "personal_data": sanitise,
     "tokens": lambda rows: count_tokens(rows, load_encoding()),
     "simhash": near_duplicates,
+    "simhash_filter": drop_near_duplicates,
     "quality": lambda rows: score_quality(rows, train_quality_model(rows, rows)),
     "mixing": lambda rows: mix_sources(rows, epochs=3),
     "decontamination": lambda rows: find_contamination(rows, rows.withColumn("item_id", F.col("doc_id"))),
+    "decontamination_filter": lambda rows: drop_contaminated(rows, rows.withColumn("item_id", F.col("doc_id"))),
 }
 
 

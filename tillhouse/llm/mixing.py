@@ -12,7 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.rows import attach, stepwise, text_bytes
+from tillhouse.llm.rows import ROW, attach, keyed, spare_name, stepwise, text_bytes, told_apart
 from tillhouse.llm.spans import bind
 from tillhouse.operators.lookup import clustered
 from tillhouse.scratch import materialize
@@ -31,7 +31,8 @@ def mix_sources(
     scaled to add up to one over the sources that have text; a source they leave out gets nothing.
     Without weights, a source's weight is its size to the power ``1 / temperature``, which evens out
     large and small sources. Null is a source like any other. A source whose texts are all null or
-    empty gets nothing; elsewhere such texts are drawn like the rest. Repeated rows draw alike.
+    empty gets nothing; elsewhere such texts are drawn like the rest. Each of several equal rows draws
+    on its own, and gets its own places in the order.
 
     Adds the source's repetition ``rate``, the ``copy`` number from 0, and the ``shuffle_key`` by which
     all rows are ordered.
@@ -40,19 +41,23 @@ def mix_sources(
         raise ValueError("The temperature must be positive, and weights and epochs finite and not negative")
     source = F.to_json(F.array("source"))
     with stepwise(docs.sparkSession) as keep:
-        sizes = docs.groupBy("source").agg(F.sum(F.length(text_bytes())).alias("size")).where(F.col("size") > 0)
+        rows = materialize(keyed(docs, "source", F.length(text_bytes()).alias("size")))
+        repeated = keep(rows.groupBy(*ROW).count().where(F.col("count") > 1))
+        sizes = rows.groupBy("source").agg(F.sum("size").alias("size")).where(F.col("size") > 0)
         sizes = materialize(sizes.withColumn("weight", _weight(weights, temperature)))
         total_size, total_weight = sizes.agg(F.sum("size"), F.sum("weight")).first()
         rate = F.col("weight") / (total_weight or 1.0) * (epochs * (total_size or 0)) / F.col("size")
         rates = keep(sizes.select(source.alias("source_key"), rate.alias("rate")))
 
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 12) + 0.5) / 2**52
+    mark = spare_name()
+    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text", mark), 12) + 0.5) / 2**52
     copies = F.array_repeat(F.lit(True), poisson_quantile(F.col("rate"), uniform))
     replicated = (
-        attach(docs, rates, {"source_key": source})
+        attach(told_apart(docs, repeated, mark), rates, {"source_key": source})
         .where(F.col("rate") > 0)
         .withColumn("copy", F.explode(F.transform(copies, lambda _, place: place)))
-        .withColumn("shuffle_key", F.xxhash64(F.lit(seed), "copy", "doc_id", "text"))
+        .withColumn("shuffle_key", F.xxhash64(F.lit(seed), "copy", "doc_id", "text", mark))
+        .drop(mark)
     )
     return clustered(replicated, "shuffle_key")
 

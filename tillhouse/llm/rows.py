@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.frames import named
-from tillhouse.scratch import scratch_scope
+from tillhouse.scratch import materialize, scratch_scope
 
 ROW = ["row_id", "row_digest"]
 
@@ -84,14 +84,41 @@ def pick(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """One document for each ``ROW`` key in ``chosen``. A hash of the other columns settles ties."""
     spare = {name: spare_name() for name in ROW}
     key = list(spare.values())
-    others = F.to_json(F.struct(*[docs[place] for place, name in enumerate(docs.columns) if name != "text"]))
     rows = docs.withColumns({spare[name]: column for name, column in row_key().items()})
     chosen = chosen.select(*ROW).withColumnsRenamed(spare)
-    return one_per_key(rows, key, F.xxhash64(others)).join(chosen, key, "left_semi").drop(*key)
+    return one_per_key(rows, key, F.xxhash64(_other_columns(docs))).join(chosen, key, "left_semi").drop(*key)
 
 
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents whose ``ROW`` key is not in ``unwanted``, which should be materialized as for ``attach``."""
+    return _filter_by_key(docs, unwanted, "left_anti")
+
+
+def told_apart(docs: DataFrame, repeated: DataFrame, mark: str) -> DataFrame:
+    """Add ``mark``, a hash that differs between the rows of each ``repeated`` key, and is null for other rows.
+
+    Rows that are equal in every column are counted off within their partition, after those of earlier
+    partitions. No task gets all of them, and they end up with the same marks however they were partitioned.
+    """
+    names = [f"column_{place}" for place in range(len(docs.columns))]
+    rows = _filter_by_key(docs, repeated, "left_semi")
+    rows = rows.select("*", F.xxhash64("text", _other_columns(rows)), F.spark_partition_id())
+    rows = materialize(rows.toDF(*names, "content", "part"))
+
+    so_far = F.sum("count").over(Window.partitionBy("content").orderBy("part"))
+    parts = rows.groupBy("content", "part").count().withColumn("so_far", so_far)
+    number = F.col("so_far") - F.row_number().over(Window.partitionBy("content", "part").orderBy("part"))
+    marked = rows.join(parts, ["content", "part"]).select(*names, F.xxhash64("content", number))
+    return without(docs, repeated).withColumn(mark, F.lit(None).cast("long")).union(marked)
+
+
+def _other_columns(docs: DataFrame) -> Column:
+    """All but the text as JSON, which can be hashed whatever their types."""
+    escaped = [name.replace("`", "``") for name in docs.columns if name != "text"]
+    return F.to_json(F.struct(*[f"`{name}`" for name in escaped]))
+
+
+def _filter_by_key(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     spare = {name: spare_name() for name in ROW}
     same_row = [column == F.col(spare[name]) for name, column in row_key().items()]
-    return docs.join(unwanted.select(*ROW).withColumnsRenamed(spare), same_row, "left_anti")
+    return docs.join(keys.select(*ROW).withColumnsRenamed(spare), same_row, how)
