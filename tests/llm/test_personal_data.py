@@ -1,7 +1,11 @@
 """Entities against plain regular expressions, and disclosure on worked cases. All personal data is made up."""
 
+import math
 import random
 import re
+from collections import Counter
+
+import pytest
 
 from tests.llm.corpora import frame
 from tillhouse.llm.personal_data import DETECTORS, Detector, by_taxonomy, sanitise
@@ -62,7 +66,7 @@ def test_entities_match_plain_regular_expressions(shuffling_spark):
 def test_very_long_texts_neither_overflow_nor_stall(spark):
     texts = ["1" * 300_000, "x" * 300_000 + " @", "a@" + "b." * 100_000 + "c", "+1" + " " * 300_000, "1." * 150_000]
     texts.append(" ".join(f"é{number}@mail.example" for number in range(20_000)))
-    rows = by_id(frame(spark, enumerate(texts)), reach=20)
+    rows = by_id(frame(spark, enumerate(texts)))
     assert [len(rows[doc_id].pii_spans) for doc_id in range(6)] == [0, 0, 1, 0, 37_500, 20_000]
     assert rows[5].sanitised_text == " ".join(["é[EMAIL]"] * 20_000)
 
@@ -70,7 +74,7 @@ def test_very_long_texts_neither_overflow_nor_stall(spark):
 def test_a_long_directory_and_its_copy_lose_every_name(spark):
     entries = 30_000
     directory = " ".join(f"name{number} of town{number} p{number}@mail.example" for number in range(entries))
-    rows = by_id(frame(spark, enumerate([directory] * 2 + ["of towns"] * 50)), reach=25)
+    rows = by_id(frame(spark, enumerate([directory] * 2 + ["of towns"] * 50)))
     assert rows[0].sanitised_text == rows[1].sanitised_text == " ".join(["[REDACTED] of tow* [EMAIL]"] * entries)
 
 
@@ -83,11 +87,55 @@ def test_revealing_terms_are_generalised_or_removed(spark):
     assert rows[0].sanitised_text == f"Write to Kow* of [REDACTED] at [EMAIL] {far}KOW*"
     spans = [("term", 9, 18), ("term", 22, 30), ("email", 34, 49), ("term", 250, 259)]
     assert list(map(tuple, rows[0].pii_spans)) == spans
-    assert rows[1].sanitised_text == f"Write to Kow* of [REDACTED] at [EMAIL] {far}Quux"
+    assert rows[1].sanitised_text == f"Write to Kow* of [REDACTED] at [EMAIL] {far}[REDACTED]"
+    assert rows[2].sanitised_text == f"[REDACTED] {far}at [EMAIL]"
     assert rows[3].sanitised_text == "Write to Unique at [EMAIL]"
     assert (rows[4].sanitised_text, rows[4].pii_spans) == (texts[4], [])
 
 
+def test_a_directory_of_people_who_each_have_a_page_loses_every_name(spark):
+    pages = [f"name{number} of p{number}@mail.example" for number in range(10_000)]
+    rows = by_id(frame(spark, enumerate([" ".join(pages), *pages])))
+    assert rows[0].sanitised_text == " ".join(["nam* of [EMAIL]"] * len(pages))
+    assert {row.sanitised_text for doc_id, row in rows.items() if doc_id} == {"nam* of [EMAIL]"}
+
+
+def test_a_name_is_no_less_revealing_for_being_part_of_the_entity_or_touching_it(spark):
+    texts = ["Kowalczyk 田中kowalczyk@mail.example"] * 2 + ["kowalczyk@mail.example"] * 6 + ["kowtow"] * 60
+    assert by_id(frame(spark, enumerate(texts)))[0].sanitised_text == "Kow* [REDACTED][EMAIL]"
+
+
+@pytest.mark.parametrize("max_disclosure", [0.55, 0.9])
+def test_terms_match_scoring_every_word_of_a_row_against_every_entity(shuffling_spark, max_disclosure):
+    rng = random.Random(0)
+
+    def letter():
+        people = [int(rng.expovariate(0.03)) for _ in range(rng.randint(1, 3))]
+        names = [f"n{person % 100}" for person in people if rng.random() < 0.8]
+        body = [f"w{int(rng.expovariate(0.1)) % 100}" for _ in range(rng.randint(0, 60))]
+        return " ".join([*names, *body, *(f"p{person}@mail.example" for person in people if rng.random() < 0.7)])
+
+    docs = [(doc_id, letter()) for doc_id in range(150)]
+    docs += [*docs[:10], *((None, text) for _, text in docs[5:20])]
+    held = [set(text.split()) for _, text in docs]
+    counts = Counter(word for words in held for word in words)
+    shared = Counter((entity, word) for words in held for entity in words if "@" in entity for word in words)
+
+    def reveals(word, entity):
+        together = shared[entity, word]
+        mutual_information = math.log(together * len(docs) / (counts[entity] * counts[word]))
+        return together >= 2 and mutual_information / math.log(len(docs) / counts[entity]) > max_disclosure
+
+    rows = sanitise(frame(shuffling_spark, docs), max_disclosure=max_disclosure).collect()
+    assert len(rows) == len(docs)
+    assert any(span.kind == "term" for row in rows for span in row.pii_spans)
+    for row in rows:
+        emails = [word for word in row.text.split() if "@" in word]
+        words = [word for word in row.text.split() if "@" not in word]
+        expected = [word for word in words if any(reveals(word, email) for email in emails)]
+        assert [row.text[span.start : span.end] for span in row.pii_spans if span.kind == "term"] == expected
+
+
 def test_a_taxonomy_generalises_unless_the_class_reveals_as_much(spark):
     texts = ["Kowalczyk, falconer of Zyxville: jk@mail.example"] * 2 + ["kowtow, all of Springfield"] * 60
     generalise = by_taxonomy({"town": ["Zyxville", "Springfield"], "trade": ["falconer"]})

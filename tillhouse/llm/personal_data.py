@@ -13,9 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.frames import named
+from tillhouse.frames import named, stack
 from tillhouse.llm.rows import ROW, attach, keyed, one_per_key, stepwise, text_or_empty
-from tillhouse.llm.spans import bind, contains_sorted, matches, rewritten, slices, span
+from tillhouse.llm.spans import bind, contains_sorted, matches, rewritten, span
 from tillhouse.scratch import materialize
 
 TERM_KIND = "term"
@@ -94,13 +94,12 @@ def sanitise(
     detectors: Mapping[str, Detector] = DETECTORS,
     max_disclosure: float = 0.9,
     min_documents: int = 2,
-    reach: int = 100,
     generalise: Generaliser = stem,
 ) -> DataFrame:
     """Add ``sanitised_text``, the ``pii_spans`` that were replaced in it, and the ``pii_edits`` that did so.
 
-    An entity becomes its kind, as in ``[EMAIL]``. A term occurs *with* an entity where it lies within
-    ``reach`` characters of it; probabilities are shares of all rows, repeated ones included. A term
+    An entity becomes its kind, as in ``[EMAIL]``. A term occurs *with* an entity in every row that has
+    both, however far apart; probabilities are shares of all rows, repeated ones included. A term
     that occurs with an entity in ``min_documents`` rows and discloses more than ``max_disclosure`` of it
     is replaced throughout those rows: by what ``generalise`` makes of it if that is not too revealing
     itself, else by ``[REDACTED]``. Rows without an entity are left alone, and a null text stays null.
@@ -109,21 +108,26 @@ def sanitise(
     ordered by start and then as the detectors are. Overlapping entities are all listed, and replaced
     together under the kind of the first.
     """
+    total = docs.count()
+
+    def reveals(together: Column) -> Column:
+        return (together >= min_documents) & (_disclosure(together, total) > max_disclosure)
+
     with stepwise(docs.sparkSession) as keep:
         # A filter on the entities would search each text once more to test it; an empty array yields no row.
         entities = F.filter(F.array(_entities(F.col("readable"), detectors)), lambda found: F.size(found) > 0)
         texts = keyed(docs, text_or_empty().alias("readable"))
-        marked = texts.select(*ROW, F.col("readable").alias("text"), F.explode(entities).alias("entities"))
+        marked = texts.select(*ROW, "readable", F.explode(entities).alias("entities"))
         marked = marked.withColumn("edits", _entity_edits(F.col("entities")))
         blanks = F.transform("edits", lambda edit: edit.withField("replacement", F.repeat(F.lit(" "), _size(edit))))
-        marked = materialize(marked.withColumn("text", rewritten(F.col("text"), blanks)))
+        marked = materialize(marked.withColumn("text", rewritten(F.col("readable"), blanks)))
 
-        contexts = materialize(_contexts(marked, reach, generalise))
-        disclosures = _disclosures(docs, contexts, min_documents, generalise)
-        revealing = materialize(disclosures.where(F.col("disclosure") > max_disclosure))
-        terms = F.sort_array(F.collect_set("term")).alias("terms")
-        exposed = contexts.join(revealing, ["entity", "term"]).groupBy(*ROW).agg(terms)
-        findings = keep(_spans_and_edits(one_per_key(marked).join(exposed, ROW, "left"), generalise))
+        distinct = one_per_key(marked.drop("readable"))
+        terms = distinct.select(*ROW, F.explode(_terms(F.col("text"), generalise)).alias("term"))
+        terms = materialize(terms.join(materialize(_term_counts(texts, marked, generalise)), "term"))
+        revealing = _revealing_terms(_mentions(marked), terms, reveals)
+        exposed = revealing.groupBy(*ROW).agg(F.sort_array(F.collect_set("term")).alias("terms"))
+        findings = keep(_spans_and_edits(distinct.join(exposed, ROW, "left"), generalise))
 
     edited = rewritten(text_or_empty(), F.col("pii_edits"))
     return attach(docs, findings).withColumns(
@@ -182,32 +186,67 @@ def _terms(text: Column, generalise: Generaliser) -> Column:
     return bind(F.transform(spellings, lambda word: F.lower(word)), with_broader)
 
 
-def _contexts(marked: DataFrame, reach: int, generalise: Generaliser) -> DataFrame:
-    """Per distinct row, with its ``copies``: each ``entity`` with each ``term`` near it, and once with null."""
-    around = F.transform("entities", lambda found: span(found.start, found.end + 2 * reach + 2))
-    margin = F.lit(" " * (reach + 1))
-    passages = slices(F.concat(margin, "text", margin), around)
-    mentions = one_per_key(marked).join(marked.groupBy(*ROW).agg(F.count("*").alias("copies")), ROW)
-    mentions = mentions.select(*ROW, "copies", F.inline(F.arrays_zip("entities.entity", passages.alias("passage"))))
-    # A passage takes in one character too many on each side. A word that touches either is out of reach.
-    within_reach = F.regexp_replace("passage", rf"\A{_WORD}|{_WORD}\z", "")
-    terms = F.explode(F.array_append(_terms(within_reach, generalise), F.lit(None).cast("string")))
-    return mentions.select(*ROW, "copies", "entity", terms.alias("term")).distinct()
-
-
-def _disclosures(docs: DataFrame, contexts: DataFrame, min_documents: int, generalise: Generaliser) -> DataFrame:
-    """The ``disclosure`` of each ``entity`` by each ``term`` that occurs with it in enough rows."""
-    counts = contexts.groupBy("entity", "term").agg(F.sum("copies").alias("together"))
-    counts = materialize(counts.where(F.col("together") >= min_documents))
-    entities = counts.where(F.col("term").isNull()).select("entity", F.col("together").alias("with_entity"))
-    terms = docs.select(F.explode(_terms(F.col("text"), generalise)).alias("term")).groupBy("term").count()
-    terms = materialize(terms.join(counts.select("term").distinct(), "term").toDF("term", "with_term"))
-
-    total = float(docs.count())
-    information = F.log(total / F.col("with_entity"))
-    mutual_information = information + F.log(F.col("together") / F.col("with_term"))
-    pairs = counts.join(entities, "entity").join(terms, "term")
-    return pairs.select("entity", "term", F.try_divide(mutual_information, information).alias("disclosure"))
+def _term_counts(texts: DataFrame, marked: DataFrame, generalise: Generaliser) -> DataFrame:
+    """For each ``term`` of the marked rows, the number of all rows ``with_term`` outside of an entity.
+
+    A marked row is taken back and counted again as blanked, which spares joining the marks to all texts.
+    """
+
+    def counted(rows: DataFrame, text: str, weight: int, wanted: bool = False) -> DataFrame:
+        term = F.explode(_terms(F.col(text), generalise))
+        return rows.select(*named({"term": term, "weight": F.lit(weight), "wanted": F.lit(wanted)}))
+
+    terms = stack(counted(texts, "readable", 1), counted(marked, "readable", -1), counted(marked, "text", 1, True))
+    counts = terms.groupBy("term").agg(F.sum("weight").alias("with_term"), F.bool_or("wanted").alias("wanted"))
+    return counts.where("wanted").drop("wanted")
+
+
+def _mentions(marked: DataFrame) -> DataFrame:
+    """Per distinct row, with its ``copies``: each ``entity``, its count ``with_entity`` and its ``longest`` row.
+
+    Every term discloses as much of entities that occur in just the same rows, so one of them stands for all.
+    """
+    entity = F.explode(F.array_distinct("entities.entity")).alias("entity")
+    mentions = marked.select(*ROW, F.length("text").alias("size"), entity)
+    mentions = materialize(mentions.groupBy(*mentions.columns).agg(F.count("*").alias("copies")))
+    entities = mentions.groupBy("entity").agg(
+        F.sum("copies").alias("with_entity"),
+        F.max(F.struct("size", *ROW, "copies")).alias("longest"),
+        F.bit_xor(F.xxhash64(*ROW)).alias("rows_digest"),
+    )
+    entities = entities.groupBy("with_entity", "longest", "rows_digest").agg(F.min("entity").alias("entity"))
+    return materialize(mentions.join(materialize(entities), "entity").drop("size", "rows_digest"))
+
+
+def _disclosure(together: Column, total: int) -> Column:
+    """How much a term discloses of an entity that it shares ``together`` rows with; null if all rows have that."""
+    information = F.log(float(total) / F.col("with_entity"))
+    return F.try_divide(information + F.log(together / F.col("with_term")), information)
+
+
+def _revealing_terms(mentions: DataFrame, terms: DataFrame, reveals: Callable[[Column], Column]) -> DataFrame:
+    """Each row with each ``term`` that ``reveals`` one of its entities, perhaps more than once.
+
+    The result is that of scoring every entity of a row against every term of it, but few such pairs are formed.
+    Disclosure grows with the rows shared and with the entity's rarity. So a term that meets an entity in one
+    row only needs testing against that row's rarest entity alone. Any other pair also occurs outside the
+    entity's longest row, which may be a whole directory, and is merely looked up in that one.
+    """
+    rarest = mentions.groupBy(*ROW, "copies").agg(F.min("with_entity").alias("with_entity"))
+    by_one_row = terms.join(rarest, ROW).where(reveals(F.col("copies")))
+
+    longest = {name: F.col("longest")[name] for name in ROW}
+    elsewhere = mentions.where(F.struct(*ROW) != F.struct(*named(longest)))
+    # A pair shares at most the rows of its rarer half, which rules out common terms before they are counted.
+    pairs = materialize(elsewhere.join(terms, ROW).where(reveals(F.least("with_entity", "with_term"))))
+    counts = pairs.groupBy("entity", "term", "with_entity", "with_term", "longest").agg(F.sum("copies").alias("shared"))
+    held = terms.select(*ROW, "term", F.lit(True).alias("in_longest"))
+    counts = counts.withColumns(longest).join(held, [*ROW, "term"], "left")
+    together = F.col("shared") + F.when(F.col("in_longest"), F.col("longest.copies")).otherwise(0)
+    revealing = materialize(counts.where(reveals(together)))
+
+    found = by_one_row, revealing.where("in_longest"), pairs.join(revealing, ["entity", "term"], "left_semi")
+    return stack(*[rows.select(*ROW, "term") for rows in found])
 
 
 def _spans_and_edits(marked: DataFrame, generalise: Generaliser) -> DataFrame:
