@@ -67,8 +67,9 @@ def test_very_long_texts_neither_overflow_nor_stall(spark):
     texts = ["1" * 300_000, "x" * 300_000 + " @", "a@" + "b." * 100_000 + "c", "+1" + " " * 300_000, "1." * 150_000]
     texts.append(" ".join(f"é{number}@mail.example" for number in range(20_000)))
     rows = by_id(frame(spark, enumerate(texts)))
-    assert [len(rows[doc_id].pii_spans) for doc_id in range(6)] == [0, 0, 1, 0, 37_500, 20_000]
-    assert rows[5].sanitised_text == " ".join(["é[EMAIL]"] * 20_000)
+    assert [len(rows[doc_id].pii_spans) for doc_id in range(6)] == [0, 0, 1, 0, 37_500, 40_000]
+    assert Counter(span.kind for span in rows[5].pii_spans) == {"email": 20_000, "term": 20_000}
+    assert rows[5].sanitised_text == " ".join(["[REDACTED][EMAIL]"] * 20_000)
 
 
 def test_a_long_directory_and_its_copy_lose_every_name(spark):
@@ -89,10 +90,16 @@ def test_revealing_terms_are_generalised_or_removed(spark):
     assert list(map(tuple, rows[0].pii_spans)) == spans
     assert rows[1].sanitised_text == f"Write to Kow* of [REDACTED] at [EMAIL] {far}[REDACTED]"
     assert rows[2].sanitised_text == f"[REDACTED] {far}at [EMAIL]"
-    assert rows[3].sanitised_text == "Write to Unique at [EMAIL]"
+    assert rows[3].sanitised_text == "Write to [REDACTED] at [EMAIL]"
     assert (rows[4].sanitised_text, rows[4].pii_spans) == (texts[4], [])
 
 
+def test_an_entity_in_a_single_row_loses_its_rare_name_and_keeps_common_words(spark):
+    body = "writes to all of us " * 20
+    rows = by_id(frame(spark, enumerate([f"Kowalczyk {body}jk@mail.example", *[f"kowtow {body}"] * 60])))
+    assert rows[0].sanitised_text == f"Kow* {body}[EMAIL]"
+
+
 def test_a_directory_of_people_who_each_have_a_page_loses_every_name(spark):
     pages = [f"name{number} of p{number}@mail.example" for number in range(10_000)]
     rows = by_id(frame(spark, enumerate([" ".join(pages), *pages])))
@@ -124,7 +131,7 @@ def test_terms_match_scoring_every_word_of_a_row_against_every_entity(shuffling_
     def reveals(word, entity):
         together = shared[entity, word]
         mutual_information = math.log(together * len(docs) / (counts[entity] * counts[word]))
-        return together >= 2 and mutual_information / math.log(len(docs) / counts[entity]) > max_disclosure
+        return mutual_information / math.log(len(docs) / counts[entity]) > max_disclosure
 
     rows = sanitise(frame(shuffling_spark, docs), max_disclosure=max_disclosure).collect()
     assert len(rows) == len(docs)
@@ -155,4 +162,5 @@ def test_disclosure_is_mutual_information_over_information_content(shuffling_spa
 def test_other_entities_can_be_protected_and_one_in_every_row_discloses_nothing(spark):
     docs = frame(spark, [(1, "has Lycanthropy, see a@b.example"), (2, "has lycanthropy")])
     rows = by_id(docs, detectors={**DETECTORS, "illness": Detector("(?i)lycanthropy")})
-    assert [rows[1].sanitised_text, rows[2].sanitised_text] == ["has [ILLNESS], see [EMAIL]", "has [ILLNESS]"]
+    # "see" occurs only with the email, whereas "has" occurs wherever the illness does.
+    assert [rows[1].sanitised_text, rows[2].sanitised_text] == ["has [ILLNESS], [REDACTED] [EMAIL]", "has [ILLNESS]"]

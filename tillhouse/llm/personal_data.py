@@ -93,14 +93,13 @@ def sanitise(
     docs: DataFrame,
     detectors: Mapping[str, Detector] = DETECTORS,
     max_disclosure: float = 0.9,
-    min_documents: int = 2,
     generalise: Generaliser = stem,
 ) -> DataFrame:
     """Add ``sanitised_text``, the ``pii_spans`` that were replaced in it, and the ``pii_edits`` that did so.
 
     An entity becomes its kind, as in ``[EMAIL]``. A term occurs *with* an entity in every row that has
     both, however far apart; probabilities are shares of all rows, repeated ones included. A term
-    that occurs with an entity in ``min_documents`` rows and discloses more than ``max_disclosure`` of it
+    that occurs with an entity, if only in one row, and discloses more than ``max_disclosure`` of it
     is replaced throughout those rows: by what ``generalise`` makes of it if that is not too revealing
     itself, else by ``[REDACTED]``. Rows without an entity are left alone, and a null text stays null.
 
@@ -111,7 +110,7 @@ def sanitise(
     total = docs.count()
 
     def reveals(together: Column) -> Column:
-        return (together >= min_documents) & (_disclosure(together, total) > max_disclosure)
+        return _disclosure(together, total) > max_disclosure
 
     with stepwise(docs.sparkSession) as keep:
         # A filter on the entities would search each text once more to test it; an empty array yields no row.
