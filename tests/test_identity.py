@@ -79,6 +79,20 @@ def test_candidates_do_not_depend_on_who_has_the_smallest_id(spark, tmp_path):
     assert len(groups) < 45
 
 
+def test_accounts_are_paired_whoever_sorts_between_them(shuffling_spark, tmp_path):
+    fields = ("id", "first_name", "last_name", "age", "gender")
+    circles = {
+        ("city", "Lorn"): [(1, "Ana", "Vale", None, "F"), (2, "Ana", "Vale", 20, "M"), (3, "Ana", "Vale", 50, "F")],
+        ("postal_code", "1"): [(4, "Rui", "Melo", 30, "F"), (5, "Rui", "Melo", 30, "M"), (6, "Rui", "Melo", 31, "F")],
+        ("postal_code", "2"): [(7, "Eva", "Lim", None, "F"), (8, "Eva", "Lim", 20, "M"), (9, "Eva", "Lin", 50, "F")],
+        ("email", "a@shop.example"): [(10, None, "Sa", 40, "M"), (11, "Bo", "Luz", 9, "F"), (12, "Tom", "Sa", 40, "M")],
+    }
+    users = [dict([*zip(fields, row, strict=True), shared]) for shared, rows in circles.items() for row in rows]
+    rows = probable_same_person(shuffling_spark, write_shop(tmp_path, shop_users=users)).collect()
+    expected = {pair for first in (1, 4, 7, 10) for pair in itertools.combinations(range(first, first + 3), 2)}
+    assert {(row.user_id_a, row.user_id_b) for row in rows} == expected
+
+
 def test_second_accounts_score_high_and_households_low(spark, tmp_path):
     chance = random.Random(0)
 

@@ -66,6 +66,7 @@ def candidate_pairs(profiles: DataFrame) -> DataFrame:
     A circle may be as large as a front desk's email, so its members are not all paired. They are lined
     up by name, age, gender and address, which puts the most alike side by side whatever their ids,
     and each is paired with the one before. The bearers of two near names line up as if these were one.
+    That chains the accounts of one name, age and gender; ``_across_kinds`` links the chains, whoever sorts between.
     """
     details = profiles.select(F.struct("profile", "user_id").alias("account"), "profile.*")
     keys = [F.when(present(*key), F.xxhash64(F.lit(kind), *key)) for kind, key in enumerate(CANDIDATE_KEYS)]
@@ -81,10 +82,12 @@ def candidate_pairs(profiles: DataFrame) -> DataFrame:
     def line_up(members: DataFrame, scan: Scan) -> DataFrame:
         return scan(members, ["circle"], ["name", "account"], neighbours=["account"])
 
-    one, other = F.col("account"), F.col("previous_account")
+    members = materialize(stack(sharing, mistyped))
+    neighbours = per_key(members, "circle", line_up).select("account", F.col("previous_account").alias("other"))
+    one, other = F.col("account"), F.col("other")
     ids = [end(one.user_id, other.user_id).alias(name) for end, name in zip((F.least, F.greatest), PAIR, strict=True)]
     return (
-        per_key(materialize(stack(sharing, mistyped)), "circle", line_up)
+        stack(neighbours, _across_kinds(members))
         .where(one.user_id != other.user_id)
         .select(*ids, one.profile.alias("a"), other.profile.alias("b"))
         .select(*PAIR, *_comparisons())
@@ -119,6 +122,19 @@ def random_pairs(profiles: DataFrame) -> DataFrame:
     return profiles.select(F.col("profile").alias("a"), stranger.alias("b")).select(*_comparisons())
 
 
+def _across_kinds(members: DataFrame) -> DataFrame:
+    """An ``account`` and an ``other`` for every two kinds in a circle, unless they line up under different names.
+
+    A kind is a name, age and gender, any of which may be missing. One name has few kinds however many bear it.
+    """
+    kind = F.struct(*[f"account.profile.{field}" for field in ("name", "age", "gender")]).alias("kind")
+    kinds = materialize(members.groupBy("circle", "name", kind).agg(F.min("account").alias("account")).drop("kind"))
+    others = kinds.withColumnRenamed("account", "other")
+    namesakes = kinds.join(others, ["circle", "name"]).where(F.col("account") < F.col("other"))
+    unnamed = skew_join(kinds, others.where(F.isnull("name")).drop("name"), "circle", "inner")
+    return stack(namesakes, unnamed).select("account", "other")
+
+
 def _comparisons() -> list[Column]:
     """The level of each field for the profiles ``a`` and ``b``; null where either lacks it."""
     a, b = F.col("a"), F.col("b")
