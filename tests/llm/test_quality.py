@@ -23,6 +23,17 @@ def test_words_in_like_contexts_get_like_vectors_however_rows_are_partitioned(sp
     assert np.array_equal(vectors, learn_word_vectors(docs.coalesce(1)))
 
 
+def test_more_buckets_keep_more_tokens_apart(spark):
+    words = [f"word{number}" for number in range(1000)]
+    docs, labels = frame(spark, [(1, " ".join(words))]), frame(spark, [], LABELS)
+
+    def different_vectors(**options):
+        vectors = train_quality_model(docs, labels, **options).vectors
+        return len({pooled(vectors, word.encode()).tobytes() for word in words})
+
+    assert different_vectors() < different_vectors(buckets=2**18)
+
+
 def test_pooling_covers_all_of_a_long_text():
     vectors = np.random.default_rng(0).normal(size=(1000, 8)).astype(np.float32)
     first, last = (pooled(vectors, word)[:8] for word in (b"first", b"last"))

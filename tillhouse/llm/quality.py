@@ -10,7 +10,7 @@ from tillhouse.llm.labels import labelled_sample
 from tillhouse.llm.network import Network, fit_network
 from tillhouse.llm.rows import stepwise, text_bytes
 from tillhouse.llm.tasks import per_document
-from tillhouse.llm.word_vectors import learn_word_vectors, pooled
+from tillhouse.llm.word_vectors import BUCKETS, learn_word_vectors, pooled
 
 
 @dataclass(frozen=True)
@@ -26,13 +26,16 @@ class QualityModel:
         return 0.0 if features is None else float(self.network.probability(features))
 
 
-def train_quality_model(docs: DataFrame, labels: DataFrame, sample_size: int = 20_000) -> QualityModel:
+def train_quality_model(
+    docs: DataFrame, labels: DataFrame, sample_size: int = 20_000, buckets: int = BUCKETS
+) -> QualityModel:
     """Learn word vectors from all documents, and the network from at most ``sample_size`` labelled ones.
 
     ``labels`` has a ``doc_id`` and a ``label``, 1 for good. Without any, every text with a token scores 0.5.
+    Tokens share ``buckets`` vectors. More of them keep more tokens apart, and take more memory in every task.
     """
     with stepwise(docs.sparkSession):
-        vectors = learn_word_vectors(docs)
+        vectors = learn_word_vectors(docs, buckets)
         features = per_document(partial(pooled, vectors), "array<float>", text_bytes()).alias("features")
         examples = labelled_sample(docs, labels, sample_size).select("doc_id", "label", features).toArrow()
     # In this order every so-manieth example makes a calibration set with the same share of each label.

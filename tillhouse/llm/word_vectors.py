@@ -19,6 +19,8 @@ from tillhouse.llm.sequences import word_hashes
 
 # An index vector adds one in this many random dimensions, and subtracts one in as many.
 SIGNED_PAIRS = 2
+# By default tokens are hashed into this many buckets. Those of one bucket share a vector.
+BUCKETS = 2**15
 
 # Words and runs of symbols are tokens alike, and case is kept: both say much about quality.
 _TOKEN = re.compile(rb"[\w\x80-\xff]+|[^\w\s\x80-\xff]+")
@@ -26,7 +28,7 @@ _TOKENS_AT_ONCE = 8192
 
 
 def learn_word_vectors(
-    docs: DataFrame, buckets: int = 2**15, dimensions: int = 64, reach: int = 2, seed: int = 0
+    docs: DataFrame, buckets: int = BUCKETS, dimensions: int = 64, reach: int = 2, seed: int = 0
 ) -> np.ndarray:
     """A unit vector for each bucket of tokens, from the neighbours within ``reach`` in all documents.
 
