@@ -3,12 +3,14 @@
 import itertools
 import math
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.results import assert_rows
 from tests.shops import write_shop
+from tillhouse.models import linkage
 from tillhouse.operators.graph import connected_components
 from tillhouse.operators.similarity import candidate_pairs, near_texts
 from tillhouse.plans.identity import probable_same_person
@@ -63,6 +65,48 @@ def test_names_with_a_common_start_are_not_all_compared(spark):
     assert candidate_pairs(names).count() < all_pairs / 100
 
 
+def test_texts_are_shuffled_once_and_before_they_are_cut(shuffling_spark, capsys):
+    names = shuffling_spark.range(20).select((F.col("id") % 2).alias("block"), F.hex(F.xxhash64("id")).alias("text"))
+    candidate_pairs(names).explain("formatted")
+    steps = re.findall(r"^\(\d+\) (\w+)", capsys.readouterr().out, re.MULTILINE)
+    assert steps.count("Exchange") == 1
+    assert steps.index("Exchange") < steps.index("Generate")
+
+
+def test_blocks_too_large_for_a_task_lose_no_near_texts(spark):
+    chance = random.Random(0)
+    blocks = {size: {"ana " + "".join(chance.choices("abé", k=size % 2 + 4)) for _ in range(size)} for size in (9, 60)}
+    blocks[60] |= {mistyped(text, chance, "xy") for text in sorted(blocks[60])}
+    expected = [
+        (block, *pair, distance)
+        for block, texts in blocks.items()
+        for pair in itertools.combinations(sorted(texts, key=lambda text: (len(text), text)), 2)
+        if (distance := edit_distance(*pair)) <= 2
+    ]
+    rows = [(block, text) for block, texts in {**blocks, None: ["ab", "ac"]}.items() for text in [*texts, None]]
+    assert {block for block, *_ in expected} == set(blocks)
+    assert_rows(near_texts(spark.createDataFrame(rows, "block long, text string"), texts_per_task=20), expected)
+
+
+def test_accounts_that_share_nothing_are_not_lined_up(shuffling_spark, tmp_path, monkeypatch):
+    lined_up, per_key = [], linkage.per_key
+
+    def noted_per_key(members, *arguments):
+        lined_up.extend(row.account.user_id for row in members.collect())
+        return per_key(members, *arguments)
+
+    def account(user_id, mailbox):
+        details = {"first_name": "Ana", "last_name": "Vale", "city": str(user_id), "postal_code": str(user_id)}
+        return {"id": user_id, "email": f"{mailbox}@shop.example", **details}
+
+    # Accounts made up for the test; only 7 and 50 have anything but the name in common.
+    users = [*[account(user_id, user_id) for user_id in range(50)], account(50, 7)]
+    monkeypatch.setattr(linkage, "per_key", noted_per_key)
+    pairs = probable_same_person(shuffling_spark, write_shop(tmp_path, shop_users=users))
+    assert_rows(pairs.select(*linkage.PAIR), [(7, 50)])
+    assert sorted(lined_up) == [7, 50]
+
+
 def test_candidates_do_not_depend_on_who_has_the_smallest_id(spark, tmp_path):
     def account(user_id, name, email="home@shop.example", **details):
         first_name, last_name = name.split()

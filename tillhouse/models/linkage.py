@@ -32,9 +32,8 @@ FIELDS = ("email", "name", "age", "gender", "address")
 LEVELS = SAME, CLOSE, DIFFERENT = ("same", "close", "different")
 
 # Accounts that agree on one of these keys form a circle of candidates,
+# and so do the bearers of two near names that agree on the email or the postal code.
 CANDIDATE_KEYS = (("email",), ("name", "city"), ("name", "postal_code"))
-# and so do the bearers of two near names that agree on one of these fields.
-NEAR_NAME_BLOCKS = ("email", "postal_code")
 
 # Why a pair is a candidate, and the fields that this leaves as independent evidence.
 EVIDENCE = {
@@ -68,12 +67,11 @@ def candidate_pairs(profiles: DataFrame) -> DataFrame:
     and each is paired with the one before. The bearers of two near names line up as if these were one.
     That chains the accounts of one name, age and gender; ``_across_kinds`` links the chains, whoever sorts between.
     """
-    details = profiles.select(F.struct("profile", "user_id").alias("account"), "profile.*")
-    keys = [F.when(present(*key), F.xxhash64(F.lit(kind), *key)) for kind, key in enumerate(CANDIDATE_KEYS)]
-    sharing = details.select(F.explode(F.array(*keys)).alias("circle"), "name", "account").where(present("circle"))
+    shared, sharers = _shared_circles(profiles)
+    sharing = skew_join(_in_circles(sharers), shared, "circle", "left_semi")
 
-    blocks = F.explode(F.array(*[F.concat(F.lit(f"{field}:"), field) for field in NEAR_NAME_BLOCKS])).alias("block")
-    bearers = details.select(blocks, F.col("name").alias("text"), "account").where(present("block", "text"))
+    # An email is a circle too, so only accounts that share one can meet a near name on it.
+    bearers = stack(_in_blocks(sharers, "email"), _in_blocks(profiles, "postal_code"))
     near = materialize(near_texts(materialize(bearers.select("block", "text").distinct())))
     near = near.withColumn("circle", F.xxhash64("block", "text", "other"))
     spellings = near.select("circle", "block", F.explode(F.array("text", "other")).alias("text"))
@@ -122,6 +120,32 @@ def random_pairs(profiles: DataFrame) -> DataFrame:
     return profiles.select(F.col("profile").alias("a"), stranger.alias("b")).select(*_comparisons())
 
 
+def _in_circles(profiles: DataFrame) -> DataFrame:
+    """Each ``account`` and its ``name``, once for each ``circle`` that one of its keys puts it in."""
+    details = profiles.select(F.struct("profile", "user_id").alias("account"), "profile.*")
+    keys = [F.when(present(*key), F.xxhash64(F.lit(kind), *key)) for kind, key in enumerate(CANDIDATE_KEYS)]
+    return details.select(F.explode(F.array(*keys)).alias("circle"), "name", "account").where(present("circle"))
+
+
+def _shared_circles(profiles: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The circles with several accounts, and the profiles of those accounts.
+
+    Most accounts are alone in all their circles. They are told apart by ids, which cost little to shuffle.
+    """
+    ids = _in_circles(profiles).select("circle", "account.user_id")
+    circles = ids.groupBy("circle").agg((F.min("user_id") < F.max("user_id")).alias("shared"))
+    shared = materialize(circles.where("shared").select("circle"))
+    sharers = materialize(skew_join(ids, shared, "circle", "left_semi").select("user_id"))
+    return shared, materialize(skew_join(profiles, sharers, "user_id", "left_semi"))
+
+
+def _in_blocks(profiles: DataFrame, field: str) -> DataFrame:
+    """Each ``account`` with its name as ``text``, in the ``block`` of those that agree on ``field``."""
+    block = F.concat(F.lit(f"{field}:"), f"profile.{field}").alias("block")
+    account = F.struct("profile", "user_id").alias("account")
+    return profiles.select(block, F.col("profile.name").alias("text"), account).where(present("block", "text"))
+
+
 def _across_kinds(members: DataFrame) -> DataFrame:
     """An ``account`` and an ``other`` for every two kinds in a circle, unless they line up under different names.
 

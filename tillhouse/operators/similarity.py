@@ -7,52 +7,110 @@ such a piece, their *signature*.
 Many texts may share one, as everyone called Maria does. But taking a shared piece, beginning or
 ending out of two texts puts them no further apart, so a crowd is cut again by what is left of its
 texts, as often as it takes. No pair is missed, whatever the size of a block or the length of a text.
+
+A text has fifteen signatures, so it is shuffled before it is cut: a block or crowd goes to one task,
+where its signatures meet. Only one that is too large for a task is shuffled signature by signature.
 """
 
-from pyspark.sql import Column, DataFrame
+import math
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.frames import stack
+from tillhouse.functions.nulls import present
 from tillhouse.scratch import materialize
 
 MAX_EDITS = 2
 # A signature is cut again if each of its texts would be compared with more than about this many others.
 COMPARISONS_PER_TEXT = 16
+# A task cuts about this many texts, few enough to sort their signatures in memory.
+TEXTS_PER_TASK = 100_000
 
 _PIECES = MAX_EDITS + 1
 _ROLE = ["block", "text", "shorter"]
 
 
-def near_texts(rows: DataFrame, comparisons_per_text: int = COMPARISONS_PER_TEXT) -> DataFrame:
+def near_texts(
+    rows: DataFrame, comparisons_per_text: int = COMPARISONS_PER_TEXT, texts_per_task: int = TEXTS_PER_TASK
+) -> DataFrame:
     """Each pair of different, near texts in a ``block`` once, as ``text``, ``other`` and ``distance``.
 
     ``rows`` has each ``block`` and ``text`` once. It is read several times, so it should be stored.
+    The two numbers decide how the work is spread, never which pairs are found.
     """
-    pairs = candidate_pairs(rows, comparisons_per_text)
+    pairs = candidate_pairs(rows, comparisons_per_text, texts_per_task)
     measured = pairs.withColumn("distance", F.levenshtein("text", "other", MAX_EDITS))
     return measured.where(F.col("distance") > 0).distinct()
 
 
-def candidate_pairs(rows: DataFrame, comparisons_per_text: int = COMPARISONS_PER_TEXT) -> DataFrame:
+def candidate_pairs(
+    rows: DataFrame, comparisons_per_text: int = COMPARISONS_PER_TEXT, texts_per_task: int = TEXTS_PER_TASK
+) -> DataFrame:
     """A ``text`` and an ``other`` that is no shorter, once for each signature under which they meet."""
     # Each text takes part twice: as the shorter of a pair, which is cut, and as the longer, which is searched.
-    roles = rows.withColumn("shorter", F.explode(F.lit([True, False])))
-    unsettled = roles.select(*_ROLE, F.xxhash64("block").alias("signature"), F.col("text").alias("rest"))
+    uncut = {"signature": F.xxhash64("block"), "rest": F.col("text"), "roles": F.lit([True, False])}
+    unsettled = rows.select("block", "text").where(present("block", "text")).withColumns(uncut)
     settled = []
     while True:
-        signed = _cut(unsettled)
-        crowds = materialize(_crowds(signed, comparisons_per_text))
-        if crowds.isEmpty():
+        tasks, oversized = _spread(unsettled, texts_per_task)
+        too_large = F.col("signature").isin(oversized)
+        meetings = [_meet_within_tasks(unsettled.where(~too_large), tasks, comparisons_per_text)]
+        if oversized:
+            meetings.append(_meet_across_tasks(unsettled.where(too_large), comparisons_per_text))
+        pairs, crowds = zip(*meetings, strict=True)
+        settled += pairs
+        crowded = materialize(stack(*crowds).select(*_ROLE, "signature", "rest"))
+        if crowded.isEmpty():
             break
-        settled.append(signed.drop("rest").join(crowds, "signature", "left_anti"))
-        unsettled = materialize(_without_common_ends(materialize(signed.join(crowds, "signature", "left_semi"))))
+        unsettled = materialize(_without_common_ends(crowded))
 
-    signed = stack(signed.drop("rest"), *settled)
-    shorter = signed.where("shorter").select("block", "text", "signature")
-    # Spark's size estimate overlooks that each text has many signatures, so it must not broadcast them.
-    longer = signed.where(~F.col("shorter")).select("block", F.col("text").alias("other"), "signature").hint("merge")
     in_order = F.struct(F.length("text"), "text") < F.struct(F.length("other"), F.col("other").alias("text"))
-    return shorter.join(longer, ["signature", "block"]).where(in_order).select("block", "text", "other")
+    return stack(*settled).where(in_order)
+
+
+def _spread(texts: DataFrame, texts_per_task: int) -> tuple[int, list[int]]:
+    """How many tasks the texts need, and the signatures too large for one, of which there are fewer than tasks."""
+    tasks = max(math.ceil(texts.count() / texts_per_task), texts.sparkSession.sparkContext.defaultParallelism)
+    oversized = texts.groupBy("signature").count().where(F.col("count") > texts_per_task)
+    return tasks, [row.signature for row in oversized.collect()]
+
+
+def _meet_within_tasks(texts: DataFrame, tasks: int, comparisons_per_text: int) -> tuple[DataFrame, DataFrame]:
+    """Cut the texts once. Returns the pairs that meet outside crowds, and the texts in crowds."""
+    # Both the window and the grouping include the parent, so that neither needs a shuffle of its own.
+    signed = _cut(texts.repartition(tasks, "signature"))
+    together = Window.partitionBy("signature", "parent")
+    signed = signed.withColumns(
+        {
+            "crowded": _is_crowded(comparisons_per_text, lambda total: total.over(together)),
+            "met": (F.count_if("shorter").over(together) > 0)
+            & (F.min("text").over(together) < F.max("text").over(together)),
+        }
+    )
+    shorter, longer = (F.collect_list(F.when(F.col("shorter") == role, F.col("text"))) for role in (True, False))
+    pairs = (
+        signed.where(F.col("met") & ~F.col("crowded"))
+        .groupBy("signature", "parent", "block")
+        .agg(shorter.alias("texts"), longer.alias("others"))
+        .select("block", F.explode("texts").alias("text"), "others")
+        .select("block", "text", F.explode("others").alias("other"))
+    )
+    return pairs, signed.where("crowded")
+
+
+def _meet_across_tasks(texts: DataFrame, comparisons_per_text: int) -> tuple[DataFrame, DataFrame]:
+    """``_meet_within_tasks`` for blocks and crowds of any size."""
+    signed = _cut(texts)
+    judged = signed.groupBy("signature").agg(_is_crowded(comparisons_per_text).alias("crowded"))
+    crowds = materialize(judged.where("crowded").select("signature"))
+    settled = signed.select(*_ROLE, "signature").join(crowds, "signature", "left_anti")
+    shorter = settled.where("shorter").select("block", "text", "signature")
+    # Spark's size estimate overlooks that each text has many signatures, so it must not broadcast them.
+    longer = settled.where(~F.col("shorter")).select("block", F.col("text").alias("other"), "signature").hint("merge")
+    pairs = shorter.join(longer, ["signature", "block"]).select("block", "text", "other")
+    return pairs, signed.join(crowds, "signature", "left_semi")
 
 
 def _places(shorter: bool) -> list[list[int]]:
@@ -70,7 +128,7 @@ def _places(shorter: bool) -> list[list[int]]:
 
 
 def _cut(texts: DataFrame) -> DataFrame:
-    """Refine each signature by each piece of the ``rest``, and take that piece out of the rest."""
+    """Refine each signature, the ``parent``, by each piece of the ``rest``, and take that piece out of the rest."""
     places = F.when(F.col("shorter"), F.lit(_places(shorter=True))).otherwise(F.lit(_places(shorter=False)))
     gap, piece, shift = (F.col("place")[index] for index in range(3))
     size = F.length("rest") - gap
@@ -78,18 +136,19 @@ def _cut(texts: DataFrame) -> DataFrame:
     signature = F.xxhash64("signature", size, piece, F.substr("rest", start + 1, end - start))
     rest = F.concat(F.left("rest", start), F.substr("rest", end + 1))
     return (
-        texts.withColumn("place", F.explode(places))
+        texts.withColumn("shorter", F.explode("roles"))
+        .withColumn("place", F.explode(places))
         .where((size >= 0) & (start >= 0) & (end <= F.length("rest")))
-        .select(*_ROLE, signature.alias("signature"), rest.alias("rest"))
+        .select(*_ROLE, F.col("signature").alias("parent"), signature.alias("signature"), rest.alias("rest"))
     )
 
 
-def _crowds(signed: DataFrame, comparisons_per_text: int) -> DataFrame:
-    """The signatures with too many pairs. Texts with no more left than the edits allow are near anyway."""
-    shorter, longer = F.count_if("shorter").cast("double"), F.count_if(~F.col("shorter"))
+def _is_crowded(comparisons_per_text: int, over: Callable[[Column], Column] = lambda total: total) -> Column:
+    """Whether a signature has too many pairs. Texts with no more left than the edits allow are near anyway."""
+    shorter, longer = over(F.count_if("shorter")).cast("double"), over(F.count_if(~F.col("shorter")))
     too_many = shorter * longer > comparisons_per_text * (shorter + longer)
-    divisible = F.min(F.when(F.col("shorter"), F.length("rest"))) > MAX_EDITS
-    return signed.groupBy("signature").agg((too_many & divisible).alias("crowded")).where("crowded").select("signature")
+    divisible = over(F.min(F.when(F.col("shorter"), F.length("rest")))) > MAX_EDITS
+    return too_many & divisible
 
 
 def _without_common_ends(crowded: DataFrame) -> DataFrame:
@@ -107,4 +166,5 @@ def _without_common_ends(crowded: DataFrame) -> DataFrame:
     tail = F.least(shared(F.reverse(rest)), shortest - head)
     ends = materialize(crowded.groupBy("signature").agg(head.alias("head"), tail.alias("tail")))
     middle = F.substr(rest, F.col("head") + 1, F.length(rest) - F.col("head") - F.col("tail"))
-    return crowded.join(ends, "signature").select(*_ROLE, "signature", middle.alias("rest")).distinct()
+    trimmed = crowded.join(ends, "signature").withColumn("rest", middle)
+    return trimmed.groupBy("signature", "block", "text", "rest").agg(F.collect_set("shorter").alias("roles"))
