@@ -40,6 +40,23 @@ def test_a_stopped_night_ends_with_the_gold_of_the_current_rows(spark, messy_sho
         assert_matches_sql(spark.table(f"tonight.{name}"), JOBS[name], applied)
 
 
+def test_a_night_keeps_null_repeated_and_hot_keys_when_nothing_is_broadcast(
+    shuffling_spark, messy_shop, current, tmp_path
+):
+    publish_gold(shuffling_spark, messy_shop, database="shuffled", as_of=date(2025, 7, 1))
+    applied = write_shop(tmp_path, **current)
+    for name in GOLD_TABLES:
+        assert_matches_sql(shuffling_spark.table(f"shuffled.{name}"), JOBS[name], applied)
+
+
+@pytest.mark.parametrize("shop", ["sparse_shop", "empty_shop"])
+def test_a_night_copes_with_missing_values_and_empty_tables(spark, request, shop):
+    source = request.getfixturevalue(shop)
+    publish_gold(spark, source, database=shop, as_of=date(2025, 7, 1), apply_feeds=False)
+    for name in GOLD_TABLES:
+        assert_matches_sql(spark.table(f"{shop}.{name}"), JOBS[name], source)
+
+
 def test_each_night_reports_what_its_names_showed(spark, tmp_path, warehouse):
     times = dict.fromkeys(["created_at", "shipped_at"], at("2025-06-20"))
     order = {"order_id": 1, "user_id": 1, "status": "Shipped", **times}

@@ -1,12 +1,15 @@
 """Properties of the physical plans that results alone do not show, but that large tables depend on."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 
 from tillhouse.jobs import JOBS
-from tillhouse.operators import item_base, skew
+from tillhouse.operators import item_base, rollups, skew
+from tillhouse.plans.gold import GOLD_TABLES
 from tillhouse.sources.raw import read_table
+from tillhouse.sources.table import Table
 
 
 @pytest.fixture
@@ -18,6 +21,19 @@ def plan_of(shuffling_spark, sample_shop, capsys):
     return explain
 
 
+@pytest.fixture
+def raw_inputs(monkeypatch):
+    """The raw tables that are scanned to write each stored table."""
+    inputs, stage = {}, Table.stage
+
+    def noted_stage(table, rows, *arguments):
+        inputs[table.path.rpartition("/")[2]] = set(re.findall(r"/(shop_\w+)\.parquet", " ".join(rows.inputFiles())))
+        return stage(table, rows, *arguments)
+
+    monkeypatch.setattr(Table, "stage", noted_stage)
+    return inputs
+
+
 def columns_read(plan):
     return {frozenset(re.findall(r"(\w+):", schema)) for schema in re.findall(r"ReadSchema: struct<(.*)>", plan)}
 
@@ -88,3 +104,25 @@ def test_a_rebuild_looks_for_hot_keys_once_per_table(shuffling_spark, sample_sho
         monkeypatch.setattr(module, "find_hot_keys_of", noted_search)
     JOBS["warehouse_refresh"](shuffling_spark, sample_shop)
     assert searches == [(["user_id"],), (["order_id"], ["user_id"]), (["order_id"], ["user_id"])]
+
+
+def test_a_night_sums_the_items_once_and_looks_for_hot_keys_once_per_table(shuffling_spark, messy_shop, raw_inputs):
+    with (
+        patch.object(skew, "find_hot_keys_of", wraps=skew.find_hot_keys_of) as search,
+        patch.object(rollups, "item_totals", wraps=rollups.item_totals) as summing,
+    ):
+        JOBS["publish_gold"](shuffling_spark, messy_shop, database="shared", apply_feeds=False)
+    assert [raw_inputs[name] for name in GOLD_TABLES] == [{"shop_users", "shop_orders"}] * 3
+    assert (summing.call_count, search.call_count) == (1, 2)
+
+
+def test_shared_totals_are_joined_without_another_shuffle_and_then_freed(shuffling_spark, messy_shop):
+    orders, items = (read_table(shuffling_spark, messy_shop, name) for name in ("shop_orders", "shop_order_items"))
+    kept = shuffling_spark.sparkContext._jsc.getPersistentRDDs
+    before = set(kept())
+    with rollups.shared_totals(items) as shared:
+        for totals in shared.known.values():
+            join = orders.join(totals, "order_id", "left")._jdf.queryExecution().executedPlan().toString()
+            above_the_totals, found, _ = join.partition("InMemoryTableScan")
+            assert found and above_the_totals.count("Exchange") == 1
+    assert set(kept()) <= before

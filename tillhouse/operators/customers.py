Sum the items once a night in gold_nightly_publish

Symptom: Each night read the items three times and the orders seven times to build three gold tables.
Evidence: Every table summed the items per order and searched for hot keys on its own, from a full-width copy of the updated tables. With 1.76 million items, two nights made 49 file scans in 128 stages.
Fix: The three tables share one hot-key search and one per-order sum, kept on the executors' disks in join order until gold is stored. Updated items feed that sum directly, and feeds are applied only to the columns that gold uses.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1213 -> 1172 s, shuffle 6.94 -> 6.29 GB, spill 0.00 -> 0.00 GB, read 4.31 -> 4.38 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 654 -> 189 MB; at 6 GB of input CPU 5129 -> 3862 s, shuffle 53.50 -> 44.36 GB, spill 0.00 -> 0.00 GB, read 26.73 -> 26.57 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 1174 -> 851 MB; with hot keys, at 1 GB of input CPU 1220 -> 1064 s, shuffle 6.79 -> 6.12 GB, spill 0.00 -> 0.00 GB, read 4.26 -> 4.35 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 654 -> 189 MB.

@@ -16,7 +16,7 @@ from tillhouse.operators.cleaning import clean_orders, normalise_users
 from tillhouse.operators.joins import skew_join
 from tillhouse.operators.ordering import sliced_scan
 from tillhouse.operators.quantiles import values_at_ranks
-from tillhouse.operators.rollups import account_ids, item_totals, net_revenue_by_user, user_countries
+from tillhouse.operators.rollups import UNKNOWN_TOTALS, SharedTotals, account_ids, net_revenue_by_user, user_countries
 from tillhouse.operators.skew import UNKNOWN_SKEW, ShopSkew
 from tillhouse.rules import (
     CHURNED,
@@ -36,7 +36,9 @@ _AMOUNTS = ("receita_bruta", "receita_liquida", "perda_devolucoes", "ticket_medi
 _ITEM_SUMS = ("priced", "gross", "net", "lost")
 
 
-def _customer_orders(orders: DataFrame, items: DataFrame, skew: ShopSkew = UNKNOWN_SKEW) -> DataFrame:
+def _customer_orders(
+    orders: DataFrame, items: DataFrame, skew: ShopSkew = UNKNOWN_SKEW, totals: SharedTotals = UNKNOWN_TOTALS
+) -> DataFrame:
     """One row per customer and order, with the order's item totals and its number of ``copies``.
 
     The grouping reuses the join's partitioning by order, and the step to customers that follows is
@@ -44,7 +46,7 @@ def _customer_orders(orders: DataFrame, items: DataFrame, skew: ShopSkew = UNKNO
     """
     rows = clean_orders(orders).select("order_id", "user_id", "created_at", has_status(COMPLETE).alias("complete"))
     return (
-        skew_join(rows, item_totals(items, RETURNS_AND_CANCELLATIONS), "order_id", hot_left=skew.orders)
+        skew_join(rows, totals.of(items, RETURNS_AND_CANCELLATIONS), "order_id", hot_left=skew.orders)
         .groupBy("order_id", "user_id")
         .agg(
             F.count("*").alias("copies"),
@@ -57,11 +59,17 @@ def _customer_orders(orders: DataFrame, items: DataFrame, skew: ShopSkew = UNKNO
     )
 
 
-def purchase_metrics(orders: DataFrame, items: DataFrame, as_of: date, skew: ShopSkew = UNKNOWN_SKEW) -> DataFrame:
+def purchase_metrics(
+    orders: DataFrame,
+    items: DataFrame,
+    as_of: date,
+    skew: ShopSkew = UNKNOWN_SKEW,
+    totals: SharedTotals = UNKNOWN_TOTALS,
+) -> DataFrame:
     """Orders, dates and amounts per ordering customer. A repeated order row repeats its items."""
     priced, gross, net, lost = (F.sum(F.col(name) * F.col("copies")) for name in _ITEM_SUMS)
     return (
-        _customer_orders(orders, items, skew)
+        _customer_orders(orders, items, skew, totals)
         .groupBy("user_id")
         .agg(
             F.count("*").alias("total_pedidos"),
@@ -108,6 +116,7 @@ def customer_dimension(
     as_of: date,
     rules: Rules = DEFAULT_RULES,
     skew: ShopSkew = UNKNOWN_SKEW,
+    totals: SharedTotals = UNKNOWN_TOTALS,
 ) -> DataFrame:
     """Every user row with its metrics and segments; those who never bought get zeros."""
     profile = normalise_users(users).select(
@@ -124,7 +133,8 @@ def customer_dimension(
         F.col("created_at").alias("user_created_at"),
         year_of("created_at").alias("safra_cadastro"),
     )
-    measured = skew_join(profile, purchase_metrics(orders, items, as_of, skew), "user_id", hot_left=skew.accounts)
+    metrics = purchase_metrics(orders, items, as_of, skew, totals)
+    measured = skew_join(profile, metrics, "user_id", hot_left=skew.accounts)
     return with_segments(measured, rules).select(
         *profile.columns,
         *[or_zero(name).alias(name) for name in ("total_pedidos", "pedidos_completos", "dias_inativo")],

@@ -1,15 +1,21 @@
 """One row per user or per order. Joining these in place of raw rows keeps repeats from multiplying."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.frames import named
 from tillhouse.functions.nulls import present
 from tillhouse.functions.numbers import round_money
 from tillhouse.functions.revenue import kept_price, lost_price, net_revenue
 from tillhouse.functions.text import upper_key
 from tillhouse.operators.joins import skew_join
+from tillhouse.operators.skew import HotKeys
+from tillhouse.rules import RETURNS, RETURNS_AND_CANCELLATIONS
+from tillhouse.scratch import kept_on_disk
 
 
 def account_ids(users: DataFrame) -> DataFrame:
@@ -27,9 +33,11 @@ def user_countries(users: DataFrame) -> DataFrame:
     return per_account(users, F.min(upper_key("country")).alias("country"))
 
 
-def with_country(rows: DataFrame, users: DataFrame, left_keys: DataFrame | None = None) -> DataFrame:
+def with_country(
+    rows: DataFrame, users: DataFrame, left_keys: DataFrame | None = None, hot_left: HotKeys | None = None
+) -> DataFrame:
     """Add the country of each row's ``user_id``; null for unknown users. No row is lost or repeated."""
-    return skew_join(rows, user_countries(users), "user_id", left_keys=left_keys)
+    return skew_join(rows, user_countries(users), "user_id", left_keys=left_keys, hot_left=hot_left)
 
 
 def distinct_orders(orders: DataFrame) -> DataFrame:
@@ -38,8 +46,8 @@ def distinct_orders(orders: DataFrame) -> DataFrame:
     return orders.groupBy("order_id").agg(*[F.min(column).alias(column) for column in columns])
 
 
-def item_totals(items: DataFrame, lost_statuses: Sequence[str], *also_by: Column | str) -> DataFrame:
-    """Per order: its ``items``, how many are ``priced``, and their ``gross``, ``net`` and ``lost`` sums."""
+def item_totals(items: DataFrame, lost_statuses: Sequence[str], *also_by: Column | str, **more: Column) -> DataFrame:
+    """Per order: its ``items``, how many are ``priced``, their ``gross``, ``net`` and ``lost`` sums, and ``more``."""
     price = F.col("sale_price")
     return (
         items.where(present("order_id"))
@@ -50,10 +58,40 @@ def item_totals(items: DataFrame, lost_statuses: Sequence[str], *also_by: Column
             F.sum(price).alias("gross"),
             F.sum(kept_price(price, lost_statuses)).alias("net"),
             F.sum(lost_price(price, lost_statuses)).alias("lost"),
+            *named(more),
         )
     )
 
 
+@dataclass(frozen=True)
+class SharedTotals:
+    """``item_totals`` by the statuses that they write off, for several tables to share."""
+
+    known: Mapping[tuple[str, ...], DataFrame]
+
+    def of(self, items: DataFrame, lost_statuses: tuple[str, ...]) -> DataFrame:
+        """The totals of ``items``, which are summed only if they are not known."""
+        return self.known[lost_statuses] if lost_statuses in self.known else item_totals(items, lost_statuses)
+
+
+UNKNOWN_TOTALS = SharedTotals({})
+
+
+@contextmanager
+def shared_totals(items: DataFrame) -> Iterator[SharedTotals]:
+    """Sum the items once, under both meanings of net revenue, for the tables that are stored within the block."""
+    price = F.col("sale_price")
+    per_order = item_totals(
+        items,
+        RETURNS,
+        strict_net=F.sum(kept_price(price, RETURNS_AND_CANCELLATIONS)),
+        strict_lost=F.sum(lost_price(price, RETURNS_AND_CANCELLATIONS)),
+    )
+    with kept_on_disk(per_order.sortWithinPartitions("order_id")) as both:
+        strict = both.drop("net", "lost").withColumnsRenamed({"strict_net": "net", "strict_lost": "lost"})
+        yield SharedTotals({RETURNS: both.drop("strict_net", "strict_lost"), RETURNS_AND_CANCELLATIONS: strict})
+
+
 def net_revenue_by_user(items: DataFrame) -> DataFrame:
     """Each buyer's ``net_revenue`` in cents, going by the user named on the items themselves."""
     return items.where(present("user_id")).groupBy("user_id").agg(round_money(net_revenue()).alias("net_revenue"))

@@ -13,7 +13,14 @@ from tillhouse.functions.text import upper_key
 from tillhouse.operators.cleaning import shipping_measures
 from tillhouse.operators.joins import skew_join
 from tillhouse.operators.quantiles import exact_medians
-from tillhouse.operators.rollups import distinct_orders, item_totals, per_account, user_countries, with_country
+from tillhouse.operators.rollups import (
+    UNKNOWN_TOTALS,
+    SharedTotals,
+    distinct_orders,
+    per_account,
+    user_countries,
+    with_country,
+)
 from tillhouse.operators.skew import UNKNOWN_SKEW, ShopSkew
 from tillhouse.rules import CANCELLED, DEFAULT_RULES, GOLD_AGE_BANDS, RETURNED, RETURNS, Rules
 from tillhouse.scratch import materialize
@@ -49,7 +56,12 @@ def shipped_lines(users: DataFrame, orders: DataFrame, items: DataFrame) -> Data
 
 
 def _country_totals(
-    users: DataFrame, orders: DataFrame, items: DataFrame, rules: Rules, skew: ShopSkew = UNKNOWN_SKEW
+    users: DataFrame,
+    orders: DataFrame,
+    items: DataFrame,
+    rules: Rules,
+    skew: ShopSkew = UNKNOWN_SKEW,
+    totals: SharedTotals = UNKNOWN_TOTALS,
 ) -> DataFrame:
     """Sums over the ``shipped_lines`` of each known country, computed without producing the lines.
 
@@ -61,7 +73,7 @@ def _country_totals(
     residents = _countries(users).where(present("user_id", "country"))
     residents = residents.groupBy("user_id", "country").agg(F.count("*").alias("copies"))
     located = skew_join(shipped, residents, "user_id", "inner", hot_left=skew.buyers)
-    weighed = skew_join(located, item_totals(items, RETURNS), "order_id", left_keys=shipped, hot_left=skew.orders)
+    weighed = skew_join(located, totals.of(items, RETURNS), "order_id", left_keys=shipped, hot_left=skew.orders)
 
     lines = F.col("copies") * F.coalesce("items", F.lit(1))
     parts = {
@@ -88,10 +100,15 @@ def _mean_days() -> list[Column]:
 
 
 def performance_by_country(
-    users: DataFrame, orders: DataFrame, items: DataFrame, rules: Rules = DEFAULT_RULES, skew: ShopSkew = UNKNOWN_SKEW
+    users: DataFrame,
+    orders: DataFrame,
+    items: DataFrame,
+    rules: Rules = DEFAULT_RULES,
+    skew: ShopSkew = UNKNOWN_SKEW,
+    totals: SharedTotals = UNKNOWN_TOTALS,
 ) -> DataFrame:
     """Orders, revenue, return loss and shipping performance of each country's shipped orders."""
-    return _country_totals(users, orders, items, rules, skew).select(
+    return _country_totals(users, orders, items, rules, skew, totals).select(
         "country",
         "total_pedidos",
         F.col("lines").alias("total_itens"),
@@ -121,12 +138,19 @@ def service_by_country(
     return report.orderBy(F.desc("total_pedidos"), "country").limit(limit)
 
 
-def order_facts(users: DataFrame, orders: DataFrame, items: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def order_facts(
+    users: DataFrame,
+    orders: DataFrame,
+    items: DataFrame,
+    rules: Rules = DEFAULT_RULES,
+    skew: ShopSkew = UNKNOWN_SKEW,
+    totals: SharedTotals = UNKNOWN_TOTALS,
+) -> DataFrame:
     """Exactly one row per shipped order, with its country, amounts and shipping measures."""
     shipped = shipped_orders(orders)
-    priced = distinct_orders(shipped).join(item_totals(items, RETURNS), "order_id", "left")
+    priced = distinct_orders(shipped).join(totals.of(items, RETURNS), "order_id", "left")
     return (
-        with_country(priced, users, left_keys=shipped)
+        with_country(priced, users, left_keys=shipped, hot_left=skew.buyers)
         .select(
             "order_id",
             "user_id",

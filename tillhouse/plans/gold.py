@@ -11,7 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from tillhouse.functions.dates import month_of
 from tillhouse.operators.customers import customer_dimension
+from tillhouse.operators.rollups import UNKNOWN_TOTALS, SharedTotals
 from tillhouse.operators.sales import order_facts, performance_by_country
+from tillhouse.operators.skew import UNKNOWN_SKEW, ShopSkew
 from tillhouse.rules import DEFAULT_RULES, EXTRACT_DATE, Rules
 from tillhouse.sources.raw import read_shop
 from tillhouse.sources.schemas import Shop
@@ -69,24 +71,28 @@ def fct_sales_orders(
 
 @dataclass(frozen=True)
 class Gold:
-    """Builds the gold tables of one state of the shop."""
+    """Builds the gold tables of one state of the shop. They share its ``skew`` and ``totals``, if given."""
 
     warehouse: Warehouse
     shop: Shop
     rules: Rules = DEFAULT_RULES
     database: str | None = None
+    skew: ShopSkew = UNKNOWN_SKEW
+    totals: SharedTotals = UNKNOWN_TOTALS
 
     def store_customers(self, as_of: date) -> DataFrame:
         """Replace ``dim_customers_gold``."""
-        return self._store("dim_customers_gold", customer_dimension(*self.shop, as_of, self.rules))
+        customers = customer_dimension(*self.shop, as_of, self.rules, self.skew, self.totals)
+        return self._store("dim_customers_gold", customers)
 
     def store_countries(self) -> DataFrame:
         """Replace ``fct_sales_performance``."""
-        return self._store("fct_sales_performance", performance_by_country(*self.shop, self.rules))
+        countries = performance_by_country(*self.shop, self.rules, self.skew, self.totals)
+        return self._store("fct_sales_performance", countries)
 
     def store_orders(self) -> DataFrame:
         """Replace ``fct_sales_orders``."""
-        facts = order_facts(*self.shop, self.rules)
+        facts = order_facts(*self.shop, self.rules, self.skew, self.totals)
         return self._store("fct_sales_orders", facts, unique="order_id", partition_by=month_of("order_created_at"))
 
     def _store(self, name: str, rows: DataFrame, **options: Column | str) -> DataFrame:

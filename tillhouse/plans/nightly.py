@@ -11,6 +11,9 @@ from tillhouse.frames import named, stack
 from tillhouse.functions.dates import day_of
 from tillhouse.functions.numbers import from_cents, in_cents, or_zero
 from tillhouse.operators.changes import with_feed_applied
+from tillhouse.operators.cleaning import clean_orders
+from tillhouse.operators.rollups import shared_totals
+from tillhouse.operators.skew import ShopSkew
 from tillhouse.plans.gold import GOLD_TABLES, Gold
 from tillhouse.rules import ACTIVE, CHURNED, DEFAULT_RULES, EXTRACT_DATE, FEED_END_DATE, Rules
 from tillhouse.scratch import materialize, scratch_scope
@@ -39,10 +42,13 @@ def publish_gold(
     with scratch_scope(spark):
         if apply_feeds:
             feeds = read_tables(spark, source, USER_UPDATES, ORDER_UPDATES, ITEM_UPDATES)
-            current = map(with_feed_applied, shop, feeds, ("id", "order_id", "id"))
-            shop = Shop(*in_parallel(spark, *[partial(materialize, rows) for rows in current]))
-        gold = Gold(warehouse, shop, rules, database)
-        in_parallel(spark, partial(gold.store_customers, as_of), gold.store_countries, gold.store_orders)
+            users, orders, items = map(with_feed_applied, _used_by_gold(shop), feeds, ("id", "order_id", "id"))
+            # The items are read only once, for their totals.
+            shop = Shop(*in_parallel(spark, partial(materialize, users), partial(materialize, orders)), items)
+        skew = ShopSkew.find(shop.users, clean_orders(shop.orders))
+        with shared_totals(shop.items) as per_order:
+            gold = Gold(warehouse, shop, rules, database, skew, per_order)
+            in_parallel(spark, partial(gold.store_customers, as_of), gold.store_countries, gold.store_orders)
     totals = stack(*[_control_total(spark.table(f"{database}.{name}"), name, as_of) for name in GOLD_TABLES])
     runs = warehouse.table("gold_runs", partition_by=F.col("as_of"))
     runs.replace(totals, [as_of])
@@ -67,6 +73,12 @@ def gold_nightly_publish(
     return stack(publish(database, extracted_on, apply_feeds=False), publish(database, as_of))
 
 
+def _used_by_gold(shop: Shop) -> Shop:
+    """Changes are applied as whole rows, so Spark cannot leave out the other columns by itself."""
+    items = shop.items.select("id", "order_id", "status", "sale_price")
+    return Shop(shop.users.drop("postal_code"), shop.orders.drop("returned_at"), items)
+
+
 def _control_total(table: DataFrame, name: str, as_of: date) -> DataFrame:
     totals = {"row_count": F.count("*"), "net_revenue": from_cents(or_zero(F.sum(in_cents("receita_liquida"))))}
     if "segmento_recencia" in table.columns:

@@ -1,4 +1,4 @@
-"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
+"""Intermediate results that survive the loss of an executor, most of them in the cluster's shared folder."""
 
 import atexit
 import shutil
@@ -9,6 +9,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import partial
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.sources.files import Files
@@ -65,6 +66,22 @@ def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFra
             Files(spark, folder).remove(folder)
 
 
+@contextmanager
+def kept_on_disk(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute ``rows`` once onto the executors' disks, and free them at the end of the block.
+
+    Unlike ``materialize``, this keeps their partitioning and order, so a join on the key that they
+    were grouped by need not shuffle them again. What a lost executor held is recomputed.
+    """
+    rows.persist(StorageLevel.DISK_ONLY)
+    try:
+        # Spark plans with the partitioning only once the rows are there.
+        rows.count()
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def _write_step(made: list[str] | None, rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = new_folder(spark, "step")
