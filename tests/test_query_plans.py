@@ -106,6 +106,14 @@ def test_a_rebuild_looks_for_hot_keys_once_per_table(shuffling_spark, sample_sho
     assert searches == [(["user_id"],), (["order_id"], ["user_id"]), (["order_id"], ["user_id"])]
 
 
+def test_a_rebuild_groups_the_items_by_order_once(shuffling_spark, messy_shop, raw_inputs):
+    with patch.object(rollups, "item_totals", wraps=rollups.item_totals) as summing:
+        JOBS["warehouse_refresh"](shuffling_spark, messy_shop)
+    from_items = {name for name, tables in raw_inputs.items() if "shop_order_items" in tables}
+    assert from_items == {"audit_broken_user_ids", "audit_report", "order_items_clean"}
+    assert summing.call_count == 1
+
+
 def test_a_night_sums_the_items_once_and_looks_for_hot_keys_once_per_table(shuffling_spark, messy_shop, raw_inputs):
     with (
         patch.object(skew, "find_hot_keys_of", wraps=skew.find_hot_keys_of) as search,

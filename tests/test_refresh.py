@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from tests.results import assert_matches_sql, assert_rows
+from tests.results import assert_matches_sql, assert_rows, sql_rows
 from tests.shops import at, write_shop
 from tillhouse import Rules, Warehouse
 from tillhouse.cli import main
@@ -103,6 +103,21 @@ def test_findings_are_stored_without_stopping_the_run(refreshed, shop):
     }
 
 
+@pytest.mark.parametrize("tables", ["messy_shop", "empty_shop"])
+def test_audit_and_gold_account_for_null_repeated_and_unknown_order_ids(shuffling_spark, warehouse, request, tables):
+    source = request.getfixturevalue(tables)
+    warehouse_refresh(shuffling_spark, source, warehouse.location)
+    broken = """
+        SELECT order_id, count(*) FILTER (is_order) AS orders, count(*) FILTER (NOT is_order)
+        FROM (SELECT order_id, true AS is_order FROM shop_orders UNION ALL SELECT order_id, false FROM shop_order_items)
+        GROUP BY order_id HAVING order_id IS NULL OR orders != 1
+    """
+    assert_rows(warehouse.read("audit_broken_order_ids"), sql_rows(source, broken))
+    assert_matches_sql(warehouse.read("audit_report"), JOBS["bronze_audit"], source)
+    for name in LAYERS["gold"]:
+        assert_matches_sql(warehouse.read(name), JOBS[name], source)
+
+
 def test_a_lost_item_holds_back_gold_until_a_good_run(spark, shop, warehouse, monkeypatch):
     join = item_base.join_item_base
     with monkeypatch.context() as patch, pytest.raises(ValidationError, match="lost 1 of 4 items"):

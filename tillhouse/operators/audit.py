@@ -25,6 +25,7 @@ from tillhouse.operators.profiling import (
     repeats,
     surplus_rows,
 )
+from tillhouse.operators.rollups import UNKNOWN_TOTALS, SharedTotals
 from tillhouse.rules import CANCELLED, DEFAULT_RULES, RETURNED, RETURNS_AND_CANCELLATIONS, STATUSES, Rules
 from tillhouse.scratch import materialize
 from tillhouse.session import in_parallel
@@ -40,9 +41,10 @@ def broken_user_ids(shop: Shop) -> DataFrame:
     return broken_keys({USERS: (shop.users, "id"), ORDERS: (shop.orders, "user_id"), ITEMS: (shop.items, "user_id")})
 
 
-def broken_order_ids(shop: Shop) -> DataFrame:
+def broken_order_ids(shop: Shop, totals: SharedTotals = UNKNOWN_TOTALS) -> DataFrame:
     """Order ids that are null, repeated or unknown, with their rows in each table."""
-    return broken_keys({ORDERS: (shop.orders, "order_id"), ITEMS: (shop.items, "order_id")})
+    tables = {ORDERS: (shop.orders, "order_id"), ITEMS: (totals.counts(shop.items), "order_id")}
+    return broken_keys(tables, weights={ITEMS: F.col("items")})
 
 
 def shared_emails(users: DataFrame) -> DataFrame:

@@ -63,20 +63,22 @@ def range_profile(rows: DataFrame, column: str, low: float, high: float) -> Data
     )
 
 
-def broken_keys(tables: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
+def broken_keys(tables: Mapping[str, tuple[DataFrame, str]], weights: Mapping[str, Column] | None = None) -> DataFrame:
     """Each value of a shared ``key`` that is null, or that the first table repeats or lacks.
 
     ``tables`` maps an output column, which counts the value's rows in a table, to that table and
     the name the key has there. This one pre-aggregated shuffle answers all questions about repeats
-    and orphans, without a join.
+    and orphans, without a join. For a table that comes counted already, ``weights`` says how many
+    rows each of its rows stands for.
     """
+    weights = dict.fromkeys(tables, F.lit(1)) | dict(weights or {})
     keys = stack(
         *[
-            rows.select(F.col(key).alias("key"), F.lit(index).alias("table"))
-            for index, (rows, key) in enumerate(tables.values())
+            rows.select(F.col(key).alias("key"), F.lit(index).alias("table"), weights[name].alias("rows"))
+            for index, (name, (rows, key)) in enumerate(tables.items())
         ]
     )
-    counts = [F.count_if(F.col("table") == index).alias(name) for index, name in enumerate(tables)]
+    counts = [sum_where(F.col("table") == index, "rows").alias(name) for index, name in enumerate(tables)]
     return keys.groupBy("key").agg(*counts).where(F.isnull("key") | (F.col(next(iter(tables))) != 1))
 
 

@@ -46,11 +46,16 @@ def distinct_orders(orders: DataFrame) -> DataFrame:
     return orders.groupBy("order_id").agg(*[F.min(column).alias(column) for column in columns])
 
 
-def item_totals(items: DataFrame, lost_statuses: Sequence[str], *also_by: Column | str, **more: Column) -> DataFrame:
-    """Per order: its ``items``, how many are ``priced``, their ``gross``, ``net`` and ``lost`` sums, and ``more``."""
+def item_totals(
+    items: DataFrame, lost_statuses: Sequence[str], *also_by: Column | str, orderless: bool = False, **more: Column
+) -> DataFrame:
+    """Per order: its ``items``, how many are ``priced``, their ``gross``, ``net`` and ``lost`` sums, and ``more``.
+
+    With ``orderless``, the items that name no order are summed too, under a null ``order_id``.
+    """
     price = F.col("sale_price")
     return (
-        items.where(present("order_id"))
+        (items if orderless else items.where(present("order_id")))
         .groupBy("order_id", *also_by)
         .agg(
             F.count("*").alias("items"),
@@ -71,7 +76,14 @@ class SharedTotals:
 
     def of(self, items: DataFrame, lost_statuses: tuple[str, ...]) -> DataFrame:
         """The totals of ``items``, which are summed only if they are not known."""
-        return self.known[lost_statuses] if lost_statuses in self.known else item_totals(items, lost_statuses)
+        if lost_statuses in self.known:
+            return self.known[lost_statuses].where(present("order_id"))
+        return item_totals(items, lost_statuses)
+
+    def counts(self, items: DataFrame) -> DataFrame:
+        """Rows whose column ``items`` adds up to the number of items of each ``order_id``, null included."""
+        counted = self.known.get(RETURNS, items.withColumn("items", F.lit(1)))
+        return counted.select("order_id", "items")
 
 
 UNKNOWN_TOTALS = SharedTotals({})
@@ -84,6 +96,7 @@ def shared_totals(items: DataFrame) -> Iterator[SharedTotals]:
     per_order = item_totals(
         items,
         RETURNS,
+        orderless=True,
         strict_net=F.sum(kept_price(price, RETURNS_AND_CANCELLATIONS)),
         strict_lost=F.sum(lost_price(price, RETURNS_AND_CANCELLATIONS)),
     )

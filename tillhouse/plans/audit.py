@@ -10,6 +10,7 @@ from tillhouse.functions.numbers import percent
 from tillhouse.functions.revenue import has_status
 from tillhouse.operators import audit, profiling
 from tillhouse.operators.profiling import frequencies, largest, repeats
+from tillhouse.operators.rollups import UNKNOWN_TOTALS, SharedTotals
 from tillhouse.rules import CANCELLED, COMPLETE, DEFAULT_RULES, PROCESSING, RETURNED, SHIPPED, Rules
 from tillhouse.sources.raw import read_shop, read_table, read_tables
 from tillhouse.sources.schemas import ITEMS, ORDERS, USERS, Shop
@@ -30,12 +31,12 @@ def bronze_audit(
     return store_audit(Warehouse(spark, output), read_shop(spark, source), rules)
 
 
-def store_audit(warehouse: Warehouse, raw: Shop, rules: Rules) -> DataFrame:
+def store_audit(warehouse: Warehouse, raw: Shop, rules: Rules, totals: SharedTotals = UNKNOWN_TOTALS) -> DataFrame:
     """Store the offending keys, then the report and short lists drawn from them; return the report."""
     user_ids, order_ids, emails, _ = warehouse.replace_all(
         {
             "audit_broken_user_ids": audit.broken_user_ids(raw),
-            "audit_broken_order_ids": audit.broken_order_ids(raw),
+            "audit_broken_order_ids": audit.broken_order_ids(raw, totals),
             "audit_shared_emails": audit.shared_emails(raw.users),
             "audit_country_spellings": audit.country_spellings(raw.users),
         }

@@ -10,6 +10,7 @@ from tillhouse.frames import stack
 from tillhouse.functions.numbers import from_cents, in_cents
 from tillhouse.operators.cleaning import clean_orders, clean_shop, merge_country_spellings
 from tillhouse.operators.customers import customer_dimension
+from tillhouse.operators.rollups import shared_totals
 from tillhouse.operators.sales import performance_by_country
 from tillhouse.operators.skew import ShopSkew
 from tillhouse.plans.audit import store_audit
@@ -45,24 +46,25 @@ def warehouse_refresh(
     ``merge_countries``, the codes and long forms in ``country_aliases`` count as their country.
     """
     warehouse, raw = Warehouse(spark, output), read_shop(spark, source)
-    failing_rows = _log_findings(store_audit(warehouse, raw, rules))
-    if merge_countries:
-        merged = merge_country_spellings(raw.users, read_table(spark, source, COUNTRY_ALIASES))
-        raw = raw._replace(users=merged.drop("mapped"))
-    skew = ShopSkew.find(raw.users, clean_orders(raw.orders))
-
-    def store_silver() -> None:
-        silver = warehouse.replace_all(dict(zip(CLEAN_TABLES, clean_shop(raw, rules), strict=True)))
-        store_item_base(warehouse, Shop(*silver), lambda: failing_rows[ORDERS, "orphan_user"], skew)
-
-    # Gold needs what silver leaves out: users without an id, items without a user, unrounded prices.
-    dimension, facts = map(warehouse.table, LAYERS["gold"])
-    _, *gold = in_parallel(
-        spark,
-        store_silver,
-        lambda: dimension.stage(customer_dimension(*raw, as_of, rules, skew)),
-        lambda: facts.stage(performance_by_country(*raw, rules, skew)),
-    )
+    with shared_totals(raw.items) as totals:
+        failing_rows = _log_findings(store_audit(warehouse, raw, rules, totals))
+        if merge_countries:
+            merged = merge_country_spellings(raw.users, read_table(spark, source, COUNTRY_ALIASES))
+            raw = raw._replace(users=merged.drop("mapped"))
+        skew = ShopSkew.find(raw.users, clean_orders(raw.orders))
+
+        def store_silver() -> None:
+            silver = warehouse.replace_all(dict(zip(CLEAN_TABLES, clean_shop(raw, rules), strict=True)))
+            store_item_base(warehouse, Shop(*silver), lambda: failing_rows[ORDERS, "orphan_user"], skew)
+
+        # Gold needs what silver leaves out: users without an id, items without a user, unrounded prices.
+        dimension, facts = map(warehouse.table, LAYERS["gold"])
+        _, *gold = in_parallel(
+            spark,
+            store_silver,
+            lambda: dimension.stage(customer_dimension(*raw, as_of, rules, skew, totals)),
+            lambda: facts.stage(performance_by_country(*raw, rules, skew, totals)),
+        )
     for version in gold:
         version.publish()
 
