@@ -3,13 +3,19 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.results import assert_matches_sql, assert_rows, sql_rows
 from tests.shops import at, land, messy_tables, write_shop
-from tillhouse.plans.restatements import MonthlyRevenue, customer_metrics_incremental, monthly_revenue_restated
+from tillhouse.plans.restatements import (
+    CustomerMetrics,
+    MonthlyRevenue,
+    customer_metrics_incremental,
+    monthly_revenue_restated,
+)
 from tillhouse.plans.retention import recency_snapshots
 from tillhouse.plans.upserts import customer_location_history, orders_upsert, users_upsert
-from tillhouse.sources.raw import read_table
+from tillhouse.sources.raw import read_table, read_tables
 
 FEEDS = ("user_updates", "order_updates", "item_updates")
 
@@ -94,6 +100,46 @@ def test_only_the_old_and_new_owner_of_a_moved_order_are_recomputed(spark, tmp_p
     assert_rows(stored.read(stored.folders[1:]).select("user_id"), [(1,), (2,)])
 
 
+def test_customer_metrics_read_each_message_of_a_batch_once(spark, sparse_shop, warehouse):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def note_read():
+        reads.add(1)
+        return True
+
+    feeds = read_tables(spark, sparse_shop, "order_updates", "item_updates")
+    metrics = CustomerMetrics(warehouse)
+    metrics.start(*read_tables(spark, sparse_shop, "shop_orders", "shop_order_items"))
+    metrics.apply(*[feed.where(note_read.asNondeterministic()()) for feed in feeds])
+    assert reads.value == sum(feed.count() for feed in feeds)
+
+
+def test_rows_that_left_a_customer_earlier_stay_with_their_new_owner(shuffling_spark, tmp_path, warehouse):
+    def order(order_id, user_id):
+        return {"order_id": order_id, "user_id": user_id, "status": "Complete"}
+
+    def item(item_id, order_id, price):
+        return {"id": item_id, "order_id": order_id, "sale_price": price}
+
+    def refreshed():
+        metrics = customer_metrics_incremental(shuffling_spark, source, warehouse.location)
+        return metrics.select("user_id", "order_count", "net_revenue")
+
+    source = write_shop(
+        tmp_path / "raw",
+        shop_orders=[order(1, 1), order(1, 1), order(2, 1), order(3, 2), order(4, 1)],
+        shop_order_items=[item(None, 1, 1.0), *[item(1, 1, 2.0)] * 2, item(2, 1, 8.0), item(3, 2, 16.0)],
+        order_updates=[message(1, 5, **order(2, 2)), message(2, 5, **order(4, None))],
+        item_updates=[message(1, 5, **item(2, 3, 8.0)), message(2, 5, **item(4, None, 32.0))],
+    )
+    assert_rows(refreshed(), [(1, 1, 5.0), (2, 2, 24.0)])
+
+    outdated = [message(3, 1, **item(2, 1, 64.0)), message(4, 1, **item(4, 1, 64.0))]
+    land(source, "item_updates", [*outdated, message(5, 9, **item(1, 1, 3.0)), message(6, 9, **item(None, 1, 64.0))])
+    assert_rows(refreshed(), [(1, 1, 4.0), (2, 2, 24.0)])
+
+
 def test_rebuilding_one_snapshot_leaves_the_other_dates(spark, messy_shop, warehouse):
     march, table = date(2025, 3, 1), warehouse.table("recency_snapshots")
     recency_snapshots(spark, messy_shop, warehouse.location)

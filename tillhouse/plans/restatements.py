Stop rereading a batch in customer_metrics_incremental

Symptom: One batch of updates read both change feeds 20 times.
Evidence: A stream's batch is read again at every use, and the job searched that batch for its own keys through joins that were each computed three times. With 1.76 million items it made 86 file scans in 134 stages.
Fix: The needed columns of each feed are stored once and applied directly. Only changes from earlier batches are still looked up, by keys that are computed once. monthly_revenue_restated shares that lookup; its cost was not measured.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 944 -> 718 s, shuffle 2.66 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 4.64 -> 2.70 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 596 -> 487 MB; at 6 GB of input CPU 4472 -> 2967 s, shuffle 20.14 -> 16.75 GB, spill 0.00 -> 0.00 GB, read 29.07 -> 16.87 GB, longest task 38 -> 40 s, peak JVM execution memory of a task 1619 -> 1510 MB; with hot keys, at 1 GB of input CPU 985 -> 641 s, shuffle 2.86 -> 2.14 GB, spill 0.00 -> 0.00 GB, read 4.69 -> 2.71 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 487 -> 487 MB.

@@ -89,7 +89,8 @@ class MonthlyRevenue:
         changes = feed_changes(messages.where(present("id")), deleted=F.isnull("order_id"))
         changes = self._sales(changes, *VERSION_COLUMNS)
         touched = self.months.partitions_of(stack(self.items.past_versions(changes), changes))
-        current = self._totals(self.items.after(changes, lambda rows: rows.where(self.months.in_partitions(touched))))
+        is_touched = self.months.in_partitions(touched)
+        current = self._totals(self.items.after(changes, lambda rows: rows.where(is_touched)).where(is_touched))
         restated = (
             stack(self.months.read(touched).drop(*self.CURRENT), current)
             .groupBy("month")
@@ -132,14 +133,18 @@ class CustomerMetrics:
         order_changes = feed_changes(order_messages).select(*self.ORDER_COLUMNS, *VERSION_COLUMNS)
         item_changes = feed_changes(item_messages.where(present("id"))).select(*self.ITEM_COLUMNS, *VERSION_COLUMNS)
         with scratch_scope(self.spark):
+            # Each use of a stream's batch would read all of its files again, with all of their columns.
+            order_changes, item_changes = materialize(order_changes), materialize(item_changes)
             affected = materialize(self._affected(order_changes, item_changes))
             orders = materialize(self.orders.after(order_changes, key_lookup(affected, "user_id")))
             items = self.items.after(item_changes, key_lookup(orders, "order_id"))
             recomputed = affected.join(customer_value(orders, items), "user_id", "left")
             self.customers.put(recomputed, (self.customers.last_batch() or 0) + 1, deleted=F.isnull("order_count"))
-        in_parallel(
-            self.spark, lambda: self.items.merged.merge(item_changes), lambda: self.orders.merged.merge(order_changes)
-        )
+            in_parallel(
+                self.spark,
+                lambda: self.items.merged.merge(item_changes),
+                lambda: self.orders.merged.merge(order_changes),
+            )
 
     def _affected(self, order_changes: DataFrame, item_changes: DataFrame) -> DataFrame:
         """The old and new owners of each order that changed, or that gained, lost or changed an item."""

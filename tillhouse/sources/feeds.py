@@ -44,11 +44,16 @@ class PatchedExtract:
         return key_lookup(keys, self.merged.key)(stack(self.by_key.read(), *self._merged()))
 
     def after(self, changes: DataFrame, in_groups: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """The rows that ``in_groups`` keeps, as they will be once ``changes`` are merged too."""
-        changes, key = stack(changes, *self._merged()), self.merged.key
-        loaded = materialize(in_groups(self.by_group.read()))
-        relevant = materialize(key_lookup(stack(loaded, in_groups(changes)), key)(changes))
-        return in_groups(live_rows(apply_changes(as_loaded(loaded), relevant, key)))
+        """The rows that ``in_groups`` keeps, as they will be once ``changes`` are merged too.
+
+        Changed rows that end up in other groups come along. Those groups are not whole, so the caller
+        filters them out or joins to the groups that it asked for.
+        """
+        loaded, key = materialize(in_groups(self.by_group.read())), self.merged.key
+        for earlier in self._merged():
+            keys = materialize(stack(loaded, changes, in_groups(earlier)).select(key))
+            changes = materialize(stack(changes, key_lookup(keys, key)(earlier)))
+        return live_rows(apply_changes(as_loaded(loaded), changes, key))
 
     def _merged(self) -> list[DataFrame]:
         return [self.merged.stored.read()] if self.merged.exists() else []
